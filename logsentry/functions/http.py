@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logsentry.functions.text import flag, has_token, or_blank, strip
+from logsentry.functions.text import flag, flag_string, has_token, or_blank, strip
 
 # The values that define the model inputs. Stored models depend on these exact lists.
 USUAL_METHODS = ("GET", "POST", "PUT", "PATCH", "DELETE")
@@ -25,7 +25,7 @@ def normalize_user_agent(raw: Column) -> Column:
 
 def status_flags(status: Column) -> Column:
     """One '0' or '1' per entry of STATUS_CODES. A sub-status such as 404.2 counts as its code."""
-    return F.concat(*(F.when(status.contains(code), "1").otherwise("0") for code in STATUS_CODES))
+    return flag_string(status.contains(code) for code in STATUS_CODES)
 
 
 def is_error(status: Column) -> Column:

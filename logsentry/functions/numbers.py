@@ -1,4 +1,4 @@
-"""Numbers that the logs hold as text. Unreadable ones become null and never fail a job."""
+"""Counting, and reading numbers from text. Unreadable ones become null and never fail a job."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 _HEX_DIGITS = "[0-9A-Fa-f]{1,16}"
 
 
+def sum_if(condition: Column, amount: str) -> Column:
+    """An aggregate: the total of a column over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+
 def parse_count(text: Column) -> Column:
     """1 to 18 ASCII digits as a long."""
     return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("long"))

@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 WORD = r"[\w\p{L}\p{N}]"
 NON_WORD = r"[^\w\p{L}\p{N}]"
 
-_SPACE = r"\p{IsWhite_Space}"
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _WILDCARD_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
 
 
@@ -27,9 +31,14 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """A constant array that is one plan node however long the list is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or a map as one literal, where `lit` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of text."""
+    return constant(list(values), "array<string>")
 
 
 def tokens(text: Column | str) -> Column:
@@ -52,17 +61,14 @@ def has_token(text: Column, *words: str) -> Column:
     return contains_any(text, words) & F.arrays_overlap(tokens(text), text_array(words))
 
 
-def membership_flags(items: Sequence[str], present: Column) -> Column:
-    """One '0' or '1' per item, telling whether the array `present` holds it."""
-    digits = F.transform(
-        text_array(items), lambda item: F.when(F.array_contains(present, item), "1").otherwise("0")
-    )
-    return F.array_join(digits, "")
+def flag_string(conditions: Iterable[Column]) -> Column:
+    """One character per condition: '1' where it holds, '0' where it is false or null."""
+    return F.concat(*(F.when(condition, "1").otherwise("0") for condition in conditions))
 
 
 def strip(text: Column | str) -> Column:
-    """The text without outer Unicode white space, in linear time however long the inner runs."""
-    return F.regexp_replace(text, rf"^{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
+    """The text without outer Unicode white space."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def has_value(text: Column) -> Column:

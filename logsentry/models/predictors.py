@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from logsentry.functions.text import constant
+
 BIAS = "bias"
 
 
@@ -34,14 +36,13 @@ class LinearPredictor:
     def __call__(self, features: DataFrame) -> DataFrame:
         """Add the winning `class_id` and its `score`; both are null if there are no classes."""
         scores = self.class_scores()
-        class_ids = F.lit(list(scores)).cast("array<bigint>")
-        place = F.array_position("_scores", F.col("score")).cast("int")
-        return (
-            features.withColumn("_scores", F.array(*scores.values()).cast("array<double>"))
-            .withColumn("score", F.array_max("_scores"))
-            .withColumn("class_id", F.get(class_ids, place - 1))
-            .drop("_scores")
+        ranked = F.zip_with(
+            F.array(*scores.values()).cast("array<double>"),
+            constant(list(scores), "array<bigint>"),
+            lambda score, class_id: F.struct(-score, class_id.alias("id"), score.alias("score")),
         )
+        winner = {"class_id": F.col("_best.id"), "score": F.col("_best.score")}
+        return features.withColumn("_best", F.array_min(ranked)).withColumns(winner).drop("_best")
 
     def _score(self, weights: Mapping[str, float]) -> Column:
         products = [

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsentry.functions import http
+from logsentry.functions.numbers import sum_if
 from logsentry.functions.text import has_value, or_blank, tokens
 from logsentry.functions.times import MINUTE, add_seconds, utc_day, window_no
 from logsentry.operators.alerts import attack_text, drop_benign, is_attack, label_set
@@ -129,7 +130,7 @@ def periodicity(
         .withColumn("through", F.sum("count").over(client.orderBy("gap")))
         .withColumn("median_gap", F.min(F.when(past_half, F.col("gap"))).over(client))
         .groupBy("client_ip", "n_gaps", "median_gap")
-        .agg(F.sum(F.when(is_regular, F.col("count"))).alias("n_regular"))
+        .agg(sum_if(is_regular, "count").alias("n_regular"))
         .withColumn("is_periodic", (median >= min_period) & mostly_regular)
     )
 

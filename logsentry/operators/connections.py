@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.sql_text import statement_shape
 from logsentry.operators.alerts import is_attack
-from logsentry.operators.statements import LOG_FILE, STATEMENT_TYPES, in_file_order, split_lines
+from logsentry.operators.statements import (
+    LOG_FILE,
+    POSITION,
+    STATEMENT_TYPES,
+    in_file_order,
+    split_lines,
+)
+from logsentry.sources.scratch import stage
 
 
 def summarise_connections(entries: DataFrame) -> DataFrame:
@@ -15,10 +22,11 @@ def summarise_connections(entries: DataFrame) -> DataFrame:
     """
     entry_type = F.col("entry_type")
     connects, quits = entry_type == "Connect", entry_type == "Quit"
-    account = F.when(connects, F.substring_index("full_text", "@", 1))
+    account = F.when(connects, F.substring_index("full_text", "@", 1)).alias("account")
+    steps = stage(entries.select(*POSITION, "connection_id", "ts", entry_type, account, "prediction"))
     return (
         in_file_order("connection_id")
-        .segments(entries.withColumn("account", account), "use_no", opens=connects, closes=quits)
+        .segments(steps, "use_no", opens=connects, closes=quits)
         .groupBy(*LOG_FILE, "connection_id", "use_no")
         .agg(
             F.min("byte_offset").alias("first_offset"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsentry.functions.numbers import sum_if
 from logsentry.functions.times import utc_day
 from logsentry.operators.alerts import BENIGN
 from logsentry.operators.ordered import Series
@@ -29,21 +30,16 @@ def judged(events: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def precision_and_recall(outcomes: DataFrame) -> DataFrame:
     """Per log type and label, how the rows' `prediction` compares with their true `label`."""
-    count = F.col("count")
     is_true, is_predicted = F.col("truth") == F.col("label"), F.col("prediction") == F.col("label")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
     return (
         outcomes.groupBy("log_type", F.col("label").alias("truth"), "prediction")
         .count()
         .withColumn("label", F.explode(F.array_distinct(F.array("truth", "prediction"))))
         .groupBy("log_type", "label")
         .agg(
-            rows_where(is_true).alias("n_true"),
-            rows_where(is_predicted).alias("n_predicted"),
-            rows_where(is_true & is_predicted).alias("n_correct"),
+            sum_if(is_true, "count").alias("n_true"),
+            sum_if(is_predicted, "count").alias("n_predicted"),
+            sum_if(is_true & is_predicted, "count").alias("n_correct"),
         )
         .withColumn("precision_rate", F.try_divide("n_correct", "n_predicted"))
         .withColumn("recall_rate", F.try_divide("n_correct", "n_true"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsentry.functions.numbers import sum_if
 from logsentry.functions.text import or_blank
 from logsentry.functions.times import (
     MICROS_PER_SECOND,
@@ -34,7 +35,7 @@ def count_hits(events: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("n_hits"),
             F.count("*").alias("n_documents"),
-            F.sum(F.when(F.col("ts").isNull(), F.col("count")).otherwise(0)).alias("n_undated"),
+            sum_if(F.col("ts").isNull(), "count").alias("n_undated"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
@@ -101,7 +102,7 @@ def silences(events: DataFrame, longer_than: int = 15 * MINUTE) -> DataFrame:
 def indexing_lags(events: DataFrame, allowance_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Per shipper and host, how long documents took to become searchable, in microseconds."""
     keys, lag = ["shipper", "host"], F.col("lag")
-    documents = (
+    lags = stage(
         events.where(F.col("ts").isNotNull())
         .select(
             "shipper",
@@ -110,14 +111,16 @@ def indexing_lags(events: DataFrame, allowance_seconds: int = LATENESS_SECONDS)
             (F.unix_micros("indexed_at") - F.unix_micros("ts")).alias("lag"),
         )
         .distinct()
+        .groupBy(*keys, lag)
+        .count()
     )
-    counts = documents.groupBy(*keys).agg(
-        F.count("*").alias("n_documents"),
-        F.count_if(lag < 0).alias("n_early"),
-        F.count_if(lag > allowance_seconds * MICROS_PER_SECOND).alias("n_slow"),
+    counts = lags.groupBy(*keys).agg(
+        F.sum("count").alias("n_documents"),
+        sum_if(lag < 0, "count").alias("n_early"),
+        sum_if(lag > allowance_seconds * MICROS_PER_SECOND, "count").alias("n_slow"),
         F.max(lag).alias("max_us"),
     )
-    percentiles = exact_percentiles(documents, keys, "lag", MICROS_PER_SECOND, p50_us=50, p99_us=99)
+    percentiles = exact_percentiles(lags, keys, "lag", MICROS_PER_SECOND, p50_us=50, p99_us=99)
     return counts.join(percentiles, keys).select(
         *keys, "n_documents", "n_early", "n_slow", "p50_us", "p99_us", "max_us"
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsentry.functions.numbers import sum_if
 from logsentry.functions.times import HOUR, window_no, window_start
 from logsentry.operators.logons import located
 from logsentry.operators.temporal import trailing_sum
@@ -61,7 +62,7 @@ def hourly_surprise(events: DataFrame, baseline: DataFrame) -> DataFrame:
         .groupBy("host", "hour_start")
         .agg(
             F.sum(count).alias("n_events"),
-            F.sum(F.when(F.col("n_kind") == 0, count).otherwise(0)).alias("n_unseen"),
+            sum_if(F.col("n_kind") == 0, "count").alias("n_unseen"),
             (F.sum(surprise * count) / F.sum(count)).alias("mean_surprise"),
             F.max(surprise).alias("max_surprise"),
         )

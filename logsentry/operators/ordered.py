@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsentry.functions.text import any_of, text_array
+from logsentry.functions.text import any_of, constant
 from logsentry.functions.times import window_no
 from logsentry.sources.scratch import stage
 
@@ -113,24 +113,24 @@ def number_rows(
     range_no = F.shiftright("sort_position", _PLACE_BITS).cast("int")
     sizes = dict(saved.groupBy(range_no).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    first = F.get(text_array([str(number) for number in firsts]).cast("array<bigint>"), range_no)
+    first = F.get(constant(list(firsts), "array<bigint>"), range_no)
     place = F.col("sort_position") % (1 << _PLACE_BITS)
     return saved.withColumn(name, first + place).drop("sort_position")
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, band_width: int, **percents: int
+    histogram: DataFrame, keys: Sequence[str], value: str, band_width: int, **percents: int
 ) -> DataFrame:
     """Per key and name, the smallest integer `value` that the percentage of rows don't exceed.
 
-    Counts per band of values show which band holds each percentile, and only the distinct values
-    in those bands are sorted. Keys must not be null. Reads `rows` twice.
+    `histogram` has the `count` of rows per non-null key and value, and is read twice. Totals per
+    band of values show which band holds each percentile, and only those bands are sorted.
     """
-    banded = rows.withColumn("_band", F.floor(F.col(value) / band_width))
+    banded = histogram.withColumn("_band", F.floor(F.col(value) / band_width))
     by_band = Window.partitionBy(*keys).orderBy("_band")
     bands = (
         banded.groupBy(*keys, "_band")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("_total", F.sum("count").over(Window.partitionBy(*keys)))
         .withColumn("_through", F.sum("count").over(by_band))
         .withColumn("_below", F.col("_through") - F.col("count"))
@@ -141,12 +141,8 @@ def exact_percentiles(
 
     holds_one = any_of(reaches("_through", p) & ~reaches("_below", p) for p in percents.values())
     by_value = Window.partitionBy(*keys, "_band").orderBy(value)
-    ranked = (
-        banded.groupBy(*keys, "_band", value)
-        .count()
-        .join(bands.where(holds_one).drop("count"), [*keys, "_band"])
-        .withColumn("_rank", F.col("_below") + F.sum("count").over(by_value))
-    )
+    candidates = banded.join(bands.where(holds_one).drop("count"), [*keys, "_band"])
+    ranked = candidates.withColumn("_rank", F.col("_below") + F.sum("count").over(by_value))
     return ranked.groupBy(*keys).agg(
         *(
             F.min(F.when(reaches("_rank", percent), F.col(value))).alias(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logsentry.functions import http
 from logsentry.functions.numbers import parse_count
-from logsentry.functions.text import any_of, flag, membership_flags, text_array, tokens
+from logsentry.functions.text import flag_string, or_blank, text_array, tokens
 from logsentry.functions.times import DAY, parse_date_and_time
 from logsentry.operators.ordered import Series, time_chunk
 from logsentry.sources.scratch import collect_bounded
@@ -38,8 +38,8 @@ _TEXT_FIELDS = {
 }
 REQUEST_COLUMNS = ("event_key", "ts", "server_time", "request_gap", *_TEXT_FIELDS)
 NUMERIC_FEATURES = ("request_gap", "request_bytes", "response_bytes", "unknown_agent")
-# All that `web_inputs` reads, apart from the gap.
-ROW_FEATURES = ("server_port", "status_flags", "terms", *NUMERIC_FEATURES[1:])
+# All that a web model reads, apart from the gap.
+ROW_FEATURES = ("server_port", "status_text", "terms", *NUMERIC_FEATURES[1:])
 
 
 def parse_requests(events: DataFrame) -> DataFrame:
@@ -70,11 +70,10 @@ def with_request_gap(
 ) -> DataFrame:
     """Add `request_gap`, the seconds since the same client's previous request on any server.
 
-    Only requests that agree in the columns `within` count as previous; a null there gives null.
+    Only requests that agree in the non-null columns `within` count as previous.
     """
     series = Series([*within, "client_ip"], ["server_time", "event_key"], time_chunk("server_time"))
-    is_placed = ~any_of(F.col(name).isNull() for name in within)
-    gap = F.when(is_placed, gap_since(F.col("_previous")))
+    gap = gap_since(F.col("_previous"))
     return (
         series.previous(requests, "_previous")
         .withColumn("request_gap", without_whole_days(gap) if legacy else gap)
@@ -82,6 +81,14 @@ def with_request_gap(
     )
 
 
+def gap_within_window(window: Column, *tie_breaks: Column) -> Column:
+    """The legacy gap among the requests that share a short time window; null without a window."""
+    # The window bounds the group, except for requests without one, which are scattered instead.
+    peers = Window.partitionBy("client_ip", F.coalesce(window, F.xxhash64("event_key")))
+    previous = F.lag("server_time").over(peers.orderBy("server_time", "event_key", *tie_breaks))
+    return F.when(window.isNotNull(), without_whole_days(gap_since(previous)))
+
+
 def without_whole_days(gap: Column) -> Column:
     """The legacy form of a gap. The remainder keeps its sign, so FIRST_REQUEST_GAP survives."""
     return gap % DAY
@@ -100,14 +107,15 @@ def with_agent_flag(requests: DataFrame, allowlist: DataFrame) -> DataFrame:
 def with_text_features(
     requests: DataFrame, vocabulary: Sequence[str], legacy: bool = False
 ) -> DataFrame:
-    """Add `status_flags`, and `terms`: the vocabulary words among the query string's tokens."""
+    """Add what the status and term flags read: `status_text` and `terms`.
+
+    `terms` lists the vocabulary words among the query string's tokens, each between spaces. That is
+    short enough to shuffle, and testing it takes far less generated code than testing an array.
+    """
     status, query = ("method", "method") if legacy else ("status", "uri_query")
-    return requests.withColumns(
-        {
-            "status_flags": http.status_flags(F.col(status)),
-            "terms": F.array_intersect(text_array(vocabulary), tokens(query)),
-        }
-    )
+    found = F.array_distinct(F.filter(tokens(query), lambda token: token.isin(*vocabulary)))
+    terms = F.concat_ws(" ", F.lit(""), found, F.lit(""))
+    return requests.withColumns({"status_text": or_blank(status), "terms": terms})
 
 
 def request_features(
@@ -125,12 +133,13 @@ def request_features(
 
 def port_flags(ports: Sequence[str]) -> Column:
     """One '0' or '1' per fitted port; all '0' for a port that was not fitted."""
-    return membership_flags(ports, F.array("server_port"))
+    zeros, place = F.lit("0" * len(ports)), F.array_position(text_array(ports), F.col("server_port"))
+    return F.when(place > 0, F.overlay(zeros, F.lit("1"), place.cast("int"))).otherwise(zeros)
 
 
 def term_flags(vocabulary: Sequence[str]) -> Column:
     """One '0' or '1' per vocabulary term."""
-    return membership_flags(vocabulary, F.col("terms"))
+    return flag_string(map(_has_term, vocabulary))
 
 
 def web_inputs(ports: Sequence[str], vocabulary: Sequence[str]) -> dict[str, Column]:
@@ -138,15 +147,14 @@ def web_inputs(ports: Sequence[str], vocabulary: Sequence[str]) -> dict[str, Col
 
     They are not columns of a table because terms may differ in case alone and column names may not.
     """
-    return {
-        **{f"port_{port}": flag(F.col("server_port") == port) for port in ports},
-        **{
-            f"status_{code}": flag(F.substring("status_flags", place, 1) == "1")
-            for place, code in enumerate(http.STATUS_CODES, start=1)
-        },
-        **{f"term_{term}": flag(F.array_contains("terms", term)) for term in vocabulary},
-        **{name: F.coalesce(name, F.lit(0)) for name in NUMERIC_FEATURES},
+    server_port, status = F.col("server_port"), F.col("status_text")
+    flags = {
+        **{f"port_{port}": server_port.eqNullSafe(port) for port in ports},
+        **{f"status_{code}": status.contains(code) for code in http.STATUS_CODES},
+        **{f"term_{term}": _has_term(term) for term in vocabulary},
     }
+    numbers = {name: F.coalesce(name, F.lit(0)) for name in NUMERIC_FEATURES}
+    return {name: value.cast("double") for name, value in (flags | numbers).items()}
 
 
 def fit_ports(requests: DataFrame) -> DataFrame:
@@ -172,3 +180,7 @@ def fit_vocabulary(requests: DataFrame, size: int = VOCABULARY_SIZE) -> DataFram
     )
     place = F.row_number().over(Window.orderBy(*best_first)).cast("long") - 1
     return top.select(place.alias("term_no"), "term", "n_requests")
+
+
+def _has_term(term: str) -> Column:
+    return F.lit(False) if " " in term else F.col("terms").contains(f" {term} ")

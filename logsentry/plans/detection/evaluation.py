@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from logsentry.models.detector import stored_db_detector, stored_detectors
 from logsentry.operators import evaluation
 from logsentry.operators.alerts import BENIGN
-from logsentry.operators.requests import (
-    ROW_FEATURES,
-    with_request_gap,
-    with_text_features,
-    without_whole_days,
-)
+from logsentry.operators.requests import ROW_FEATURES, with_text_features, without_whole_days
 from logsentry.operators.statements import SQL_FEATURES, line_features
 from logsentry.sources.channels import DATABASE, WEB
 from logsentry.sources.logs import LogStore, union_batches
@@ -54,22 +49,20 @@ def feature_fix_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored models' labels change from the legacy features to the current ones."""
     store = LogStore(spark, data_dir)
     web, database = stored_detectors(store)
+    pair = ["log_type", F.col("prediction").alias("old_prediction"), "new_prediction"]
 
-    def set_aside(labelled: DataFrame) -> DataFrame:
-        return labelled.withColumnRenamed("prediction", "new_prediction")
-
-    lines = store.channel(DATABASE).select("log_type", "event_key", "message").distinct()
-    old_lines = line_features(set_aside(database.label(lines)), legacy=True)
+    lines = database.label_all(store).withColumnRenamed("prediction", "new_prediction")
+    line_pairs = database.classify(line_features(lines, legacy=True)).select("event_key", *pair)
 
     needed = ["log_type", "event_key", "client_ip", "server_time", "method", *ROW_FEATURES]
-    requests = with_request_gap(web.features(store.channel(WEB)).select(*needed).distinct())
-    old_requests = with_text_features(
-        set_aside(web.classify(requests)), load_vocabulary(store), legacy=True
-    ).withColumn("request_gap", without_whole_days(F.col("request_gap")))
-
-    columns = ["log_type", F.col("prediction").alias("old_prediction"), "new_prediction"]
-    compared = [web.classify(old_requests), database.classify(old_lines)]
-    return evaluation.prediction_changes(union_batches(*(c.select(*columns) for c in compared)))
+    once = web.features(store.channel(WEB)).select(*needed).distinct()
+    requests = web.classify(web.context(once)).withColumnRenamed("prediction", "new_prediction")
+    old_flags = with_text_features(requests, load_vocabulary(store), legacy=True)
+    old_features = old_flags.withColumn("request_gap", without_whole_days(F.col("request_gap")))
+    request_pairs = web.classify(old_features).select(*pair)
+
+    both = request_pairs.union(line_pairs.distinct().drop("event_key"))
+    return evaluation.prediction_changes(both)
 
 
 def sql_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

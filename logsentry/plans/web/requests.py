@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.functions.http import custom_referer
+from logsentry.functions.http import custom_referer, status_flags
 from logsentry.functions.times import ALL_TIME, TimeRange, window_no
 from logsentry.operators.alerts import WINDOW_SECONDS
 from logsentry.operators.ordered import number_rows
@@ -13,6 +13,7 @@ from logsentry.operators.requests import (
     REQUEST_COLUMNS,
     VOCABULARY_SIZE,
     fit_vocabulary,
+    gap_within_window,
     parse_requests,
     port_flags,
     request_features,
@@ -52,9 +53,9 @@ def web_features_legacy(
     `window_gap` is the gap as a detector sees it that forgets all clients after each window.
     """
     features = _features(LogStore(spark, data_dir), Output(spark, output_dir), legacy=True)
-    windowed = features.withColumn("window_no", window_no("ts", WINDOW_SECONDS))
-    per_window = with_request_gap(windowed, ["window_no"], legacy=True)
-    both = with_request_gap(per_window.withColumnRenamed("request_gap", "window_gap"), legacy=True)
+    # Of several copies, the one that has the request's gap also gets its window gap.
+    window_gap = gap_within_window(window_no("ts", WINDOW_SECONDS), F.col("request_gap") == 0)
+    both = with_request_gap(features, legacy=True).withColumn("window_gap", window_gap)
     return _as_inputs(both, "window_gap")
 
 
@@ -84,7 +85,11 @@ def extract_referer(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features(store: LogStore, output: Output, legacy: bool) -> DataFrame:
     events, vocabulary = store.channel(WEB), load_vocabulary(store)
     ports = kept_ports(parse_requests(events), output)
-    flags = {"port_flags": port_flags(ports), "term_flags": term_flags(vocabulary)}
+    flags = {
+        "port_flags": port_flags(ports),
+        "status_flags": status_flags(F.col("status_text")),
+        "term_flags": term_flags(vocabulary),
+    }
     return request_features(events, allowlist_lines(store), vocabulary, legacy).withColumns(flags)
 
 

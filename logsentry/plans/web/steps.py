@@ -67,7 +67,8 @@ def uri_term_flags_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_flags(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
     """Which of the model's status codes each request was answered with."""
     requests = with_text_features(read_requests(spark, data_dir), [], legacy)
-    return requests.select("event_key", "status_flags")
+    flags = http.status_flags(F.col("status_text"))
+    return requests.select("event_key", flags.alias("status_flags"))
 
 
 def status_flags_legacy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, so fusing operators beyond this would slow them down.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep stream state on disk rather than in the executors' heap.

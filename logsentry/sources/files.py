@@ -57,3 +57,14 @@ class TemporaryFolder(Folder):
         """Remove the folder that this object made."""
         self._system.cancelDeleteOnExit(self._folder)
         self._system.delete(self._folder, True)
+
+
+def row_groups(spark: SparkSession, path: str, min_bytes: int) -> int | None:
+    """The row groups in a Parquet file of at least that size; None for anything else."""
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(settings)
+    if not system.isFile(location) or system.getFileStatus(location).getLen() < min_bytes:
+        return None
+    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(settings, location)
+    return footer.getBlocks().size()

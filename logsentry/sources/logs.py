@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.times import ALL_TIME, TimeRange, parse_instant
 from logsentry.sources.channels import MONITORED, Channel
+from logsentry.sources.files import row_groups
 from logsentry.sources.schemas import SHIPPERS, TABLES
 
+_WORTH_SPREADING_BYTES = 2 << 20
+
 
 def unnest_source(hits: DataFrame) -> DataFrame:
     """Turn search hits into events: one flat row with the envelope and the document's fields.
@@ -36,8 +39,14 @@ class LogStore:
         self.root = str(root).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        """One of the input tables, with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}.parquet")
+        """One of the input tables, with its declared schema.
+
+        A row group is read by one task. So a table that is a single file, with too few of them to
+        occupy half of the cores, is dealt out to all cores. No other table is shuffled.
+        """
+        rows, cores = self._read(name), self.spark.sparkContext.defaultParallelism
+        groups = row_groups(self.spark, f"{self.root}/{name}.parquet", _WORTH_SPREADING_BYTES)
+        return rows.repartition(cores, rows.columns[0]) if groups and 2 * groups < cores else rows
 
     def hits(self, shipper: str) -> DataFrame:
         """A shipper's documents as the search service returns them."""
@@ -61,6 +70,9 @@ class LogStore:
         """Web requests and database log lines together, told apart by `log_type`."""
         return union_batches(*(self.channel(channel, period) for channel in MONITORED))
 
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}.parquet")
+
 
 class LogStream(LogStore):
     """The same tables as streams of new files, oldest first."""
@@ -69,8 +81,7 @@ class LogStream(LogStore):
         super().__init__(spark, root)
         self.files_per_batch = files_per_batch
 
-    def table(self, name: str) -> DataFrame:
-        """One of the input tables as a stream, with its declared schema."""
+    def _read(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(TABLES[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -10,7 +10,7 @@ from logsentry.sources.logs import LogStore
 from logsentry.sources.scratch import collect_bounded
 
 # These lists become constants in query plans, so their sizes are checked as they are loaded.
-MAX_TERMS = 100_000
+MAX_TERMS = 5_000
 MAX_WEIGHTS = 20_000
 MAX_CLASSES = 1_000
 

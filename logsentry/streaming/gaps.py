@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.times import window_no
 from logsentry.operators.ordered import Series, time_chunk
-from logsentry.operators.requests import gap_since, parse_requests, with_request_gap
+from logsentry.operators.requests import gap_since, gap_within_window, parse_requests
 from logsentry.sources.channels import WEB
 from logsentry.sources.tables import Batch, Output
 from logsentry.streaming.runner import CATCH_UP, SLOT_SECONDS, LiveRun, Pace
@@ -79,9 +79,9 @@ def stream_request_gap_legacy(
     gaps = run.output.table("legacy_request_gaps")
 
     def handle(requests: DataFrame, batch: Batch) -> None:
-        gaps.append(with_request_gap(requests, ["slot"], legacy=True).select(*_GAP_COLUMNS), batch)
+        gap = gap_within_window(window_no("indexed_at", SLOT_SECONDS))
+        gaps.append(requests.withColumn("request_gap", gap).select(*_GAP_COLUMNS), batch)
 
-    slot = window_no("indexed_at", SLOT_SECONDS).alias("slot")
-    requests = parse_requests(run.logs.channel(WEB)).select(*GAP_INPUTS, slot)
+    requests = parse_requests(run.logs.channel(WEB)).select(*GAP_INPUTS)
     run.start("legacy_request_gaps", requests, handle).awaitTermination()
     return gaps.read(if_missing=_GAPS)
