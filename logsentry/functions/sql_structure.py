@@ -106,6 +106,7 @@ def _advance(state: Column, token: Column) -> Column:
     new_items = (
         F.when(token == ",", F.when(current.isin(_TABLE, _COLUMN, _GROUP), current))
         .when(token.isin("AND", "OR"), F.when(current == _PREDICATE, current))
+        .when(token == "(", F.when(current == _TARGET, _COLUMN))
         .when(is_call, _FUNCTION)
         .when(~is_argument, stands_for)
     )

@@ -42,6 +42,8 @@ def fit_clusters(clients: DataFrame, n_clusters: int = 5) -> PipelineModel | Non
         weightCol="count",
         predictionCol="cluster_id",
         seed=SEED,
+        # The block solver fails when there are fewer distinct points than clusters.
+        solver="row",
     )
     return PipelineModel([assembler, learner.fit(points)])
 

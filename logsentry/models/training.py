@@ -39,8 +39,8 @@ FOLDS = 3
 Learner = Callable[[], Estimator]
 
 DB_LEARNER = partial(DecisionTreeClassifier, maxDepth=8, seed=SEED)
-# Each attack shows in a few of many terms, so the web tree has to test them one after another.
-WEB_LEARNER = partial(DecisionTreeClassifier, maxDepth=16, minInstancesPerNode=3, seed=SEED)
+# A web attack shows in a few of many terms, whose evidence a linear model adds up better than a tree.
+WEB_LEARNER = partial(LogisticRegression, maxIter=20, regParam=0.01)
 DB_CANDIDATES = (
     DB_LEARNER,
     partial(RandomForestClassifier, numTrees=10, maxDepth=8, seed=SEED),

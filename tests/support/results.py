@@ -1,5 +1,6 @@
 """Results of Spark and DuckDB in one comparable form."""
 
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
@@ -27,6 +28,23 @@ def by_key(frame, *columns):
     return mapping
 
 
+def evaluate(spark, function, texts):
+    """A mapping from each text to what a column function makes of it."""
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    return by_key(frame.withColumn("result", function(frame["text"])))
+
+
+@contextmanager
+def session_setting(spark, name, value):
+    """Change a setting of the shared session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def sql_table(data_dir, name):
     """The result of `<name>.sql` over a log folder."""
     with duckdb.connect() as database:
