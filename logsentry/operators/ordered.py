@@ -40,23 +40,13 @@ class Series:
         """Add the preceding row's value of the first order column; null for a key's first row.
 
         Rows that lack a key or that value belong to no series and get null too. The input is read
-        and shuffled once; only the first row of each chunk is shuffled again.
+        once, and only the first row of each chunk is shuffled by the key alone.
         """
-        in_series = F.col(self.order[0]).isNotNull()
-        for key in self.keys:
-            in_series &= F.col(key).isNotNull()
-        chunk = F.when(in_series, self.chunk).otherwise(F.xxhash64(*self.order))
-        chunked = rows.withColumns({_CHUNK: chunk, "_own": F.when(in_series, F.col(self.order[0]))})
-
-        inside = Window.partitionBy(*self.keys, _CHUNK).orderBy(*self.order)
-        whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        chunked = rows.withColumn(_CHUNK, self.chunk)
+        marked = _lag_apart_from_ties(chunked, [*self.keys, _CHUNK], self.order, name)
         across = Window.partitionBy(*self.keys).orderBy(_CHUNK)
-        marked = chunked.withColumns(
-            {name: F.lag("_own").over(inside), "_last": F.max("_own").over(whole)}
-        )
-        is_first = F.col("_own").isNotNull() & F.col(name).isNull()
-        firsts = marked.where(is_first).withColumn(name, F.lag("_last").over(across))
-        return marked.where(~is_first).unionByName(firsts).drop(_CHUNK, "_own", "_last")
+        firsts = marked.where("_is_first").withColumn(name, F.lag("_last").over(across))
+        return marked.where("not _is_first").unionByName(firsts).select(*rows.columns, name)
 
     def running_sum(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add, under each name, the total up to and including the row. Reads `rows` twice."""
@@ -94,6 +84,13 @@ class Series:
         )
 
 
+def previous_in_group(
+    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Like `Series.previous`, for groups with few distinct values of the first order column."""
+    return _lag_apart_from_ties(rows, keys, order, name).select(*rows.columns, name)
+
+
 def number_rows(
     rows: DataFrame,
     name: str,
@@ -149,3 +146,30 @@ def exact_percentiles(
             for name, percent in percents.items()
         )
     )
+
+
+def _lag_apart_from_ties(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add the lagged first order column, `_is_first` in the group, and the group's `_last` value.
+
+    Copies or a flood may put any number of rows on one value. But a row that follows an equal one
+    from its own input partition already knows its answer, and stays out of the group's task.
+    """
+    value = F.col(order[0])
+    is_stray = any_of(F.col(column).isNull() for column in (*keys, order[0]))
+    equals = Window.partitionBy(*keys, value, "_origin").orderBy(*order)
+    is_settled = is_stray | (F.row_number().over(equals) > 1)
+    group = Window.partitionBy(*keys, "_aside").orderBy(*order)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    takes_part, lagged = F.col("_aside").isNull(), F.col("_lagged")
+    # One test, not a conjunction: Spark would push half of that below the shuffle, and the first
+    # rows and the others could no longer share it.
+    is_first = F.coalesce("_aside", F.when(lagged.isNotNull(), 0)).isNull()
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .withColumn("_aside", F.when(is_settled, F.xxhash64(value, "_origin")))
+        .withColumns({"_lagged": F.lag(value).over(group), "_last": F.max(value).over(whole)})
+        .withColumn(name, F.when(takes_part, lagged).when(~is_stray, value))
+        .withColumn("_is_first", is_first)
+    )

@@ -13,7 +13,7 @@ from logsentry.functions import http
 from logsentry.functions.numbers import parse_count
 from logsentry.functions.text import flag_string, or_blank, text_array, tokens
 from logsentry.functions.times import DAY, parse_date_and_time
-from logsentry.operators.ordered import Series, time_chunk
+from logsentry.operators.ordered import Series, previous_in_group, time_chunk
 from logsentry.sources.scratch import collect_bounded
 
 # The gap of a client's first request. Stored models depend on this exact value.
@@ -81,12 +81,12 @@ def with_request_gap(
     )
 
 
-def gap_within_window(window: Column, *tie_breaks: Column) -> Column:
-    """The legacy gap among the requests that share a short time window; null without a window."""
-    # The window bounds the group, except for requests without one, which are scattered instead.
-    peers = Window.partitionBy("client_ip", F.coalesce(window, F.xxhash64("event_key")))
-    previous = F.lag("server_time").over(peers.orderBy("server_time", "event_key", *tie_breaks))
-    return F.when(window.isNotNull(), without_whole_days(gap_since(previous)))
+def with_window_gap(requests: DataFrame, name: str, window: Column, *then_by: str) -> DataFrame:
+    """Add the legacy gap among the requests that share a short time window; null without one."""
+    keys, order = ["client_ip", "_window"], ["server_time", "event_key", *then_by]
+    lagged = previous_in_group(requests.withColumn("_window", window), "_previous", keys, order)
+    gap = F.when(F.col("_window").isNotNull(), without_whole_days(gap_since(F.col("_previous"))))
+    return lagged.withColumn(name, gap).drop("_window", "_previous")
 
 
 def without_whole_days(gap: Column) -> Column:
@@ -96,7 +96,7 @@ def without_whole_days(gap: Column) -> Column:
 
 def with_agent_flag(requests: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Add the normalised `user_agent`, and `unknown_agent`: 0 if the allowlist has it, else 1."""
-    accepted = allowlist.select("user_agent", F.lit(0).alias("unknown_agent")).distinct()
+    accepted = allowlist.select("user_agent").distinct().withColumn("unknown_agent", F.lit(0))
     return (
         requests.withColumn("user_agent", http.normalize_user_agent(F.col("user_agent_raw")))
         .join(accepted, "user_agent", "left")

@@ -13,12 +13,12 @@ from logsentry.operators.requests import (
     REQUEST_COLUMNS,
     VOCABULARY_SIZE,
     fit_vocabulary,
-    gap_within_window,
     parse_requests,
     port_flags,
     request_features,
     term_flags,
     with_request_gap,
+    with_window_gap,
 )
 from logsentry.plans.web.inputs import kept_ports, read_requests
 from logsentry.sources.channels import WEB
@@ -54,8 +54,8 @@ def web_features_legacy(
     """
     features = _features(LogStore(spark, data_dir), Output(spark, output_dir), legacy=True)
     # Of several copies, the one that has the request's gap also gets its window gap.
-    window_gap = gap_within_window(window_no("ts", WINDOW_SECONDS), F.col("request_gap") == 0)
-    both = with_request_gap(features, legacy=True).withColumn("window_gap", window_gap)
+    gaps = with_request_gap(features, legacy=True).withColumn("is_tied", F.col("request_gap") == 0)
+    both = with_window_gap(gaps, "window_gap", window_no("ts", WINDOW_SECONDS), "is_tied")
     return _as_inputs(both, "window_gap")
 
 

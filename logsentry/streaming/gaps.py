@@ -1,11 +1,11 @@
 """Request gaps on a live stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsentry.functions.times import window_no
+from logsentry.functions.times import window_no, window_start
 from logsentry.operators.ordered import Series, time_chunk
-from logsentry.operators.requests import gap_since, gap_within_window, parse_requests
+from logsentry.operators.requests import gap_since, parse_requests, with_window_gap
 from logsentry.sources.channels import WEB
 from logsentry.sources.tables import Batch, Output
 from logsentry.streaming.runner import CATCH_UP, SLOT_SECONDS, LiveRun, Pace
@@ -29,17 +29,23 @@ class ClientMemory:
         self._latest = output.table(f"state/{name}", key=["client_ip"])
 
     def with_gaps(self, requests: DataFrame) -> DataFrame:
-        """Add `request_gap` from the latest request that arrived before; null if that is newer."""
-        arrival = Series(
-            ["client_ip"], ["_slot", "server_time", "event_key"], time_chunk("indexed_at")
-        )
-        # Remembered times have no arrival time, so they sort before all requests.
-        rows = self._with_remembered(requests).withColumn(
-            "_slot", window_no("indexed_at", SLOT_SECONDS)
+        """Add `request_gap` from the latest request that arrived before; null if that is newer.
+
+        `requests` must be cached. Those that agree in client, slot, second and partition are put in
+        order as one, so that neither copies nor a flood can overload a task.
+        """
+        alike = ["client_ip", "_slot", "server_time", "_origin"]
+        rows = requests.withColumns(
+            {"_slot": window_start("indexed_at", SLOT_SECONDS), "_origin": F.spark_partition_id()}
         )
+        leaders = rows.groupBy(*alike).agg(F.min("event_key").alias("_leader"))
+        # Remembered times have no slot, so they sort before all requests.
+        arrival = Series(["client_ip"], ["_slot", "server_time", "_leader"], time_chunk("_slot"))
+        before = arrival.earlier_max(self._with_remembered(leaders), _latest=F.col("server_time"))
+        equal_before = F.lag("server_time").over(Window.partitionBy(*alike).orderBy("event_key"))
         return (
-            arrival.earlier_max(rows, _latest=F.col("server_time"))
-            .where(F.col("_slot").isNotNull())
+            rows.join(before, alike, "left")
+            .withColumn("_latest", F.greatest("_latest", equal_before))
             .select(*requests.columns, gap_since(F.col("_latest")).alias("request_gap"))
         )
 
@@ -79,8 +85,8 @@ def stream_request_gap_legacy(
     gaps = run.output.table("legacy_request_gaps")
 
     def handle(requests: DataFrame, batch: Batch) -> None:
-        gap = gap_within_window(window_no("indexed_at", SLOT_SECONDS))
-        gaps.append(requests.withColumn("request_gap", gap).select(*_GAP_COLUMNS), batch)
+        slot = window_no("indexed_at", SLOT_SECONDS)
+        gaps.append(with_window_gap(requests, "request_gap", slot).select(*_GAP_COLUMNS), batch)
 
     requests = parse_requests(run.logs.channel(WEB)).select(*GAP_INPUTS)
     run.start("legacy_request_gaps", requests, handle).awaitTermination()
