@@ -12,6 +12,7 @@ from logsentry.streaming.runner import Pace
 
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
     str: {},
     str | None: {},
     bool: {"action": "store_true"},

@@ -43,6 +43,11 @@ def is_suspect(uri_query: Column) -> Column:
     return has_token(uri_query, *SUSPECT_TOKENS)
 
 
+def percent_decode(text: Column) -> Column:
+    """One layer of URL decoding. A stray '%', which attackers add to break decoders, stays."""
+    return F.url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))
+
+
 def custom_referer(custom_fields: Column) -> Column:
     """The text between the first 'referer' and any second one, stripped; '' without one."""
     return strip(F.split_part(or_blank(custom_fields), F.lit("referer"), F.lit(2)))

@@ -1,6 +1,7 @@
 """Log times. Nothing here depends on the session's time zone."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, tzinfo
 from zoneinfo import ZoneInfo
@@ -107,10 +108,15 @@ class TimeRange:
             near &= text < _utc_text(self.end + _WIDEST_ZONE_OFFSET + timedelta(seconds=1))
         return near
 
+    def padded(self, seconds: int) -> "TimeRange":
+        """The range with that much more time on both sides."""
+        margin = timedelta(seconds=seconds)
+        return TimeRange(self.start and self.start - margin, self.end and self.end + margin)
+
     def whole_windows(self, seconds: int) -> "TimeRange":
         """The range widened to the edges of the epoch-aligned windows that it touches."""
 
-        def edge(moment: datetime | None, towards) -> datetime | None:
+        def edge(moment: datetime | None, towards: Callable[[float], int]) -> datetime | None:
             if moment is None:
                 return None
             return datetime.fromtimestamp(towards(moment.timestamp() / seconds) * seconds, UTC)

@@ -68,11 +68,12 @@ def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFr
 
 
 def statement_words(query: Column | str) -> Column:
-    """A statement's distinct runs of letters and digits, without plain numbers and short suffixes.
+    """A statement's distinct runs of letters and digits, other than numbers and timestamps.
 
     Underscores separate words, and `address2` counts as `address`.
     """
-    runs = F.regexp_extract_all(or_blank(query), F.lit(r"[\p{L}\p{N}]{3,}"), 0)
+    untimed = F.regexp_replace(or_blank(query), r"T\d\d:\d\d:[\d.]+Z?", " ")
+    runs = F.regexp_extract_all(untimed, F.lit(r"[\p{L}\p{N}]{3,}"), 0)
     words = F.transform(
         runs, lambda run: F.regexp_replace(run, r"^\p{N}+$|^(\p{L}+)\p{N}{1,4}$", "$1")
     )

@@ -38,13 +38,16 @@ FOLDS = 3
 
 Learner = Callable[[], Estimator]
 
+# Left to choose the family, MLlib would predict a second class where the examples have only one.
+_LINEAR = partial(LogisticRegression, family="multinomial", maxIter=20)
+
 DB_LEARNER = partial(DecisionTreeClassifier, maxDepth=8, seed=SEED)
-# A web attack shows in a few of many terms, whose evidence a linear model adds up better than a tree.
-WEB_LEARNER = partial(LogisticRegression, maxIter=20, regParam=0.01)
+# A web attack shows in a few of many terms. A linear model adds up such evidence best.
+WEB_LEARNER = partial(_LINEAR, regParam=0.01)
 DB_CANDIDATES = (
     DB_LEARNER,
     partial(RandomForestClassifier, numTrees=10, maxDepth=8, seed=SEED),
-    partial(LogisticRegression, maxIter=20, regParam=0.001),
+    partial(_LINEAR, regParam=0.001),
 )
 
 

@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps. They take their inputs as arguments and compose with `transform`."""
+"""DataFrame-to-DataFrame steps. They read no tables themselves, and compose with `transform`."""

@@ -136,7 +136,7 @@ def periodicity(
 
 
 def cookie_groups(requests: DataFrame) -> DataFrame:
-    """Group the addresses that chains of shared cookies connect, and count their suspect requests."""
+    """Group the addresses that chains of shared cookies connect, with their suspect requests."""
     cookie = F.when(has_value(F.col("cookie")), F.col("cookie")).alias("cookie")
     suspect_key = F.when(http.is_suspect(F.col("uri_query")), F.col("event_key"))
     uses = stage(
@@ -186,7 +186,7 @@ def unknown_agents(requests: DataFrame, allowlist: DataFrame) -> DataFrame:
 
 
 def list_usage(requests: DataFrame, allowlist: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """For each entry of the two lists: its lines there, and the requests and clients that use it."""
+    """Per entry of the two lists: its lines there, and the requests and clients that use it."""
 
     def entry(list_name: str, text: Column) -> Column:
         return F.struct(F.lit(list_name).alias("list_name"), text.alias("entry"))

@@ -23,10 +23,10 @@ def summarise_connections(entries: DataFrame) -> DataFrame:
     entry_type = F.col("entry_type")
     connects, quits = entry_type == "Connect", entry_type == "Quit"
     account = F.when(connects, F.substring_index("full_text", "@", 1)).alias("account")
-    steps = stage(entries.select(*POSITION, "connection_id", "ts", entry_type, account, "prediction"))
+    steps = entries.select(*POSITION, "connection_id", "ts", entry_type, account, "prediction")
     return (
         in_file_order("connection_id")
-        .segments(steps, "use_no", opens=connects, closes=quits)
+        .segments(stage(steps), "use_no", opens=connects, closes=quits)
         .groupBy(*LOG_FILE, "connection_id", "use_no")
         .agg(
             F.min("byte_offset").alias("first_offset"),

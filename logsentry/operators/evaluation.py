@@ -14,18 +14,15 @@ from logsentry.sources.scratch import stage
 _THRESHOLDS_PER_CHUNK = 1 << 20
 
 
-def latest_labels(verdicts: DataFrame) -> DataFrame:
-    """The `label` that stands for each judged event. A later null label withdraws the verdict."""
-    return (
-        verdicts.groupBy("log_type", "event_key")
+def judged(events: DataFrame, verdicts: DataFrame, log_type: str) -> DataFrame:
+    """One log's events that have a verdict, with the latest `label`. A null label withdraws it."""
+    labels = (
+        verdicts.where(F.col("log_type") == log_type)
+        .groupBy("event_key")
         .agg(F.max_by("label", F.struct("decided_at", "verdict_id")).alias("label"))
         .where(F.col("label").isNotNull())
     )
-
-
-def judged(events: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The events that have a standing verdict, with its `label`."""
-    return events.join(latest_labels(verdicts), ["log_type", "event_key"])
+    return events.join(stage(labels), "event_key")
 
 
 def precision_and_recall(outcomes: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ _RECORDS_PER_CHUNK = 1 << 20
 
 
 def count_hits(events: DataFrame) -> DataFrame:
-    """Hits and distinct documents of both shippers per index and channel, per index, and overall."""
+    """Both shippers' hits and distinct documents per index and channel, per index, and overall."""
     channel = or_blank(F.coalesce("log_name", "source")).alias("channel")
     # Copies agree in index and channel, so document counts add up from one scope to the next.
     per_channel = (

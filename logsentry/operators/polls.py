@@ -54,7 +54,7 @@ def poll_coverage(events: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def unseen_events(events: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The dated events that no poll saw. `reason` is 'late' within a polled range, else 'outage'."""
+    """The dated events that no poll saw. `reason` is 'late' in a polled range, else 'outage'."""
     # A minute holds at most 60 ranges per running detector, whatever the volume of logs.
     polled = (
         _by_minute(ranges)

@@ -133,7 +133,8 @@ def request_features(
 
 def port_flags(ports: Sequence[str]) -> Column:
     """One '0' or '1' per fitted port; all '0' for a port that was not fitted."""
-    zeros, place = F.lit("0" * len(ports)), F.array_position(text_array(ports), F.col("server_port"))
+    zeros = F.lit("0" * len(ports))
+    place = F.array_position(text_array(ports), F.col("server_port"))
     return F.when(place > 0, F.overlay(zeros, F.lit("1"), place.cast("int"))).otherwise(zeros)
 
 

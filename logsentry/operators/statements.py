@@ -140,7 +140,7 @@ def rejoin_entries(lines: DataFrame) -> DataFrame:
 
 
 def whole_statements(lines: DataFrame) -> DataFrame:
-    """Every SQL statement once, as `full_text`: rejoined if its position is known, else as logged."""
+    """Every statement once, as `full_text`: rejoined if its position is known, else as logged."""
     columns = ["event_key", "ts", "host", "entry_type", "full_text"]
     unplaced = lines.where(F.col("host").isNull() | F.col("byte_offset").isNull())
     return (

@@ -74,7 +74,7 @@ def security_table(events: DataFrame, keys: Sequence[str] | None = None) -> Data
 def application_table(
     events: DataFrame, keys: Sequence[str] | None = None, width: int = APPLICATION_WIDTH
 ) -> DataFrame:
-    """APPLICATION_LEAD and the last `width` source and payload columns, as text with '' for null."""
+    """APPLICATION_LEAD and the last `width` source and payload columns as text, '' for null."""
     keys = payload_keys(events) if keys is None else keys
     source = [
         or_blank(F.col(name).cast("string")).alias(name)

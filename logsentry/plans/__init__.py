@@ -1,6 +1,6 @@
 """Batch jobs, by subject. Each reads its tables, applies operators and returns a DataFrame.
 
-Every job takes `(spark, data_dir)`. Those that write also take an `output_dir`, and return what they
-stored. The `.sql` file named after a job states its result a second time, as a DuckDB query that
-the tests compare it with.
+Every job takes `(spark, data_dir)`. Those that write also take an `output_dir`, and return what
+they stored. The `.sql` file named after a job states its result a second time, as a DuckDB query
+that the tests compare it with.
 """

@@ -17,7 +17,7 @@ _COMMAND_FLAGS = tuple(f"is_{word}" for word in COMMANDS)
 def mysql_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: TimeRange = ALL_TIME
 ) -> DataFrame:
-    """Write each general-log line with its server time, entry type, query, command and WHERE text."""
+    """Write each general-log line with server time, entry type, query, command and WHERE text."""
     statements = parse_statements(LogStore(spark, data_dir).channel(DATABASE, period))
     table = Output(spark, output_dir).table("statements", day_of="ts")
     columns = ["event_key", "ts", "source", "message", *_PARTS]

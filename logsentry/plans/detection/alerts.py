@@ -54,19 +54,25 @@ def web_attack_alerts(
     output_dir: str | None = None,
     period: TimeRange = ALL_TIME,
     model_dir: str | None = None,
+    history_seconds: int | None = None,
 ) -> DataFrame:
     """Detect web attacks, and store one alert per 5-second window with an attack.
 
-    A window that the period cuts is taken whole, and request gaps reach outside the period, so
-    reruns and adjacent periods agree on it.
+    A window that the period cuts is taken whole, and request gaps span the whole log, so reruns and
+    adjacent periods agree. `history_seconds` limits how far outside the period the log is read.
     """
     windows = period.whole_windows(alerts.WINDOW_SECONDS)
-    labelled = load_detector(spark, data_dir, WEB, model_dir).label_all(LogStore(spark, data_dir))
+    history = ALL_TIME if history_seconds is None else windows.padded(history_seconds)
+    events = LogStore(spark, data_dir).channel(WEB, history)
+    labelled = load_detector(spark, data_dir, WEB, model_dir).label(events)
     return store_alerts(labelled, alert_table(Output(spark, output_dir), WEB.name), windows)
 
 
 def store_alerts(labelled: DataFrame, table: Table, windows: TimeRange = ALL_TIME) -> DataFrame:
-    """Upsert the alerts of a run of whole windows, and return those windows' stored alerts."""
+    """Upsert the alerts of a run of whole windows, and return those windows' stored alerts.
+
+    An alert that was raised before is brought up to date, but never withdrawn.
+    """
     table.upsert(alerts.window_alerts(labelled.where(windows.contains(F.col("ts")))))
     return table.read().where(windows.contains(F.col("window_start")))
 

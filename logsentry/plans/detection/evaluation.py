@@ -20,8 +20,8 @@ def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     web, database = stored_detectors(store)
     # A request's gap depends on unjudged requests too; a database line stands alone.
     outcomes = [
-        evaluation.judged(web.label_all(store), verdicts),
-        database.label(evaluation.judged(store.channel(DATABASE), verdicts)),
+        evaluation.judged(web.label_all(store), verdicts, WEB.name),
+        database.label(evaluation.judged(store.channel(DATABASE), verdicts, DATABASE.name)),
     ]
     both = union_batches(*(rows.select("log_type", "label", "prediction") for rows in outcomes))
     return evaluation.precision_and_recall(both)
@@ -34,7 +34,7 @@ def detector_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = LogStore(spark, data_dir)
     detector = stored_db_detector(store)
-    lines = evaluation.judged(store.channel(DATABASE), store.table("verdicts"))
+    lines = evaluation.judged(store.channel(DATABASE), store.table("verdicts"), DATABASE.name)
     examples = detector.features(lines.select("event_key", "label", "message").distinct())
     scores = detector.predictor.class_scores()
 

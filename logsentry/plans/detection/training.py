@@ -57,12 +57,12 @@ def train_web_detector(
     output_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Train a classifier of web attacks with its own vocabulary and ports; test it on later days."""
+    """Train a web classifier with its own vocabulary and ports, and test it on later days."""
     store = LogStore(spark, data_dir)
     requests = with_agent_flag(parse_requests(store.channel(WEB)), allowlist_lines(store))
     inputs = ["server_port", "status", "uri_query", *NUMERIC_FEATURES[1:]]
-    once = requests.select("log_type", "event_key", "ts", "client_ip", "server_time", *inputs)
-    examples = judged(with_request_gap(once.distinct()), store.table("verdicts"))
+    once = requests.select("event_key", "ts", "client_ip", "server_time", *inputs)
+    examples = judged(with_request_gap(once.distinct()), store.table("verdicts"), WEB.name)
     training, test = _split(examples.select(*_EXAMPLE, "request_gap", *inputs), cutoff)
     model = train_web_model(training)
     features = with_text_features(test, model.vocabulary if model else [])
@@ -118,7 +118,8 @@ def select_db_detector(
 
 def _judged_lines(store: LogStore) -> DataFrame:
     dated = store.channel(DATABASE).where(F.col("ts").isNotNull())
-    return judged(dated, store.table("verdicts")).select(*_EXAMPLE, "message").distinct()
+    lines = judged(dated, store.table("verdicts"), DATABASE.name)
+    return lines.select(*_EXAMPLE, "message").distinct()
 
 
 def _split(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -80,16 +80,20 @@ def merge_documents(documents: Table, exported: DataFrame) -> None:
 
 
 def log_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the raw hits into valid and quarantined tables, and list each document's problems."""
+    """Split the raw hits into valid and quarantined tables, and list each document's problems.
+
+    Other batch jobs can then take `<output_dir>/valid` as their `data_dir`.
+    """
     store, output = LogStore(spark, data_dir), Output(spark, output_dir)
 
     def keep_valid(shipper: str) -> None:
         valid = store.hits(shipper).where(F.size(problems(shipper)) == 0)
-        output.table(f"valid/{shipper}").replace(valid)
+        output.table(f"valid/{shipper}_hits").replace(valid)
 
     def quarantine(shipper: str) -> DataFrame:
         checked = store.hits(shipper).withColumn("problems", problems(shipper))
-        faulty = output.table(f"quarantine/{shipper}").replace(checked.where("size(problems) > 0"))
+        table = output.table(f"quarantine/{shipper}_hits")
+        faulty = table.replace(checked.where(F.size("problems") > 0))
         return faulty.select(F.lit(shipper), "_id", F.explode("problems"))
 
     writes = [partial(write, shipper) for write in (quarantine, keep_valid) for shipper in SHIPPERS]

@@ -63,7 +63,7 @@ def lookup_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_clients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small summary of each hour's clients, and estimate hourly and daily counts from it."""
+    """Store a summary of each hour's clients, and estimate hourly and daily counts from those."""
     summaries = sketches.hourly_client_summaries(read_requests(spark, data_dir))
     table = Output(spark, output_dir).table("hourly_clients")
     return sketches.trailing_clients(table.replace(summaries))
@@ -75,7 +75,7 @@ def approx_web_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def cluster_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn and save up to five groups of clients, which set browsers, robots and scanners apart."""
+    """Learn and save up to five groups of clients that set browsers, robots and scanners apart."""
     behaviour = stage(client_behaviour(read_requests(spark, data_dir)))
     model = fit_clusters(behaviour)
     if model is None:

@@ -24,6 +24,7 @@ from logsentry.plans.web.inputs import kept_ports, read_requests
 from logsentry.sources.channels import WEB
 from logsentry.sources.logs import LogStore
 from logsentry.sources.lookups import allowlist_lines, load_vocabulary
+from logsentry.sources.scratch import stage
 from logsentry.sources.tables import Output
 
 
@@ -63,8 +64,9 @@ def fit_uri_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """Build and save a word list for the web model: the tokens found in most query strings."""
-    vocabulary = fit_vocabulary(read_requests(spark, data_dir), size)
-    return Output(spark, output_dir).table("uri_vocabulary").replace(vocabulary)
+    vocabulary = stage(fit_vocabulary(read_requests(spark, data_dir), size))
+    Output(spark, output_dir).table("uri_vocabulary").replace(vocabulary.select("term_no", "term"))
+    return vocabulary
 
 
 def sort_by_server_time(spark: SparkSession, data_dir: str) -> DataFrame:

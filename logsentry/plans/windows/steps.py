@@ -42,7 +42,7 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_hex_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The process id and logon id of each Security event in decimal; null if absent or unreadable."""
+    """Each Security event's process id and logon id in decimal; null if absent or unreadable."""
     events = payloads.decode_payload_ids(LogStore(spark, data_dir).channel(SECURITY), HEX_ID_KEYS)
     return events.select("event_key", *payloads.payload_columns(HEX_ID_KEYS))
 

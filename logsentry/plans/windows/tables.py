@@ -70,7 +70,7 @@ def windows_security(
 def windows_application(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: TimeRange = ALL_TIME
 ) -> DataFrame:
-    """Write Application events, newest first, with their last 27 columns; return it cell by cell."""
+    """Write Application events, newest first, with their last 27 columns; return the cells."""
     wide = application_table(LogStore(spark, data_dir).channel(APPLICATION, period))
     table = Output(spark, output_dir).table("application_events")
     stored = number_rows(wide, "row_no", [F.desc_nulls_last("ts"), "event_key"], table.replace)

@@ -46,7 +46,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a random name, which lasts until it is discarded or the application ends."""
+    """A new folder with a random name. It lasts until it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/stage-{uuid4().hex}")

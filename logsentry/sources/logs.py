@@ -7,6 +7,7 @@ from logsentry.functions.times import ALL_TIME, TimeRange, parse_instant
 from logsentry.sources.channels import MONITORED, Channel
 from logsentry.sources.files import row_groups
 from logsentry.sources.schemas import SHIPPERS, TABLES
+from logsentry.sources.tables import Table
 
 _WORTH_SPREADING_BYTES = 2 << 20
 
@@ -32,7 +33,10 @@ def union_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 class LogStore:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
+    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
+
+    A table that a job wrote as `<name>` serves too, so one job's output can be another's input.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -71,19 +75,20 @@ class LogStore:
         return union_batches(*(self.channel(channel, period) for channel in MONITORED))
 
     def _read(self, name: str) -> DataFrame:
+        written = Table(self.spark, f"{self.root}/{name}")
+        if written.exists():
+            return written.read()
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}.parquet")
 
 
 class LogStream(LogStore):
-    """The same tables as streams of new files, oldest first."""
+    """The plain Parquet tables as streams of new files, oldest first, with file source options."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_batch: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, **options: int | str) -> None:
         super().__init__(spark, root)
-        self.files_per_batch = files_per_batch
+        self.options = options
 
     def _read(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(TABLES[name])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(TABLES[name]).options(**self.options)
         # A file stream refuses the plain path of a single file, but takes it as a glob.
         return reader.parquet(f"{self.root}/{{{name}}}.parquet")

@@ -46,8 +46,8 @@ def stream_alert_cooldown(
         )
         opened = waits.where("is_new").withColumnRenamed("ts", "notified_at")
         notifications.append(opened.select(*_KEY, "notified_at", "event_key", "n_held"), batch)
-        still_open = waits.where("is_open").select(*_KEY, "ts", "event_key", "n_attacks", "last_key")
-        open_waits.upsert(still_open, batch)
+        last = waits.where("is_open")
+        open_waits.upsert(last.select(*_KEY, "ts", "event_key", "n_attacks", "last_key"), batch)
 
     labelled = load_detector(spark, data_dir, DATABASE, model_dir).label_all(run.logs)
     attacks = drop_benign(labelled).select(

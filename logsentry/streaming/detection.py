@@ -85,7 +85,7 @@ def stream_db_detection(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Watch the database log, and keep one alert per window with attacks that arrived in time."""
-    run = LiveRun(spark, data_dir, output_dir, pace)
+    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
     start_db_detection(run, load_detector(spark, data_dir, DATABASE, model_dir)).awaitTermination()
     return read_alerts(run.output, [DATABASE])
 

@@ -63,7 +63,7 @@ def stream_channel_tables(
 
     The payload stays a map, so a key that first appears mid-stream needs no change of schema.
     """
-    run = LiveRun(spark, data_dir, output_dir, pace)
+    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
     events = run.logs.events(WINLOGBEAT).where(channel_name(*WINDOWS).isNotNull())
     routed = events.select(
         *EVENT_COLUMNS, *DETAIL_COLUMNS, "@timestamp", *beat_columns(events), "event_data"

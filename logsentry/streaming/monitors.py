@@ -1,5 +1,7 @@
 """Live tables kept by Spark's stateful operators: counts, watch lists and matches."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from logsentry.operators.logons import FAILED_LOGON, is_code, located, target_ac
 from logsentry.operators.payloads import field
 from logsentry.operators.requests import parse_requests
 from logsentry.sources.channels import DATABASE, SECURITY, WEB
+from logsentry.sources.schemas import FILEBEAT
 from logsentry.streaming.runner import CATCH_UP, LiveRun, Pace
 
 # Words by which an injection is recognised in both the request and the statement.
@@ -18,9 +21,8 @@ INJECTION_MARKERS = ("UNION", "SLEEP")
 MATCH_SECONDS = 5
 # Rows that took longer than this to be indexed match nothing.
 MATCH_LAG_SECONDS = HOUR
-# How far behind the newest arrival a row may still come, and how far ahead a host's clock may be.
-_ARRIVAL_DISORDER = "6 hours"
-_CLOCK_LEAD = "24 hours"
+# How long a row waits for partners: that lag, plus five hours for files that come out of order.
+_MATCH_MEMORY = "6 hours"
 
 
 def stream_windows(
@@ -30,7 +32,7 @@ def stream_windows(
 
     No window is ever closed. The state grows with time alone, by 17,280 rows per log and day.
     """
-    run = LiveRun(spark, data_dir, output_dir, pace)
+    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
     counts = (
         in_windows(run.logs.monitored_events())
         .groupBy(*WINDOW_KEY, add_seconds("window_start", WINDOW_SECONDS).alias("window_end"))
@@ -47,7 +49,7 @@ def stream_suspect_clients(
     block_from: int = 3,
 ) -> DataFrame:
     """Keep a block list with one row per client that sent suspect requests."""
-    run = LiveRun(spark, data_dir, output_dir, pace)
+    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
     clients = (
         parse_requests(run.logs.channel(WEB))
         .where(is_suspect(F.col("uri_query")))
@@ -77,7 +79,7 @@ def stream_failed_logons(
     By default a failure counts however late it comes. `forget_after`, such as '3 days', bounds the
     state by closing windows that are so far behind the newest one.
     """
-    run = LiveRun(spark, data_dir, output_dir, pace)
+    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
 
     def item(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
@@ -121,30 +123,26 @@ def stream_web_db_matches(
     # A time bucket in the key spreads a busy host over tasks and keeps each lookup short.
     width = 2 * MATCH_SECONDS
     reach = [window_no(add_seconds("web_ts", s), width) for s in (-MATCH_SECONDS, MATCH_SECONDS)]
-    is_close = F.col("db_ts").between(
-        add_seconds("web_ts", -MATCH_SECONDS), add_seconds("web_ts", MATCH_SECONDS)
-    )
-    lead, web_clock = F.expr(f"INTERVAL {_CLOCK_LEAD}"), F.col("web_clock")
-    lets_state_expire = (F.col("db_clock") >= web_clock - lead) & (
-        F.col("db_clock") <= web_clock + lead
-    )
-    matches = (
+    web_ts, db_ts, leeway = F.col("web_ts"), F.col("db_ts"), timedelta(seconds=MATCH_SECONDS)
+    pairs = (
         requests.withColumn("bucket", F.explode(F.array(*reach)))
         .join(lines.withColumn("bucket", window_no("db_ts", width)), ["host", "marker", "bucket"])
-        .where(is_close & lets_state_expire)
+        .where((db_ts >= web_ts - leeway) & (db_ts <= web_ts + leeway))
         .select("marker", "web_event_key", "db_event_key", "host", "web_ts", "db_ts")
     )
+    # A query's watermark is the lowest of its branches'. This branch yields no rows, but ties the
+    # watermark to arrival times, so that a host whose clock runs ahead cannot make others late.
+    arrivals = run.logs.hits(FILEBEAT).withWatermark("indexed_at", _MATCH_MEMORY)
+    pacemaker = arrivals.where(F.col("indexed_at").isNull()).select()
+    matches = pairs.unionByName(pacemaker, allowMissingColumns=True)
+
     table = run.output.table("web_db_matches")
     run.start("web_db_matches", matches, table.append).awaitTermination()
     return table.read(if_missing=matches.schema)
 
 
 def _marked(events: DataFrame, text: str, side: str) -> DataFrame:
-    """Each event once per marker in its text.
-
-    The watermark follows the earlier of an event's own time and its arrival, so that a host whose
-    clock runs ahead cannot make everyone else's events look late.
-    """
+    """Each event once per marker in its text."""
     found = F.array(*(F.when(F.col(text).contains(word), word) for word in INJECTION_MARKERS))
     return (
         located(events.where(contains_any(F.col(text), INJECTION_MARKERS)))
@@ -153,9 +151,8 @@ def _marked(events: DataFrame, text: str, side: str) -> DataFrame:
             F.col("event_key").alias(f"{side}_event_key"),
             "host",
             F.col("ts").alias(f"{side}_ts"),
-            F.least("ts", "indexed_at").alias(f"{side}_clock"),
             F.explode(F.array_compact(found)).alias("marker"),
         )
-        .withWatermark(f"{side}_clock", _ARRIVAL_DISORDER)
+        .withWatermark(f"{side}_ts", _MATCH_MEMORY)
         .dropDuplicates()
     )

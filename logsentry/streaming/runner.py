@@ -15,6 +15,8 @@ from logsentry.sources.tables import Batch, Output
 # need input files that hold whole slots and appear in slot order.
 SLOT_SECONDS = 5
 
+_BYTES_PER_CORE = 512 << 20
+
 BatchHandler = Callable[[DataFrame, Batch], None]
 
 
@@ -31,12 +33,26 @@ LIVE = Pace(poll_seconds=5)
 
 
 class LiveRun:
-    """The input streams, the output folder and the pace of one live job."""
+    """The input streams, the output folder and the pace of one live job.
+
+    A job whose result is the same for files in `any_order` works off a backlog in batches of
+    bounded size. Other jobs take it as one batch, and sort it, unless the pace says otherwise.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        pace: Pace,
+        any_order: bool = False,
     ) -> None:
-        self.logs = LogStream(spark, data_dir, pace.files_per_batch)
+        limits = {}
+        if pace.files_per_batch:
+            limits["maxFilesPerTrigger"] = pace.files_per_batch
+        elif any_order:
+            limits["maxBytesPerTrigger"] = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        self.logs = LogStream(spark, data_dir, **limits)
         self.output = Output(spark, output_dir)
         self.pace = pace
 

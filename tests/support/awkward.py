@@ -41,6 +41,8 @@ _QUERIES = (
     "q=café+UNION_x",
     "q=𝒜UNION",
     "id=7",
+    "q=%253Cscript%253E%",
+    "q=caf%C3%A9",
     *_NOTHING,
 )
 _STATEMENTS = (

@@ -36,7 +36,8 @@ def in_arrival_order(tables, count):
     """The streamed tables cut into deliveries of whole 5-second slots, earliest first."""
     deliveries = [{} for _ in range(count)]
     for name in STREAMED:
-        slots = [row.get("indexed_at", row.get("fetched_at")).timestamp() // 5 for row in tables[name]]
+        arrival = "fetched_at" if name == "search_pages" else "indexed_at"
+        slots = [row[arrival].timestamp() // 5 for row in tables[name]]
         ranks = {slot: rank for rank, slot in enumerate(sorted(slots))}
         for slot, row in zip(slots, tables[name]):
             deliveries[ranks[slot] * count // len(slots)].setdefault(name, []).append(row)

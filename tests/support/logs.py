@@ -1,4 +1,4 @@
-"""Rows of the input tables. All hosts, addresses, accounts and attacks are made up for the tests."""
+"""Rows of the input tables. Hosts, addresses, accounts and attacks are made up for the tests."""
 
 import json
 from datetime import UTC, datetime, timedelta

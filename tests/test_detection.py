@@ -1,5 +1,7 @@
 """Batch detection: reruns, periods, odd models and a caller's own detectors."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from logsentry.functions.times import TimeRange
 from logsentry.models.detector import Detector, db_detector, from_rules
 from logsentry.models.predictors import PythonPredictor
 from logsentry.operators.statements import parse_statements
-from logsentry.plans.detection import alerts, evaluation, polls, steps
+from logsentry.plans.detection import alerts, evaluation, evasion, polls, steps
 from logsentry.sources.alert_tables import read_alerts
 from logsentry.sources.channels import DATABASE, SECURITY
 from logsentry.sources.logs import LogStore
@@ -48,6 +50,14 @@ def test_periods_that_cut_a_window_add_up_to_the_whole(spark, awkward_dir, tmp_p
     assert_matches_sql(read_alerts(Output(spark, tmp_path)), awkward_dir, "alerts")
 
 
+def test_gaps_reach_back_as_far_as_the_history_allows(spark, make_store):
+    hits = [logs.request(f"k{s}", s, payload={"sc-status": "404"}) for s in (0, 60)]
+    data_dir = make_store(winlogbeat_hits=hits)
+    job = partial(alerts.web_attack_alerts, spark, data_dir, period=TimeRange(at(60)))
+    assert job().isEmpty() and job(history_seconds=60).isEmpty()
+    assert by_key(job(history_seconds=59), "window_start", "attacks") == {at(60): "scan"}
+
+
 def test_an_interrupted_merge_of_late_attacks_can_be_repeated(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
@@ -87,7 +97,8 @@ def test_a_model_with_a_thousand_terms_is_scored(spark, make_store):
         uri_vocabulary=[{"term_no": number, "term": term} for number, term in enumerate(terms)],
         **logs.model_tables({"IIS": [("clean", {"bias": 1_000}), ("odd", weights)]}),
     )
-    assert by_key(alerts.score_web_requests(spark, data_dir), "prediction", "score") == {"odd": 1_006}
+    scored = alerts.score_web_requests(spark, data_dir)
+    assert by_key(scored, "prediction", "score") == {"odd": 1_006}
 
 
 def test_a_caller_s_own_steps_replace_the_stored_model(spark, make_store):
@@ -121,3 +132,32 @@ def test_any_python_model_can_predict(spark, make_store):
     labelled = db_detector(predictor, {0: "clean", 1: "marked"}).label_all(store)
     expected = {SLEEP: "marked", UNION: "marked", HARMLESS: "clean"}
     assert by_key(labelled, "event_key", "prediction") == expected
+
+
+def test_encoded_attacks_are_found_through_two_layers_and_stray_signs(spark, make_store):
+    queries = {"twice": "1%2520UNION%", "binary": "%ff%3Cscript", "seen": "UNION%20", "ok": "a%20b"}
+    hits = [logs.request(key, 0, query=query) for key, query in queries.items()]
+    found = evasion.encoded_web_attacks(spark, make_store(winlogbeat_hits=hits))
+    assert by_key(found, "event_key", "decoded_query", "prediction") == {
+        "twice": ("1 UNION%", "sqli"),
+        "binary": ("�<script", "xss"),
+    }
+
+
+def test_an_attack_spread_over_lines_shows_only_in_the_whole_statement(spark, make_store):
+    hits = [
+        logs.statement("spread", 0, "SELECT NULL,", byte_offset=0),
+        logs.line("second", 0, "NULL,", byte_offset=1),
+        logs.line("third", 0, "\tNULL", byte_offset=2),
+        logs.statement("single", 0, SLEEP, byte_offset=3),
+        logs.statement("caught", 0, "SELECT", byte_offset=4),
+        logs.line("its end", 0, "SLEEP(5)", byte_offset=5),
+        logs.statement("harmless", 0, "INSERT INTO notes VALUES('rain", byte_offset=6),
+        logs.line("its text", 0, "drops')", byte_offset=7),
+    ]
+    found = evasion.split_statement_attacks(spark, make_store(filebeat_hits=hits + hits[:2]))
+    assert by_key(found, "event_key", "n_lines", "prediction", "line_attacks") == {
+        "spread": (3, "union", ""),
+        "caught": (2, "time_based", "time_based"),
+        "harmless": (2, "clean", "unknown"),
+    }

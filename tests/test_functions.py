@@ -99,7 +99,8 @@ def test_hex_ids_are_unsigned(spark):
 )
 def test_only_star_and_question_mark_are_wild(spark, pattern, matching, others):
     expected = dict.fromkeys(matching, True) | dict.fromkeys(others, False)
-    assert evaluate(spark, lambda value: text.matches_wildcard(value, pattern), expected) == expected
+    found = evaluate(spark, lambda value: text.matches_wildcard(value, pattern), expected)
+    assert found == expected
 
 
 def test_user_agents_are_stripped_before_plus_becomes_space(spark):

@@ -31,8 +31,9 @@ def test_an_ill_typed_field_costs_neither_its_hit_nor_its_page(spark, make_store
 
 def test_a_scan_reads_files_and_takes_other_indices_and_types(spark, empty_dir, tmp_path):
     wanted = logs.line("note", 0, "é\n") | {"_index": "audit-1", "_type": "note"}
+    body = logs.response([logs.line("doc", 0, ""), wanted], indent=2)
     (tmp_path / "scan").mkdir()
-    (tmp_path / "scan/0.json").write_text(logs.response([logs.line("doc", 0, ""), wanted], indent=2))
+    (tmp_path / "scan/0.json").write_text(body)
     scanned = ingest.log_scan(
         spark, empty_dir, index_patterns=["audit-?"], doc_type="note", response_dir=str(tmp_path)
     )
@@ -45,7 +46,8 @@ def test_a_merged_hit_replaces_the_stored_document_whole(spark, make_store, tmp_
     data_dir = make_store(winlogbeat_hits=stored, search_pages=[logs.page(1, body)])
     ingest.log_store_merge(spark, data_dir, str(tmp_path))
     documents = Output(spark, tmp_path).table("documents").read()
-    assert by_key(documents, "event_key", "event_data") == {"k": [("new", "y")], "K": [("other", "x")]}
+    payloads = by_key(documents, "event_key", "event_data")
+    assert payloads == {"k": [("new", "y")], "K": [("other", "x")]}
 
 
 def test_merging_the_same_pages_again_changes_nothing(spark, awkward_dir, tmp_path):
@@ -58,8 +60,9 @@ def test_every_hit_is_stored_unchanged_as_valid_or_quarantined(spark, awkward_di
     problems = ingest.log_validation(spark, awkward_dir, str(tmp_path))
     output = Output(spark, tmp_path)
     for shipper in SHIPPERS:
-        faulty = output.table(f"quarantine/{shipper}").read()
-        stored = rows(output.table(f"valid/{shipper}").read()) + rows(faulty.drop("problems"))
+        faulty = output.table(f"quarantine/{shipper}_hits").read()
+        valid = LogStore(spark, output.path("valid")).hits(shipper)
+        stored = rows(valid) + rows(faulty.drop("problems"))
         original = rows(LogStore(spark, awkward_dir).hits(shipper))
         assert Counter(map(repr, stored)) == Counter(map(repr, original))
         listed = problems.where(problems.shipper == shipper).select("event_key")

@@ -19,7 +19,7 @@ from logsentry.sources.channels import DATABASE, WEB
 from logsentry.sources.logs import LogStore
 from logsentry.streaming.detection import stream_detection
 from tests.support import logs
-from tests.support.results import by_key, rows, sql_table
+from tests.support.results import by_key, evaluate, rows, sql_table
 
 CUTOFF = training.DEFAULT_CUTOFF.replace(tzinfo=None)
 AFTER_CUTOFF = 4 * 86_400
@@ -54,9 +54,11 @@ def judged_statements(*statements):
 def trained(spark, sample_dir, tmp_path_factory):
     """Per channel, the folder of a model trained on the sample, and its held-out predictions."""
     root = str(tmp_path_factory.mktemp("trained"))
+    web = training.train_web_detector(spark, sample_dir, root)
+    database = training.train_db_detector(spark, sample_dir, root)
     return {
-        WEB: (f"{root}/models/web_detector", training.train_web_detector(spark, sample_dir, root)),
-        DATABASE: (f"{root}/models/db_detector", training.train_db_detector(spark, sample_dir, root)),
+        WEB: (f"{root}/models/web_detector", web),
+        DATABASE: (f"{root}/models/db_detector", database),
     }
 
 
@@ -68,7 +70,8 @@ def test_detectors_do_well_on_later_days(spark, trained, sample_dir, channel):
     assert np.mean([label == guess for label, guess in outcomes]) >= 0.85
     assert np.mean([guess != "clean" for label, guess in outcomes if label != "clean"]) >= 0.75
 
-    labelled = load_detector(spark, sample_dir, channel, model_dir).label_all(LogStore(spark, sample_dir))
+    detector = load_detector(spark, sample_dir, channel, model_dir)
+    labelled = detector.label_all(LogStore(spark, sample_dir))
     columns = ["event_key", "prediction"]
     assert set(rows(result.select(*columns))) <= set(rows(labelled.select(*columns)))
 
@@ -105,6 +108,14 @@ def test_later_labels_never_reach_the_model(spark, make_store):
     assert training.train_sql_text_detector(spark, data_dir).isEmpty()
 
 
+def test_a_web_model_of_one_example_predicts_its_label(spark, make_store):
+    bare = logs.event("new", AFTER_CUTOFF, 6200, log_name=logs.IIS_CHANNEL)
+    hits = [logs.request("old", 0, query=None), bare]
+    verdicts = [logs.verdict(1, "old", "IIS", "scan"), logs.verdict(2, "new", "IIS", "clean")]
+    data_dir = make_store(winlogbeat_hits=hits, verdicts=verdicts)
+    assert rows(training.train_web_detector(spark, data_dir)) == [("new", "clean", "scan")]
+
+
 def test_without_earlier_examples_there_are_no_predictions(spark, make_store):
     data_dir = make_store(**judged_statements((AFTER_CUTOFF, "COMMIT", "clean")))
     assert training.train_db_detector(spark, data_dir).isEmpty()
@@ -157,10 +168,11 @@ def test_clusters_explain_most_of_the_spread_and_can_be_reloaded(spark, request,
         if row["client_ip"] is not None:
             is_error = (row["status"] or "").startswith(("4", "5"))
             is_usual = row["method"] in ("GET", "POST", "PUT", "PATCH", "DELETE")
-            traits[row["client_ip"]].append((is_error, row["uri_query"] not in (None, "", "-"), not is_usual))
+            has_query = row["uri_query"] not in (None, "", "-")
+            traits[row["client_ip"]].append((is_error, has_query, not is_usual))
     result = cluster_clients(spark, data_dir, str(tmp_path))
     assert by_key(result.drop("cluster_id")) == {
-        client: pytest.approx((len(seen), *np.mean(seen, axis=0))) for client, seen in traits.items()
+        ip: pytest.approx((len(seen), *np.mean(seen, axis=0))) for ip, seen in traits.items()
     }
 
     table = result.toPandas()
@@ -175,11 +187,21 @@ def test_clusters_explain_most_of_the_spread_and_can_be_reloaded(spark, request,
 
 def test_equal_clients_make_one_cluster(spark, make_store):
     data_dir = make_store(winlogbeat_hits=[logs.request(c, 0, client=c) for c in "abc"])
-    assert by_key(cluster_clients(spark, data_dir), "client_ip", "cluster_id") == dict.fromkeys("abc", 0)
+    assigned = by_key(cluster_clients(spark, data_dir), "client_ip", "cluster_id")
+    assert assigned == dict.fromkeys("abc", 0)
+
+
+def test_numbers_and_timestamps_are_not_words(spark):
+    query = "2024-06-05T01:02:03.123456Z SET tmp_28613=12345678, address2=0x6869"
+    assert evaluate(spark, text.statement_words, [query, None]) == {
+        query: ["SET", "tmp", "address", "0x6869"],
+        None: [],
+    }
 
 
 def test_the_word_model_tells_unseen_words_from_gibberish(spark, sample_dir, tmp_path):
-    flagged = by_key(sql_token_meaning(spark, sample_dir, str(tmp_path)), "event_key", "has_gibberish")
+    result = sql_token_meaning(spark, sample_dir, str(tmp_path))
+    flagged = by_key(result, "event_key", "has_gibberish")
     lines = sql_table(sample_dir, "line_features").to_pylist()
     assert flagged.keys() == {line["event_key"] for line in lines}
     encoded = [n for n in lines if any(w.startswith("0x") and len(w) >= 8 for w in n["words"])]

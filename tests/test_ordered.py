@@ -28,11 +28,8 @@ def readings(spark):
 
 @pytest.fixture(scope="module")
 def events(spark):
-    random = Random(3)
-    data = [
-        (f"k{i}", random.choice("aaab"), at(random.randrange(150) * 10), random.choice([*"xyz", None]))
-        for i in range(300)
-    ]
+    pick, times = Random(3).choice, range(0, 1_500, 10)
+    data = [(f"k{i}", pick("aaab"), at(pick(times)), pick([*"xyz", None])) for i in range(300)]
     return spark.createDataFrame(data, "event_key string, host string, ts timestamp, who string")
 
 
@@ -82,7 +79,7 @@ def test_exact_percentiles(readings):
 
 def test_trailing_sum_crosses_chunk_edges(spark):
     steps = [step for step in range(-300, 300) if step % 7 < 5]
-    counts = spark.createDataFrame([("a", step, 1) for step in steps], "key string, step int, n int")
+    counts = spark.createDataFrame([("a", s, 1) for s in steps], "key string, step int, n int")
     totals = by_key(trailing_sum(counts, ["key"], "step", 4, "n", "total"), "step", "total")
     assert totals == {step: i + 1 - bisect_left(steps, step - 3) for i, step in enumerate(steps)}
 

@@ -2,7 +2,8 @@
 
 from logsentry.functions.times import TimeRange
 from logsentry.plans.web import requests, steps
-from logsentry.sources.lookups import read_allowlist_file
+from logsentry.sources.logs import LogStore
+from logsentry.sources.lookups import load_vocabulary, read_allowlist_file
 from tests.support.logs import at, request
 from tests.support.results import by_key, sorted_rows
 
@@ -41,6 +42,12 @@ def test_a_vocabulary_entry_of_two_words_never_matches(spark, make_store):
     assert by_key(steps.uri_term_flags(spark, data_dir)) == {"both": "11000", "none": "00000"}
 
 
+def test_a_fitted_vocabulary_loads_like_the_stored_one(spark, make_store, tmp_path):
+    hits = [request(query, 0, query=query) for query in ("b=b&b", "c=a", "c=B", "c=B")]
+    requests.fit_uri_vocabulary(spark, make_store(winlogbeat_hits=hits), str(tmp_path), size=3)
+    assert load_vocabulary(LogStore(spark, tmp_path)) == ["c", "B", "a"]
+
+
 def test_an_allowlist_file_keeps_its_lines_untrimmed(spark, tmp_path):
     (tmp_path / "agents.txt").write_text("One \n\n \t\nTwo\r\n")
     allowlist = read_allowlist_file(spark, str(tmp_path / "agents.txt"))
