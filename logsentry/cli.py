@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from zoneinfo import ZoneInfoNotFoundError
 
 from logsentry.catalog import jobs
 from logsentry.functions.times import TimeRange
@@ -19,16 +20,29 @@ _OPTION_KINDS = {
     Sequence[str]: {"nargs": "+"},
     datetime: {"type": lambda text: TimeRange.parse(text, None).start, "metavar": "TIME"},
 }
+_MODEL_HELP = "a trained model, or the tables of a linear one (default: data_dir)"
+_OPTION_HELP = {
+    "output_dir": "for tables, models and checkpoints (default: new, under spark.checkpoint.dir)",
+    "model_dir": _MODEL_HELP,
+    "web_model_dir": _MODEL_HELP,
+    "db_model_dir": _MODEL_HELP,
+    "response_dir": "JSON files to read instead of the search_pages table",
+    "history_seconds": "how far outside the period to look for earlier requests (default: all)",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
     start, end = options.pop("start", None), options.pop("end", None)
     zone = options.pop("zone", "UTC")
     if start or end:
-        options["period"] = TimeRange.parse(start, end, zone)
+        try:
+            options["period"] = TimeRange.parse(start, end, zone)
+        except (ValueError, ZoneInfoNotFoundError) as problem:
+            parser.error(f"bad --start, --end or --zone: {problem}")
     if "pace" in inspect.signature(job).parameters:
         options["pace"] = Pace(options.pop("poll_seconds", None), options.pop("batch_files", None))
 
@@ -63,10 +77,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.annotation is TimeRange:
             command.add_argument("--start", metavar="TIME", help="ISO 8601, included")
             command.add_argument("--end", metavar="TIME", help="ISO 8601, excluded")
-            command.add_argument("--zone", help="the zone of times without one (default: UTC)")
+            command.add_argument("--zone", help="for times without one: a region, or --zone=-04:00")
         elif parameter.annotation is Pace:
             command.add_argument("--poll-seconds", type=float, help="keep running at this delay")
             command.add_argument("--batch-files", type=int, help="the most files in one batch")
         elif parameter.annotation in _OPTION_KINDS:
             option, kind = parameter.name.replace("_", "-"), _OPTION_KINDS[parameter.annotation]
-            command.add_argument(f"--{option}", help=f"default: {parameter.default}", **kind)
+            explanation = _OPTION_HELP.get(parameter.name, f"default: {parameter.default}")
+            command.add_argument(f"--{option}", help=explanation, **kind)

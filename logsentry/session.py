@@ -28,6 +28,7 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +36,15 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("logsentry")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs within one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:

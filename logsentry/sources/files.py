@@ -15,9 +15,13 @@ class Folder:
         self._folder = self._hadoop.Path(path)
         self._system = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._system.exists(self._folder)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._system.exists(self._folder):
+        if not self.exists():
             return []
         paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._folder))
         # One call brings over the whole listing, as "{path,path}", instead of several per entry.

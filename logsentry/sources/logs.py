@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.times import ALL_TIME, TimeRange, parse_instant
 from logsentry.sources.channels import MONITORED, Channel
-from logsentry.sources.files import row_groups
+from logsentry.sources.files import Folder, row_groups
 from logsentry.sources.schemas import SHIPPERS, TABLES
 from logsentry.sources.tables import Table
 
@@ -89,6 +89,8 @@ class LogStream(LogStore):
         self.options = options
 
     def _read(self, name: str) -> DataFrame:
+        if not Folder(self.spark, f"{self.root}/{name}.parquet").exists():
+            raise FileNotFoundError(f"there is no {name}.parquet to watch in {self.root}")
         reader = self.spark.readStream.schema(TABLES[name]).options(**self.options)
         # A file stream refuses the plain path of a single file, but takes it as a glob.
         return reader.parquet(f"{self.root}/{{{name}}}.parquet")

@@ -39,7 +39,7 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add `hits`, the JSON text of each hit, and `total`, the announced number of hits.
 
-    `hits` is null for a bad page: one that is not wholly valid JSON with an array at hits.hits.
+    Both are null for a bad page: one that is not wholly valid JSON with an array at hits.hits.
     A hit with an ill-typed field does not spoil its page.
     """
     # Spark ignores whatever follows the first JSON value. So the body goes into a list, where it
@@ -47,11 +47,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"values":['), "body", F.lit(f',{{"{_END_MARK}":true}}]}}'))
     parsed = _parse_once(wrapped, f"values array<{_RESPONSE}>, fault string", _STRICT_JSON)
     response, follower = (F.get("parsed.values", place) for place in (0, 1))
-    result = F.when(follower[_END_MARK] & F.col("parsed.fault").isNull(), response["hits"])
-    total = F.when(F.schema_of_variant(result["total"]) == "BIGINT", result["total"].cast("long"))
+    is_json = follower[_END_MARK] & F.col("parsed.fault").isNull()
+    hits, total = F.when(is_json, response["hits"]["hits"]), response["hits"]["total"]
+    is_announced = hits.isNotNull() & (F.schema_of_variant(total) == "BIGINT")
     return (
         pages.withColumn("parsed", parsed)
-        .withColumns({"hits": result["hits"], "total": total})
+        .withColumns({"hits": hits, "total": F.when(is_announced, total.cast("long"))})
         .drop("parsed")
     )
 

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from logsentry.session import is_local
 from logsentry.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="logsentry-"))
     return context.getCheckpointDir()
@@ -55,17 +56,6 @@ def staging_scope() -> Iterator[None]:
             folder.discard()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of `rows` and keep them for the block. Parts lost with an executor are redone."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a list that shapes a plan, such as column names. It fails rather than cut the list."""
     fetched = rows.take(limit + 1)

@@ -15,9 +15,9 @@ from logsentry.operators import alerts
 from logsentry.operators.requests import ROW_FEATURES
 from logsentry.sources.alert_tables import alert_table, read_alerts, read_status, status_table
 from logsentry.sources.channels import DATABASE, WEB
-from logsentry.sources.scratch import cached
+from logsentry.sources.scratch import stage
 from logsentry.sources.tables import Batch, Output
-from logsentry.streaming.gaps import GAP_INPUTS, ClientMemory
+from logsentry.streaming.gaps import ClientMemory, gap_inputs
 from logsentry.streaming.runner import CATCH_UP, LIVE, LiveRun, Pace, await_all
 
 
@@ -40,7 +40,7 @@ def start_web_detection(run: LiveRun, detector: Detector) -> StreamingQuery:
         _record(detector.classify(memory.with_gaps(requests)), batch, run.output, WEB.name)
         memory.remember(requests, batch)
 
-    narrow = features.select("log_type", "ts", *GAP_INPUTS, *ROW_FEATURES)
+    narrow = features.select("log_type", "ts", *gap_inputs(), *ROW_FEATURES)
     return run.start("web_detection", narrow, handle)
 
 
@@ -119,7 +119,7 @@ def _record(labelled: DataFrame, batch: Batch, output: Output, log_type: str) ->
     )
     status = status_table(output, log_type)
     stored = status.read(if_missing=fresh.schema).withColumn("n_new", F.lit(0))
-    with cached(alerts.add_to_stored(fresh.withColumn("n_new", fresh["n_events"]), stored)) as now:
-        raised = alerts.as_window_alerts(now.where(F.col("n_new") > 0))
-        alert_table(output, log_type).upsert(raised.select(*alerts.ALERT_COLUMNS), batch)
-        status.upsert(alerts.with_status(now.drop("n_new")), batch)
+    totals = stage(alerts.add_to_stored(fresh.withColumn("n_new", F.col("n_events")), stored))
+    raised = alerts.as_window_alerts(totals.where(F.col("n_new") > 0))
+    alert_table(output, log_type).upsert(raised.select(*alerts.ALERT_COLUMNS), batch)
+    status.upsert(alerts.with_status(totals.drop("n_new")), batch)

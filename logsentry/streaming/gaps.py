@@ -1,6 +1,6 @@
 """Request gaps on a live stream."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsentry.functions.times import window_no, window_start
@@ -10,14 +10,17 @@ from logsentry.sources.channels import WEB
 from logsentry.sources.tables import Batch, Output
 from logsentry.streaming.runner import CATCH_UP, SLOT_SECONDS, LiveRun, Pace
 
-# What `ClientMemory` reads of a request.
-GAP_INPUTS = ("event_key", "client_ip", "server_time", "indexed_at")
-
 _LATEST = "client_ip string, server_time timestamp"
 _GAP_COLUMNS = ("event_key", "client_ip", "server_time", "request_gap")
 _GAPS = f"event_key string, {_LATEST}, request_gap double"
 
 
+def gap_inputs() -> list[Column | str]:
+    """What `ClientMemory` reads of a parsed request. `origin` is the partition it came in."""
+    origin = F.spark_partition_id().alias("origin")
+    return ["event_key", "client_ip", "server_time", "indexed_at", origin]
+
+
 class ClientMemory:
     """Each client's latest request time, kept across batches and restarts.
 
@@ -31,13 +34,11 @@ class ClientMemory:
     def with_gaps(self, requests: DataFrame) -> DataFrame:
         """Add `request_gap` from the latest request that arrived before; null if that is newer.
 
-        `requests` must be cached. Those that agree in client, slot, second and partition are put in
-        order as one, so that neither copies nor a flood can overload a task.
+        Requests that agree in client, slot, second and origin are put in order as one, so that
+        neither copies nor a flood can overload a task.
         """
-        alike = ["client_ip", "_slot", "server_time", "_origin"]
-        rows = requests.withColumns(
-            {"_slot": window_start("indexed_at", SLOT_SECONDS), "_origin": F.spark_partition_id()}
-        )
+        alike = ["client_ip", "_slot", "server_time", "origin"]
+        rows = requests.withColumn("_slot", window_start("indexed_at", SLOT_SECONDS))
         leaders = rows.groupBy(*alike).agg(F.min("event_key").alias("_leader"))
         # Remembered times have no slot, so they sort before all requests.
         arrival = Series(["client_ip"], ["_slot", "server_time", "_leader"], time_chunk("_slot"))
@@ -72,7 +73,7 @@ def stream_request_gap(
         gaps.append(memory.with_gaps(requests).select(*_GAP_COLUMNS), batch)
         memory.remember(requests, batch)
 
-    requests = parse_requests(run.logs.channel(WEB)).select(*GAP_INPUTS)
+    requests = parse_requests(run.logs.channel(WEB)).select(*gap_inputs())
     run.start("request_gaps", requests, handle).awaitTermination()
     return gaps.read(if_missing=_GAPS)
 
@@ -88,6 +89,6 @@ def stream_request_gap_legacy(
         slot = window_no("indexed_at", SLOT_SECONDS)
         gaps.append(with_window_gap(requests, "request_gap", slot).select(*_GAP_COLUMNS), batch)
 
-    requests = parse_requests(run.logs.channel(WEB)).select(*GAP_INPUTS)
+    requests = parse_requests(run.logs.channel(WEB)).select(*gap_inputs())
     run.start("legacy_request_gaps", requests, handle).awaitTermination()
     return gaps.read(if_missing=_GAPS)

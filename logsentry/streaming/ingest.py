@@ -14,7 +14,7 @@ from logsentry.sources.channels import SECURITY, WINDOWS, Channel, channel_name
 from logsentry.sources.logs import union_batches
 from logsentry.sources.pages import bad_pages, page_events
 from logsentry.sources.schemas import WINLOGBEAT
-from logsentry.sources.scratch import cached
+from logsentry.sources.scratch import stage
 from logsentry.sources.tables import Batch, Table
 from logsentry.streaming.runner import CATCH_UP, SLOT_SECONDS, LiveRun, Pace, await_all
 
@@ -106,12 +106,12 @@ def stream_late_data(
     def handle(events: DataFrame, batch: Batch) -> None:
         newest = events.groupBy("log_type", "slot").agg(F.max("ts").alias("newest"))
         known = newest.unionByName(frontiers.read(_FRONTIERS), allowMissingColumns=True)
-        with cached(known.withColumn("frontier", frontier)) as slots:
-            placed = events.join(slots.drop("newest"), ["log_type", "slot"]).drop("slot")
-            rows = placed.withColumn("behind_us", behind)
-            late.append(rows.where(is_late), batch)
-            on_time.append(rows.where(~is_late), batch)
-            frontiers.upsert(slots.groupBy("log_type").agg(F.max("newest").alias("newest")), batch)
+        slots = stage(known.withColumn("frontier", frontier))
+        placed = events.join(slots.drop("newest"), ["log_type", "slot"]).drop("slot")
+        rows = placed.withColumn("behind_us", behind)
+        late.append(rows.where(is_late), batch)
+        on_time.append(rows.where(~is_late), batch)
+        frontiers.upsert(slots.groupBy("log_type").agg(F.max("newest").alias("newest")), batch)
 
     dated = run.logs.monitored_events().where(F.col("ts").isNotNull())
     slotted = dated.withColumn("slot", window_no("indexed_at", SLOT_SECONDS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logsentry.sources.logs import LogStream
-from logsentry.sources.scratch import cached, staging_scope
+from logsentry.sources.scratch import staging_scope
 from logsentry.sources.tables import Batch, Output
 
 # Rows reach a stream in slots of `indexed_at` of this length. Jobs that depend on arrival order
@@ -16,6 +16,8 @@ from logsentry.sources.tables import Batch, Output
 SLOT_SECONDS = 5
 
 _BYTES_PER_CORE = 512 << 20
+# A task gets at least this many rows of a batch, so that a quiet stream writes few files.
+_ROWS_PER_TASK = 5_000
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -67,9 +69,14 @@ class LiveRun:
         """
 
         def deliver(rows: DataFrame, batch_id: int) -> None:
-            # Caching computes the batch even if all writes skip it, so Spark's own state advances.
-            with staging_scope(), cached(rows):
-                handle(rows, Batch(name, batch_id))
+            rows.persist()
+            try:
+                # Counting runs the batch even if every write skips it, so Spark's state advances.
+                tasks = 1 + rows.count() // _ROWS_PER_TASK
+                with staging_scope():
+                    handle(rows.coalesce(tasks), Batch(name, batch_id))
+            finally:
+                rows.unpersist()
 
         writer = (
             stream.writeStream.foreachBatch(deliver)

@@ -40,6 +40,12 @@ def test_a_scan_reads_files_and_takes_other_indices_and_types(spark, empty_dir,
     assert by_key(scanned, "event_key", "hit_no", "message") == {"note": (1, "é\n")}
 
 
+def test_only_good_pages_announce_a_total(spark, make_store):
+    good = logs.response([logs.line("k", 0, "")])
+    data_dir = make_store(search_pages=[logs.page(1, good), logs.page(2, '{"hits": {"total": 9}}')])
+    assert rows(ingest.scan_completeness(spark, data_dir)) == [(1, 2, 1, 1, 1, 1, True)]
+
+
 def test_a_merged_hit_replaces_the_stored_document_whole(spark, make_store, tmp_path):
     stored = [logs.event("k", 0, 1, {"old": "x"}), logs.event("K", 0, 1, {"other": "x"})]
     body = logs.response([logs.event("k", 0, 1, {"new": "y"})])
