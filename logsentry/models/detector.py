@@ -112,9 +112,9 @@ def stored_web_detector(models: LogStore, legacy: bool = False) -> Detector:
     return web_detector(predictor, labels, allowlist_lines(models), terms, legacy)
 
 
-def stored_detectors(models: LogStore) -> list[Detector]:
+def stored_detectors(models: LogStore, legacy: bool = False) -> list[Detector]:
     """Both detectors with their stored models."""
-    return [stored_web_detector(models), stored_db_detector(models)]
+    return [stored_web_detector(models, legacy), stored_db_detector(models, legacy)]
 
 
 def rule_detectors() -> list[Detector]:

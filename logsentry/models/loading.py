@@ -11,18 +11,25 @@ from logsentry.sources.lookups import allowlist_lines
 
 
 def load_detector(
-    spark: SparkSession, data_dir: str, channel: Channel, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    channel: Channel,
+    model_dir: str | None = None,
+    legacy: bool = False,
 ) -> Detector:
     """The detector of the web or the database log.
 
     `model_dir` holds either a model that a training job saved, or the tables of a stored linear
-    model. Without it, those tables are read from `data_dir`.
+    model. Without it, those tables are read from `data_dir`. `legacy` says that the linear model
+    expects the first generation of features.
     """
     if model_dir and is_saved_model(spark, model_dir):
+        if legacy:
+            raise ValueError(f"the model in {model_dir} was trained on the current features")
         model = TrainedModel.load(spark, model_dir)
         if model.log_type != channel.name:
             raise ValueError(f"{model_dir} holds a model for {model.log_type}, not {channel.name}")
         allowlist = allowlist_lines(LogStore(spark, data_dir)) if channel == WEB else None
         return model.detector(allowlist)
     models = LogStore(spark, model_dir or data_dir)
-    return stored_web_detector(models) if channel == WEB else stored_db_detector(models)
+    return (stored_web_detector if channel == WEB else stored_db_detector)(models, legacy)

@@ -15,6 +15,7 @@ from logsentry.sources.scratch import stage
 CHUNK_SECONDS = 300
 
 _CHUNK = "_chunk"
+# `monotonically_increasing_id` counts within a partition in this many low bits.
 _PLACE_BITS = 33
 
 
@@ -154,12 +155,17 @@ def _lag_apart_from_ties(
     """Add the lagged first order column, `_is_first` in the group, and the group's `_last` value.
 
     Copies or a flood may put any number of rows on one value. But a row that follows an equal one
-    from its own input partition already knows its answer, and stays out of the group's task.
+    from its own input partition already knows its answer, and so does a stray with a null key or
+    value. Such rows get a number in `_aside` that keeps them out of the group's task.
     """
     value = F.col(order[0])
     is_stray = any_of(F.col(column).isNull() for column in (*keys, order[0]))
     equals = Window.partitionBy(*keys, value, "_origin").orderBy(*order)
     is_settled = is_stray | (F.row_number().over(equals) > 1)
+    sifted = rows.withColumn("_origin", F.spark_partition_id()).withColumn(
+        "_aside", F.when(is_settled, F.xxhash64(value, "_origin"))
+    )
+
     group = Window.partitionBy(*keys, "_aside").orderBy(*order)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     takes_part, lagged = F.col("_aside").isNull(), F.col("_lagged")
@@ -167,9 +173,7 @@ def _lag_apart_from_ties(
     # rows and the others could no longer share it.
     is_first = F.coalesce("_aside", F.when(lagged.isNotNull(), 0)).isNull()
     return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .withColumn("_aside", F.when(is_settled, F.xxhash64(value, "_origin")))
-        .withColumns({"_lagged": F.lag(value).over(group), "_last": F.max(value).over(whole)})
+        sifted.withColumns({"_lagged": F.lag(value).over(group), "_last": F.max(value).over(whole)})
         .withColumn(name, F.when(takes_part, lagged).when(~is_stray, value))
         .withColumn("_is_first", is_first)
     )

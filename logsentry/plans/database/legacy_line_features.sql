@@ -1,5 +1,5 @@
 SELECT
-    event_key, ts,
+    event_key, ts, source, message, server_time, query, where_clause,
     coalesce(CASE WHEN contains(entry_field, ' ') THEN substr(entry_field, strpos(entry_field, ' '))
         ELSE right(entry_field, 1) END, '') AS entry_type,
     first_word AS command,

@@ -1,5 +1,6 @@
 SELECT
-    event_key, ts, indexed_at, host, entry_field, text, words, first_word AS command,
+    event_key, ts, source, message, server_time, entry_field, query, where_clause, text, words,
+    first_word AS command,
     contains(lower(first_word), 'select')::INTEGER AS is_select,
     contains(lower(first_word), 'update')::INTEGER AS is_update,
     contains(lower(first_word), 'create')::INTEGER AS is_create,

@@ -10,6 +10,7 @@ from logsentry.sources.channels import DATABASE
 from logsentry.sources.logs import LogStore
 from logsentry.sources.tables import Output
 
+_LINE = ("event_key", "ts", "source", "message")
 _PARTS = ("server_time", "entry_type", "query", "command", "where_clause")
 _COMMAND_FLAGS = tuple(f"is_{word}" for word in COMMANDS)
 
@@ -20,8 +21,15 @@ def mysql_statements(
     """Write each general-log line with server time, entry type, query, command and WHERE text."""
     statements = parse_statements(LogStore(spark, data_dir).channel(DATABASE, period))
     table = Output(spark, output_dir).table("statements", day_of="ts")
-    columns = ["event_key", "ts", "source", "message", *_PARTS]
-    return table.replace(statements.select(*columns, "host")).select(*columns)
+    return table.replace(statements.select(*_LINE, *_PARTS, "host")).select(*_LINE, *_PARTS)
+
+
+def mysql_statements_legacy(
+    spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME
+) -> DataFrame:
+    """The statements with their legacy entry type and command."""
+    lines = LogStore(spark, data_dir).channel(DATABASE, period)
+    return parse_statements(lines, legacy=True).select(*_LINE, *_PARTS)
 
 
 def sql_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ def db_attack_alerts(
     output_dir: str | None = None,
     period: TimeRange = ALL_TIME,
     model_dir: str | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """Detect SQL injection, and store one alert per 5-second window with an attack.
 
@@ -44,7 +45,7 @@ def db_attack_alerts(
     """
     windows = period.whole_windows(alerts.WINDOW_SECONDS)
     lines = LogStore(spark, data_dir).channel(DATABASE, windows)
-    labelled = load_detector(spark, data_dir, DATABASE, model_dir).label(lines)
+    labelled = load_detector(spark, data_dir, DATABASE, model_dir, legacy).label(lines)
     return store_alerts(labelled, alert_table(Output(spark, output_dir), DATABASE.name), windows)
 
 
@@ -54,6 +55,7 @@ def web_attack_alerts(
     output_dir: str | None = None,
     period: TimeRange = ALL_TIME,
     model_dir: str | None = None,
+    legacy: bool = False,
     history_seconds: int | None = None,
 ) -> DataFrame:
     """Detect web attacks, and store one alert per 5-second window with an attack.
@@ -64,7 +66,7 @@ def web_attack_alerts(
     windows = period.whole_windows(alerts.WINDOW_SECONDS)
     history = ALL_TIME if history_seconds is None else windows.padded(history_seconds)
     events = LogStore(spark, data_dir).channel(WEB, history)
-    labelled = load_detector(spark, data_dir, WEB, model_dir).label(events)
+    labelled = load_detector(spark, data_dir, WEB, model_dir, legacy).label(events)
     return store_alerts(labelled, alert_table(Output(spark, output_dir), WEB.name), windows)
 
 

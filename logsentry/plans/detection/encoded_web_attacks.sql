@@ -11,12 +11,18 @@ WITH decoded AS (
 ), rescored AS (
     SELECT *, c.base + c.per_second * coalesce(request_gap, 0) + (
         SELECT coalesce(sum(weight * (
-            list_contains(decoded_words, substr(feature, 6))::INTEGER - list_contains(words, substr(feature, 6))::INTEGER
+            list_contains(decoded_words, substr(feature, 6))::INTEGER
+            - list_contains(words, substr(feature, 6))::INTEGER
         )), 0)
         FROM model_weights
         WHERE log_type = 'IIS' AND class_id = c.class_id AND feature IN (SELECT 'term_' || term FROM uri_vocabulary)
     ) AS score
-    FROM (SELECT decoded.*, unnest(classes) AS c FROM decoded JOIN request_class_scores USING (event_key) WHERE NOT is_legacy)
+    FROM (
+        SELECT decoded.*, unnest(classes) AS c
+        FROM decoded
+        JOIN request_class_scores USING (event_key)
+        WHERE NOT is_legacy
+    )
 )
 SELECT event_key, ts, host, client_ip, decoded_query, c.prediction
 FROM rescored

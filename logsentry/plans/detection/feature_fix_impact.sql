@@ -4,7 +4,8 @@ WITH labelled AS (
     LEFT JOIN line_winners USING (event_key)
     UNION ALL
     SELECT 'IIS', event_key, is_legacy, list_min([
-        (-(c.base + c.per_second * coalesce(if(is_legacy, request_gap % 86400, request_gap), 0)), c.class_id, c.prediction)
+        (-(c.base + c.per_second * coalesce(if(is_legacy, request_gap % 86400, request_gap), 0)),
+            c.class_id, c.prediction)
         FOR c IN classes
     ])[3]
     FROM request_features

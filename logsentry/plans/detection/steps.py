@@ -29,12 +29,17 @@ def drop_benign(spark: SparkSession, data_dir: str) -> DataFrame:
     return attacks.select("log_type", "event_key", "ts", "prediction")
 
 
-def identify_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def identify_attacks(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
     """The kinds and the number of attacks in each log as a whole."""
-    summaries = alerting.summarise_attacks(_labelled(spark, data_dir), ["log_type"])
+    summaries = alerting.summarise_attacks(_labelled(spark, data_dir, legacy), ["log_type"])
     return summaries.select("log_type", alerting.attack_text(), "n_events")
 
 
+def identify_attacks_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds and the number of attacks that the models find with the legacy features."""
+    return identify_attacks(spark, data_dir, legacy=True)
+
+
 def attacks_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds and the number of attacks per log and 5-second window."""
     summaries = alerting.attacks_by_window(_labelled(spark, data_dir))
@@ -57,6 +62,6 @@ def alert_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return read_alerts(output)
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
     store = LogStore(spark, data_dir)
-    return label_logs(store, stored_detectors(store))
+    return label_logs(store, stored_detectors(store, legacy))

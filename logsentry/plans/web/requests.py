@@ -36,6 +36,14 @@ def iis_requests(
     return Output(spark, output_dir).table("requests").replace(requests.select(*REQUEST_COLUMNS))
 
 
+def iis_requests_legacy(
+    spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME
+) -> DataFrame:
+    """The typed requests with their legacy gap, which drops whole days."""
+    requests = with_request_gap(read_requests(spark, data_dir, period), legacy=True)
+    return requests.select(*REQUEST_COLUMNS)
+
+
 def web_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The web model's inputs for every request.
 

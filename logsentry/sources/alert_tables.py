@@ -23,12 +23,12 @@ STATUS = (
 
 def alert_table(output: Output, log_type: str) -> Table:
     """One log type's part of the alerts table."""
-    return output.table(f"alerts/{log_type}", key=["window_start"])
+    return output.table(f"alerts/log_type={log_type}", key=["window_start"])
 
 
 def status_table(output: Output, log_type: str) -> Table:
     """One log type's part of the status table."""
-    return output.table(f"status/{log_type}", key=["window_start"])
+    return output.table(f"status/log_type={log_type}", key=["window_start"])
 
 
 def read_alerts(output: Output, channels: Sequence[Channel] = MONITORED) -> DataFrame:

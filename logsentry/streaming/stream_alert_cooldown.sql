@@ -16,6 +16,7 @@ WITH RECURSIVE attacks AS (
     UNION ALL
     SELECT steps.*, steps.place - notified.place - 1
     FROM notified
-    JOIN steps ON steps.host = notified.host AND steps.prediction = notified.prediction AND steps.place = notified.next_place
+    JOIN steps ON steps.host = notified.host AND steps.prediction = notified.prediction
+        AND steps.place = notified.next_place
 )
 SELECT host, prediction, indexed_at AS notified_at, event_key, n_held FROM notified
