@@ -22,7 +22,6 @@ _OPTION_KINDS = {
 }
 _MODEL_HELP = "a trained model, or the tables of a linear one (default: data_dir)"
 _OPTION_HELP = {
-    "output_dir": "for tables, models and checkpoints (default: new, under spark.checkpoint.dir)",
     "model_dir": _MODEL_HELP,
     "web_model_dir": _MODEL_HELP,
     "db_model_dir": _MODEL_HELP,
@@ -74,7 +73,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     command.add_argument("--result-dir", help="a new folder for the whole result as plain Parquet")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        if parameter.annotation is TimeRange:
+        if parameter.name == "output_dir":
+            command.add_argument("--output-dir", required=True, help="for all that the job stores")
+        elif parameter.annotation is TimeRange:
             command.add_argument("--start", metavar="TIME", help="ISO 8601, included")
             command.add_argument("--end", metavar="TIME", help="ISO 8601, excluded")
             command.add_argument("--zone", help="for times without one: a region, or --zone=-04:00")

@@ -116,7 +116,8 @@ def periodicity(
     times = requests.select("client_ip", "server_time").dropna().distinct()
     series = Series(["client_ip"], ["server_time"], time_chunk("server_time"))
     gap = (F.unix_seconds("server_time") - F.unix_seconds("previous")).alias("gap")
-    histogram = series.previous(times, "previous").groupBy("client_ip", gap).count().dropna()
+    lagged = series.previous(times, "previous", may_tie=False)
+    histogram = lagged.groupBy("client_ip", gap).count().dropna()
 
     # A client's distinct gaps add up to the time span at most, so its histogram is short.
     client = Window.partitionBy("client_ip")

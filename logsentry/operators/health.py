@@ -137,7 +137,7 @@ def delivery_audit(events: DataFrame) -> DataFrame:
     series = Series(keys, ["record_number"], F.floor(number / _RECORDS_PER_CHUNK))
     hole = F.zeroifnull(number - F.col("previous") - 1)
     return (
-        series.previous(records, "previous")
+        series.previous(records, "previous", may_tie=False)
         .groupBy(*keys)
         .agg(
             F.min(number).alias("first_record"),

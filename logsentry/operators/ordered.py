@@ -37,14 +37,15 @@ class Series:
     order: Sequence[str]
     chunk: Column
 
-    def previous(self, rows: DataFrame, name: str) -> DataFrame:
+    def previous(self, rows: DataFrame, name: str, may_tie: bool = True) -> DataFrame:
         """Add the preceding row's value of the first order column; null for a key's first row.
 
         Rows that lack a key or that value belong to no series and get null too. The input is read
-        once, and only the first row of each chunk is shuffled by the key alone.
+        once, and only the first row of each chunk is shuffled by the key alone. If a key's values
+        are all different, `may_tie=False` saves a shuffle.
         """
         chunked = rows.withColumn(_CHUNK, self.chunk)
-        marked = _lag_apart_from_ties(chunked, [*self.keys, _CHUNK], self.order, name)
+        marked = _lag_apart_from_ties(chunked, [*self.keys, _CHUNK], self.order, name, may_tie)
         across = Window.partitionBy(*self.keys).orderBy(_CHUNK)
         firsts = marked.where("_is_first").withColumn(name, F.lag("_last").over(across))
         return marked.where("not _is_first").unionByName(firsts).select(*rows.columns, name)
@@ -89,7 +90,7 @@ def previous_in_group(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Like `Series.previous`, for groups with few distinct values of the first order column."""
-    return _lag_apart_from_ties(rows, keys, order, name).select(*rows.columns, name)
+    return _lag_apart_from_ties(rows, keys, order, name, may_tie=True).select(*rows.columns, name)
 
 
 def number_rows(
@@ -150,7 +151,7 @@ def exact_percentiles(
 
 
 def _lag_apart_from_ties(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, may_tie: bool
 ) -> DataFrame:
     """Add the lagged first order column, `_is_first` in the group, and the group's `_last` value.
 
@@ -161,7 +162,7 @@ def _lag_apart_from_ties(
     value = F.col(order[0])
     is_stray = any_of(F.col(column).isNull() for column in (*keys, order[0]))
     equals = Window.partitionBy(*keys, value, "_origin").orderBy(*order)
-    is_settled = is_stray | (F.row_number().over(equals) > 1)
+    is_settled = (is_stray | (F.row_number().over(equals) > 1)) if may_tie else is_stray
     sifted = rows.withColumn("_origin", F.spark_partition_id()).withColumn(
         "_aside", F.when(is_settled, F.xxhash64(value, "_origin"))
     )

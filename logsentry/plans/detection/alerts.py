@@ -14,7 +14,7 @@ from logsentry.sources.alert_tables import alert_table
 from logsentry.sources.channels import DATABASE, WEB, Channel
 from logsentry.sources.logs import LogStore
 from logsentry.sources.scratch import stage
-from logsentry.sources.tables import Batch, Output, Table
+from logsentry.sources.tables import Output, Table
 
 
 def score_sql_statements(
@@ -85,8 +85,8 @@ def db_alert_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     lines = alerts.in_windows(labelled).withColumn("is_late", alerts.is_late())
     summaries = stage(alerts.summarise_attacks(lines, [*alerts.WINDOW_KEY, "is_late"]))
     table = Output(spark, output_dir).table("reconciled_alerts", alerts.WINDOW_KEY)
-    merge_attacks(table, summaries.where("not is_late"), Batch("on_time", 0))
-    merge_attacks(table, summaries.where("is_late"), Batch("late", 0))
+    merge_attacks(table, summaries.where("not is_late"), late=False)
+    merge_attacks(table, summaries.where("is_late"), late=True)
 
     n_late = F.col("n_late")
     outcome = F.when(n_late == 0, "kept").when(n_late == F.col("n_events"), "inserted")
@@ -94,12 +94,17 @@ def db_alert_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merged.select("window_start", "attacks", "n_events", "n_late", "outcome")
 
 
-def merge_attacks(table: Table, summaries: DataFrame, batch: Batch) -> None:
-    """Add per-window attack summaries with `is_late` to an alerts table, once per batch."""
-    n_late = F.when(F.col("is_late"), F.col("n_events")).otherwise(0)
-    fresh = summaries.withColumn("n_late", n_late).drop("is_late")
-    totals = alerts.add_to_stored(fresh, table.read(if_missing=fresh.schema))
-    table.upsert(alerts.as_window_alerts(totals), batch)
+def merge_attacks(table: Table, summaries: DataFrame, late: bool) -> None:
+    """Upsert summaries of all the late, or all the timely, attacks in some windows.
+
+    They replace that share of each window's count and leave the other, so repeating is harmless.
+    """
+    own, other = ("n_late", "n_on_time") if late else ("n_on_time", "n_late")
+    shares = summaries.withColumns({own: F.col("n_events"), other: F.lit(0).cast("long")})
+    fresh = shares.select(*alerts.WINDOW_KEY, "labels", "n_on_time", "n_late")
+    stored = table.read(if_missing=fresh.schema).withColumn(own, F.lit(0))
+    totals = alerts.add_to_stored(fresh, stored).withColumn("n_events", F.col(own) + F.col(other))
+    table.upsert(alerts.as_window_alerts(totals))
 
 
 def hourly_rule_alerts(

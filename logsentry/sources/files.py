@@ -24,9 +24,11 @@ class Folder:
         if not self.exists():
             return []
         paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._folder))
+        if len(paths) == 0:
+            return []
         # One call brings over the whole listing, as "{path,path}", instead of several per entry.
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        prefix = f"{self._system.makeQualified(self._folder).toString()}/"
+        prefix = f"{paths[0].getParent().toString()}/"
         return sorted(f",{listing[1:-1]}".split(f",{prefix}")[1:])
 
     def read_text(self, name: str) -> str:
@@ -53,7 +55,7 @@ class TemporaryFolder(Folder):
     """A new folder with a random name. It lasts until it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/stage-{uuid4().hex}")
+        super().__init__(spark, f"{parent}/logsentry-{uuid4().hex}")
         self._system.mkdirs(self._folder)
         self._system.deleteOnExit(self._folder)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsentry.functions.times import utc_day
-from logsentry.sources.files import Folder
+from logsentry.sources.files import Folder, TemporaryFolder
 from logsentry.sources.scratch import shared_folder
 
 _VERSION = "table_version"
@@ -177,12 +177,12 @@ class Table:
 class Output:
     """The folder for a job's tables, models and stream checkpoints.
 
-    Without a path it is a new folder under the cluster's shared checkpoint folder.
+    Without a path it lies in the cluster's shared folder and lasts only as long as the application.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root or f"{shared_folder(spark)}/output-{uuid4().hex}").rstrip("/")
+        self.root = str(root or TemporaryFolder(spark, shared_folder(spark)).path).rstrip("/")
 
     def path(self, name: str) -> str:
         """The place of a named item."""

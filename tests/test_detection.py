@@ -76,6 +76,16 @@ def test_an_interrupted_merge_of_late_attacks_can_be_repeated(
     assert_matches_sql(merged, awkward_dir, "db_alert_upsert")
 
 
+def test_a_later_merge_adds_the_attacks_that_have_arrived_since(spark, make_store, tmp_path):
+    def merge(*hits):
+        return by_key(alerts.db_alert_upsert(spark, make_store(filebeat_hits=hits), str(tmp_path)))
+
+    timely, late = logs.statement("a", 0, SLEEP, lag=10), logs.statement("b", 0, SLEEP, lag=10.1)
+    assert merge(timely, late) == {at(0): ("time_based", 2, 1, "updated")}
+    latest = logs.statement("c", 4, UNION, lag=9_000)
+    assert merge(timely, late, latest) == {at(0): ("time_based union", 3, 2, "updated")}
+
+
 @pytest.mark.parametrize(
     "missing", [["model_weights"], ["class_labels"], ["uri_vocabulary", "agent_allowlist"]]
 )
