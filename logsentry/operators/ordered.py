@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.text import any_of, constant
 from logsentry.functions.times import window_no
+from logsentry.operators.columns import evaluate_once
 from logsentry.sources.scratch import stage
 
 # The stretch of one key's history that a single task sorts. A week makes 2,016 chunks.
@@ -44,7 +45,8 @@ class Series:
         once, and only the first row of each chunk is shuffled by the key alone. If a key's values
         are all different, `may_tie=False` saves a shuffle.
         """
-        chunked = rows.withColumn(_CHUNK, self.chunk)
+        # The generator also keeps the plan below it the same for both halves of the union.
+        chunked = evaluate_once(rows, **{_CHUNK: self.chunk})
         marked = _lag_apart_from_ties(chunked, [*self.keys, _CHUNK], self.order, name, may_tie)
         across = Window.partitionBy(*self.keys).orderBy(_CHUNK)
         firsts = marked.where("_is_first").withColumn(name, F.lag("_last").over(across))

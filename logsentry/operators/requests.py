@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from logsentry.functions import http
 from logsentry.functions.numbers import parse_count
-from logsentry.functions.text import flag_string, or_blank, text_array, tokens
+from logsentry.functions.text import flag, flag_string, or_blank, text_array, tokens
 from logsentry.functions.times import DAY, parse_date_and_time
 from logsentry.operators.ordered import Series, previous_in_group, time_chunk
-from logsentry.sources.scratch import collect_bounded
+from logsentry.sources.scratch import collect_bounded, stage
 
 # The gap of a client's first request. Stored models depend on this exact value.
 FIRST_REQUEST_GAP = -999.0
 VOCABULARY_SIZE = 100
 MAX_PORTS = 65_536
+_SHORT_ALLOWLIST = 2_000
 
 # Request columns and the IIS fields they come from.
 _TEXT_FIELDS = {
@@ -95,13 +96,16 @@ def without_whole_days(gap: Column) -> Column:
 
 
 def with_agent_flag(requests: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Add the normalised `user_agent`, and `unknown_agent`: 0 if the allowlist has it, else 1."""
-    accepted = allowlist.select("user_agent").distinct().withColumn("unknown_agent", F.lit(0))
-    return (
-        requests.withColumn("user_agent", http.normalize_user_agent(F.col("user_agent_raw")))
-        .join(accepted, "user_agent", "left")
-        .fillna({"unknown_agent": 1})
-    )
+    """Add the normalised `user_agent`, and `unknown_agent`: 0 if the allowlist has it, else 1.
+
+    A short allowlist becomes a constant set in the plan, and a long one is joined.
+    """
+    agents = requests.withColumn("user_agent", http.normalize_user_agent(F.col("user_agent_raw")))
+    listed = [row.user_agent for row in allowlist.take(_SHORT_ALLOWLIST + 1)]
+    if len(listed) <= _SHORT_ALLOWLIST:
+        return agents.withColumn("unknown_agent", 1 - flag(F.col("user_agent").isin(listed)))
+    accepted = allowlist.select("user_agent", F.lit(0).alias("unknown_agent")).distinct()
+    return agents.join(stage(accepted), "user_agent", "left").fillna({"unknown_agent": 1})
 
 
 def with_text_features(

@@ -1,5 +1,8 @@
 """Reconstructing what a polling detector saw, from the log of its polls, and catching up."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logsentry.models.detector import label_logs, stored_detectors
@@ -28,9 +31,12 @@ def poll_alerts(
     store = LogStore(spark, data_dir)
     ranges = polls.polled_ranges(store.table("poll_log"), poll_zone)
     web, database = stored_detectors(store)
-    requests = polls.in_ranges(web.features(store.channel(WEB)), ranges).where("is_seen")
-    lines = polls.in_ranges(store.channel(DATABASE), ranges).where("is_seen")
-    labelled = [web.classify(with_request_gap(requests, ["poll_id"])), database.label(lines)]
+    requests, lines = (
+        polls.in_ranges(store.channel(channel), ranges).where("is_seen")
+        for channel in (WEB, DATABASE)
+    )
+    web_per_poll = replace(web, context=partial(with_request_gap, within=["poll_id"]))
+    labelled = [web_per_poll.label(requests), database.label(lines)]
     seen = union_batches(*(rows.select(*polls.RANGE_COLUMNS, "prediction") for rows in labelled))
 
     alerts = with_message(summarise_attacks(seen, polls.RANGE_COLUMNS))

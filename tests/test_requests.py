@@ -1,5 +1,7 @@
 """Web requests and their features, worked out by hand."""
 
+import pytest
+
 from logsentry.functions.times import TimeRange
 from logsentry.plans.web import requests, steps
 from logsentry.sources.logs import LogStore
@@ -48,6 +50,17 @@ def test_a_fitted_vocabulary_loads_like_the_stored_one(spark, make_store, tmp_pa
     assert load_vocabulary(LogStore(spark, tmp_path)) == ["c", "B", "a"]
 
 
+@pytest.mark.parametrize("length", [3, 5_000])
+def test_an_allowlist_of_any_length_adds_no_rows(spark, make_store, length):
+    agents = {"last": f"Agent+{length - 1}", "twice": "Agent+0", "other": "agent+0", "none": None}
+    data_dir = make_store(
+        winlogbeat_hits=[request(key, 0, payload={"csUser-Agent": a}) for key, a in agents.items()],
+        agent_allowlist=[{"user_agent": f"Agent {number}"} for number in (0, *range(length))],
+    )
+    flags = by_key(steps.user_agent_flag(spark, data_dir), "event_key", "unknown_agent")
+    assert flags == {"last": 0, "twice": 0, "other": 1, "none": 1}
+
+
 def test_an_allowlist_file_keeps_its_lines_untrimmed(spark, tmp_path):
     (tmp_path / "agents.txt").write_text("One \n\n \t\nTwo\r\n")
     allowlist = read_allowlist_file(spark, str(tmp_path / "agents.txt"))
