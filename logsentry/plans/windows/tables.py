@@ -19,6 +19,7 @@ from logsentry.operators.windows_tables import (
 from logsentry.sources.channels import APPLICATION, SECURITY, SYSTEM
 from logsentry.sources.logs import LogStore
 from logsentry.sources.schemas import WINLOGBEAT
+from logsentry.sources.scratch import stage
 from logsentry.sources.tables import Output
 
 # The stored tables have whichever payload columns the data call for. These are the ones that the
@@ -71,7 +72,8 @@ def windows_application(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Write Application events, newest first, with their last 27 columns; return the cells."""
-    wide = application_table(LogStore(spark, data_dir).channel(APPLICATION, period))
+    # Finding the keys and sorting take three passes, so this small channel is set apart first.
+    wide = application_table(stage(LogStore(spark, data_dir).channel(APPLICATION, period)))
     table = Output(spark, output_dir).table("application_events")
     stored = number_rows(wide, "row_no", [F.desc_nulls_last("ts"), "event_key"], table.replace)
     titles = {name: f"data_{key}" for key, name in payloads.stored_keys(wide).items()}

@@ -1,4 +1,4 @@
-"""Times, numbers, patterns and request fields."""
+"""Times, numbers, patterns and request fields. All inputs are made up for the tests."""
 
 from datetime import UTC, datetime
 

@@ -1,3 +1,5 @@
+"""Graph searches against brute force, and the number of passes they take on long chains."""
+
 from itertools import pairwise
 from random import Random
 
