@@ -46,9 +46,10 @@ _NOT_FUNCTIONS = (
 )
 
 # Quoted text and comments. MySQL runs what stands in /*! ... */, so that is not a comment.
+# Escapes count outside quotes too, or each one in an unclosed string would start a new search.
 _INERT = (
     r"(?s)'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|`[^`]*+`"
-    r"|/\*(?!!).*?(?:\*/|\z)|(?:--|#)[^\n]*+|/\*![0-9]*"
+    r"|/\*(?!!).*?(?:\*/|\z)|(?:--|#)[^\n]*+|/\*![0-9]*|\\."
 )
 # Each match is the token in its group, or a phrase to pass over, which leaves the group empty.
 _TOKEN = (
@@ -64,8 +65,8 @@ def statement_structure(sql: Column) -> Column:
     text = F.regexp_replace(text, r"(\bBETWEEN\s++\S++\s++)AND\b", "$1")
     text = F.regexp_replace(text, r"\b(?:ON\s++DUPLICATE\s++KEY\s++UPDATE|UPDATE\s++SET)\b", "SET")
     found = F.array_remove(F.regexp_extract_all(text, F.lit(_TOKEN), 1), "")
-    start = _state(F.lit(_OTHER), F.lit(""), F.lit(0))
-    return F.aggregate(found, start, _advance, lambda end: end.dropFields("lists"))
+    start = _state(lists=F.lit(_OTHER), open_calls=F.lit(0), items=F.lit(""), nesting=F.lit(0))
+    return F.aggregate(found, start, _advance, lambda end: end.dropFields("lists", "open_calls"))
 
 
 def structure_columns(structure: Column) -> dict[str, Column]:
@@ -76,12 +77,12 @@ def structure_columns(structure: Column) -> dict[str, Column]:
     return {**counts, "function_depth": depth, "structure_score": score}
 
 
-def _state(lists: Column, items: Column, nesting: Column) -> Column:
-    """`lists` has one letter per open bracket, innermost first, and one for the statement."""
-    return F.struct(lists.alias("lists"), items.alias("items"), nesting.alias("nesting"))
+def _state(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _advance(state: Column, token: Column) -> Column:
+    """`lists` has one letter per open bracket, innermost first, and one for the statement."""
     lists = state["lists"]
     current, outer = F.left(lists, F.lit(1)), F.substr(lists, F.lit(2))
     begins, stands_for = (_keyword_map(part)[token] for part in (0, 1))
@@ -110,8 +111,15 @@ def _advance(state: Column, token: Column) -> Column:
         .when(is_call, _FUNCTION)
         .when(~is_argument, stands_for)
     )
-    nesting = F.greatest(state["nesting"], F.when(is_call, _occurrences(lists, _FUNCTION) + 1))
-    return _state(next_lists, F.concat_ws("", state["items"], new_items), nesting)
+    ends_call = (current == _FUNCTION) & token.isin(")", "SELECT")
+    change = is_call.cast("int") - ends_call.cast("int")
+    open_calls = F.when(token == ";", 0).otherwise(state["open_calls"] + change)
+    return _state(
+        lists=next_lists,
+        open_calls=open_calls,
+        items=F.concat_ws("", state["items"], new_items),
+        nesting=F.greatest(state["nesting"], F.when(is_call, state["open_calls"] + 1)),
+    )
 
 
 def _keyword_map(part: int) -> Column:

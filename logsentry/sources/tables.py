@@ -51,22 +51,26 @@ class Versions:
 
     def draft(self, kind: str = _SNAPSHOT) -> str:
         """A name for the next version that no earlier, interrupted attempt can have used."""
-        latest = self.latest()
-        number = int(latest.partition("-")[0]) + 1 if latest else 0
-        return f"{number:010d}-{uuid4().hex[:12]}-{kind}"
+        return f"{self._next_number():010d}-{uuid4().hex[:12]}-{kind}"
 
     def folder(self, version: str) -> str:
         """Where a version's data lie."""
         return f"{self.path}/{_VERSION}={version}"
 
     def publish(self, version: str, details: dict) -> None:
-        """Make a fully written version visible."""
+        """Make a fully written version visible, unless another writer has got there first."""
+        if _number(version) < self._next_number():
+            raise RuntimeError(f"another writer changed {self.path} in the meantime")
         self._shelf(version).publish_text(version, json.dumps(details))
 
     def details(self, version: str) -> dict:
         """What was published with a version."""
         return json.loads(self._shelf(version).read_text(version))
 
+    def _next_number(self) -> int:
+        latest = self.latest()
+        return _number(latest) + 1 if latest else 0
+
     def _shelf(self, version: str) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions/{version[:7]}")
 
@@ -193,6 +197,10 @@ class Output:
         return Table(self.spark, self.path(name), key, day_of)
 
 
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
 def _overlay(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     unchanged = stored.join(changes, key, "left_anti")
     return unchanged.select(*stored.columns).union(changes.select(*stored.columns))

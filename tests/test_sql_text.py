@@ -154,3 +154,15 @@ def test_structure_of_statements(spark):
         return F.array(*structure_columns(statement_structure(text)).values())
 
     assert evaluate(spark, measures, expected) == {sql: list(n) for sql, n in expected.items()}
+
+
+def test_hostile_statements_are_measured_to_their_end(spark):
+    unclosed = "SELECT '" + "\\'" * 300_000 + " UNION SELECT f(1), g(2)"
+    nested = "SELECT " + "f(" * 20_000 + "; SELECT g(1)"
+
+    def unions_and_depth(text):
+        measures = structure_columns(statement_structure(text))
+        return F.array(measures["n_unions"], measures["function_depth"])
+
+    expected = {unclosed: [1, 1], nested: [0, 20_000]}
+    assert evaluate(spark, unions_and_depth, expected) == expected

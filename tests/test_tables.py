@@ -90,6 +90,15 @@ def test_versions_stay_in_order_beyond_the_first_thousand(spark, tmp_path):
     assert versions.details(versions.latest()) == {"newest": True}
 
 
+def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    faster, slower = versions.draft(), versions.draft()
+    versions.publish(faster, {})
+    with pytest.raises(RuntimeError, match="another writer"):
+        versions.publish(slower, {})
+    assert list(versions.newest_first()) == [faster]
+
+
 def test_staged_tables_go_to_the_cluster_s_folder_and_end_with_their_scope(spark, pairs):
     def folder_of(staged):
         return Path(urlparse(staged.inputFiles()[0]).path).parent
