@@ -1,13 +1,14 @@
 """Graph searches as repeated joins. Each runs until nothing changes, with no limit on depth.
 
-Every pass is staged in shared storage, so a lost executor costs at most part of one pass. The
-joins are between staged tables, which lets adaptive execution split the hot keys that hubs cause.
+Every pass is staged in shared storage, in place of the one before, so a lost executor costs at most
+part of one pass. The joins are between staged tables, which lets adaptive execution split the hot
+keys that hubs cause.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsentry.sources.scratch import stage
+from logsentry.sources.scratch import release, stage
 
 
 def forest_roots(nodes: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
                 "high.done",
             )
         )
-        known = stage(known.where("done").unionByName(climbed))
+        known = _next_pass(known, known.where("done").unionByName(climbed))
     return known.select("node", F.col("ancestor").alias("root"), "depth")
 
 
@@ -62,12 +63,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where(F.col("offer") < F.col("parent"))
             .select(F.explode(F.array("node", "parent")).alias("node"), "offer")
         )
-        pointers = stage(
+        lowered = (
             shortcuts.unionByName(hooks, allowMissingColumns=True)
             .groupBy("node")
             .agg((F.min("offer") < F.min("parent")).alias("moved"), F.min("offer").alias("parent"))
         )
+        pointers = _next_pass(pointers, lowered)
         if pointers.where("moved").isEmpty():
+            release(edges)
             return pointers.select("node", F.col("parent").alias("component"))
 
 
@@ -86,11 +89,19 @@ def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> DataFrame:
             .where(F.col("ts") >= F.col("since"))
             .select(F.col("target").alias("node"), "ts")
         )
-        best = stage(
+        improved = (
             best.select("node", "ts", F.col("ts").alias("before"))
             .unionByName(arrivals, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("ts").alias("ts"), F.min("before").alias("before"))
             .select("node", "ts", (~F.col("ts").eqNullSafe(F.col("before"))).alias("is_new"))
         )
+        best = _next_pass(best, improved)
+    release(hops)
     return best.select("node", "ts")
+
+
+def _next_pass(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    following = stage(rows)
+    release(previous)
+    return following

@@ -19,6 +19,10 @@ class Folder:
         """Whether there is anything at the path."""
         return self._system.exists(self._folder)
 
+    def uri(self) -> str:
+        """The absolute address, with the file system that the cluster takes for granted."""
+        return self._system.makeQualified(self._folder).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

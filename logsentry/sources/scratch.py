@@ -1,18 +1,27 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from logsentry.session import is_local
+from logsentry.session import is_local, session_settings
 from logsentry.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WHILE_STAGING = {
+    # Nothing reads a table's shuffle files once the table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _staged_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_scope")
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,11 +45,35 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage and tells the planner the true size, so that a later join broadcasts
     the table only if it is small, and can split hot keys if it is not.
     """
+    return _write(rows, _staged_in_scope.get([]))
+
+
+def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is staged, and all it staged on the way is freed."""
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        outer_scope = _staged_in_scope.get([])
+        with staging_scope():
+            return _write(build(*args, **kwargs), outer_scope)
+
+    return run
+
+
+def release(table: DataFrame) -> None:
+    """Free a table that `stage` returned, once nothing will read it again."""
+    _folders.pop(table).discard()
+
+
+def _write(rows: DataFrame, scope: list[TemporaryFolder]) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    _staged_in_scope.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    scope.append(folder)
+    with session_settings(spark, _WHILE_STAGING):
+        rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    return table
 
 
 @contextmanager
