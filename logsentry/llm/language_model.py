@@ -165,8 +165,8 @@ def _untrained(
     for begins, classes in enumerate(np.array_split(np.arange(1, architecture.classes), 2)):
         members = by_frequency[begins_word[by_frequency] == begins]
         for used, number in enumerate(classes):
-            mass = np.cumsum(counts[members])
-            size = np.searchsorted(mass, counts[members].sum() / (len(classes) - used)) + 1
+            fair_share = counts[members].sum() / (len(classes) - used)
+            size = max(1, np.searchsorted(np.cumsum(counts[members]), fair_share, "right"))
             class_of[members[:size]], members = number, members[size:]
     embedding_of = np.append(1 + begins_word, 0).astype(np.int32)
     frequent = by_frequency[: architecture.embeddings - 3]

@@ -76,13 +76,15 @@ def fit_quality_model(
     for name, view in named_views(weights, SHAPES).items():
         if not name.endswith("bias"):
             view[:] = rng.normal(0, len(view) ** -0.5, view.shape)
-    optimizer = Adam(weights)
+    optimizer, decay = Adam(weights), np.full(len(weights), _WEIGHT_DECAY)
+    # Decay on these weights would only pull attention towards a plain average.
+    named_views(decay, SHAPES)["attention"][:] = 0
     for step in range(steps):
         bags = rng.integers(len(targets), size=_BAGS_PER_STEP)
         own_bounds = batches.bounds_of(bounds[bags + 1] - bounds[bags])
         rows = bounds[bags][batches.owners_of(own_bounds)] + batches.places_of(own_bounds)
         gradient = BagPass(weights, features[rows], own_bounds).gradient(targets[bags])
-        optimizer.step(gradient + _WEIGHT_DECAY * weights, 0.03 * (1 - step / steps))
+        optimizer.step(gradient + decay * weights, 0.03 * (1 - step / steps))
     return QualityModel(weights, passage_words)
 
 
