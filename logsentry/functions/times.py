@@ -64,10 +64,14 @@ def format_utc(ts: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class TimeRange:
-    """The instants from `start`, included, to `end`, excluded. A missing bound is open."""
+    """The instants from `start`, included, to `end`, excluded. A missing bound is open.
+
+    Rows without a time lie in the fully open range, and in one that is marked `with_undated`.
+    """
 
     start: datetime | None = None
     end: datetime | None = None
+    with_undated: bool = False
 
     def __post_init__(self) -> None:
         if any(bound and bound.tzinfo is None for bound in (self.start, self.end)):
@@ -87,14 +91,19 @@ class TimeRange:
 
         return cls(bound(start), bound(end))
 
+    @property
+    def admits_undated(self) -> bool:
+        """Whether rows without a time lie in the range."""
+        return self.with_undated or not (self.start or self.end)
+
     def contains(self, ts: Column) -> Column:
-        """The range as a predicate. Only the fully open range admits a null time."""
+        """The range as a predicate."""
         inside = F.lit(True)
         if self.start:
             inside &= ts >= F.lit(self.start)
         if self.end:
             inside &= ts < F.lit(self.end)
-        return inside
+        return inside | ts.isNull() if self.with_undated else inside
 
     def may_contain(self, text: Column) -> Column:
         """A looser predicate on unparsed ISO 8601 text, which Parquet can answer from statistics.
@@ -102,17 +111,14 @@ class TimeRange:
         It admits every time in the range, whichever zone offset that time was written in.
         """
         near = F.lit(True)
+        if self.with_undated:
+            return near
         if self.start:
             near &= text >= _utc_text(self.start - _WIDEST_ZONE_OFFSET)
         if self.end:
             near &= text < _utc_text(self.end + _WIDEST_ZONE_OFFSET + timedelta(seconds=1))
         return near
 
-    def padded(self, seconds: int) -> "TimeRange":
-        """The range with that much more time on both sides."""
-        margin = timedelta(seconds=seconds)
-        return TimeRange(self.start and self.start - margin, self.end and self.end + margin)
-
     def whole_windows(self, seconds: int) -> "TimeRange":
         """The range widened to the edges of the epoch-aligned windows that it touches."""
 

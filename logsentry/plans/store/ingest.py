@@ -11,9 +11,12 @@ from logsentry.session import side_by_side
 from logsentry.sources import pages
 from logsentry.sources.logs import LogStore, union_batches
 from logsentry.sources.schemas import SHIPPERS
-from logsentry.sources.tables import Output, Table
+from logsentry.sources.scratch import stage
+from logsentry.sources.tables import Division, Output, Table
 
 DOCUMENT_KEY = ("shipper", "event_key")
+# Parts per shipper. A stored table depends on this number.
+_DOCUMENT_PARTS = 16
 
 
 def log_scan(
@@ -52,22 +55,28 @@ def scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the saved search hits into a document table that starts as the stored logs."""
+    """Upsert the saved search hits into a document table that starts as the stored logs.
+
+    The table is divided by shipper and a hash of the key. A merge rewrites the parts that it
+    touches, so that reading the table is always a plain scan.
+    """
     store = LogStore(spark, data_dir)
-    documents = Output(spark, output_dir).table("documents", DOCUMENT_KEY)
+    part = F.concat_ws("-", "shipper", F.pmod(F.xxhash64("event_key"), F.lit(_DOCUMENT_PARTS)))
+    division = Division("key_part", part)
+    documents = Output(spark, output_dir).table("documents", DOCUMENT_KEY, division=division)
     if not documents.exists():
         originals = store.all_events().dropDuplicates(list(DOCUMENT_KEY))
-        documents.replace(originals.withColumn("outcome", F.lit("kept")))
+        documents.replace(division.gather(originals.withColumn("outcome", F.lit("kept"))))
     merge_documents(documents, pages.page_events(store.table("search_pages")))
     return documents.read().select(*DOCUMENT_KEY, "index_name", "ts", "host", "outcome")
 
 
 def merge_documents(documents: Table, exported: DataFrame) -> None:
     """Upsert the last fetched copy of each exported hit. `outcome` tells if it filled a hole."""
-    key, stored = list(DOCUMENT_KEY), documents.read()
-    fields = [name for name in stored.columns if name != "outcome"]
+    key = list(DOCUMENT_KEY)
+    fields = documents.read().drop("outcome", documents.division.name).columns
     last_fetched = F.max_by(F.struct(*fields), F.struct("fetched_at", "page_id", "hit_no"))
-    latest = (
+    latest = stage(
         exported.where(F.col("event_key").isNotNull())
         .withColumn("indexed_at", F.col("fetched_at"))
         .groupBy(*key)
@@ -75,8 +84,9 @@ def merge_documents(documents: Table, exported: DataFrame) -> None:
         .select("document.*")
     )
     outcome = F.when(F.col("outcome") != "inserted", "replaced").otherwise("inserted")
-    compared = latest.join(stored.select(*key, "outcome"), key, "left")
+    compared = latest.join(documents.read_near(latest).select(*key, "outcome"), key, "left")
     documents.upsert(compared.select(*fields, outcome.alias("outcome")))
+    documents.compact()
 
 
 def log_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,12 +23,12 @@ STATUS = (
 
 def alert_table(output: Output, log_type: str) -> Table:
     """One log type's part of the alerts table."""
-    return output.table(f"alerts/log_type={log_type}", key=["window_start"])
+    return output.table(f"alerts/log_type={log_type}", ["window_start"], day_of="window_start")
 
 
 def status_table(output: Output, log_type: str) -> Table:
     """One log type's part of the status table."""
-    return output.table(f"status/log_type={log_type}", key=["window_start"])
+    return output.table(f"status/log_type={log_type}", ["window_start"], day_of="window_start")
 
 
 def read_alerts(output: Output, channels: Sequence[Channel] = MONITORED) -> DataFrame:
@@ -44,4 +44,5 @@ def read_status(output: Output, channels: Sequence[Channel] = MONITORED) -> Data
 def _read_parts(
     part: Callable[[Output, str], Table], output: Output, channels: Sequence[Channel], schema: str
 ) -> DataFrame:
-    return union_batches(*(part(output, channel.name).read(schema) for channel in channels))
+    parts = (part(output, channel.name).read(schema) for channel in channels)
+    return union_batches(*parts).drop("log_day")

@@ -1,5 +1,6 @@
 """Small files and folders on any file system that the cluster can reach."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,15 @@ class Folder:
         prefix = f"{paths[0].getParent().toString()}/"
         return sorted(f",{listing[1:-1]}".split(f",{prefix}")[1:])
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._folder).getLength()
+
+    def stamp(self) -> list[tuple[int, int]]:
+        """Changes whenever one of a few files at the path does."""
+        entries = self._system.listStatus(self._folder) if self.exists() else []
+        return sorted((entry.getModificationTime(), entry.getLen()) for entry in entries)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._hadoop.Path(self._folder, name))
@@ -43,16 +53,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a new file that readers see either whole or not at all."""
+    def publish_text(self, name: str, text: str) -> Callable[[], object]:
+        """Create a new file that readers see whole or not at all. Returns how to take it back."""
         draft = self._hadoop.Path(self._folder, f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._hadoop.Path(self._folder, name)):
+        published = self._hadoop.Path(self._folder, name)
+        if not self._system.rename(draft, published):
             raise OSError(f"could not publish {name} in {self.path}")
+        return lambda: self._system.delete(published, False)
 
 
 class TemporaryFolder(Folder):
@@ -67,14 +79,3 @@ class TemporaryFolder(Folder):
         """Remove the folder that this object made."""
         self._system.cancelDeleteOnExit(self._folder)
         self._system.delete(self._folder, True)
-
-
-def row_groups(spark: SparkSession, path: str, min_bytes: int) -> int | None:
-    """The row groups in a Parquet file of at least that size; None for anything else."""
-    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    location = jvm.org.apache.hadoop.fs.Path(path)
-    system = location.getFileSystem(settings)
-    if not system.isFile(location) or system.getFileStatus(location).getLen() < min_bytes:
-        return None
-    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(settings, location)
-    return footer.getBlocks().size()

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.times import ALL_TIME, TimeRange, parse_instant
 from logsentry.sources.channels import MONITORED, Channel
-from logsentry.sources.files import Folder, row_groups
+from logsentry.sources.files import Folder
 from logsentry.sources.schemas import SHIPPERS, TABLES
-from logsentry.sources.tables import Table
-
-_WORTH_SPREADING_BYTES = 2 << 20
+from logsentry.sources.tables import Table, Versions
 
 
 def unnest_source(hits: DataFrame) -> DataFrame:
@@ -43,14 +41,16 @@ class LogStore:
         self.root = str(root).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        """One of the input tables, with its declared schema.
+        """One of the input tables, with its declared schema."""
+        written = Table(self.spark, f"{self.root}/{name}")
+        if written.exists():
+            return written.read()
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}.parquet")
 
-        A row group is read by one task. So a table that is a single file, with too few of them to
-        occupy half of the cores, is dealt out to all cores. No other table is shuffled.
-        """
-        rows, cores = self._read(name), self.spark.sparkContext.defaultParallelism
-        groups = row_groups(self.spark, f"{self.root}/{name}.parquet", _WORTH_SPREADING_BYTES)
-        return rows.repartition(cores, rows.columns[0]) if groups and 2 * groups < cores else rows
+    def stamp(self, name: str) -> object:
+        """A value that changes whenever a small table does."""
+        path = f"{self.root}/{name}"
+        return Versions(self.spark, path).latest() or Folder(self.spark, f"{path}.parquet").stamp()
 
     def hits(self, shipper: str) -> DataFrame:
         """A shipper's documents as the search service returns them."""
@@ -74,12 +74,6 @@ class LogStore:
         """Web requests and database log lines together, told apart by `log_type`."""
         return union_batches(*(self.channel(channel, period) for channel in MONITORED))
 
-    def _read(self, name: str) -> DataFrame:
-        written = Table(self.spark, f"{self.root}/{name}")
-        if written.exists():
-            return written.read()
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}.parquet")
-
 
 class LogStream(LogStore):
     """The plain Parquet tables as streams of new files, oldest first, with file source options."""
@@ -88,9 +82,11 @@ class LogStream(LogStore):
         super().__init__(spark, root)
         self.options = options
 
-    def _read(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """The files of a table as they appear, also those in folders that appear whole."""
         if not Folder(self.spark, f"{self.root}/{name}.parquet").exists():
             raise FileNotFoundError(f"there is no {name}.parquet to watch in {self.root}")
         reader = self.spark.readStream.schema(TABLES[name]).options(**self.options)
+        reader = reader.option("recursiveFileLookup", True)
         # A file stream refuses the plain path of a single file, but takes it as a glob.
         return reader.parquet(f"{self.root}/{{{name}}}.parquet")

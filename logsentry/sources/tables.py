@@ -6,21 +6,41 @@ leaves a folder that no marker names, and readers keep seeing the table as it wa
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import UTC, timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logsentry.functions.times import utc_day
+from logsentry.functions.times import HOUR, TimeRange, utc_day, window_no
 from logsentry.sources.files import Folder, TemporaryFolder
 from logsentry.sources.scratch import shared_folder
 
 _VERSION = "table_version"
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+# Smaller writes count as this large, since their cost lies in opening them.
+_SMALL_WRITE_BYTES = 1 << 20
+# A part that so many versions have left alone counts as closed.
+_IDLE_VERSIONS = 64
+
+
+class Division(NamedTuple):
+    """A column by whose plain values, such as days or numbers, a table is divided into parts."""
+
+    name: str
+    value: Column
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each part's rows together, so that many parts do not mean many small files."""
+        return rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+
+
+def by_hour(ts: str) -> Division:
+    """One part per UTC hour."""
+    return Division("log_hour", window_no(ts, HOUR))
 
 
 class Batch(NamedTuple):
@@ -49,37 +69,54 @@ class Versions:
         """The newest version, if any."""
         return next(self.newest_first(), None)
 
-    def draft(self, kind: str = _SNAPSHOT) -> str:
+    def draft(self) -> str:
         """A name for the next version that no earlier, interrupted attempt can have used."""
-        return f"{self._next_number():010d}-{uuid4().hex[:12]}-{kind}"
+        return _successor(self.latest())
 
     def folder(self, version: str) -> str:
         """Where a version's data lie."""
         return f"{self.path}/{_VERSION}={version}"
 
     def publish(self, version: str, details: dict) -> None:
-        """Make a fully written version visible, unless another writer has got there first."""
-        if _number(version) < self._next_number():
-            raise RuntimeError(f"another writer changed {self.path} in the meantime")
-        self._shelf(version).publish_text(version, json.dumps(details))
+        """Make a fully written version visible. Of writers that race, at most one succeeds."""
+        number, shelf = version_number(version), self._shelf(version)
+        if number >= version_number(self.draft()):
+            withdraw = shelf.publish_text(version, json.dumps(details))
+            if [name for name in shelf.names() if name[:10] == version[:10]] == [version]:
+                return
+            withdraw()
+        raise RuntimeError(f"another writer changed {self.path} in the meantime")
 
     def details(self, version: str) -> dict:
         """What was published with a version."""
         return json.loads(self._shelf(version).read_text(version))
 
-    def _next_number(self) -> int:
-        latest = self.latest()
-        return _number(latest) + 1 if latest else 0
-
     def _shelf(self, version: str) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions/{version[:7]}")
 
 
+# For each part's folder name, the versions that hold rows of it, oldest first, with their bytes.
+Parts = dict[str, list[tuple[str, int]]]
+
+
+class _Marker(NamedTuple):
+    version: str | None
+    schema: StructType
+    key: list[str]
+    parts: Parts
+    batches: dict[str, int]
+
+
 class Table:
-    """A Parquet table: its latest snapshot plus the changes written since.
+    """A Parquet table, of which each write reads and changes only the parts that it touches.
+
+    With `day_of`, the parts are the values of `log_day`, the UTC date of that column. With a `key`,
+    a changed row replaces the stored one. A key must be non-null, unique within each write, and
+    always lead to the same part.
 
-    With a `key`, which must be non-null and unique within each write, a changed row replaces the
-    stored one. With `day_of`, files are divided by `log_day`, the UTC date of that column.
+    A part's latest writes are folded together once they add up to `compact_after` times the oldest
+    of them, or sooner if the part is closed. So both the folders of a part and the times that a
+    row is copied grow only with the logarithm of the part's size.
     """
 
     def __init__(
@@ -88,12 +125,14 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         day_of: str | None = None,
-        compact_after: int = 16,
+        division: Division | None = None,
+        compact_after: int = 8,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.day_of = day_of
+        self.division = Division("log_day", utc_day(day_of)) if day_of else division
         self.compact_after = compact_after
         self._versions = Versions(spark, path)
 
@@ -106,76 +145,138 @@ class Table:
 
         A table that has never been written is an error, or no rows of the schema `if_missing`.
         """
-        live = self._live_versions()
-        if not live:
-            if if_missing is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return self.spark.createDataFrame([], if_missing).limit(0)
-        details = self._versions.details(live[-1])
-        schema, key = StructType.fromJson(details["schema"]), details["key"]
-        if not key or len(live) == 1:
-            return self._scan(live, schema).select(*schema.names)
-        changes = self._scan(live[1:], schema)
-        if len(live) > 2:
-            newest = F.max_by(F.struct(*schema.names), _VERSION).alias("row")
-            changes = changes.groupBy(*key).agg(newest).select("row.*")
-        return _overlay(self._scan(live[:1], schema).select(*schema.names), changes, key)
+        marker = self._marker()
+        if marker.version:
+            return self._read(marker, marker.parts)
+        if if_missing is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self._no_rows(if_missing)
+
+    def read_near(self, rows: DataFrame, if_missing: StructType | str | None = None) -> DataFrame:
+        """Like `read`, but only the parts into which `rows` would be written."""
+        marker = self._marker()
+        if not marker.version:
+            return self.read(if_missing)
+        value = F.coalesce(self.division.value.cast("string"), F.lit(_NULL_PART))
+        touched = rows.select(F.concat(F.lit(f"{self.division.name}="), value)).distinct().collect()
+        return self._read(marker, _among(marker.parts, (name for (name,) in touched)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        self._write(rows, _SNAPSHOT, None)
+        self._write(rows, self._marker()._replace(schema=StructType(), parts={}))
         return self.read()
 
+    def replace_range(self, rows: DataFrame, period: TimeRange) -> DataFrame:
+        """Replace the rows whose `day_of` column lies in the period, and return the new ones.
+
+        `rows` must all lie in the period. A column that only some periods have is null in others.
+        """
+        marker = self._marker()
+        touched, cut = _days_of(period, marker.parts)
+        kept = {part: writes for part, writes in marker.parts.items() if part not in touched}
+        own = content = self._divided(rows)
+        if cut:
+            is_inside = period.contains(F.col(self.day_of)).eqNullSafe(True)
+            outside = self._read(marker, cut).where(~is_inside)
+            content = own.unionByName(outside, allowMissingColumns=True)
+        schema = _with_fields_of(own.schema, marker.schema) if kept or cut else own.schema
+        marker = self._write(content, marker._replace(schema=schema, parts=kept))
+        stored = self._read(marker, _days_of(period, marker.parts)[0])
+        return stored.where(period.contains(F.col(self.day_of))).select(*own.columns)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows to a table without a key."""
-        self._write(rows, _CHANGES, batch)
+        """Add rows, unless the table has taken this batch before."""
+        marker = self._marker()
+        if batch:
+            if batch.number <= marker.batches.get(batch.writer, -1):
+                return
+            marker.batches[batch.writer] = batch.number
+        marker = self._write(rows, marker)
+        self._fold(marker, {part: self._due(marker, part) for part in marker.parts})
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert or replace rows by key.
-
-        Only these rows are written, except that every `compact_after` upserts are folded into a
-        new snapshot to keep reads cheap.
-        """
+        """Insert or replace rows by key, unless the table has taken this batch before."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        if len(self._live_versions()) > self.compact_after:
-            self._write(_overlay(self.read(), self._with_day(rows), self.key), _SNAPSHOT, batch)
-        else:
-            self._write(rows, _CHANGES, batch)
+        self.append(rows, batch)
+
+    def compact(self) -> None:
+        """Fold the changed parts now, so that reads have nothing left to merge."""
+        marker = self._marker()
+        self._fold(marker, marker.parts)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that new reads no longer use, for a retention policy to expire."""
-        old = list(self._versions.newest_first())[len(self._live_versions()) :]
-        return [self._versions.folder(version) for version in old]
-
-    def _live_versions(self) -> list[str]:
-        live = []
-        for version in self._versions.newest_first():
-            live.append(version)
-            if version.endswith(_SNAPSHOT):
-                break
-        return live[::-1]
-
-    def _scan(self, versions: list[str], schema: StructType) -> DataFrame:
-        folders = [self._versions.folder(version) for version in versions]
-        versioned = StructType(list(schema.fields)).add(_VERSION, "string")
-        return self.spark.read.schema(versioned).option("basePath", self.path).parquet(*folders)
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("log_day", utc_day(self.day_of)) if self.day_of else rows
+        published = list(self._versions.newest_first())
+        live = {version for writes in self._marker().parts.values() for version, _ in writes}
+        return [self._versions.folder(version) for version in published if version not in live]
 
-    def _write(self, rows: DataFrame, kind: str, batch: Batch | None) -> None:
+    def _marker(self) -> _Marker:
         latest = self._versions.latest()
-        taken = self._versions.details(latest)["batches"] if latest else {}
-        if batch:
-            if batch.number <= taken.get(batch.writer, -1):
-                return
-            taken[batch.writer] = batch.number
-        rows, version = self._with_day(rows), self._versions.draft(kind)
-        partitions = ["log_day"] if self.day_of else []
-        rows.write.partitionBy(*partitions).parquet(self._versions.folder(version))
-        details = {"schema": rows.schema.jsonValue(), "key": self.key, "batches": taken}
-        self._versions.publish(version, details)
+        if latest is None:
+            return _Marker(None, StructType(), self.key, {}, {})
+        details = self._versions.details(latest)
+        return _Marker(latest, **{**details, "schema": StructType.fromJson(details["schema"])})
+
+    def _read(self, marker: _Marker, parts: Parts) -> DataFrame:
+        names, depth = marker.schema.names, max(map(len, parts.values()), default=0)
+        if not marker.key or depth < 2:
+            return self._scan(marker, parts, slice(None)).select(*names)
+        changes = self._scan(marker, parts, slice(1, None))
+        if depth > 2:
+            newest = F.max_by(F.struct(*names), _VERSION).alias("row")
+            changes = changes.groupBy(*marker.key).agg(newest).select("row.*")
+        unchanged = self._scan(marker, parts, slice(1)).join(changes, marker.key, "left_anti")
+        return unchanged.select(*names).union(changes.select(*names))
+
+    def _scan(self, marker: _Marker, parts: Parts, among: slice) -> DataFrame:
+        folders = [
+            f"{self._versions.folder(version)}/{part}"
+            for part, writes in parts.items()
+            for version, _ in writes[among]
+        ]
+        versioned = StructType(list(marker.schema.fields)).add(_VERSION, "string")
+        if not folders:
+            return self._no_rows(versioned)
+        return self.spark.read.schema(versioned).option("basePath", self.path).parquet(*folders)
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(*self.division) if self.division else rows
+
+    def _part_columns(self) -> list[str]:
+        return [self.division.name] if self.division else []
+
+    def _write(self, rows: DataFrame, base: _Marker) -> _Marker:
+        """Publish the parts of `base` together with the rows."""
+        rows, version, parts = self._divided(rows), _successor(base.version), dict(base.parts)
+        folder = self._versions.folder(version)
+        rows.write.partitionBy(*self._part_columns()).parquet(folder)
+        written = [name for name in Folder(self.spark, folder).names() if "=" in name]
+        for part in written if self.division else [""]:
+            size = max(Folder(self.spark, f"{folder}/{part}").size(), _SMALL_WRITE_BYTES)
+            parts[part] = [*parts.get(part, []), (version, size)]
+        schema = _with_fields_of(base.schema, rows.schema)
+        details = {"key": self.key, "parts": parts, "batches": base.batches}
+        self._versions.publish(version, {"schema": schema.jsonValue(), **details})
+        return _Marker(version, schema, **details)
+
+    def _due(self, marker: _Marker, part: str) -> list[tuple[str, int]]:
+        """The latest writes of a part that are worth folding."""
+        writes = marker.parts[part]
+        is_closed = version_number(marker.version) - version_number(writes[-1][0]) >= _IDLE_VERSIONS
+        growth, sizes = 1.25 if is_closed else self.compact_after, [size for _, size in writes]
+        worthwhile = (i for i, size in enumerate(sizes) if sum(sizes[i:]) >= growth * size)
+        return writes[next(worthwhile, len(writes)) :]
+
+    def _fold(self, marker: _Marker, latest: Parts) -> None:
+        latest = {part: writes for part, writes in latest.items() if len(writes) > 1}
+        if latest:
+            earlier = {part: marker.parts[part][: -len(writes)] for part, writes in latest.items()}
+            rows = self._read(marker, latest).hint("rebalance", *self._part_columns())
+            self._write(rows, marker._replace(parts=marker.parts | earlier))
 
 
 class Output:
@@ -192,15 +293,36 @@ class Output:
         """The place of a named item."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), day_of: str | None = None) -> Table:
-        """The table of that name, which need not exist yet."""
-        return Table(self.spark, self.path(name), key, day_of)
+    def table(self, name: str, key: Sequence[str] = (), **layout: str | Division) -> Table:
+        """The table of that name, which need not exist yet. Writers give its key and layout."""
+        return Table(self.spark, self.path(name), key, **layout)
 
 
-def _number(version: str) -> int:
+def version_number(version: str) -> int:
+    """A version's place among those of its table or model, from 0."""
     return int(version.partition("-")[0])
 
 
-def _overlay(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    unchanged = stored.join(changes, key, "left_anti")
-    return unchanged.select(*stored.columns).union(changes.select(*stored.columns))
+def _successor(version: str | None) -> str:
+    return f"{version_number(version) + 1 if version else 0:010d}-{uuid4().hex[:12]}"
+
+
+def _among(parts: Parts, names: Iterable[str]) -> Parts:
+    return {name: parts[name] for name in names if name in parts}
+
+
+def _with_fields_of(schema: StructType, other: StructType) -> StructType:
+    known = set(schema.names)
+    return StructType([*schema, *(field for field in other if field.name not in known)])
+
+
+def _days_of(period: TimeRange, parts: Parts) -> tuple[Parts, Parts]:
+    """The days that the period touches, and those of them in which it begins or ends."""
+    bounds = (period.start, period.end and period.end - timedelta(microseconds=1))
+    first, last = (bound and bound.astimezone(UTC).timetuple()[:3] for bound in bounds)
+    values = {part: part.partition("=")[2] for part in parts}
+    undated = [part for part in parts if values[part] == _NULL_PART]
+    days = {p: tuple(map(int, v.rsplit("-", 2))) for p, v in values.items() if p not in undated}
+    touched = [part for part, day in days.items() if (first or day) <= day <= (last or day)]
+    cut = [part for part in touched if days[part] in (first, last)]
+    return _among(parts, touched + (undated if period.admits_undated else [])), _among(parts, cut)

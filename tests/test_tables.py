@@ -7,12 +7,18 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from logsentry.sources import scratch
+from logsentry.functions.times import TimeRange
+from logsentry.sources import scratch, tables
+from logsentry.sources.files import Folder
 from logsentry.sources.tables import Batch, Table, Versions
 from tests.support.logs import at
 from tests.support.results import by_key, sorted_rows
 
 
+def folders_of(rows):
+    return {file.rpartition("/")[0] for file in rows.inputFiles()}
+
+
 @pytest.fixture
 def pairs(spark):
     return lambda **values: spark.createDataFrame(list(values.items()), "key string, value int")
@@ -20,17 +26,44 @@ def pairs(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, f"{tmp_path}/a table, oddly named", key=["key"], compact_after=2)
+    return Table(spark, f"{tmp_path}/a table, oddly named", key=["key"], compact_after=3)
 
 
-def test_upserts_replace_by_key_and_are_folded_into_snapshots(table, pairs):
+def test_upserts_replace_by_key_and_are_folded_together(table, pairs):
     expected = {}
     for step in range(6):
         changes = {"hot": step, f"new{step}": step, "new0": None}
         table.upsert(pairs(**changes))
         expected |= changes
         assert by_key(table.read()) == expected
-    assert len(table.superseded_folders()) == 3
+    # Six upserts and two folds were written, and the last of each still counts.
+    assert len(table.superseded_folders()) == 6 and len(folders_of(table.read())) == 2
+
+
+def test_appends_keep_few_folders_and_closed_days_end_in_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_IDLE_VERSIONS", 5)
+    log, times = Table(spark, str(tmp_path), day_of="ts"), [at(n * 8_000) for n in range(22)]
+    for ts in times:
+        log.append(spark.range(1).select(F.lit(ts).alias("ts")))
+        assert len(folders_of(log.read())) <= 9
+    assert sorted_rows(log.read().select("ts")) == [(ts,) for ts in times]
+    first_day = log.read_near(spark.range(1).select(F.lit(at(0)).alias("ts")))
+    assert first_day.count() == 11 and len(folders_of(first_day)) == 1
+
+
+def test_a_range_replaces_its_own_rows_and_rewrites_only_its_days(spark, tmp_path):
+    def events(run, *times):
+        rows = [(None if seconds is None else at(seconds), run) for seconds in times]
+        return spark.createDataFrame(rows, "ts timestamp, run int")
+
+    log = Table(spark, str(tmp_path), day_of="ts")
+    before = folders_of(log.replace(events(1, None, -1, 0, 10, 19, 20, 86_400)))
+    replaced = log.replace_range(events(2, 11), TimeRange(at(10), at(20)))
+    assert by_key(replaced, "run", "ts") == {2: at(11)}
+    assert len(before & folders_of(log.read())) == 3
+    log.replace_range(events(3, None), TimeRange(end=at(0), with_undated=True))
+    runs = by_key(log.read(), "ts", "run")
+    assert runs == {None: 3, at(0): 1, at(11): 2, at(20): 1, at(86_400): 1}
 
 
 def test_a_reader_needs_only_the_path(spark, table, pairs):
@@ -99,6 +132,29 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert list(versions.newest_first()) == [faster]
 
 
+def test_writers_that_pass_the_check_together_do_not_both_succeed(spark, tmp_path, monkeypatch):
+    versions, publish_text = Versions(spark, str(tmp_path)), Folder.publish_text
+    faster, slower = versions.draft(), versions.draft()
+
+    def be_overtaken(folder, name, text):
+        publish_text(folder, faster, text)
+        return publish_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", be_overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        versions.publish(slower, {})
+    assert list(versions.newest_first()) == [faster]
+
+
+def test_a_staged_function_keeps_only_its_result(spark, pairs):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    result = scratch.staged(lambda: scratch.stage(pairs(a=1)))()
+    assert by_key(result) == {"a": 1} and len(set(shared.iterdir()) - before) == 1
+    scratch.release(result)
+    assert set(shared.iterdir()) == before
+
+
 def test_staged_tables_go_to_the_cluster_s_folder_and_end_with_their_scope(spark, pairs):
     def folder_of(staged):
         return Path(urlparse(staged.inputFiles()[0]).path).parent
