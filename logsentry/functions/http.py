@@ -12,6 +12,8 @@ STATUS_CODES = ("200", "206", "302", "304", "404", "500")
 # Query-string tokens that make a request suspect without any model.
 SUSPECT_TOKENS = ("UNION", "script", "passwd")
 
+_ESCAPE = r"%(?:\p{XDigit}{2}|[uU]\p{XDigit}{4})"
+
 
 def unusual_method(method: Column) -> Column:
     """1 unless the method is exactly one of the usual five; a missing method is unusual."""
@@ -43,11 +45,34 @@ def is_suspect(uri_query: Column) -> Column:
     return has_token(uri_query, *SUSPECT_TOKENS)
 
 
-def percent_decode(text: Column) -> Column:
-    """One layer of URL decoding. A stray '%', which attackers add to break decoders, stays."""
-    return F.url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))
+def url_decode(text: Column) -> Column:
+    """Undo `%XX` and IIS's `%uXXXX` escapes, however deeply they are nested.
+
+    Only a '+' of the original text is a space. A stray '%', which attackers add to break decoders,
+    stays.
+    """
+
+    def state(current: Column, is_done: Column) -> Column:
+        return F.struct(current.alias("text"), is_done.alias("is_done"))
+
+    def peel(last: Column, _: Column) -> Column:
+        peeled = state(_decode_layer(last["text"]), ~last["text"].rlike(_ESCAPE))
+        return F.when(last["is_done"], last).otherwise(peeled)
+
+    # Each layer is at least two characters shorter than the one around it.
+    layers = F.sequence(F.lit(0), F.floor(F.length(text) / 2))
+    spaced = F.replace(text, F.lit("+"), F.lit(" "))
+    return F.aggregate(layers, state(spaced, F.lit(False)), peel, lambda last: last["text"])
 
 
 def custom_referer(custom_fields: Column) -> Column:
     """The text between the first 'referer' and any second one, stripped; '' without one."""
     return strip(F.split_part(or_blank(custom_fields), F.lit("referer"), F.lit(2)))
+
+
+def _decode_layer(text: Column) -> Column:
+    guarded = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    narrow = F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+    # JSON has the same escape for UTF-16 units, with a backslash for the percent sign.
+    wide = F.regexp_replace(F.to_json(F.array(narrow)), r"%[uU](\p{XDigit}{4})", r"\\u$1")
+    return F.get_json_object(wide, "$[0]")

@@ -19,8 +19,9 @@ COUNTS = {
     "n_functions": _FUNCTION,
     "n_unions": _UNION,
 }
-# Two more states: after the target of an INSERT, and anywhere that lists nothing countable.
-_TARGET, _OTHER = "i", "-"
+# More states: after the target of an INSERT or a CREATE, in the condition of a join, in a BETWEEN
+# that awaits its AND, and anywhere that lists nothing countable.
+_TARGET, _CONDITION, _RANGE, _OTHER = "ior-"
 
 # For each keyword: the kind of list that it begins, if any, and the items it stands for.
 _KEYWORDS = {
@@ -31,7 +32,8 @@ _KEYWORDS = {
     "TABLE": (_TABLE, _TABLE),
     "INTO": (_TARGET, _TABLE),
     "JOIN": (_TABLE, _TABLE + _JOIN),
-    "ON": (_PREDICATE, _PREDICATE),
+    "STRAIGHT_JOIN": (_TABLE, _TABLE + _JOIN),
+    "ON": (_CONDITION, _PREDICATE),
     "WHERE": (_PREDICATE, _PREDICATE),
     "HAVING": (_PREDICATE, _PREDICATE),
     "GROUP": (_GROUP, _GROUP),
@@ -43,18 +45,31 @@ _KEYWORDS = {
 # Words that may stand before a bracket without naming a function.
 _NOT_FUNCTIONS = (
     "ALL|ANY|AS|BETWEEN|BY|CASE|DISTINCT|ELSE|EXISTS|IN|INDEX|KEY|LIKE|NOT|OVER|THEN|USING|VALUES?"
+    "|CHECK|UNIQUE|BIT|DECIMAL|DOUBLE|ENUM|FLOAT|NUMERIC|VARBINARY|VARCHAR|DATETIME"
+    "|(?:TINY|SMALL|MEDIUM|BIG)?INT"
 )
+# Other spellings of what the walk knows, and phrases that would mislead it.
+_REWRITES = {
+    r"\|\||&&|\bXOR\b": " OR ",
+    r"\b(?:ON\s++DUPLICATE\s++KEY\s++UPDATE|UPDATE\s++SET)\b": "SET",
+    r"\bIF\s++(?:NOT\s++)?EXISTS\b": "",
+    r"\bCREATE\s++(?:TEMPORARY\s++)?TABLE\b": "INTO",
+    r"\b(SELECT|DISTINCT)\s++STRAIGHT_JOIN\b": "$1",
+    r"\bAS\s++(?:CHAR|BINARY)\b": "AS",
+}
 
-# Quoted text and comments. MySQL runs what stands in /*! ... */, so that is not a comment.
+# Quoted text and comments. MySQL runs what stands in /*! ... */, so that is not a comment,
+# and two dashes begin one only before white space: 1--1 is arithmetic.
 # Escapes count outside quotes too, or each one in an unclosed string would start a new search.
 _INERT = (
     r"(?s)'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|`[^`]*+`"
-    r"|/\*(?!!).*?(?:\*/|\z)|(?:--|#)[^\n]*+|/\*![0-9]*|\\."
+    r"|/\*(?!!).*?(?:\*/|\z)|(?:--(?![^\x00-\x20])|#)[^\n]*+|/\*![0-9]*|\\."
 )
 # Each match is the token in its group, or a phrase to pass over, which leaves the group empty.
 _TOKEN = (
     r"\bFOR\s++UPDATE\b|\.\w++(?!\s*+\()"
-    rf"|([(),;]|\b(?:(?:{'|'.join(_KEYWORDS)}|AND|OR)\b|(?!(?:{_NOT_FUNCTIONS})\b)\w++\s*+\())"
+    rf"|([(),;]|\b(?:(?:{'|'.join(_KEYWORDS)}|AND|OR|BETWEEN)\b"
+    rf"|(?!(?:{_NOT_FUNCTIONS})\b)\w++\s*+\())"
     r"(?:(?<=INTO|TABLE)\s++[\w.]++)?"
 )
 
@@ -62,8 +77,8 @@ _TOKEN = (
 def statement_structure(sql: Column) -> Column:
     """A struct of the `items` found, one letter each, and `nesting`, the deepest function call."""
     text = F.upper(F.regexp_replace(sql, _INERT, " ? "))
-    text = F.regexp_replace(text, r"(\bBETWEEN\s++\S++\s++)AND\b", "$1")
-    text = F.regexp_replace(text, r"\b(?:ON\s++DUPLICATE\s++KEY\s++UPDATE|UPDATE\s++SET)\b", "SET")
+    for pattern, replacement in _REWRITES.items():
+        text = F.regexp_replace(text, pattern, replacement)
     found = F.array_remove(F.regexp_extract_all(text, F.lit(_TOKEN), 1), "")
     start = _state(lists=F.lit(_OTHER), open_calls=F.lit(0), items=F.lit(""), nesting=F.lit(0))
     return F.aggregate(found, start, _advance, lambda end: end.dropFields("lists", "open_calls"))
@@ -89,14 +104,18 @@ def _advance(state: Column, token: Column) -> Column:
     is_call = token.endswith("(") & (token != "(")
     # In a call such as TRIM(x FROM y), a keyword is part of the call, unless a subquery starts.
     is_argument = (current == _FUNCTION) & ~token.isin("SELECT", "WHEN")
+    in_predicates = current.isin(_PREDICATE, _CONDITION)
 
     bracket = (
         F.when(current == _TARGET, F.concat(F.lit(_COLUMN + _OTHER), outer))
-        .when(current == _PREDICATE, F.concat(current, lists))
+        .when(in_predicates, F.concat(F.lit(_PREDICATE), lists))
         .otherwise(F.concat(F.lit(_OTHER), lists))
     )
     next_lists = (
-        F.when(token == ",", lists)
+        F.when((token == ",") & (current == _CONDITION), F.concat(F.lit(_TABLE), outer))
+        .when((token == "BETWEEN") & in_predicates, F.concat(F.lit(_RANGE), lists))
+        .when((token == "AND") & (current == _RANGE), outer)
+        .when(token == ",", lists)
         .when(token == "(", bracket)
         .when(token == ")", F.when(outer != "", outer).otherwise(lists))
         .when(token == ";", _OTHER)
@@ -105,8 +124,9 @@ def _advance(state: Column, token: Column) -> Column:
         .otherwise(F.concat(F.coalesce(begins, current), outer))
     )
     new_items = (
-        F.when(token == ",", F.when(current.isin(_TABLE, _COLUMN, _GROUP), current))
-        .when(token.isin("AND", "OR"), F.when(current == _PREDICATE, current))
+        F.when((token == ",") & (current == _CONDITION), _TABLE)
+        .when(token == ",", F.when(current.isin(_TABLE, _COLUMN, _GROUP), current))
+        .when(token.isin("AND", "OR"), F.when(in_predicates, _PREDICATE))
         .when(token == "(", F.when(current == _TARGET, _COLUMN))
         .when(is_call, _FUNCTION)
         .when(~is_argument, stands_for)

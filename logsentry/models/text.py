@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from logsentry.functions.text import or_blank
 from logsentry.sources.scratch import stage
 
-# Shorter words say too little to be judged.
-MIN_JUDGED_LENGTH = 6
 # A word counts as the application's own once this many statements have used it.
 MIN_WORD_USES = 3
 
@@ -73,7 +71,7 @@ def statement_words(query: Column | str) -> Column:
     Underscores separate words, and `address2` counts as `address`.
     """
     untimed = F.regexp_replace(or_blank(query), r"T\d\d:\d\d:[\d.]+Z?", " ")
-    runs = F.regexp_extract_all(untimed, F.lit(r"[\p{L}\p{N}]{3,}"), 0)
+    runs = F.regexp_extract_all(untimed, F.lit(r"[\p{L}\p{N}]+"), 0)
     words = F.transform(
         runs, lambda run: F.regexp_replace(run, r"^\p{N}+$|^(\p{L}+)\p{N}{1,4}$", "$1")
     )
@@ -84,18 +82,22 @@ def train_word_model(word_uses: DataFrame) -> PipelineModel | None:
     """Learn, without labels, to tell words from gibberish. `word_uses` holds `word` and `count`.
 
     Recurring words of plain letters are taken as meaningful. They are contrasted with what the
-    same words become when encoded or hashed, which is how payloads and random names look.
+    same words become when encoded or hashed, which is how payloads and random names look. Both
+    kinds are also cut short, so that tokens of any length can be judged.
     """
     word = F.col("word")
-    is_plain = word.rlike(r"^(?:\p{Lu}+|\p{L}(?:\p{Lu}?[\p{Ll}\p{Lo}]{2,}+)++)$")
+    is_plain = word.rlike(r"^(?:\p{Lu}+|\p{Ll}+|\p{L}(?:\p{Lu}?[\p{Ll}\p{Lo}]{2,}+)++)$")
     digest = F.sha2(word, 256)
     noise = F.base64(F.unhex(digest))
     letters = F.regexp_replace(noise, "[^A-Za-z]", "")
-    length = F.greatest(F.length(word), F.lit(MIN_JUDGED_LENGTH + 2))
+    length = F.greatest(F.length(word), F.lit(8))
     meaningful = [word, F.lower(word), F.upper(word), F.initcap(word)]
+    meaningful += [F.left(F.lower(word), F.lit(2)), F.left(F.upper(word), F.lit(3))]
     gibberish = [
         F.concat(F.lit("0x"), F.lower(F.hex(word))),
         F.concat(F.lit("0X"), F.hex(word)),
+        F.concat(F.lit("0x"), F.left(digest, F.lit(2))),
+        F.left(F.regexp_replace(noise, "[^A-Za-z0-9]", ""), F.lit(5)),
         F.regexp_replace(F.base64(word.cast("binary")), "[^A-Za-z0-9]", ""),
         *(F.left(text, length) for text in (digest, letters, F.lower(letters), F.upper(letters))),
     ]
@@ -134,7 +136,7 @@ def flag_gibberish(statements: DataFrame, gibberish: DataFrame) -> DataFrame:
 
 def gibberish_words(word_uses: DataFrame, model: PipelineModel | None) -> DataFrame:
     """The words that the model finds more likely gibberish than not; none without a model."""
-    words = word_uses.select("word").where(F.length("word") >= MIN_JUDGED_LENGTH)
+    words = word_uses.select("word")
     if model is None:
         return words.withColumn("probability", F.lit(0.0)).where(F.lit(False))
     return with_probability(words, model, "probability").where(F.col("probability") > 0.5)

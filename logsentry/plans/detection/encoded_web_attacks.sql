@@ -1,10 +1,10 @@
 WITH decoded AS (
     SELECT
         event_key, ts, host, client_ip, words, request_gap,
-        uri_query.regexp_replace('%([[:xdigit:]]{2})', chr(1) || '\1', 'g')
-            .replace('%', '%25').replace(chr(1), '%').replace('+', ' ').url_decode()
-            .regexp_replace('%([[:xdigit:]]{2})', chr(1) || '\1', 'g')
-            .replace('%', '%25').replace(chr(1), '%').replace('+', ' ').url_decode() AS decoded_query,
+        list_reduce(list_resize([replace(uri_query, '+', ' ')], 65, ''), lambda text, layer: to_json(
+            text.regexp_replace('%([[:xdigit:]]{2})', chr(1) || '\1', 'g')
+                .replace('%', '%25').replace(chr(1), '%').url_decode()
+        ).regexp_replace('%[uU]([[:xdigit:]]{4})', '\\u\1', 'g').json_extract_string('$')) AS decoded_query,
         regexp_extract_all(decoded_query, '[\pL\pN_]+') AS decoded_words, row_number() OVER () AS row_no
     FROM scored_requests
     WHERE prediction = 'clean' AND contains(uri_query, '%')

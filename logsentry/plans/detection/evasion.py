@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.functions.http import percent_decode
+from logsentry.functions.http import url_decode
 from logsentry.functions.sql_text import command
 from logsentry.models.detector import stored_db_detector, stored_web_detector
 from logsentry.operators.alerts import attack_text, drop_benign, is_attack, label_set
+from logsentry.operators.columns import evaluate_once
 from logsentry.operators.requests import with_text_features
 from logsentry.operators.statements import rejoin_entries, with_sql_features
 from logsentry.sources.channels import DATABASE
@@ -17,12 +18,12 @@ from logsentry.sources.lookups import load_vocabulary
 def encoded_web_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that pass as clean, but are attacks once their query string is URL-decoded.
 
-    Decoding is done twice, which also undoes the common trick of encoding the '%' itself.
+    Decoding goes on until nothing changes, which undoes the trick of encoding the '%' itself.
     """
     store = LogStore(spark, data_dir)
     detector, query = stored_web_detector(store), F.col("uri_query")
     passed = detector.label_all(store).where(query.contains("%") & ~is_attack()).drop("prediction")
-    decoded = passed.withColumn("uri_query", percent_decode(percent_decode(query)))
+    decoded = evaluate_once(passed, plain=url_decode(query)).withColumn("uri_query", F.col("plain"))
     attacks = drop_benign(detector.classify(with_text_features(decoded, load_vocabulary(store))))
     columns = ["event_key", "ts", "host", "client_ip", query.alias("decoded_query"), "prediction"]
     return attacks.select(*columns)

@@ -204,7 +204,7 @@ def test_the_word_model_tells_unseen_words_from_gibberish(spark, sample_dir, tmp
     flagged = by_key(result, "event_key", "has_gibberish")
     lines = sql_table(sample_dir, "line_features").to_pylist()
     assert flagged.keys() == {line["event_key"] for line in lines}
-    encoded = [n for n in lines if any(w.startswith("0x") and len(w) >= 8 for w in n["words"])]
+    encoded = [n for n in lines if any(w.startswith("0x") for w in n["words"])]
     plain = [n for n in lines if all(w.isalpha() or w.isdigit() for w in n["words"])]
     assert np.mean([flagged[line["event_key"]] for line in encoded]) >= 0.99
     assert np.mean([flagged[line["event_key"]] for line in plain]) <= 0.01
@@ -212,12 +212,15 @@ def test_the_word_model_tells_unseen_words_from_gibberish(spark, sample_dir, tmp
     # None of these words occurs in the sample logs, and the gibberish is made up for the test.
     words = """customer address quantity shipment supplier password timestamp DISTINCT BETWEEN
         COALESCE warehouse category description Employee lastName birthday currency discount
-        PROCEDURE information schema history payment product balance country""".split()
+        PROCEDURE information schema history payment product balance country
+        zip tax qty at""".split()
     draw = random.Random(9).choices
     alphabets = (string.ascii_lowercase, string.ascii_letters + string.digits, "0123456789abcdef")
     noise = ["".join(draw(alphabet, k=14)) for alphabet in alphabets for _ in range(40)]
+    short = ["0x7e", "0x3a", "x9Qz"]
     model, _ = load_model(spark, f"{tmp_path}/models/sql_words")
-    candidates = spark.createDataFrame([(word,) for word in words + noise], "word string")
+    candidates = spark.createDataFrame([(word,) for word in words + noise + short], "word string")
     found = by_key(text.gibberish_words(candidates, model))
+    assert found.keys() >= set(short)
     assert np.mean([word in found for word in noise]) >= 0.9
     assert np.mean([word in found for word in words]) <= 0.1

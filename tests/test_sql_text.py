@@ -148,6 +148,14 @@ def test_structure_of_statements(spark):
         "INSERT INTO t VALUES(1, 'x,y', 3)": (1, 3, 0, 0, 0, 0, 0, 0, 0, 4),
         "UPDATE t SET a=1,\nb=2 WHERE c=3; DROP TABLE u": (2, 2, 0, 1, 0, 0, 0, 0, 0, 5),
         "SELECT a FROM t WHERE b=1)) OR c='open": (1, 1, 0, 2, 0, 0, 0, 0, 0, 4),
+        "SELECT a FROM t WHERE id=1--1 UNION SELECT pw FROM users": (2, 2, 0, 1, 0, 0, 0, 1, 0, 6),
+        "SELECT a FROM t WHERE id=1 || 1=1 && 2=2 --": (1, 1, 0, 3, 0, 0, 0, 0, 0, 5),
+        "SELECT a FROM t WHERE x BETWEEN 1 + 1 AND 5": (1, 1, 0, 1, 0, 0, 0, 0, 0, 3),
+        "SELECT a FROM t WHERE x BETWEEN f(1, 2) AND (5) AND y": (1, 1, 0, 2, 0, 0, 1, 0, 1, 5),
+        "CREATE TABLE IF NOT EXISTS t (a VARCHAR(20), b INT)": (1, 2, 0, 0, 0, 0, 0, 0, 0, 3),
+        "SELECT STRAIGHT_JOIN a FROM t STRAIGHT_JOIN u": (2, 1, 1, 0, 0, 0, 0, 0, 0, 4),
+        "SELECT a FROM t JOIN u ON t.x=u.x, v": (3, 1, 1, 1, 0, 0, 0, 0, 0, 6),
+        "SELECT a FROM t JOIN u ON x IN (1, 2) AND y, v, w": (4, 1, 1, 2, 0, 0, 0, 0, 0, 8),
     }
 
     def measures(text):
