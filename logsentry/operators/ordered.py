@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from logsentry.sources.scratch import stage
 
 # The stretch of one key's history that a single task sorts. A week makes 2,016 chunks.
 CHUNK_SECONDS = 300
+# The same for keys that get flooded within minutes. A day makes 43,200 of these.
+FLOOD_CHUNK_SECONDS = 2
 
 _CHUNK = "_chunk"
 # `monotonically_increasing_id` counts within a partition in this many low bits.
@@ -25,6 +28,19 @@ def time_chunk(ts: Column | str) -> Column:
     return window_no(ts, CHUNK_SECONDS)
 
 
+def flood_chunk(ts: Column | str) -> Column:
+    """A `Series.chunk` that also spreads a burst of a few minutes over many tasks."""
+    return window_no(ts, FLOOD_CHUNK_SECONDS)
+
+
+class Fold(NamedTuple):
+    """A sum, minimum or maximum of a value over the rows up to, before or after each row."""
+
+    aggregate: Callable[[Column | str], Column]
+    value: Column
+    reach: Literal["through", "before", "after"] = "through"
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by `keys` and sorted by `order`: a window specification that is safe from skew.
@@ -54,35 +70,44 @@ class Series:
 
     def running_sum(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add, under each name, the total up to and including the row. Reads `rows` twice."""
-        return self._running(rows, F.sum, amounts, Window.currentRow)
+        return self.fold(rows, {name: Fold(F.sum, amount) for name, amount in amounts.items()})
 
     def earlier_max(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the greatest non-null value before the row. Reads `rows` twice."""
-        return self._running(rows, F.max, values, -1)
+        return self.fold(rows, {name: Fold(F.max, v, "before") for name, v in values.items()})
 
     def segments(self, rows: DataFrame, name: str, opens: Column, closes: Column) -> DataFrame:
         """Add a number that changes at each row that `opens` and after each row that `closes`."""
         cuts = self.running_sum(rows, **{name: opens.cast("int") + closes.cast("int")})
         return cuts.withColumn(name, F.col(name) - closes.cast("int"))
 
-    def _running(
-        self, rows: DataFrame, aggregate: Callable, values: dict[str, Column], frame_end: int
-    ) -> DataFrame:
-        """Lead each chunk with a stand-in row that sums up all earlier chunks, then drop it."""
+    def fold(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """Add each fold under its name. Reads `rows` twice.
+
+        Each chunk is led by a stand-in row that sums up the key's other chunks, and then dropped.
+        """
+
+        def running(keys: list, lead: list, order: Sequence[str], exclusive: bool) -> dict:
+            columns = {}
+            for name, (aggregate, _, reach) in folds.items():
+                directed = map(F.desc if reach == "after" else F.asc, order)
+                window = Window.partitionBy(*keys).orderBy(*lead, *directed)
+                end = -1 if exclusive or reach != "through" else 0
+                frame = window.rowsBetween(Window.unboundedPreceding, end)
+                columns[name] = aggregate(name).over(frame)
+            return columns
+
+        values = {name: fold.value for name, fold in folds.items()}
         chunked = rows.withColumns({_CHUNK: self.chunk, "_is_row": F.lit(True), **values})
-        across = Window.partitionBy(*self.keys).orderBy(_CHUNK)
-        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         stand_ins = (
             chunked.groupBy(*self.keys, _CHUNK)
-            .agg(*(aggregate(name).alias(name) for name in values))
-            .withColumns({name: aggregate(name).over(earlier) for name in values})
+            .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+            .withColumns(running(list(self.keys), [], [_CHUNK], exclusive=True))
             .withColumn("_is_row", F.lit(False))
         )
-        inside = Window.partitionBy(*self.keys, _CHUNK).orderBy("_is_row", *self.order)
-        so_far = inside.rowsBetween(Window.unboundedPreceding, frame_end)
         return (
             chunked.unionByName(stand_ins, allowMissingColumns=True)
-            .withColumns({name: aggregate(name).over(so_far) for name in values})
+            .withColumns(running([*self.keys, _CHUNK], ["_is_row"], self.order, exclusive=False))
             .where("_is_row")
             .drop(_CHUNK, "_is_row")
         )

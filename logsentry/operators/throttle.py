@@ -1,40 +1,33 @@
-"""Letting one event through per waiting period, as a parallel calculation."""
+"""Letting one event through per waiting period."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsentry.functions.times import add_seconds
-from logsentry.operators.graphs import forest_roots
-from logsentry.operators.ordered import Series, time_chunk
+from logsentry.functions.times import MICROS_PER_SECOND
 
 
 def number_waits(instants: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
     """Add `wait_no`, from 0 per key, to rows that are unique in `keys` and `ts`.
 
     The first row opens a wait. Each later row that is at least `seconds` after the opening of the
-    current wait opens the next. Said that way it is one sequential walk per key. But let each row
-    point at the last row that is `seconds` or more before it: a row's depth in that forest is the
-    number of waits opened before its own, and depths can be found in parallel.
-
-    Keys must not be null. Reads `instants` three times.
+    current wait opens the next. This is one pass over each key's instants, which leaps from opening
+    to opening, so it is meant for a bounded batch whose events are already counted per instant.
     """
-
-    def mark(at: Column, asks: bool) -> Column:
-        return F.struct(at.alias("_at"), F.lit(asks).alias("_asks"))
-
-    offers_and_asks = F.array(mark(add_seconds("ts", seconds), False), mark(F.col("ts"), True))
-    marks = instants.select(*keys, "ts", F.inline(offers_and_asks))
-    far_enough = F.col("_far_enough")
-    nodes = (
-        Series(keys, ["_at", "_asks"], time_chunk("_at"))
-        .earlier_max(marks, _far_enough=F.when(~F.col("_asks"), F.col("ts")))
-        .where("_asks")
-        .select(
-            F.struct(*keys, "ts").alias("node"),
-            F.when(far_enough.isNotNull(), F.struct(*keys, far_enough.alias("ts"))).alias("parent"),
-        )
-    )
-    depths = forest_roots(nodes).select("node.*", F.col("depth").alias("wait_no"))
-    return instants.join(depths, [*keys, "ts"])
+    length = max(seconds * MICROS_PER_SECOND, 1)
+
+    def walk(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("ts")
+        micros, opens, place = rows["ts"].to_numpy(), np.zeros(len(rows), np.int64), 0
+        while place < len(rows):
+            opens[place] = 1
+            place = np.searchsorted(micros, micros[place] + length)
+        return rows.append_column("wait_no", pa.array(opens.cumsum() - 1))
+
+    timed = instants.withColumn("ts", F.unix_micros("ts"))
+    schema = timed.withColumn("wait_no", F.lit(None).cast("long")).schema
+    numbered = timed.groupBy(*keys).applyInArrow(walk, schema)
+    return numbered.withColumn("ts", F.timestamp_micros("ts"))
