@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsentry.functions.text import has_token
+from logsentry.functions.times import ALL_TIME, TimeRange
 from logsentry.models.predictors import LinearPredictor, RulePredictor
 from logsentry.operators.alerts import BENIGN
 from logsentry.operators.columns import evaluate_once
@@ -15,6 +16,8 @@ from logsentry.operators.requests import (
     parse_requests,
     request_features,
     web_inputs,
+    with_gap_in_log,
+    with_origin,
     with_request_gap,
 )
 from logsentry.operators.statements import SQL_FEATURES, line_features
@@ -40,6 +43,29 @@ def with_prediction(classified: DataFrame, labels: Mapping[int, str]) -> DataFra
     return evaluate_once(classified, prediction=F.coalesce(name, F.lit(UNKNOWN)))
 
 
+@dataclass(frozen=True)
+class RequestGaps:
+    """The context step of web detectors. Periods and streams have their own ways to provide it."""
+
+    legacy: bool = False
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        """Add the gaps among these requests."""
+        return with_request_gap(requests, legacy=self.legacy)
+
+    def in_log(self, store: LogStore, period: TimeRange, features: Step) -> DataFrame:
+        """The period's requests, with their features and the gaps they have in the whole log."""
+        requests = features(with_origin(store.channel(WEB, period)))
+        log = parse_requests(with_origin(store.channel(WEB)))
+        return with_gap_in_log(requests, log, period, self.legacy)
+
+    def for_model(self, store: LogStore, period: TimeRange, features: Step) -> DataFrame:
+        """Like `in_log`. A model's inputs are so narrow that all time is best done in one scan."""
+        if period == ALL_TIME:
+            return self(features(store.channel(WEB)))
+        return self.in_log(store, period, features)
+
+
 @dataclass(frozen=True)
 class Detector:
     """The steps from a channel's events to predictions. Any of them can be a caller's own.
@@ -62,15 +88,22 @@ class Detector:
         """Run all the steps, keeping the events' own columns."""
         return self.classify(self.context(self.features(events)))
 
-    def label_all(self, store: LogStore) -> DataFrame:
-        """Label every event that the store holds of this detector's channel."""
-        return self.label(store.channel(self.channel))
+    def label_all(self, store: LogStore, period: TimeRange = ALL_TIME) -> DataFrame:
+        """Label the channel's events in a period, as they are labelled within the whole log."""
+        if isinstance(self.context, RequestGaps):
+            return self.classify(self.context.for_model(store, period, self.features))
+        if self.context is unchanged:
+            return self.label(store.channel(self.channel, period))
+        return self.label(store.channel(self.channel)).where(period.contains(F.col("ts")))
 
 
-def label_logs(store: LogStore, detectors: Sequence[Detector]) -> DataFrame:
+def label_logs(
+    store: LogStore, detectors: Sequence[Detector], period: TimeRange = ALL_TIME
+) -> DataFrame:
     """The labelled events of several logs in one table, told apart by `log_type`."""
     columns = ["log_type", "event_key", "ts", "indexed_at", "host", "class_id", "prediction"]
-    return union_batches(*(detector.label_all(store).select(*columns) for detector in detectors))
+    labelled = (detector.label_all(store, period).select(*columns) for detector in detectors)
+    return union_batches(*labelled)
 
 
 def sql_inputs() -> dict[str, Column]:
@@ -92,7 +125,7 @@ def web_detector(
 ) -> Detector:
     """A detector whose predictor reads `web_inputs`."""
     features = partial(request_features, allowlist=allowlist, vocabulary=vocabulary, legacy=legacy)
-    return Detector(WEB, predictor, labels, features, partial(with_request_gap, legacy=legacy))
+    return Detector(WEB, predictor, labels, features, RequestGaps(legacy))
 
 
 def stored_db_detector(models: LogStore, legacy: bool = False) -> Detector:

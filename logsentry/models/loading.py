@@ -1,13 +1,32 @@
 """Finding the detector for a log, whichever kind of model it has."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logsentry.models.detector import Detector, stored_db_detector, stored_web_detector
-from logsentry.models.saved import is_saved_model
 from logsentry.models.training import TrainedModel
 from logsentry.sources.channels import WEB, Channel
 from logsentry.sources.logs import LogStore
 from logsentry.sources.lookups import allowlist_lines
+from logsentry.sources.tables import Versions, version_number
+
+MODEL_TABLES = ("model_weights", "class_labels", "uri_vocabulary", "agent_allowlist")
+_IS_LINEAR = {"is_linear": True}
+
+
+def save_revision(spark: SparkSession, model_dir: str, **tables: DataFrame) -> None:
+    """Save MODEL_TABLES as one revision, which detectors see whole or not at all.
+
+    Tables that are not given stay as the revision before had them.
+    """
+    versions = Versions(spark, model_dir)
+    previous, version = versions.latest(), versions.draft()
+    if tables.keys() - set(MODEL_TABLES) or not previous and len(tables) < len(MODEL_TABLES):
+        raise ValueError(f"a revision consists of {', '.join(MODEL_TABLES)}")
+    for name in MODEL_TABLES:
+        if name not in tables:
+            tables[name] = LogStore(spark, versions.folder(previous)).table(name)
+        tables[name].write.parquet(f"{versions.folder(version)}/{name}.parquet")
+    versions.publish(version, _IS_LINEAR)
 
 
 def load_detector(
@@ -19,17 +38,53 @@ def load_detector(
 ) -> Detector:
     """The detector of the web or the database log.
 
-    `model_dir` holds either a model that a training job saved, or the tables of a stored linear
-    model. Without it, those tables are read from `data_dir`. `legacy` says that the linear model
-    expects the first generation of features.
+    `model_dir` holds a model that a training job saved, or the tables of a linear model, plain or
+    in revisions. Without it, those tables are read from `data_dir`. `legacy` says that the linear
+    model expects the first generation of features.
+    """
+    return CurrentDetector(spark, data_dir, channel, model_dir, legacy)()
+
+
+class CurrentDetector:
+    """Like `load_detector`, for long runs: each call gives the detector of the latest files.
+
+    `revision` is then the number of its saved model or revision, if it has one.
     """
-    if model_dir and is_saved_model(spark, model_dir):
-        if legacy:
-            raise ValueError(f"the model in {model_dir} was trained on the current features")
-        model = TrainedModel.load(spark, model_dir)
-        if model.log_type != channel.name:
-            raise ValueError(f"{model_dir} holds a model for {model.log_type}, not {channel.name}")
-        allowlist = allowlist_lines(LogStore(spark, data_dir)) if channel == WEB else None
-        return model.detector(allowlist)
-    models = LogStore(spark, model_dir or data_dir)
-    return (stored_web_detector if channel == WEB else stored_db_detector)(models, legacy)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        channel: Channel,
+        model_dir: str | None = None,
+        legacy: bool = False,
+    ) -> None:
+        self.channel, self.revision = channel, None
+        self._logs, self._models = LogStore(spark, data_dir), LogStore(spark, model_dir or data_dir)
+        self._versions, self._legacy = Versions(spark, self._models.root), legacy
+        self._stamps = self._detector = None
+
+    def __call__(self) -> Detector:
+        """The detector, loaded anew only if any of its files has changed."""
+        version = self._versions.latest()
+        if version:
+            stamps = [version, self._logs.stamp("agent_allowlist")]
+        else:
+            stamps = [self._models.stamp(name) for name in MODEL_TABLES]
+        if stamps != self._stamps:
+            self._detector, self._stamps = self._load(version), stamps
+            self.revision = version and version_number(version)
+        return self._detector
+
+    def _load(self, version: str | None) -> Detector:
+        spark, folder = self._models.spark, self._models.root
+        if version is None or self._versions.details(version) == _IS_LINEAR:
+            tables = LogStore(spark, self._versions.folder(version)) if version else self._models
+            stored = stored_web_detector if self.channel == WEB else stored_db_detector
+            return stored(tables, self._legacy)
+        if self._legacy:
+            raise ValueError(f"the model in {folder} was trained on the current features")
+        model = TrainedModel.load(spark, folder)
+        if model.log_type != (wanted := self.channel.name):
+            raise ValueError(f"{folder} holds a model for {model.log_type}, not {wanted}")
+        return model.detector(allowlist_lines(self._logs) if self.channel == WEB else None)

@@ -14,11 +14,6 @@ def save_model(spark: SparkSession, path: str, model: PipelineModel, **details)
     versions.publish(version, details)
 
 
-def is_saved_model(spark: SparkSession, path: str) -> bool:
-    """Whether `save_model` has completed at this path."""
-    return Versions(spark, path).latest() is not None
-
-
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
     """The latest model saved at a path, and its details."""
     versions = Versions(spark, path)

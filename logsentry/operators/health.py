@@ -62,7 +62,18 @@ def empty_windows(
         events.select("log_type", window_no("ts", window_seconds).alias("id")).distinct().dropna()
     )
     first, last = observed.agg(F.min("id"), F.max("id")).first()
-    windows = events.sparkSession.range(*((0,) if first is None else (first, last + 1)))
+    numbers = range(0) if first is None else range(first, last + 1)
+    return unobserved_windows(observed, numbers, log_types, window_seconds)
+
+
+def unobserved_windows(
+    observed: DataFrame,
+    numbers: range,
+    log_types: Sequence[str],
+    window_seconds: int = WINDOW_SECONDS,
+) -> DataFrame:
+    """A report for each log type and window number that `observed` lacks as `(log_type, id)`."""
+    windows = observed.sparkSession.range(numbers.start, numbers.stop)
     start = F.timestamp_seconds(F.col("id") * window_seconds)
     end = add_seconds(start, window_seconds)
     message = F.format_string(NO_DATA, "log_type", format_utc(start), format_utc(end))

@@ -23,6 +23,12 @@ def payload_keys(events: DataFrame) -> list[str]:
     return _field_names(keys.distinct())
 
 
+def last_payload_keys(events: DataFrame, count: int) -> list[str]:
+    """The last `count` of the keys in code-point order, however many there are."""
+    keys = events.select(F.explode(F.map_keys("event_data")).alias("field")).distinct()
+    return _field_names(keys.orderBy(F.desc("field")).limit(count))
+
+
 def column_names(keys: Iterable[str]) -> dict[str, str]:
     """A plain column name for each key: `data_service_name` for 'ServiceName'.
 
@@ -35,10 +41,7 @@ def column_names(keys: Iterable[str]) -> dict[str, str]:
 
     names = {key: plain(key) for key in keys}
     uses = Counter(names.values())
-    return {
-        key: name if uses[name] == 1 else f"{name}__{zlib.crc32(key.encode()):08x}"
-        for key, name in names.items()
-    }
+    return {key: name if uses[name] == 1 else _marked(name, key) for key, name in names.items()}
 
 
 def field(key: str) -> Column:
@@ -63,6 +66,17 @@ def stored_keys(wide: DataFrame) -> dict[str, str]:
     return {column.metadata["payload_key"]: column.name for column in columns}
 
 
+def named_like(wide: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rename payload columns so that each key keeps the column that it has in a stored table."""
+    known = stored_keys(stored)
+    taken = set(known.values())
+    names = {
+        name: known.get(key, _marked(name, key) if name in taken else name)
+        for key, name in stored_keys(wide).items()
+    }
+    return wide.toDF(*(names.get(name, name) for name in wide.columns))
+
+
 def blank_payload(events: DataFrame) -> DataFrame:
     """Turn the payload values that mean "nothing", null and '-', into ''."""
     blanked = F.transform_values("event_data", lambda _, v: F.when(v != "-", v).otherwise(""))
@@ -147,6 +161,10 @@ def key_drift(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def _marked(name: str, key: str) -> str:
+    return f"{name}__{zlib.crc32(key.encode()):08x}"
+
+
 def _field_names(fields: DataFrame) -> list[str]:
     rows = collect_bounded(fields.select("field"), MAX_PAYLOAD_COLUMNS, "payload keys")
     return sorted(row.field for row in rows)

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from logsentry.functions import http
 from logsentry.functions.numbers import parse_count
-from logsentry.functions.text import flag, flag_string, or_blank, text_array, tokens
-from logsentry.functions.times import DAY, parse_date_and_time
+from logsentry.functions.text import flag_string, or_blank, text_array, tokens
+from logsentry.functions.times import ALL_TIME, DAY, TimeRange, add_seconds, parse_date_and_time
 from logsentry.operators.ordered import Series, previous_in_group, time_chunk
-from logsentry.sources.scratch import collect_bounded, stage
+from logsentry.sources.scratch import collect_bounded
 
 # The gap of a client's first request. Stored models depend on this exact value.
 FIRST_REQUEST_GAP = -999.0
 VOCABULARY_SIZE = 100
 MAX_PORTS = 65_536
-_SHORT_ALLOWLIST = 2_000
 
 # Request columns and the IIS fields they come from.
 _TEXT_FIELDS = {
@@ -82,6 +81,44 @@ def with_request_gap(
     )
 
 
+def with_origin(events: DataFrame) -> DataFrame:
+    """Add `origin`, a hash of the file that each event has just been read from."""
+    return events.withColumn("origin", F.xxhash64(F.input_file_name()))
+
+
+def with_gap_in_log(
+    requests: DataFrame, log: DataFrame, period: TimeRange = ALL_TIME, legacy: bool = False
+) -> DataFrame:
+    """Add the `request_gap` that a period's requests have within the whole log of requests.
+
+    Both need `origin`. The log is cut down to one narrow row per client and second, and to one per
+    client for all that was handled before the period's first request. So the requests themselves,
+    however wide, are shuffled only once: by key and origin, which spreads floods and copies alike.
+    """
+    second, timed = F.col("server_time"), log.dropna(subset=["client_ip", "server_time"])
+    if period != ALL_TIME:
+        span = timed.where(period.contains(F.col("ts"))).agg(F.min(second), F.max(second))
+        seconds = span.select(*map(F.unix_seconds, span)).first()
+        first, last = (F.timestamp_seconds(F.lit(bound).cast("long")) for bound in seconds)
+        timed, second = timed.where(second <= last), F.greatest(second, add_seconds(first, -1))
+    leader = F.struct("event_key", "origin", period.contains(F.col("ts")).alias("_leads"))
+    per_second = timed.groupBy("client_ip", second.alias("_second")).agg(
+        F.max("server_time").alias("server_time"), F.min(leader).alias("leader")
+    )
+    series = Series(["client_ip"], ["server_time"], time_chunk("server_time"))
+    lagged = series.previous(per_second, "_previous", may_tie=False)
+    leaders = lagged.select("leader.*", "_previous")
+
+    copy = ["event_key", "origin"]
+    leads = F.col("_leads") & (F.row_number().over(Window.partitionBy(*copy).orderBy(*copy)) == 1)
+    gap = gap_since(F.when(leads, F.col("_previous")).otherwise(F.col("server_time")))
+    return (
+        requests.join(leaders.where("_leads"), copy, "left")
+        .withColumn("request_gap", without_whole_days(gap) if legacy else gap)
+        .select(*requests.drop("origin").columns, "request_gap")
+    )
+
+
 def with_window_gap(requests: DataFrame, name: str, window: Column, *then_by: str) -> DataFrame:
     """Add the legacy gap among the requests that share a short time window; null without one."""
     keys, order = ["client_ip", "_window"], ["server_time", "event_key", *then_by]
@@ -96,16 +133,10 @@ def without_whole_days(gap: Column) -> Column:
 
 
 def with_agent_flag(requests: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Add the normalised `user_agent`, and `unknown_agent`: 0 if the allowlist has it, else 1.
-
-    A short allowlist becomes a constant set in the plan, and a long one is joined.
-    """
+    """Add the normalised `user_agent`, and `unknown_agent`: 0 if the allowlist has it, else 1."""
     agents = requests.withColumn("user_agent", http.normalize_user_agent(F.col("user_agent_raw")))
-    listed = [row.user_agent for row in allowlist.take(_SHORT_ALLOWLIST + 1)]
-    if len(listed) <= _SHORT_ALLOWLIST:
-        return agents.withColumn("unknown_agent", 1 - flag(F.col("user_agent").isin(listed)))
     accepted = allowlist.select("user_agent", F.lit(0).alias("unknown_agent")).distinct()
-    return agents.join(stage(accepted), "user_agent", "left").fillna({"unknown_agent": 1})
+    return agents.join(accepted, "user_agent", "left").fillna({"unknown_agent": 1})
 
 
 def with_text_features(

@@ -15,6 +15,7 @@ from logsentry.operators.payloads import (
     blank_payload,
     blanked_field,
     decode_payload_ids,
+    last_payload_keys,
     payload_columns,
     payload_keys,
 )
@@ -75,7 +76,7 @@ def application_table(
     events: DataFrame, keys: Sequence[str] | None = None, width: int = APPLICATION_WIDTH
 ) -> DataFrame:
     """APPLICATION_LEAD and the last `width` source and payload columns as text, '' for null."""
-    keys = payload_keys(events) if keys is None else keys
+    keys = last_payload_keys(events, width) if keys is None else keys
     source = [
         or_blank(F.col(name).cast("string")).alias(name)
         for name in ("log_name", "event_id", "record_number", "level")

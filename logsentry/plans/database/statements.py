@@ -18,10 +18,13 @@ _COMMAND_FLAGS = tuple(f"is_{word}" for word in COMMANDS)
 def mysql_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: TimeRange = ALL_TIME
 ) -> DataFrame:
-    """Write each general-log line with server time, entry type, query, command and WHERE text."""
+    """Write each general-log line with server time, entry type, query, command and WHERE text.
+
+    The table keeps all source fields. A run replaces the rows of its period and no others.
+    """
     statements = parse_statements(LogStore(spark, data_dir).channel(DATABASE, period))
     table = Output(spark, output_dir).table("statements", day_of="ts")
-    return table.replace(statements.select(*_LINE, *_PARTS, "host")).select(*_LINE, *_PARTS)
+    return table.replace_range(statements, period).select(*_LINE, *_PARTS)
 
 
 def mysql_statements_legacy(
@@ -32,9 +35,9 @@ def mysql_statements_legacy(
     return parse_statements(lines, legacy=True).select(*_LINE, *_PARTS)
 
 
-def sql_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_features(spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME) -> DataFrame:
     """The eleven inputs of the SQL-injection model for every line."""
-    lines = LogStore(spark, data_dir).channel(DATABASE)
+    lines = LogStore(spark, data_dir).channel(DATABASE, period)
     return line_features(lines).select("event_key", "ts", *SQL_FEATURES)
 
 

@@ -5,30 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsentry.functions.numbers import sum_if
 from logsentry.functions.times import ALL_TIME, HOUR, TimeRange
 from logsentry.models.detector import Detector, label_logs, rule_detectors, stored_detectors
 from logsentry.models.loading import load_detector
 from logsentry.operators import alerts
 from logsentry.operators.correlation import trace_injections
-from logsentry.sources.alert_tables import alert_table
+from logsentry.sources.alert_tables import alert_table, status_table
 from logsentry.sources.channels import DATABASE, WEB, Channel
 from logsentry.sources.logs import LogStore
 from logsentry.sources.scratch import stage
 from logsentry.sources.tables import Output, Table
 
+_LIVE_COUNTS = "log_type string, window_start timestamp, labels array<string>, n_events bigint"
+
 
 def score_sql_statements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Write every database log line's class, score and label under the stored model."""
-    return _write_scores(spark, data_dir, output_dir, DATABASE)
+    return _write_scores(LogStore(spark, data_dir), Output(spark, output_dir), DATABASE, period)
 
 
 def score_web_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Write every web request's class, score and label under the stored model."""
-    return _write_scores(spark, data_dir, output_dir, WEB)
+    return _write_scores(LogStore(spark, data_dir), Output(spark, output_dir), WEB, period)
 
 
 def db_attack_alerts(
@@ -56,55 +59,60 @@ def web_attack_alerts(
     period: TimeRange = ALL_TIME,
     model_dir: str | None = None,
     legacy: bool = False,
-    history_seconds: int | None = None,
 ) -> DataFrame:
     """Detect web attacks, and store one alert per 5-second window with an attack.
 
     A window that the period cuts is taken whole, and request gaps span the whole log, so reruns and
-    adjacent periods agree. `history_seconds` limits how far outside the period the log is read.
+    adjacent periods agree. Features are built for the period alone.
     """
     windows = period.whole_windows(alerts.WINDOW_SECONDS)
-    history = ALL_TIME if history_seconds is None else windows.padded(history_seconds)
-    events = LogStore(spark, data_dir).channel(WEB, history)
-    labelled = load_detector(spark, data_dir, WEB, model_dir, legacy).label(events)
+    detector = load_detector(spark, data_dir, WEB, model_dir, legacy)
+    labelled = detector.label_all(LogStore(spark, data_dir), windows)
     return store_alerts(labelled, alert_table(Output(spark, output_dir), WEB.name), windows)
 
 
 def store_alerts(labelled: DataFrame, table: Table, windows: TimeRange = ALL_TIME) -> DataFrame:
-    """Upsert the alerts of a run of whole windows, and return those windows' stored alerts.
-
-    An alert that was raised before is brought up to date, but never withdrawn.
-    """
-    table.upsert(alerts.window_alerts(labelled.where(windows.contains(F.col("ts")))))
-    return table.read().where(windows.contains(F.col("window_start")))
+    """Replace the alerts of a run of whole windows by those of its events, and return these."""
+    stored = table.replace_range(alerts.window_alerts(labelled), windows)
+    return stored.select(*alerts.ALERT_COLUMNS)
 
 
 def db_alert_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the alerts of the database lines that came in time, then merge in the late ones."""
-    labelled = load_detector(spark, data_dir, DATABASE).label_all(LogStore(spark, data_dir))
-    lines = alerts.in_windows(labelled).withColumn("is_late", alerts.is_late())
-    summaries = stage(alerts.summarise_attacks(lines, [*alerts.WINDOW_KEY, "is_late"]))
-    table = Output(spark, output_dir).table("reconciled_alerts", alerts.WINDOW_KEY)
-    merge_attacks(table, summaries.where("not is_late"), late=False)
-    merge_attacks(table, summaries.where("is_late"), late=True)
+    """Write the alerts of the database lines that came in time, then merge in the late ones.
 
+    Deliveries add up, and repeating one changes nothing. Given the live service's `output_dir`,
+    this adds the attacks that came too late for it to its alerts table.
+    """
+    labelled = load_detector(spark, data_dir, DATABASE).label_all(LogStore(spark, data_dir))
+    attacks = stage(
+        alerts.in_windows(alerts.drop_benign(labelled))
+        .groupBy(*alerts.WINDOW_KEY, "event_key", "prediction", alerts.is_late().alias("is_late"))
+        .agg(F.count("*").alias("n_copies"))
+    )
+    output = Output(spark, output_dir)
+    for delivery in (attacks.where("not is_late"), attacks.where("is_late")):
+        merge_attacks(output, DATABASE.name, delivery)
+
+    status = status_table(output, DATABASE.name).read(if_missing=_LIVE_COUNTS)
+    merged = _window_totals(_attack_table(output, DATABASE.name).read(), status)
     n_late = F.col("n_late")
     outcome = F.when(n_late == 0, "kept").when(n_late == F.col("n_events"), "inserted")
-    merged = table.read().withColumn("outcome", outcome.otherwise("updated"))
-    return merged.select("window_start", "attacks", "n_events", "n_late", "outcome")
+    outcome = outcome.otherwise("updated").alias("outcome")
+    return merged.select("window_start", alerts.attack_text(), "n_events", "n_late", outcome)
 
 
-def merge_attacks(table: Table, summaries: DataFrame, late: bool) -> None:
-    """Upsert summaries of all the late, or all the timely, attacks in some windows.
+def merge_attacks(output: Output, log_type: str, attacks: DataFrame) -> None:
+    """Record attacks by their key, and bring the alerts of their windows up to date."""
+    table = _attack_table(output, log_type)
+    known = table.read_near(attacks, attacks.schema).join(attacks, "event_key", "left_semi")
+    both = attacks.union(known.select(*attacks.columns))
+    identity = attacks.drop("n_copies").columns
+    table.upsert(both.groupBy(*identity).agg(F.max("n_copies").alias("n_copies")))
 
-    They replace that share of each window's count and leave the other, so repeating is harmless.
-    """
-    own, other = ("n_late", "n_on_time") if late else ("n_on_time", "n_late")
-    shares = summaries.withColumns({own: F.col("n_events"), other: F.lit(0).cast("long")})
-    fresh = shares.select(*alerts.WINDOW_KEY, "labels", "n_on_time", "n_late")
-    stored = table.read(if_missing=fresh.schema).withColumn(own, F.lit(0))
-    totals = alerts.add_to_stored(fresh, stored).withColumn("n_events", F.col(own) + F.col(other))
-    table.upsert(alerts.as_window_alerts(totals))
+    status = status_table(output, log_type).read_near(attacks, if_missing=_LIVE_COUNTS)
+    totals = _window_totals(table.read_near(attacks), status)
+    changed = alerts.as_window_alerts(totals.join(attacks, list(alerts.WINDOW_KEY), "left_semi"))
+    alert_table(output, log_type).upsert(changed.select(*alerts.ALERT_COLUMNS))
 
 
 def hourly_rule_alerts(
@@ -118,10 +126,10 @@ def hourly_rule_alerts(
     return alerts.window_alerts(labelled, window_seconds)
 
 
-def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def attack_incidents(spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME) -> DataFrame:
     """Fold the attacks in both logs into incidents per host: one case instead of many alerts."""
     store = LogStore(spark, data_dir)
-    return alerts.incidents(label_logs(store, stored_detectors(store)))
+    return alerts.incidents(label_logs(store, stored_detectors(store), period))
 
 
 def web_to_db_attack_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +140,32 @@ def web_to_db_attack_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None, channel: Channel
+    store: LogStore, output: Output, channel: Channel, period: TimeRange
 ) -> DataFrame:
-    labelled = load_detector(spark, data_dir, channel).label_all(LogStore(spark, data_dir))
+    labelled = load_detector(store.spark, store.root, channel).label_all(store, period)
     scores = labelled.select("event_key", "ts", "class_id", "score", "prediction")
-    return Output(spark, output_dir).table(f"labelled/{channel.name}").replace(scores)
+    table = output.table(f"labelled/{channel.name}", day_of="ts")
+    return table.replace_range(scores, period).select(*scores.columns)
+
+
+def _attack_table(output: Output, log_type: str) -> Table:
+    return output.table(f"attacks/log_type={log_type}", ["event_key"], day_of="window_start")
+
+
+def _window_totals(attacks: DataFrame, status: DataFrame) -> DataFrame:
+    """Sum up recorded attacks per window. Those on time are the ones that live detection counts."""
+    recorded = attacks.groupBy(*alerts.WINDOW_KEY).agg(
+        alerts.label_set().alias("labels"),
+        sum_if(~F.col("is_late"), "n_copies").alias("n_timely"),
+        sum_if(F.col("is_late"), "n_copies").alias("n_late"),
+    )
+    live = status.where("n_events > 0").select(*alerts.WINDOW_KEY, "labels", "n_events", F.lit(0))
+    return (
+        recorded.union(live)
+        .groupBy(*alerts.WINDOW_KEY)
+        .agg(
+            alerts.merged_label_set().alias("labels"),
+            (F.max("n_timely") + F.sum("n_late")).alias("n_events"),
+            F.sum("n_late").alias("n_late"),
+        )
+    )

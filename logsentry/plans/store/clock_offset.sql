@@ -1,6 +1,4 @@
 SELECT
-    shipper, event_key, TRY_CAST(left(time_text, 19) AS TIMESTAMP) AS local_time,
-    CASE WHEN ends_with(time_text, 'Z') THEN 'Z' ELSE right(time_text, 6) END AS zone,
-    date_trunc('second', ts) AS log_time
-FROM log_events
-WHERE ts IS NOT NULL
+    event_key, host, server_time AS local_time, server_time AS log_time,
+    date_diff('second', server_time, ts) AS offset_seconds
+FROM parsed_requests

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.functions.times import TimeRange, local_to_instant
+from logsentry.functions.times import TimeRange, format_utc, local_to_instant
 from logsentry.operators.columns import select_present
+from logsentry.operators.requests import parse_requests
 from logsentry.plans.store.search import DEFAULT_SEARCH_PERIOD
 from logsentry.sources.channels import APPLICATION, DATABASE, SECURITY, SYSTEM, WEB, channel_name
 from logsentry.sources.logs import LogStore
@@ -60,16 +61,16 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("shipper", "event_key", F.col("@timestamp").alias("time_text"), "ts")
 
 
-def clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dated document's local clock time and zone, and the whole UTC second they stand for."""
-    events = LogStore(spark, data_dir).all_events().where(F.col("ts").isNotNull())
-    clock = events.select(
-        "shipper",
-        "event_key",
-        F.substring("@timestamp", 1, 19).cast("timestamp_ntz").alias("local_time"),
-        F.regexp_extract("@timestamp", r"Z$|[+-]\d\d:\d\d$", 0).alias("zone"),
-    )
-    return clock.withColumn("log_time", local_to_instant(F.col("local_time"), F.col("zone")))
+def clock_offset(spark: SparkSession, data_dir: str, clock_zone: str = "UTC") -> DataFrame:
+    """Each request's server clock as an instant, and its distance from the document's own time.
+
+    `clock_zone` is the zone that the web servers' clocks show: a region, or an offset like -04:00.
+    """
+    requests = parse_requests(LogStore(spark, data_dir).channel(WEB))
+    local_time = format_utc("server_time").cast("timestamp_ntz").alias("local_time")
+    log_time = local_to_instant(local_time, clock_zone).alias("log_time")
+    offset = (F.unix_seconds("ts") - F.unix_seconds(log_time)).alias("offset_seconds")
+    return requests.select("event_key", "host", local_time, log_time, offset)
 
 
 def sort_by_timestamp(spark: SparkSession, data_dir: str, newest_first: bool = False) -> DataFrame:

@@ -63,10 +63,15 @@ def lookup_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_clients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a summary of each hour's clients, and estimate hourly and daily counts from those."""
+    """Store a summary of each hour's clients, and estimate hourly and daily counts from those.
+
+    Summaries accumulate. An hour keeps its stored one if the logs now hold fewer of its requests.
+    """
     summaries = sketches.hourly_client_summaries(read_requests(spark, data_dir))
     table = Output(spark, output_dir).table("hourly_clients")
-    return sketches.trailing_clients(table.replace(summaries))
+    both = summaries.unionByName(table.read(if_missing=summaries.schema))
+    fullest = both.groupBy("hour_start").agg(F.max_by(F.struct("*"), "n_requests").alias("hour"))
+    return sketches.trailing_clients(table.replace(fullest.select("hour.*")))
 
 
 def approx_web_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

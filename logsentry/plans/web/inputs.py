@@ -17,4 +17,5 @@ def read_requests(spark: SparkSession, data_dir: str, period: TimeRange = ALL_TI
 def kept_ports(requests: DataFrame, output: Output) -> list[str]:
     """The port list stored in the output folder, fitted to these requests if there is none yet."""
     table = output.table("server_ports")
-    return port_list(table.read() if table.exists() else table.replace(fit_ports(requests)))
+    known = port_list(table.read()) if table.exists() else []
+    return known or port_list(table.replace(fit_ports(requests)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logsentry.functions.http import custom_referer, status_flags
 from logsentry.functions.times import ALL_TIME, TimeRange, window_no
+from logsentry.models.detector import RequestGaps, Step
 from logsentry.operators.alerts import WINDOW_SECONDS
 from logsentry.operators.ordered import number_rows
 from logsentry.operators.payloads import field
@@ -31,27 +32,34 @@ from logsentry.sources.tables import Output
 def iis_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: TimeRange = ALL_TIME
 ) -> DataFrame:
-    """Write the typed requests, each with the seconds since its client's last in the period."""
-    requests = with_request_gap(read_requests(spark, data_dir, period))
-    return Output(spark, output_dir).table("requests").replace(requests.select(*REQUEST_COLUMNS))
+    """Write the typed requests, each with the seconds since its client's previous one.
+
+    A run replaces the rows of its period and no others. Gaps span the whole log.
+    """
+    requests = RequestGaps().in_log(LogStore(spark, data_dir), period, parse_requests)
+    table = Output(spark, output_dir).table("requests", day_of="ts")
+    return table.replace_range(requests.select(*REQUEST_COLUMNS), period).select(*REQUEST_COLUMNS)
 
 
 def iis_requests_legacy(
     spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """The typed requests with their legacy gap, which drops whole days."""
-    requests = with_request_gap(read_requests(spark, data_dir, period), legacy=True)
+    requests = RequestGaps(legacy=True).in_log(LogStore(spark, data_dir), period, parse_requests)
     return requests.select(*REQUEST_COLUMNS)
 
 
-def web_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The web model's inputs for every request.
+def web_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: TimeRange = ALL_TIME
+) -> DataFrame:
+    """The web model's inputs for every request. Gaps span the whole log.
 
-    The first run fits the port list and keeps it in `output_dir`. Later runs use that list, so
-    their flags have the same width and meaning.
+    The first run that sees a port fits the port list and keeps it in `output_dir`. Later runs use
+    that list, so their flags have the same width and meaning.
     """
-    features = _features(LogStore(spark, data_dir), Output(spark, output_dir), legacy=False)
-    return _as_inputs(with_request_gap(features), "unusual_method")
+    store = LogStore(spark, data_dir)
+    features = _feature_step(store, Output(spark, output_dir), legacy=False)
+    return _as_inputs(RequestGaps().for_model(store, period, features), "unusual_method")
 
 
 def web_features_legacy(
@@ -61,7 +69,8 @@ def web_features_legacy(
 
     `window_gap` is the gap as a detector sees it that forgets all clients after each window.
     """
-    features = _features(LogStore(spark, data_dir), Output(spark, output_dir), legacy=True)
+    store = LogStore(spark, data_dir)
+    features = _feature_step(store, Output(spark, output_dir), legacy=True)(store.channel(WEB))
     # Of several copies, the one that has the request's gap also gets its window gap.
     gaps = with_request_gap(features, legacy=True).withColumn("is_tied", F.col("request_gap") == 0)
     both = with_window_gap(gaps, "window_gap", window_no("ts", WINDOW_SECONDS), "is_tied")
@@ -92,15 +101,15 @@ def extract_referer(spark: SparkSession, data_dir: str) -> DataFrame:
     return LogStore(spark, data_dir).channel(WEB).select("event_key", "ts", referer)
 
 
-def _features(store: LogStore, output: Output, legacy: bool) -> DataFrame:
-    events, vocabulary = store.channel(WEB), load_vocabulary(store)
-    ports = kept_ports(parse_requests(events), output)
+def _feature_step(store: LogStore, output: Output, legacy: bool) -> Step:
+    allowlist, vocabulary = allowlist_lines(store), load_vocabulary(store)
+    ports = kept_ports(parse_requests(store.channel(WEB)), output)
     flags = {
         "port_flags": port_flags(ports),
         "status_flags": status_flags(F.col("status_text")),
         "term_flags": term_flags(vocabulary),
     }
-    return request_features(events, allowlist_lines(store), vocabulary, legacy).withColumns(flags)
+    return lambda events: request_features(events, allowlist, vocabulary, legacy).withColumns(flags)
 
 
 def _as_inputs(features: DataFrame, extra: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.operators import payloads
-from logsentry.operators.columns import keep_trailing
 from logsentry.operators.windows_tables import APPLICATION_WIDTH, HEX_ID_KEYS, beat_columns
 from logsentry.sources.channels import APPLICATION, SECURITY, SYSTEM
 from logsentry.sources.logs import LogStore
@@ -13,13 +12,15 @@ from logsentry.sources.schemas import WINLOGBEAT
 
 def widen_event_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """System events with one column per payload key found in them."""
-    return _widened(LogStore(spark, data_dir).channel(SYSTEM))
+    events = LogStore(spark, data_dir).channel(SYSTEM)
+    return events.select("event_key", *payloads.payload_columns(payloads.payload_keys(events)))
 
 
 def trailing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application events with only the last 27 of their payload columns."""
-    wide = _widened(LogStore(spark, data_dir).channel(APPLICATION))
-    return keep_trailing(wide, ["event_key"], APPLICATION_WIDTH)
+    events = LogStore(spark, data_dir).channel(APPLICATION)
+    keys = payloads.last_payload_keys(events, APPLICATION_WIDTH)
+    return events.select("event_key", *payloads.payload_columns(keys))
 
 
 def flatten_beat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,3 @@ def decode_hex_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Security event's process id and logon id in decimal; null if absent or unreadable."""
     events = payloads.decode_payload_ids(LogStore(spark, data_dir).channel(SECURITY), HEX_ID_KEYS)
     return events.select("event_key", *payloads.payload_columns(HEX_ID_KEYS))
-
-
-def _widened(events: DataFrame) -> DataFrame:
-    return events.select("event_key", *payloads.payload_columns(payloads.payload_keys(events)))

@@ -1,6 +1,7 @@
 """Flat tables of Windows events, and profiles of the payload fields that become their columns."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def windows_system(
 ) -> DataFrame:
     """Write System events as a wide table with hit, source, shipper and payload fields."""
     wide = system_table(LogStore(spark, data_dir).channel(SYSTEM, period))
-    stored = Output(spark, output_dir).table("system_events", day_of="ts").replace(wide)
+    stored = _store(Output(spark, output_dir), "system_events", period, wide)
     fields = _fixed_fields(stored, SYSTEM_FIELDS, unseen=None)
     beat = ["beat_name", "beat_hostname", "beat_version"]
     return stored.select(*EVENT_COLUMNS, *beat, *fields, "n_values")
@@ -63,7 +64,7 @@ def windows_security(
 ) -> DataFrame:
     """Write Security events as a wide table, with dashes and nulls blanked and hex ids decoded."""
     wide = security_table(LogStore(spark, data_dir).channel(SECURITY, period))
-    stored = Output(spark, output_dir).table("security_events", day_of="ts").replace(wide)
+    stored = _store(Output(spark, output_dir), "security_events", period, wide)
     fields = _fixed_fields(stored, SECURITY_FIELDS, unseen="")
     return stored.select(*EVENT_COLUMNS, "beat_name", "beat_hostname", *fields, "n_values")
 
@@ -74,10 +75,10 @@ def windows_application(
     """Write Application events, newest first, with their last 27 columns; return the cells."""
     # Finding the keys and sorting take three passes, so this small channel is set apart first.
     wide = application_table(stage(LogStore(spark, data_dir).channel(APPLICATION, period)))
-    table = Output(spark, output_dir).table("application_events")
-    stored = number_rows(wide, "row_no", [F.desc_nulls_last("ts"), "event_key"], table.replace)
-    titles = {name: f"data_{key}" for key, name in payloads.stored_keys(wide).items()}
-    kept = wide.columns[len(APPLICATION_LEAD) :]
+    store = partial(_store, Output(spark, output_dir), "application_events", period)
+    stored = number_rows(wide, "row_no", [F.desc_nulls_last("ts"), "event_key"], store)
+    titles = {name: f"data_{key}" for key, name in payloads.stored_keys(stored).items()}
+    kept = stored.columns[len(APPLICATION_LEAD) : len(wide.columns)]
     cells = {titles.get(name, name): F.col(name) for name in kept}
     return to_cells(stored, ["row_no", *APPLICATION_LEAD], cells)
 
@@ -115,6 +116,13 @@ def payload_key_drift(
     return payloads.key_drift(LogStore(spark, data_dir).events(WINLOGBEAT), cutoff)
 
 
+def _store(output: Output, name: str, period: TimeRange, wide: DataFrame) -> DataFrame:
+    table = output.table(name, day_of="ts")
+    if table.exists():
+        wide = payloads.named_like(wide, table.read())
+    return table.replace_range(wide, period)
+
+
 def _fixed_fields(wide: DataFrame, names: dict[str, str], unseen: str | None) -> list[Column]:
     columns = payloads.stored_keys(wide)
     return [

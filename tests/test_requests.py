@@ -2,11 +2,10 @@
 
 import pytest
 
-from logsentry.functions.times import TimeRange
 from logsentry.plans.web import requests, steps
 from logsentry.sources.logs import LogStore
 from logsentry.sources.lookups import load_vocabulary, read_allowlist_file
-from tests.support.logs import at, request
+from tests.support.logs import request
 from tests.support.results import by_key, sorted_rows
 
 
@@ -19,18 +18,13 @@ def test_gaps_span_days_and_copies_get_zero(spark, make_store):
         assert gaps == [*start, ("d", last), ("e", None)]
 
 
-def test_the_requests_of_a_period_are_its_whole_input(spark, make_store):
-    data_dir = make_store(winlogbeat_hits=[request(f"k{s}", s) for s in (0, 10, 14, 20, None)])
-    table = requests.iis_requests(spark, data_dir, period=TimeRange(at(10), at(20)))
-    assert by_key(table, "event_key", "request_gap") == {"k10": -999, "k14": 4}
-
-
 def test_later_batches_keep_the_fitted_ports(spark, make_store, tmp_path):
     def flags(*ports):
         hits = [request(str(port), 0, payload={"s-port": port}) for port in ports]
         features = requests.web_features(spark, make_store(winlogbeat_hits=hits), str(tmp_path))
         return by_key(features, "event_key", "port_flags")
 
+    assert flags() == {}
     assert flags("80", "443", "8080") == {"443": "100", "80": "010", "8080": "001"}
     assert flags("80", "22", None) == {"80": "010", "22": "000", "None": "000"}
 

@@ -68,6 +68,23 @@ def test_only_the_last_27_columns_are_kept(spark, make_store):
     assert cells == {f"data_{key}": value for key, value in kept.items()}
 
 
+def test_the_last_columns_are_found_among_any_number_of_keys(spark, make_store):
+    payload = {f"k{number:04}": str(number) for number in range(6_000)}
+    data_dir = make_store(winlogbeat_hits=[event("k", 0, 1, payload, "Application")])
+    assert len(steps.trailing_columns(spark, data_dir).columns) == 1 + 27
+    cells = by_key(tables.windows_application(spark, data_dir), "column_no", "cell")
+    assert cells == {number: str(5_972 + number) for number in range(1, 28)}
+
+
+def test_each_key_keeps_its_own_column_from_period_to_period(spark, make_store, output):
+    logged = {"a": {"name": "1"}, "b": {"Name": "2"}, "c": {"name": "3", "Name": "4", "New": "5"}}
+    hits = [event(key, second, 1, logged[key], "System") for second, key in enumerate(logged)]
+    data_dir = make_store(winlogbeat_hits=hits)
+    for second in range(3):
+        tables.windows_system(spark, data_dir, output.root, TimeRange(at(second), at(second + 1)))
+    assert payloads_of(output.table("system_events").read()) == logged
+
+
 def test_too_many_keys_fail_clearly(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(payloads, "MAX_PAYLOAD_COLUMNS", 3)
     with pytest.raises(ValueError, match="more than 3 payload keys"):
