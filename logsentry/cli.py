@@ -26,7 +26,6 @@ _OPTION_HELP = {
     "web_model_dir": _MODEL_HELP,
     "db_model_dir": _MODEL_HELP,
     "response_dir": "JSON files to read instead of the search_pages table",
-    "history_seconds": "how far outside the period to look for earlier requests (default: all)",
 }
 
 
@@ -43,7 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except (ValueError, ZoneInfoNotFoundError) as problem:
             parser.error(f"bad --start, --end or --zone: {problem}")
     if "pace" in inspect.signature(job).parameters:
-        options["pace"] = Pace(options.pop("poll_seconds", None), options.pop("batch_files", None))
+        limits = ("poll_seconds", "batch_files", "batch_bytes")
+        options["pace"] = Pace(*(options.pop(name, None) for name in limits))
 
     result = job(get_spark(options.pop("master", None)), **options)
     if result_dir:
@@ -75,13 +75,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.name == "output_dir":
             command.add_argument("--output-dir", required=True, help="for all that the job stores")
-        elif parameter.annotation is TimeRange:
+        elif parameter.annotation in (TimeRange, TimeRange | None):
             command.add_argument("--start", metavar="TIME", help="ISO 8601, included")
             command.add_argument("--end", metavar="TIME", help="ISO 8601, excluded")
             command.add_argument("--zone", help="for times without one: a region, or --zone=-04:00")
         elif parameter.annotation is Pace:
             command.add_argument("--poll-seconds", type=float, help="keep running at this delay")
             command.add_argument("--batch-files", type=int, help="the most files in one batch")
+            command.add_argument("--batch-bytes", type=int, help="the most bytes in one batch")
         elif parameter.annotation in _OPTION_KINDS:
             option, kind = parameter.name.replace("_", "-"), _OPTION_KINDS[parameter.annotation]
             explanation = _OPTION_HELP.get(parameter.name, f"default: {parameter.default}")

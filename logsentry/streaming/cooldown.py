@@ -74,7 +74,7 @@ def _waits(attacks: DataFrame, open_waits: DataFrame, wait_seconds: int) -> Data
             F.lit(True).alias("is_new"),
         )
     )
-    instants = stage(
+    instants = (
         arrivals.unionByName(continued.withColumn("is_new", F.lit(False)))
         .groupBy(*_KEY, "ts")
         .agg(

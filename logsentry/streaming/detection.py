@@ -3,6 +3,8 @@
 Each batch is scored, counted per window, and added to the window's stored totals. An alert is thus
 written by the batch that holds the attack. A watermarked aggregate would hold it back until newer
 events arrived, and never send it if the attack silenced the log.
+
+A model, vocabulary or allowlist that is saved while the service runs scores the next batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,38 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsentry.models.detector import Detector
-from logsentry.models.loading import load_detector
+from logsentry.models.loading import CurrentDetector
 from logsentry.operators import alerts
-from logsentry.operators.requests import ROW_FEATURES
 from logsentry.sources.alert_tables import alert_table, read_alerts, read_status, status_table
 from logsentry.sources.channels import DATABASE, WEB
 from logsentry.sources.scratch import stage
 from logsentry.sources.tables import Batch, Output
-from logsentry.streaming.gaps import ClientMemory, gap_inputs
 from logsentry.streaming.runner import CATCH_UP, LIVE, LiveRun, Pace, await_all
+from logsentry.streaming.scoring import start_labelling
 
 
-def start_db_detection(run: LiveRun, detector: Detector) -> StreamingQuery:
-    """Start or resume the database detector."""
-    labelled = detector.label_all(run.logs).select("log_type", "ts", "indexed_at", "prediction")
-
-    def handle(lines: DataFrame, batch: Batch) -> None:
-        _record(lines, batch, run.output, DATABASE.name)
-
-    return run.start("db_detection", labelled, handle)
+def start_detection(run: LiveRun, detector: Detector | CurrentDetector) -> StreamingQuery:
+    """Start or resume any detector, which then keeps its log's alerts and status current."""
+    log_type = detector.channel.name
 
+    def record(labelled: DataFrame, batch: Batch) -> None:
+        _record(labelled, batch, run.output, log_type)
 
-def start_web_detection(run: LiveRun, detector: Detector) -> StreamingQuery:
-    """Start or resume a web detector that reads the usual features, with gaps in arrival order."""
-    features = detector.features(run.logs.channel(WEB))
-    memory = ClientMemory(run.output, "web_detection")
-
-    def handle(requests: DataFrame, batch: Batch) -> None:
-        _record(detector.classify(memory.with_gaps(requests)), batch, run.output, WEB.name)
-        memory.remember(requests, batch)
-
-    narrow = features.select("log_type", "ts", *gap_inputs(), *ROW_FEATURES)
-    return run.start("web_detection", narrow, handle)
+    return start_labelling(run, f"detection_{log_type}", detector, record)
 
 
 def start_service(
@@ -51,15 +39,17 @@ def start_service(
     pace: Pace = LIVE,
     web_model_dir: str | None = None,
     db_model_dir: str | None = None,
+    legacy: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start both detectors and return them by log type. Each stops and resumes on its own."""
     run = LiveRun(spark, data_dir, output_dir, pace)
-    web = load_detector(spark, data_dir, WEB, web_model_dir)
-    database = load_detector(spark, data_dir, DATABASE, db_model_dir)
-    return {
-        WEB.name: start_web_detection(run, web),
-        DATABASE.name: start_db_detection(run, database),
-    }
+    detectors = [
+        CurrentDetector(spark, data_dir, WEB, web_model_dir, legacy),
+        CurrentDetector(spark, data_dir, DATABASE, db_model_dir, legacy),
+    ]
+    # Both are loaded first, so that a bad model leaves no stream running.
+    log_types = [detector().channel.name for detector in detectors]
+    return {name: start_detection(run, detector) for name, detector in zip(log_types, detectors)}
 
 
 def stream_detection(
@@ -69,10 +59,11 @@ def stream_detection(
     pace: Pace = CATCH_UP,
     web_model_dir: str | None = None,
     db_model_dir: str | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """Run web and database detection side by side, and return the status of every window."""
     output = Output(spark, output_dir)
-    service = start_service(spark, data_dir, output.root, pace, web_model_dir, db_model_dir)
+    service = start_service(spark, data_dir, output.root, pace, web_model_dir, db_model_dir, legacy)
     await_all(service.values())
     return read_status(output)
 
@@ -83,10 +74,12 @@ def stream_db_detection(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     model_dir: str | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """Watch the database log, and keep one alert per window with attacks that arrived in time."""
-    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
-    start_db_detection(run, load_detector(spark, data_dir, DATABASE, model_dir)).awaitTermination()
+    run = LiveRun(spark, data_dir, output_dir, pace)
+    detector = CurrentDetector(spark, data_dir, DATABASE, model_dir, legacy)
+    start_detection(run, detector).awaitTermination()
     return read_alerts(run.output, [DATABASE])
 
 
@@ -96,10 +89,12 @@ def stream_web_detection(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     model_dir: str | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """Watch web requests, and keep one alert per window with attacks that arrived in time."""
     run = LiveRun(spark, data_dir, output_dir, pace)
-    start_web_detection(run, load_detector(spark, data_dir, WEB, model_dir)).awaitTermination()
+    detector = CurrentDetector(spark, data_dir, WEB, model_dir, legacy)
+    start_detection(run, detector).awaitTermination()
     return read_alerts(run.output, [WEB])
 
 
@@ -107,7 +102,7 @@ def _record(labelled: DataFrame, batch: Batch, output: Output, log_type: str) ->
     """Add a batch to the status of its windows, and rewrite the alerts that it adds attacks to."""
     late = alerts.is_late()
     alarming = ~late & alerts.is_attack()
-    fresh = (
+    fresh = stage(
         alerts.in_windows(labelled)
         .groupBy(*alerts.WINDOW_KEY)
         .agg(
@@ -118,8 +113,8 @@ def _record(labelled: DataFrame, batch: Batch, output: Output, log_type: str) ->
         )
     )
     status = status_table(output, log_type)
-    stored = status.read(if_missing=fresh.schema).withColumn("n_new", F.lit(0))
-    totals = stage(alerts.add_to_stored(fresh.withColumn("n_new", F.col("n_events")), stored))
+    stored = status.read_near(fresh, if_missing=fresh.schema).withColumn("n_new", F.lit(0))
+    totals = alerts.add_to_stored(fresh.withColumn("n_new", F.col("n_events")), stored)
     raised = alerts.as_window_alerts(totals.where(F.col("n_new") > 0))
     alert_table(output, log_type).upsert(raised.select(*alerts.ALERT_COLUMNS), batch)
     status.upsert(alerts.with_status(totals.drop("n_new")), batch)

@@ -1,48 +1,77 @@
 """Request gaps on a live stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logsentry.functions.times import window_no, window_start
 from logsentry.operators.ordered import Series, time_chunk
 from logsentry.operators.requests import gap_since, parse_requests, with_window_gap
 from logsentry.sources.channels import WEB
-from logsentry.sources.tables import Batch, Output
+from logsentry.sources.tables import Batch
 from logsentry.streaming.runner import CATCH_UP, SLOT_SECONDS, LiveRun, Pace
 
-_LATEST = "client_ip string, server_time timestamp"
 _GAP_COLUMNS = ("event_key", "client_ip", "server_time", "request_gap")
-_GAPS = f"event_key string, {_LATEST}, request_gap double"
+_GAPS = "event_key string, client_ip string, server_time timestamp, request_gap double"
+_CLIENT_TIME = "client_ip string, second long"
 
 
-def gap_inputs() -> list[Column | str]:
-    """What `ClientMemory` reads of a parsed request. `origin` is the partition it came in."""
-    origin = F.spark_partition_id().alias("origin")
-    return ["event_key", "client_ip", "server_time", "indexed_at", origin]
+def with_client_memory(requests: DataFrame) -> DataFrame:
+    """Let each batch of a stream of parsed requests bring along what `Arrivals` needs.
 
+    Spark's state store holds each client's latest request time, so a batch costs only what its own
+    clients cost. It is fed one time per client and task, so a proxy's requests stay spread out.
+    """
 
-class ClientMemory:
-    """Each client's latest request time, kept across batches and restarts.
+    def latest_per_client(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            latest = pa.table(batch).group_by("client_ip").aggregate([("second", "max")])
+            yield from latest.rename_columns({"second_max": "second"}).to_batches()
+
+    def recall(key: tuple, times: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        known = list(state.getOption or ())
+        state.update((max(known + [int(part["second"].max()) for part in times]),))
+        if known:
+            yield pd.DataFrame({"client_ip": list(key), "second": known})
+
+    remembered = (
+        requests.select("client_ip", F.unix_seconds("server_time").alias("second"))
+        .dropna()
+        .mapInArrow(latest_per_client, _CLIENT_TIME)
+        .groupBy("client_ip")
+        .applyInPandasWithState(
+            recall, _CLIENT_TIME, "second long", "append", GroupStateTimeout.NoTimeout
+        )
+        .select("client_ip", F.timestamp_seconds("second").alias("server_time"))
+    )
+    arriving = requests.withColumn("origin", F.spark_partition_id())
+    return arriving.unionByName(remembered, allowMissingColumns=True)
 
-    It is a keyed table rather than per-key stream state, which would hand all of a batch's requests
-    from one proxy to a single Python task. A batch looks up and rewrites only its own clients.
-    """
 
-    def __init__(self, output: Output, name: str) -> None:
-        self._latest = output.table(f"state/{name}", key=["client_ip"])
+class Arrivals:
+    """A batch of `with_client_memory`: its `requests`, and when their clients were last seen."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.requests = rows.where(F.col("origin").isNotNull())
+        self._remembered = rows.where(F.col("origin").isNull()).select("client_ip", "server_time")
 
     def with_gaps(self, requests: DataFrame) -> DataFrame:
         """Add `request_gap` from the latest request that arrived before; null if that is newer.
 
-        Requests that agree in client, slot, second and origin are put in order as one, so that
-        neither copies nor a flood can overload a task.
+        Requests that agree in client, slot, second and the partition they came in are put in order
+        as one, so that neither copies nor a flood can overload a task.
         """
         alike = ["client_ip", "_slot", "server_time", "origin"]
         rows = requests.withColumn("_slot", window_start("indexed_at", SLOT_SECONDS))
         leaders = rows.groupBy(*alike).agg(F.min("event_key").alias("_leader"))
         # Remembered times have no slot, so they sort before all requests.
+        times = leaders.unionByName(self._remembered, allowMissingColumns=True)
         arrival = Series(["client_ip"], ["_slot", "server_time", "_leader"], time_chunk("_slot"))
-        before = arrival.earlier_max(self._with_remembered(leaders), _latest=F.col("server_time"))
+        before = arrival.earlier_max(times, _latest=F.col("server_time"))
         equal_before = F.lag("server_time").over(Window.partitionBy(*alike).orderBy("event_key"))
         return (
             rows.join(before, alike, "left")
@@ -50,16 +79,10 @@ class ClientMemory:
             .select(*requests.columns, gap_since(F.col("_latest")).alias("request_gap"))
         )
 
-    def remember(self, requests: DataFrame, batch: Batch) -> None:
-        """Take in a batch. Call it last, once all that depends on the batch's gaps is written."""
-        times = self._with_remembered(requests.select("client_ip", "server_time").dropna())
-        latest = times.groupBy("client_ip").agg(F.max("server_time").alias("server_time"))
-        self._latest.upsert(latest, batch)
 
-    def _with_remembered(self, requests: DataFrame) -> DataFrame:
-        clients = requests.select("client_ip").distinct()
-        known = self._latest.read(if_missing=_LATEST).join(clients, "client_ip", "left_semi")
-        return requests.unionByName(known, allowMissingColumns=True)
+def with_slot_gap(requests: DataFrame) -> DataFrame:
+    """Add the legacy form of the live `request_gap`, in which each arrival slot starts afresh."""
+    return with_window_gap(requests, "request_gap", window_no("indexed_at", SLOT_SECONDS))
 
 
 def stream_request_gap(
@@ -67,15 +90,14 @@ def stream_request_gap(
 ) -> DataFrame:
     """Append each live request's seconds since its client's latest one. No client is forgotten."""
     run = LiveRun(spark, data_dir, output_dir, pace)
-    gaps, memory = run.output.table("request_gaps"), ClientMemory(run.output, "request_gaps")
+    gaps = run.output.table("request_gaps", day_of="indexed_at")
 
-    def handle(requests: DataFrame, batch: Batch) -> None:
-        gaps.append(memory.with_gaps(requests).select(*_GAP_COLUMNS), batch)
-        memory.remember(requests, batch)
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        arrivals = Arrivals(rows)
+        gaps.append(arrivals.with_gaps(arrivals.requests).drop("origin"), batch)
 
-    requests = parse_requests(run.logs.channel(WEB)).select(*gap_inputs())
-    run.start("request_gaps", requests, handle).awaitTermination()
-    return gaps.read(if_missing=_GAPS)
+    run.start("request_gaps", with_client_memory(_timings(run)), handle).awaitTermination()
+    return gaps.read(if_missing=_GAPS).select(*_GAP_COLUMNS)
 
 
 def stream_request_gap_legacy(
@@ -83,12 +105,15 @@ def stream_request_gap_legacy(
 ) -> DataFrame:
     """Append the legacy form of live request gaps, in which each arrival slot starts afresh."""
     run = LiveRun(spark, data_dir, output_dir, pace)
-    gaps = run.output.table("legacy_request_gaps")
+    gaps = run.output.table("legacy_request_gaps", day_of="indexed_at")
 
     def handle(requests: DataFrame, batch: Batch) -> None:
-        slot = window_no("indexed_at", SLOT_SECONDS)
-        gaps.append(with_window_gap(requests, "request_gap", slot).select(*_GAP_COLUMNS), batch)
+        gaps.append(with_slot_gap(requests), batch)
+
+    run.start("legacy_request_gaps", _timings(run), handle).awaitTermination()
+    return gaps.read(if_missing=_GAPS).select(*_GAP_COLUMNS)
+
 
-    requests = parse_requests(run.logs.channel(WEB)).select(*gap_inputs())
-    run.start("legacy_request_gaps", requests, handle).awaitTermination()
-    return gaps.read(if_missing=_GAPS)
+def _timings(run: LiveRun) -> DataFrame:
+    requests = parse_requests(run.logs.channel(WEB))
+    return requests.select("event_key", "client_ip", "server_time", "indexed_at")

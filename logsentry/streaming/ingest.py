@@ -16,7 +16,14 @@ from logsentry.sources.pages import bad_pages, page_events
 from logsentry.sources.schemas import WINLOGBEAT
 from logsentry.sources.scratch import stage
 from logsentry.sources.tables import Batch, Table
-from logsentry.streaming.runner import CATCH_UP, SLOT_SECONDS, LiveRun, Pace, await_all
+from logsentry.streaming.runner import (
+    CATCH_UP,
+    SLOT_SECONDS,
+    LiveRun,
+    Pace,
+    await_all,
+    first_sightings,
+)
 
 _FRONTIERS = "log_type string, newest timestamp"
 _LATE = "log_type string, event_key string, ts timestamp, frontier timestamp, behind_us bigint"
@@ -33,7 +40,7 @@ def stream_log_ingest(
     run = LiveRun(spark, data_dir, output_dir, pace)
     pages, key = run.logs.table("search_pages"), ["shipper", "event_key"]
     documents = page_events(pages).where(F.col("event_key").isNotNull())
-    new_keys = documents.select(*key).dropDuplicates().withColumn("is_new", F.lit(True))
+    new_keys = first_sightings(documents.select(*key)).withColumn("is_new", F.lit(True))
     log = run.output.table("ingested_logs", day_of="ts")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
@@ -45,10 +52,10 @@ def stream_log_ingest(
         log.append(firsts.where("is_new").select("document.*"), batch)
 
     marked = documents.unionByName(new_keys, allowMissingColumns=True)
-    quarantine = run.output.table("ingest_quarantine")
+    quarantine = run.output.table("ingest_quarantine", day_of="fetched_at")
     await_all(
         [
-            run.start("ingested_logs", marked, handle),
+            run.start("ingested_logs", marked, handle, mode="update"),
             run.start("ingest_quarantine", bad_pages(pages), quarantine.append),
         ]
     )
@@ -63,7 +70,7 @@ def stream_channel_tables(
 
     The payload stays a map, so a key that first appears mid-stream needs no change of schema.
     """
-    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
+    run = LiveRun(spark, data_dir, output_dir, pace)
     events = run.logs.events(WINLOGBEAT).where(channel_name(*WINDOWS).isNotNull())
     routed = events.select(
         *EVENT_COLUMNS, *DETAIL_COLUMNS, "@timestamp", *beat_columns(events), "event_data"
@@ -96,7 +103,8 @@ def stream_late_data(
     would drop the late rows, and would move only between batches.
     """
     run = LiveRun(spark, data_dir, output_dir, pace)
-    late, on_time = run.output.table("late_events"), run.output.table("on_time_events")
+    late = run.output.table("late_events", day_of="indexed_at")
+    on_time = run.output.table("on_time_events", day_of="ts")
     frontiers = run.output.table("state/frontiers", key=["log_type"])
     by_slot = Window.partitionBy("log_type").orderBy(F.asc_nulls_first("slot"))
     frontier = F.max("newest").over(by_slot.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,7 +1,5 @@
 """Live tables kept by Spark's stateful operators: counts, watch lists and matches."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +11,20 @@ from logsentry.operators.logons import FAILED_LOGON, is_code, located, target_ac
 from logsentry.operators.payloads import field
 from logsentry.operators.requests import parse_requests
 from logsentry.sources.channels import DATABASE, SECURITY, WEB
-from logsentry.sources.schemas import FILEBEAT
-from logsentry.streaming.runner import CATCH_UP, LiveRun, Pace
+from logsentry.sources.scratch import stage
+from logsentry.sources.tables import Batch, by_hour
+from logsentry.streaming.runner import CATCH_UP, LiveRun, Pace, first_sightings
 
 # Words by which an injection is recognised in both the request and the statement.
 INJECTION_MARKERS = ("UNION", "SLEEP")
 MATCH_SECONDS = 5
 # Rows that took longer than this to be indexed match nothing.
 MATCH_LAG_SECONDS = HOUR
-# How long a row waits for partners: that lag, plus five hours for files that come out of order.
-_MATCH_MEMORY = "6 hours"
+
+_MATCHES = (
+    "marker string, web_event_key string, db_event_key string, host string, web_ts timestamp, "
+    "db_ts timestamp"
+)
 
 
 def stream_windows(
@@ -32,13 +34,13 @@ def stream_windows(
 
     No window is ever closed. The state grows with time alone, by 17,280 rows per log and day.
     """
-    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
+    run = LiveRun(spark, data_dir, output_dir, pace)
     counts = (
         in_windows(run.logs.monitored_events())
         .groupBy(*WINDOW_KEY, add_seconds("window_start", WINDOW_SECONDS).alias("window_end"))
         .agg(F.count("*").alias("n_hits"), F.max("indexed_at").alias("last_indexed"))
     )
-    return run.keep_current("window_counts", counts, WINDOW_KEY)
+    return run.keep_current("window_counts", counts, WINDOW_KEY, day_of="window_start")
 
 
 def stream_suspect_clients(
@@ -49,7 +51,7 @@ def stream_suspect_clients(
     block_from: int = 3,
 ) -> DataFrame:
     """Keep a block list with one row per client that sent suspect requests."""
-    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
+    run = LiveRun(spark, data_dir, output_dir, pace)
     clients = (
         parse_requests(run.logs.channel(WEB))
         .where(is_suspect(F.col("uri_query")))
@@ -72,14 +74,12 @@ def stream_failed_logons(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     at_least: int = 5,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Alert on addresses with many failed logons in a ten-minute window that slides by five.
 
-    By default a failure counts however late it comes. `forget_after`, such as '3 days', bounds the
-    state by closing windows that are so far behind the newest one.
+    A failure counts however late it comes.
     """
-    run = LiveRun(spark, data_dir, output_dir, pace, any_order=True)
+    run = LiveRun(spark, data_dir, output_dir, pace)
 
     def item(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
@@ -98,61 +98,76 @@ def stream_failed_logons(
         )
         .where(F.col("value").isNotNull())
     )
-    if forget_after:
-        items = items.withWatermark("window_end", forget_after)
-    windows = (
-        items.dropDuplicates()
-        .groupBy("source_ip", "window_start", "window_end")
-        .agg(
-            F.count_if(F.col("kind") == "event").alias("n_failures"),
-            F.count_if(F.col("kind") == "account").alias("n_accounts"),
-        )
-        .where(F.col("n_failures") >= at_least)
-    )
-    return run.keep_current("failed_logons", windows, ["source_ip", "window_start"])
+    key, names = ["source_ip", "window_start", "window_end"], ("n_failures", "n_accounts")
+    is_event = (F.col("kind") == "event").cast("long")
+    additions = first_sightings(items).select(*key, is_event, 1 - is_event).toDF(*key, *names)
+    counts = run.output.table("state/failed_logons", key, day_of="window_start")
+    raised = run.output.table("failed_logons", key, day_of="window_start")
+
+    def handle(added: DataFrame, batch: Batch) -> None:
+        windows = added.select(*key).distinct()
+        stored = counts.read_near(windows, added.schema).join(windows, key, "left_semi")
+        both = added.union(stored.select(*added.columns))
+        totals = stage(both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in names)))
+        raised.upsert(totals.where(F.col("n_failures") >= at_least), batch)
+        counts.upsert(totals, batch)
+
+    run.start("failed_logons", additions, handle, mode="update").awaitTermination()
+    return raised.read(if_missing=additions.schema).select(*additions.columns)
 
 
 def stream_web_db_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append the requests and database lines that share a host, a marker and nearly a time."""
+    """Append the requests and database lines that share a host, a marker and nearly a time.
+
+    Marked events are kept in a table divided by hour, and each batch meets the hours that it
+    touches. So no order of arrival, lagging log or wrong clock can lose a match.
+    """
     run = LiveRun(spark, data_dir, output_dir, pace)
-    requests = _marked(parse_requests(run.logs.channel(WEB)), "uri_query", "web")
-    lines = _marked(run.logs.channel(DATABASE), "message", "db")
+    requests = _marked(parse_requests(run.logs.channel(WEB)), "uri_query")
+    events = first_sightings(requests.union(_marked(run.logs.channel(DATABASE), "message")))
+    marked = run.output.table("state/marked_events", division=by_hour("ts"))
+    matches = run.output.table("web_db_matches", day_of="db_ts")
+    reach = F.array(*(add_seconds("ts", seconds) for seconds in (-MATCH_SECONDS, MATCH_SECONDS)))
 
-    # A time bucket in the key spreads a busy host over tasks and keeps each lookup short.
-    width = 2 * MATCH_SECONDS
-    reach = [window_no(add_seconds("web_ts", s), width) for s in (-MATCH_SECONDS, MATCH_SECONDS)]
-    web_ts, db_ts, leeway = F.col("web_ts"), F.col("db_ts"), timedelta(seconds=MATCH_SECONDS)
-    pairs = (
-        requests.withColumn("bucket", F.explode(F.array(*reach)))
-        .join(lines.withColumn("bucket", window_no("db_ts", width)), ["host", "marker", "bucket"])
-        .where((db_ts >= web_ts - leeway) & (db_ts <= web_ts + leeway))
-        .select("marker", "web_event_key", "db_event_key", "host", "web_ts", "db_ts")
-    )
-    # A query's watermark is the lowest of its branches'. This branch yields no rows, but ties the
-    # watermark to arrival times, so that a host whose clock runs ahead cannot make others late.
-    arrivals = run.logs.hits(FILEBEAT).withWatermark("indexed_at", _MATCH_MEMORY)
-    pacemaker = arrivals.where(F.col("indexed_at").isNull()).select()
-    matches = pairs.unionByName(pacemaker, allowMissingColumns=True)
+    def handle(new: DataFrame, batch: Batch) -> None:
+        numbered = new.withColumn("batch_no", F.lit(batch.number).cast("long"))
+        marked.append(marked.division.gather(numbered), batch)
+        near = marked.read_near(new.select(F.explode(reach).alias("ts")))
+        matches.append(_pairs(near, batch.number), batch)
 
-    table = run.output.table("web_db_matches")
-    run.start("web_db_matches", matches, table.append).awaitTermination()
-    return table.read(if_missing=matches.schema)
+    run.start("web_db_matches", events, handle, mode="update").awaitTermination()
+    return matches.read(if_missing=_MATCHES).drop("log_day")
 
 
-def _marked(events: DataFrame, text: str, side: str) -> DataFrame:
+def _marked(events: DataFrame, text: str) -> DataFrame:
     """Each event once per marker in its text."""
     found = F.array(*(F.when(F.col(text).contains(word), word) for word in INJECTION_MARKERS))
+    marker = F.explode(F.array_compact(found)).alias("marker")
     return (
         located(events.where(contains_any(F.col(text), INJECTION_MARKERS)))
         .where(F.col("indexed_at") <= add_seconds("ts", MATCH_LAG_SECONDS))
-        .select(
-            F.col("event_key").alias(f"{side}_event_key"),
-            "host",
-            F.col("ts").alias(f"{side}_ts"),
-            F.explode(F.array_compact(found)).alias("marker"),
-        )
-        .withWatermark(f"{side}_ts", _MATCH_MEMORY)
-        .dropDuplicates()
+        .select("log_type", "event_key", "host", "ts", marker)
+    )
+
+
+def _pairs(marked: DataFrame, batch_no: int) -> DataFrame:
+    """The matches that a batch completes."""
+
+    def side(log_type: str, prefix: str) -> DataFrame:
+        own = {name: f"{prefix}_{name}" for name in ("event_key", "ts", "batch_no")}
+        return marked.where(F.col("log_type") == log_type).drop("log_type").withColumnsRenamed(own)
+
+    # A time bucket in the key spreads a busy host over tasks and keeps each lookup short.
+    width = 2 * MATCH_SECONDS
+    earliest, latest = (add_seconds("web_ts", s) for s in (-MATCH_SECONDS, MATCH_SECONDS))
+    buckets = F.array(window_no(earliest, width), window_no(latest, width))
+    requests = side(WEB.name, "web").withColumn("bucket", F.explode(buckets))
+    lines = side(DATABASE.name, "db").withColumn("bucket", window_no("db_ts", width))
+    return (
+        requests.join(lines, ["host", "marker", "bucket"])
+        .where(F.col("db_ts").between(earliest, latest))
+        .where(F.greatest("web_batch_no", "db_batch_no") == batch_no)
+        .select("marker", "web_event_key", "db_event_key", "host", "web_ts", "db_ts")
     )

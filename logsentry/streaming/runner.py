@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsentry.sources.logs import LogStream
@@ -24,10 +25,15 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream reads: every `poll_seconds`, or without that, until it has caught up."""
+    """How a stream reads: every `poll_seconds`, or without that, until it has caught up.
+
+    A backlog is worked off in batches of `files_per_batch` or `bytes_per_batch`, by default 512 MB
+    per core, each committed on its own.
+    """
 
     poll_seconds: float | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
 
 CATCH_UP = Pace()
@@ -35,25 +41,15 @@ LIVE = Pace(poll_seconds=5)
 
 
 class LiveRun:
-    """The input streams, the output folder and the pace of one live job.
-
-    A job whose result is the same for files in `any_order` works off a backlog in batches of
-    bounded size. Other jobs take it as one batch, and sort it, unless the pace says otherwise.
-    """
+    """The input streams, the output folder and the pace of one live job."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        output_dir: str | None,
-        pace: Pace,
-        any_order: bool = False,
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace
     ) -> None:
-        limits = {}
+        usual_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        limits = {"maxBytesPerTrigger": pace.bytes_per_batch or usual_bytes}
         if pace.files_per_batch:
-            limits["maxFilesPerTrigger"] = pace.files_per_batch
-        elif any_order:
-            limits["maxBytesPerTrigger"] = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+            limits = {"maxFilesPerTrigger": pace.files_per_batch}
         self.logs = LogStream(spark, data_dir, **limits)
         self.output = Output(spark, output_dir)
         self.pace = pace
@@ -88,13 +84,25 @@ class LiveRun:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.pace.poll_seconds} seconds").start()
 
-    def keep_current(self, name: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    def keep_current(
+        self, name: str, totals: DataFrame, key: Sequence[str], day_of: str | None = None
+    ) -> DataFrame:
         """Upsert the changed rows of a streaming aggregate into a table, and return the table."""
-        table = self.output.table(name, key)
+        table = self.output.table(name, key, day_of=day_of)
         self.start(name, totals, table.upsert, mode="update").awaitTermination()
         return table.read(if_missing=totals.schema)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first comes. It needs the update mode.
+
+    Unlike a stream's `dropDuplicates`, an aggregate merges copies before they are shuffled.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return seen.agg(is_new).where("_is_new").drop("_is_new")
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until every stream has ended. One failing leaves the others running until they do."""
     failures = []

@@ -1,16 +1,8 @@
-WITH labelled AS (
-    SELECT 'DB' AS log_type, ts, indexed_at, prediction FROM scored_lines
-    UNION ALL
-    SELECT 'IIS', ts, indexed_at, coalesce(list_min([
-        (-(c.base + c.per_second * coalesce(request_gap, 0)), c.class_id, c.prediction) FOR c IN classes
-    ])[3], 'unknown')
-    FROM arriving_requests
-    LEFT JOIN (SELECT * FROM request_class_scores WHERE NOT is_legacy) USING (event_key)
-), timed AS (
+WITH timed AS (
     SELECT
         *, time_bucket(INTERVAL 5 SECOND, ts) AS window_start,
         indexed_at > window_start + INTERVAL 10 SECOND AS is_late, NOT is_late AND prediction <> 'clean' AS alarms
-    FROM labelled
+    FROM live_labels
     WHERE ts IS NOT NULL
 )
 SELECT

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from logsentry.session import get_spark
+from logsentry.sources.tables import Output
 from tests.support.awkward import awkward_tables
+from tests.support.feeds import Feed
 from tests.support.logs import MODEL_TABLES, write_store
 
 pytest.register_assert_rewrite("tests.support.results")
@@ -53,3 +55,13 @@ def make_store(tmp_path_factory):
         return write_store(tmp_path_factory.mktemp("logs"), **{**MODEL_TABLES, **tables})
 
     return make
+
+
+@pytest.fixture
+def feed(tmp_path):
+    return Feed(tmp_path / "logs")
+
+
+@pytest.fixture
+def output(spark, tmp_path):
+    return Output(spark, tmp_path / "output")

@@ -33,14 +33,16 @@ class Feed:
 
 
 def in_arrival_order(tables, count):
-    """The streamed tables cut into deliveries of whole 5-second slots, earliest first."""
-    deliveries = [{} for _ in range(count)]
-    for name in STREAMED:
-        arrival = "fetched_at" if name == "search_pages" else "indexed_at"
-        slots = [row[arrival].timestamp() // 5 for row in tables[name]]
-        ranks = {slot: rank for rank, slot in enumerate(sorted(slots))}
-        for slot, row in zip(slots, tables[name]):
-            deliveries[ranks[slot] * count // len(slots)].setdefault(name, []).append(row)
+    """The streamed tables cut into deliveries of whole 5-second slots, earliest first.
+
+    Both logs are cut at the same slots.
+    """
+    deliveries = [{name: [] for name in STREAMED} for _ in range(count)]
+    for arrival, names in {"indexed_at": STREAMED[:2], "fetched_at": STREAMED[2:]}.items():
+        rows = [(r[arrival].timestamp() // 5, name, r) for name in names for r in tables[name]]
+        ranks = {slot: rank for rank, slot in enumerate(sorted(slot for slot, *_ in rows))}
+        for slot, name, row in rows:
+            deliveries[ranks[slot] * count // len(rows)][name].append(row)
     return deliveries
 
 

@@ -1,7 +1,5 @@
 """Batch detection: reruns, periods, odd models and a caller's own detectors."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from logsentry.sources.alert_tables import read_alerts
 from logsentry.sources.channels import DATABASE, SECURITY
 from logsentry.sources.logs import LogStore
 from logsentry.sources.tables import Output, Versions
+from logsentry.streaming.detection import stream_db_detection
 from tests.support import logs
 from tests.support.awkward import awkward_tables
 from tests.support.logs import at
@@ -50,12 +49,18 @@ def test_periods_that_cut_a_window_add_up_to_the_whole(spark, awkward_dir, tmp_p
     assert_matches_sql(read_alerts(Output(spark, tmp_path)), awkward_dir, "alerts")
 
 
-def test_gaps_reach_back_as_far_as_the_history_allows(spark, make_store):
-    hits = [logs.request(f"k{s}", s, payload={"sc-status": "404"}) for s in (0, 60)]
+def test_a_period_raises_no_alert_for_a_client_known_from_before(spark, make_store):
+    hits = [logs.request(f"k{s}", s, payload={"sc-status": "404"}) for s in (-9_000_000, 60)]
     data_dir = make_store(winlogbeat_hits=hits)
-    job = partial(alerts.web_attack_alerts, spark, data_dir, period=TimeRange(at(60)))
-    assert job().isEmpty() and job(history_seconds=60).isEmpty()
-    assert by_key(job(history_seconds=59), "window_start", "attacks") == {at(60): "scan"}
+    assert alerts.web_attack_alerts(spark, data_dir, period=TimeRange(at(60))).isEmpty()
+
+
+def test_a_rerun_that_finds_nothing_leaves_no_alert_in_its_period(spark, make_store, output):
+    hits = [logs.statement(f"k{s}", s, SLEEP) for s in (0, 60)]
+    alerts.db_attack_alerts(spark, make_store(filebeat_hits=hits), output.root)
+    lenient = make_store(filebeat_hits=hits, **logs.model_tables({"DB": [("clean", {"bias": 1})]}))
+    assert alerts.db_attack_alerts(spark, lenient, output.root, TimeRange(at(60))).isEmpty()
+    assert by_key(read_alerts(output), "window_start", "attacks") == {at(0): "time_based"}
 
 
 def test_an_interrupted_merge_of_late_attacks_can_be_repeated(
@@ -71,7 +76,7 @@ def test_an_interrupted_merge_of_late_attacks_can_be_repeated(
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Versions, "publish", publish_only_the_first)
         alerts.db_alert_upsert(spark, awkward_dir, str(tmp_path))
-    assert Output(spark, tmp_path).table("reconciled_alerts").read().where("n_late > 0").isEmpty()
+    assert Output(spark, tmp_path).table("attacks/log_type=DB").read().where("is_late").isEmpty()
     merged = alerts.db_alert_upsert(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(merged, awkward_dir, "db_alert_upsert")
 
@@ -83,7 +88,19 @@ def test_a_later_merge_adds_the_attacks_that_have_arrived_since(spark, make_stor
     timely, late = logs.statement("a", 0, SLEEP, lag=10), logs.statement("b", 0, SLEEP, lag=10.1)
     assert merge(timely, late) == {at(0): ("time_based", 2, 1, "updated")}
     latest = logs.statement("c", 4, UNION, lag=9_000)
-    assert merge(timely, late, latest) == {at(0): ("time_based union", 3, 2, "updated")}
+    for delivery in ([latest], [late], [timely, late, latest]):
+        assert merge(*delivery) == {at(0): ("time_based union", 3, 2, "updated")}
+
+
+def test_late_attacks_reach_the_live_alerts_table(spark, feed, output, make_store):
+    timely, late = logs.statement("a", 0, SLEEP), logs.statement("b", 4, UNION, lag=9_000)
+    feed.deliver(filebeat_hits=[timely, timely, late])
+    assert by_key(stream_db_detection(spark, feed.path, output.root), "n_events", "attacks") == {
+        2: "time_based"
+    }
+    for data_dir in (make_store(filebeat_hits=[late]), feed.path):
+        alerts.db_alert_upsert(spark, data_dir, output.root)
+        assert by_key(read_alerts(output), "n_events", "attacks") == {3: "time_based union"}
 
 
 @pytest.mark.parametrize(
@@ -144,13 +161,19 @@ def test_any_python_model_can_predict(spark, make_store):
     assert by_key(labelled, "event_key", "prediction") == expected
 
 
-def test_encoded_attacks_are_found_through_two_layers_and_stray_signs(spark, make_store):
+def test_encoded_attacks_are_found_through_any_layers_and_stray_signs(spark, make_store):
     queries = {"twice": "1%2520UNION%", "binary": "%ff%3Cscript", "seen": "UNION%20", "ok": "a%20b"}
+    queries |= {"thrice": "%252555NION", "deep": f"%{'25' * 500}55NION"}
+    queries |= {"wide": "%u0055NION+%25u00e9", "plus": '1%2B1+%2555NION\\"%u12'}
     hits = [logs.request(key, 0, query=query) for key, query in queries.items()]
     found = evasion.encoded_web_attacks(spark, make_store(winlogbeat_hits=hits))
     assert by_key(found, "event_key", "decoded_query", "prediction") == {
         "twice": ("1 UNION%", "sqli"),
         "binary": ("�<script", "xss"),
+        "thrice": ("UNION", "sqli"),
+        "deep": ("UNION", "sqli"),
+        "wide": ("UNION é", "sqli"),
+        "plus": ('1+1 UNION\\"%u12', "sqli"),
     }
 
 
