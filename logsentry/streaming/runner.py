@@ -90,7 +90,7 @@ class LiveRun:
         """Upsert the changed rows of a streaming aggregate into a table, and return the table."""
         table = self.output.table(name, key, day_of=day_of)
         self.start(name, totals, table.upsert, mode="update").awaitTermination()
-        return table.read(if_missing=totals.schema)
+        return table.read(if_missing=totals.schema).select(*totals.columns)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

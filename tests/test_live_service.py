@@ -101,7 +101,8 @@ def test_rule_detectors_run_live(spark, feed, output):
 
 
 def test_legacy_detectors_forget_clients_and_miss_what_they_always_missed(spark, feed):
-    requests = [logs.request(f"w{s}", s, query="UNION", payload=NOT_FOUND) for s in (0, 1, 60)]
+    tool = {"csUser-Agent": "Scanner"}
+    requests = [logs.request(f"w{s}", s, query="UNION", payload=tool) for s in (0, 1, 60)]
     feed.deliver(winlogbeat_hits=requests, filebeat_hits=[logs.statement("d", 0, "DO sleep(1)")])
     status = detection.stream_detection(spark, feed.path, legacy=True)
     assert sorted_rows(status.select("log_type", "window_start", "attacks", "n_events")) == [
