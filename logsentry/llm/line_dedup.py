@@ -19,6 +19,7 @@ from logsentry.sources.scratch import stage, staged
 # Lines are sliced as UTF-32, where any character can be reached without reading those before it.
 _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 16
+_BIN_BITS = 52
 _TILE_LINES = 128
 
 
@@ -118,26 +119,32 @@ def _band_members(lines: DataFrame, shingle_chars: int, bands: int, band_rows: i
 def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataFrame:
     """From distinct `(node, line)` to `node` and `size` columns of least hash values.
 
-    Each shingle is hashed once, and each hash function shifts that hash and flips some of its bits.
-    A row carries several shingles, which spares most of the work of updating the aggregate.
+    This is one-permutation hashing with optimal densification (Shrivastava, 2017). A shingle's hash
+    puts it into one of `size` bins, and an empty bin takes the value of the first filled one in its
+    own fixed random order. A row carries several shingles, to spare updates of the aggregate.
     """
     chars = lines.select("node", F.encode("line", "UTF-32").alias("chars"))
     chars = chars.withColumn("last", _last_start(F.col("chars"), shingle_chars))
     starts = F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
     width, names = _CHAR_BYTES * shingle_chars, [f"hash_{i}" for i in range(_SHINGLES_PER_ROW)]
+    shingle = f"substr(chars, least(start + {{}}, last), {width})"
     hashes = chars.withColumn("start", F.explode(starts)).selectExpr(
         "node",
         *(
-            f"xxhash64(substr(chars, least(start + {_CHAR_BYTES * i}, last), {width})) AS {name}"
+            f"shiftrightunsigned(xxhash64({shingle.format(_CHAR_BYTES * i)}), {64 - _BIN_BITS})"
+            f" * {size} AS {name}"
             for i, name in enumerate(names)
         ),
     )
-    masks, least_values = Random(0), []
-    for function in range(size):
-        shift, mask = 3 * (function % 11), masks.getrandbits(63)
-        values = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}L" for name in names)
-        least_values.append(F.expr(f"min(least({values}))").alias(f"least_{function}"))
-    return hashes.groupBy("node").agg(*least_values)
+    # The bits above _BIN_BITS name the bin, so flipping them leaves only its own values this low.
+    empty, bins = 1 << _BIN_BITS, {}
+    for number in range(size):
+        values = ", ".join(f"{name} ^ {number * empty}L" for name in names)
+        bins[f"bin_{number}"] = F.expr(f"nullif(min(least({empty}L, {values})), {empty}L)")
+    sparse = hashes.groupBy("node").agg(*(least.alias(name) for name, least in bins.items()))
+    orders = Random(0)
+    dense = [f"coalesce({name}, {', '.join(orders.sample(list(bins), size))})" for name in bins]
+    return sparse.selectExpr("node", *dense).toDF("node", *bins)
 
 
 @staged
