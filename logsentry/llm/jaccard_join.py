@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logsentry.llm import batches
 from logsentry.llm.corpus import attach, document_key, whole_text
-from logsentry.llm.linking import as_fraction, candidate_tiles, is_similar, linked_components
+from logsentry.llm.linking import Linker, as_fraction, is_within
 from logsentry.llm.set_partitions import Partitioning, Visits, shingle_sets
 from logsentry.sources.scratch import release, stage, staged
 
@@ -74,15 +74,11 @@ def similar_pairs(
 @staged
 def _components(documents: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     profiles, sets, members = _candidates(documents, shingle_words, threshold)
-    is_link = is_similar(F.col("item"), F.col("pivot_item"), threshold)
-    linked = linked_components(
+    linked = _linker(sets, threshold).components(
         members,
-        sets.select("node", "size", "item"),
-        lambda pairs: pairs.withColumn("is_link", is_link),
         lambda tiles: tiles.groupBy("tile").applyInArrow(
             lambda tile: _spanning_links(tile, threshold), "node long, neighbour long"
         ),
-        _TILE_SETS,
     )
     merged = stage(linked.join(sets.select("node", "digest"), "node").drop("node"))
     group = F.coalesce(F.col("component").cast("string"), F.hex("digest"), F.to_json("key"))
@@ -111,7 +107,7 @@ def _pairs_and_membership(documents: DataFrame, width: int, threshold: Fraction)
         nodes, (left, right, jaccard) = tile["node"], _tile_links(tile, threshold)
         return pa.table({"node": nodes.take(left), "other": nodes.take(right), "jaccard": jaccard})
 
-    tiles = candidate_tiles(members, sets.select("node", "size", "item"), _TILE_SETS)
+    tiles = _linker(sets, threshold).tiles(members)
     links = tiles.groupBy("tile").applyInArrow(all_links, "node long, other long, jaccard double")
     names = stage(sets.join(classes, "digest").select("node", "class_id"))
     pairs = links.join(names, "node").join(names.toDF("other", "other_id"), "other")
@@ -120,6 +116,10 @@ def _pairs_and_membership(documents: DataFrame, width: int, threshold: Fraction)
     return pairs.unionByName(membership, allowMissingColumns=True)
 
 
+def _linker(sets: DataFrame, threshold: Fraction) -> Linker:
+    return Linker(sets.select("node", "size", "item"), threshold, _TILE_SETS)
+
+
 def _candidates(
     documents: DataFrame, shingle_words: int, threshold: Fraction
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -288,7 +288,7 @@ def _allocate(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
 
 def _tile_links(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a tile's linked pairs and their similarity, by products of incidence matrices."""
-    shingles, bounds = batches.unpack_lists(tile["item"])
+    shingles, bounds = batches.unpack_lists(tile["elements"])
     is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
     left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
     _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
@@ -301,11 +301,12 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.nda
         incidence = np.zeros((len(tile), columns[chosen].max() + 1), np.float32)
         incidence[rows[chosen], columns[chosen]] = 1
         overlaps += (incidence[left] @ incidence[right].T).astype(np.int64)
-    sizes = np.diff(bounds)
-    unions = sizes[left, None] + sizes[right] - overlaps
-    is_link = overlaps * threshold.denominator >= unions * threshold.numerator
-    i, j = np.nonzero(is_link & (~is_left[right] | (left[:, None] < right)))
-    return left[i], right[j], overlaps[i, j] / unions[i, j]
+    n_elements, sizes = np.diff(bounds), tile["size"].to_numpy()
+    distances = n_elements[left, None] + n_elements[right] - 2 * overlaps
+    sums = sizes[left, None] + sizes[right]
+    is_new = ~is_left[right] | (left[:, None] < right)
+    i, j = np.nonzero(is_new & is_within(distances, sums, threshold))
+    return left[i], right[j], (sums - distances)[i, j] / (sums + distances)[i, j]
 
 
 def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsentry.llm.corpus import attach, document_key
-from logsentry.llm.linking import as_fraction, is_similar, linked_components
+from logsentry.llm.linking import Linker, as_fraction, is_within
 from logsentry.sources.scratch import stage, staged
 
 # Lines are sliced as UTF-32, where any character can be reached without reading those before it.
@@ -76,13 +76,9 @@ def _removals(
 ) -> DataFrame:
     occurrences = _occurrences(documents)
     members = _band_members(occurrences, shingle_chars, bands, band_rows)
-    components = linked_components(
-        members,
-        _candidate_lines(occurrences, members),
-        partial(_verify_pairs, threshold=threshold, shingle_chars=shingle_chars),
-        partial(_verify_tiles, threshold=threshold, shingle_chars=shingle_chars),
-        _TILE_LINES,
-    )
+    as_set = partial(_as_shingles, shingle_chars=shingle_chars)
+    linker = Linker(_candidate_lines(occurrences, members), threshold, _TILE_LINES, as_set)
+    components = linker.components(members, partial(_verify_tiles, threshold=threshold))
     places = stage(occurrences.select("node", "place"))
     repeated = stage(
         places.groupBy("node")
@@ -149,12 +145,12 @@ def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataF
 
 @staged
 def _candidate_lines(occurrences: DataFrame, members: DataFrame) -> DataFrame:
-    buckets = stage(members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
+    nodes = stage(members.select("node").distinct())
     return (
-        occurrences.join(buckets.hint("shuffle_hash"), "node")
+        occurrences.join(nodes.hint("shuffle_hash"), "node")
         .groupBy("node")
-        .agg(F.first(F.struct("line", "buckets")).alias("item"))
-        .withColumn("size", F.octet_length("item.line"))
+        .agg(F.first("line").alias("item"))
+        .withColumn("size", F.octet_length("item"))
     )
 
 
@@ -162,8 +158,8 @@ def _last_start(chars: Column, shingle_chars: int) -> Column:
     return F.greatest(F.length(chars) - (_CHAR_BYTES * shingle_chars - 1), F.lit(1))
 
 
-def _with_shingles(rows: DataFrame, item: str, name: str, shingle_chars: int) -> DataFrame:
-    """Add the distinct shingle hashes of an item's line as the column `name`."""
+def _as_shingles(rows: DataFrame, name: str, shingle_chars: int) -> DataFrame:
+    """Replace a column of lines by their distinct shingle hashes."""
 
     def shingles(chars: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(chars, shingle_chars), F.lit(_CHAR_BYTES))
@@ -171,29 +167,19 @@ def _with_shingles(rows: DataFrame, item: str, name: str, shingle_chars: int) ->
         return F.transform(starts, lambda start: F.xxhash64(chars.substr(start, width)))
 
     # Passing through one-element arrays keeps the optimizer from repeating either step.
-    hashes = F.transform(F.array(F.encode(f"{item}.line", "UTF-32")), shingles)
+    hashes = F.transform(F.array(F.encode(name, "UTF-32")), shingles)
     rows = rows.withColumn(name, F.explode_outer(hashes))
     return rows.withColumn(name, F.explode_outer(F.array(F.array_distinct(name))))
 
 
-def _verify_pairs(pairs: DataFrame, threshold: Fraction, shingle_chars: int) -> DataFrame:
-    pairs = _with_shingles(pairs, "item", "shingles", shingle_chars)
-    pairs = _with_shingles(pairs, "pivot_item", "others", shingle_chars)
-    return pairs.withColumn("is_link", is_similar(F.col("shingles"), F.col("others"), threshold))
-
-
-def _verify_tiles(tiles: DataFrame, threshold: Fraction, shingle_chars: int) -> DataFrame:
-    tiles = stage(tiles)
-
-    def side(flag: str) -> DataFrame:
-        seated = tiles.where(flag).repartition("tile")
-        seated = _with_shingles(seated, "item", "shingles", shingle_chars)
-        return seated.select("tile", "node", "item.buckets", "shingles", "is_left")
-
-    left = side("is_left").drop("is_left")
-    right = side("is_right").toDF("tile", "neighbour", "other_buckets", "others", "is_mirrored")
-    is_candidate = (~F.col("is_mirrored") | (F.col("node") < F.col("neighbour"))) & (
-        F.arrays_overlap("buckets", "other_buckets")
-    )
-    is_link = F.when(is_candidate, is_similar(F.col("shingles"), F.col("others"), threshold))
+def _verify_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    left = tiles.where("is_left").select("tile", "node", "size", "elements")
+    right = tiles.where("is_right").select("tile", "node", "size", "elements", "is_left")
+    right = right.toDF("tile", "neighbour", "other_size", "others", "is_mirrored")
+    n_own, n_others = F.size("elements").cast("long"), F.size("others")
+    sizes = F.col("size") + F.col("other_size")
+    is_new = ~F.col("is_mirrored") | (F.col("node") < F.col("neighbour"))
+    may_link = is_new & is_within(F.abs(n_own - n_others), sizes, threshold)
+    distance = n_own + n_others - 2 * F.size(F.array_intersect("elements", "others"))
+    is_link = F.when(may_link, is_within(distance, sizes, threshold))
     return left.join(right.hint("merge"), "tile").where(is_link).select("node", "neighbour")

@@ -1,14 +1,17 @@
 """From buckets of candidates to exactly verified links, without listing a bucket's pairs.
 
 `members` holds `(bucket, node, role)`. Two nodes are candidates if a bucket has them in opposite
-roles: 1 and -1, or both 0. `items` holds `(node, size, item)`, what there is to compare.
+roles: 1 and -1, or both 0. `items` holds `(node, size, item)`, where an item stands for a set of
+about that size.
 
 Every node is first compared with one central pivot. Nodes that link to the same pivot are connected
 already, so a group of near copies costs one comparison per member, however large it is. All other
-candidates are compared in tiles of bounded size, so no link between two groups is lost.
+candidates are compared in tiles of bounded size, so no link between two groups is lost. Two sets
+differ exactly where their differences from a pivot do, so those suffice in a pivot's own tiles.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -30,80 +33,112 @@ def as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def is_similar(left: Column, right: Column, threshold: Fraction) -> Column:
-    """Whether two arrays of distinct values reach the Jaccard similarity, in exact arithmetic."""
-    shared = F.size(F.array_intersect(left, right)).cast("long")
-    sizes = F.size(left).cast("long") + F.size(right)
-    return shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
+def is_within(distance, sizes, threshold: Fraction):
+    """Whether two sets that differ in so many elements, with that sum of sizes, are similar.
 
-
-@staged
-def linked_components(
-    members: DataFrame,
-    items: DataFrame,
-    verify_pairs: Callable[[DataFrame], DataFrame],
-    verify_tiles: Callable[[DataFrame], DataFrame],
-    tile_nodes: int,
-) -> DataFrame:
-    """`(node, component)` for the nodes that have a link. Both inputs should be staged.
-
-    `verify_pairs` adds `is_link` to rows of `item` and `pivot_item`. `verify_tiles` gets rows as
-    `candidate_tiles` returns them, and gives `(node, neighbour)` links that connect whatever the
-    links between each tile's left and right nodes connect.
+    This equals a Jaccard similarity at or above the threshold. It takes columns or arrays.
     """
-    sides = _sides(members, items, verify_pairs, tile_nodes)
-    to_pivots = sides.where(F.col("standing") == _LINKED).select(
-        "node", F.col("pivot").alias("neighbour")
-    )
-    others = verify_tiles(_tiles(members, sides, items, tile_nodes))
-    return connected_components(to_pivots.unionByName(others))
+    above, below = threshold.numerator, threshold.denominator
+    return distance * (below + above) <= sizes * (below - above)
 
 
-def candidate_tiles(members: DataFrame, items: DataFrame, tile_nodes: int) -> DataFrame:
-    """`(tile, is_left, is_right, node, item)`: each two candidates face each other in one tile.
+@dataclass(frozen=True)
+class Linker:
+    """Verifies candidates among staged `items`.
 
-    A side has about `tile_nodes` nodes at most. In some tiles, all nodes are on both sides.
+    `as_set` replaces the named column of items by arrays of their distinct elements. A tile's side
+    holds about `tile_nodes` nodes at most.
     """
-    sides = _pivots(members).join(items.select("node", "size"), "node")
-    return _tiles(members, stage(sides.withColumn("standing", F.lit(_UNLINKED))), items, tile_nodes)
 
+    items: DataFrame
+    threshold: Fraction
+    tile_nodes: int
+    as_set: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows
+
+    def components(
+        self, members: DataFrame, verify_tiles: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """`(node, component)` for the nodes that have a link.
+
+        `verify_tiles` gets rows as `tiles` returns them, and gives `(node, neighbour)` links that
+        connect whatever the links between each tile's left and right nodes connect.
+        """
+        members = _distinct_buckets(members)
+        sides = self._sides(members)
+        linked = sides.where(F.col("standing") == _LINKED)
+        to_pivots = linked.select("node", F.col("pivot").alias("neighbour"))
+        return connected_components(to_pivots.unionByName(verify_tiles(self._tiles(members, sides))))
+
+    def tiles(self, members: DataFrame) -> DataFrame:
+        """`(tile, is_left, is_right, node, size, elements)`: each two candidates meet in one tile.
+
+        Within a tile, the `elements` of two nodes differ as much as their sets do. In some tiles,
+        all nodes are on both sides.
+        """
+        members = _distinct_buckets(members)
+        sides = self._compare_with_pivots(members).withColumn("standing", F.lit(_UNLINKED))
+        return self._tiles(members, sides)
+
+    def _sides(self, members: DataFrame) -> DataFrame:
+        """Crowds that miss their pivot try another, for as long as that settles many of them."""
+        sides = self._compare_with_pivots(members)
+        while True:
+            missed = sides.where(F.col("standing") == _UNLINKED)
+            crowds = missed.groupBy("pivot").count().where(F.col("count") > 16 * self.tile_nodes)
+            if crowds.isEmpty():
+                return sides
+            crowded = stage(missed.join(stage(crowds), "pivot", "left_semi").select("node"))
+            retried = self._compare_with_pivots(_distinct_buckets(members.join(crowded, "node")))
+            if retried.where(F.col("standing") == _LINKED).count() <= self.tile_nodes:
+                return sides
+            sides = stage(sides.join(crowded, "node", "left_anti").unionByName(retried))
+
+    @staged
+    def _compare_with_pivots(self, members: DataFrame) -> DataFrame:
+        """`(node, pivot, standing, size, elements)`, with the elements that only one of them has."""
+        pivots, is_pivot = _pivots(members), F.col("node") == F.col("pivot")
+        pivot_items = self.items.select("node", "item").toDF("pivot", "pivot_item")
+        pairs = pivots.where(~is_pivot).join(self.items, "node").join(pivot_items, "pivot")
+        pairs = self.as_set(self.as_set(pairs, "item"), "pivot_item")
+        own, theirs = F.col("item"), F.col("pivot_item")
+        difference = F.concat(F.array_except(own, theirs), F.array_except(theirs, own))
+        pairs = pairs.withColumns({"size": F.size(own).cast("long"), "elements": difference})
+        distance = F.size("elements").cast("long")
+        is_link = is_within(distance, F.col("size") + F.size(theirs), self.threshold)
+        standing = F.when(is_link, _LINKED).otherwise(_UNLINKED).alias("standing")
+        central = pivots.where(is_pivot).join(self.items, "node")
+        return pairs.select("node", "pivot", standing, "size", "elements").union(
+            central.select("node", "pivot", F.lit(_IS_PIVOT), "size", F.array())
+        )
 
-def _sides(members: DataFrame, items: DataFrame, verify: Callable, tile_nodes: int) -> DataFrame:
-    """`(node, size, pivot, standing)`. Crowds that miss their pivot try another while that pays."""
-    sides = _compare_with_pivots(members, items, verify)
-    while True:
-        missed = sides.where(F.col("standing") == _UNLINKED)
-        crowds = stage(missed.groupBy("pivot").count().where(F.col("count") > 8 * tile_nodes))
-        if crowds.isEmpty():
-            return sides
-        crowded = stage(missed.join(crowds, "pivot", "left_semi").select("node"))
-        retried = _compare_with_pivots(stage(members.join(crowded, "node")), items, verify)
-        if retried.where(F.col("standing") == _LINKED).count() <= tile_nodes:
-            return sides
-        sides = stage(sides.join(crowded, "node", "left_anti").unionByName(retried))
+    def _tiles(self, members: DataFrame, sides: DataFrame) -> DataFrame:
+        seats = _seats(_meetings(members, sides.drop("elements")), self.tile_nodes)
+        columns = ["tile", "is_left", "is_right", "node"]
+        near = seats.where("shares_pivot").join(sides, "node")
+        far = self.as_set(seats.where("NOT shares_pivot").join(self.items, "node"), "item")
+        return near.select(*columns, "size", "elements").union(
+            far.select(*columns, F.size("item"), "item")
+        )
 
 
 @staged
-def _compare_with_pivots(members: DataFrame, items: DataFrame, verify: Callable) -> DataFrame:
-    pivots = _pivots(members)
-    is_pivot = F.col("node") == F.col("pivot")
-    pivot_items = items.select(F.col("node").alias("pivot"), F.col("item").alias("pivot_item"))
-    compared = verify(pivots.where(~is_pivot).join(items, "node").join(pivot_items, "pivot"))
-    standing = F.when(F.col("is_link"), _LINKED).otherwise(_UNLINKED)
-    central = pivots.where(is_pivot).join(items.select("node", "size"), "node")
-    return compared.select("node", "size", "pivot", standing.alias("standing")).unionByName(
-        central.withColumn("standing", F.lit(_IS_PIVOT))
+def _distinct_buckets(members: DataFrame) -> DataFrame:
+    """One of all buckets with the same members, with its `bucket_size`."""
+    buckets = stage(
+        members.groupBy("bucket")
+        .agg(F.bit_xor(F.xxhash64("node", "role")).alias("digest"), F.count("*").alias("bucket_size"))
+        .groupBy("digest", "bucket_size")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("digest")
     )
+    return members.select("bucket", "node", "role").join(buckets, "bucket")
 
 
 @staged
 def _pivots(members: DataFrame) -> DataFrame:
     """Each bucket puts forward its best-connected node, and each node follows most of its own."""
-    sizes = stage(members.groupBy("bucket").agg(F.count("*").alias("bucket_size")))
-    reach = (
-        members.join(sizes, "bucket")
-        .groupBy("node")
-        .agg(F.sum("bucket_size").alias("reach"), F.collect_set("bucket").alias("buckets"))
+    reach = members.groupBy("node").agg(
+        F.sum("bucket_size").alias("reach"), F.collect_set("bucket").alias("buckets")
     )
     leaders = stage(
         reach.select(F.explode("buckets").alias("bucket"), "reach", "node")
@@ -115,25 +150,37 @@ def _pivots(members: DataFrame) -> DataFrame:
     return votes.groupBy("node").agg(winner.alias("pivot"))
 
 
-def _tiles(members: DataFrame, sides: DataFrame, items: DataFrame, tile_nodes: int) -> DataFrame:
-    meetings = _meetings(members, sides)
-    load = F.sum(F.greatest(F.col("size") / _USUAL_ITEM_SIZE, F.lit(1))) / tile_nodes
-    slices = stage(meetings.groupBy("side", "other").agg(F.ceil(load).alias("slices")))
-    opposite = slices.toDF("other", "side", "other_slices")
-    own = F.xxhash64("side", F.pmod(F.xxhash64("node"), "slices"))
-    facing = F.xxhash64("other", "other_slice")
-    seats = (
-        meetings.join(slices, ["side", "other"])
-        .join(opposite, ["side", "other"])
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
+@staged
+def _seats(meetings: DataFrame, tile_nodes: int) -> DataFrame:
+    """Slice the nodes that two sides bring to their meeting, and make a tile of each two slices."""
+    side, other = F.col("side"), F.col("other")
+    meetings = meetings.withColumn("meeting", _unordered(side, other))
+    load = F.greatest("size", F.lit(_USUAL_ITEM_SIZE))
+    counts = [
+        F.ceil(F.sum(F.when(is_among, load)) / (_USUAL_ITEM_SIZE * tile_nodes)).alias(name)
+        for name, is_among in {"lower": side <= other, "higher": side >= other}.items()
+    ]
+
+    def slices(of_lower: Column) -> Column:
+        return F.when(of_lower, F.col("lower")).otherwise(F.col("higher"))
+
+    own = F.xxhash64(side, F.pmod(F.xxhash64("node"), slices(side < other)))
+    facing = F.xxhash64(other, "other_slice")
+    return (
+        meetings.join(stage(meetings.groupBy("meeting").agg(*counts)), "meeting")
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices(other < side) - 1)))
         .select(
-            F.xxhash64(F.least(own, facing), F.greatest(own, facing)).alias("tile"),
+            _unordered(own, facing).alias("tile"),
             (own <= facing).alias("is_left"),
             (own >= facing).alias("is_right"),
             "node",
+            "shares_pivot",
         )
     )
-    return stage(seats).join(items.drop("size"), "node")
+
+
+def _unordered(one: Column, other: Column) -> Column:
+    return F.xxhash64(F.least(one, other), F.greatest(one, other))
 
 
 @staged
@@ -148,9 +195,8 @@ def _meetings(members: DataFrame, sides: DataFrame) -> DataFrame:
         .agg(F.min("node"), F.max("node"))
         .toDF("bucket", "role", "other_pivot", "other_standing", "first_node", "last_node")
     )
-    is_open = (F.col("pivot") != F.col("other_pivot")) | (
-        F.col("standing") + F.col("other_standing") >= _LINKED + _UNLINKED
-    )
+    shares_pivot = F.col("pivot") == F.col("other_pivot")
+    is_open = ~shares_pivot | (F.col("standing") + F.col("other_standing") >= _LINKED + _UNLINKED)
     has_company = (F.col("first_node") != F.col("node")) | (F.col("last_node") != F.col("node"))
     return (
         placed.join(present, ["bucket", "role"])
@@ -158,6 +204,7 @@ def _meetings(members: DataFrame, sides: DataFrame) -> DataFrame:
         .select(
             "node",
             "size",
+            shares_pivot.alias("shares_pivot"),
             F.xxhash64("pivot", "standing").alias("side"),
             F.xxhash64("other_pivot", "other_standing").alias("other"),
         )
