@@ -12,12 +12,14 @@ from random import Random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsentry.functions.text import any_of
 from logsentry.llm.corpus import attach, document_key
 from logsentry.llm.linking import Linker, as_fraction, is_within
-from logsentry.sources.scratch import stage, staged
+from logsentry.sources.scratch import release, stage, staged
 
 # Lines are sliced as UTF-32, where any character can be reached without reading those before it.
 _CHAR_BYTES = 4
+_PADDING = " \t\r"
 _SHINGLES_PER_ROW = 16
 _BIN_BITS = 52
 _TILE_LINES = 128
@@ -65,7 +67,10 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     """Each line that is not blank: its `place`, its trimmed text as `line`, and that as `node`."""
     keyed = documents.select(document_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(_lines()).alias("line_no", "line"))
-    trimmed = F.btrim("line", F.lit(" \t\r")).alias("line")
+    # Trimming a set of characters costs time for the whole line, so the ends are looked at first.
+    line = F.col("line")
+    is_padded = any_of(line.startswith(char) | line.endswith(char) for char in _PADDING)
+    trimmed = F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line).alias("line")
     lines = lines.select(F.struct("key", "line_no").alias("place"), trimmed)
     return lines.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
 
@@ -75,22 +80,22 @@ def _removals(
     documents: DataFrame, threshold: Fraction, shingle_chars: int, bands: int, band_rows: int
 ) -> DataFrame:
     occurrences = _occurrences(documents)
-    members = _band_members(occurrences, shingle_chars, bands, band_rows)
+    banded = _band_keys(occurrences, shingle_chars, bands, band_rows)
+    members = _shared_bands(banded)
+    suspects = _suspect_occurrences(occurrences, banded, members)
+    release(banded)
+
+    candidates = suspects.dropna(subset="line").groupBy("node").agg(F.first("line").alias("item"))
+    items = stage(candidates.withColumn("size", F.octet_length("item")))
     as_set = partial(_as_shingles, shingle_chars=shingle_chars)
-    linker = Linker(_candidate_lines(occurrences, members), threshold, _TILE_LINES, as_set)
+    linker = Linker(items, threshold, _TILE_LINES, as_set)
     components = linker.components(members, partial(_verify_tiles, threshold=threshold))
-    places = stage(occurrences.select("node", "place"))
-    repeated = stage(
-        places.groupBy("node")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        .join(components, "node", "left")
-        .where((F.col("copies") > 1) | F.col("component").isNotNull())
-        .select("node", "first", F.coalesce("component", "node").alias("component"))
-    )
-    keepers = stage(repeated.groupBy("component").agg(F.min("first").alias("keeper")))
-    verdicts = repeated.join(keepers, "component").select("node", "keeper")
+
+    component = F.coalesce("component", "node").alias("component")
+    places = stage(suspects.join(components, "node", "left").select("place", component))
+    keepers = stage(places.groupBy("component").agg(F.min("place").alias("keeper")))
     return (
-        places.join(verdicts.hint("shuffle_hash"), "node")
+        places.join(keepers, "component")
         .where(F.col("place") != F.col("keeper"))
         .groupBy(F.col("place.key").alias("key"))
         .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
@@ -98,34 +103,51 @@ def _removals(
 
 
 @staged
-def _band_members(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
-    """`(bucket, node, role)` for the bands on which several distinct lines agree."""
-    distinct = lines.groupBy("node").agg(F.first("line").alias("line"))
+def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
+    """Per distinct line: `node`, whether it `is_repeated`, and a hash per band as `buckets`."""
+    is_repeated = (F.count("*") > 1).alias("is_repeated")
+    distinct = lines.groupBy("node").agg(is_repeated, F.first("line").alias("line"))
     signatures = minhash_signatures(distinct, shingle_chars, bands * band_rows)
-    keys = [
-        F.xxhash64(F.lit(band), *signatures.columns[1 + band :: bands]).alias(f"band_{band}")
-        for band in range(bands)
-    ]
-    banded = stage(signatures.select("node", *keys))
-    entries = banded.select("node", F.explode(F.array(*banded.columns[1:])).alias("bucket"))
+    keys = [F.xxhash64(F.lit(band), *signatures.columns[2 + band :: bands]) for band in range(bands)]
+    return signatures.select("node", "is_repeated", F.array(*keys).alias("buckets"))
+
+
+@staged
+def _shared_bands(banded: DataFrame) -> DataFrame:
+    """`(bucket, node, role)` for the bands on which several distinct lines agree."""
+    entries = banded.select("node", F.explode("buckets").alias("bucket"))
     shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
     return entries.join(shared.hint("shuffle_hash"), "bucket").withColumn("role", F.lit(0))
 
 
+@staged
+def _suspect_occurrences(occurrences: DataFrame, banded: DataFrame, members: DataFrame) -> DataFrame:
+    """Where the lines with a copy or a candidate stand. Only the latter keep their text."""
+    suspects = stage(
+        members.select("node", F.lit(True).alias("is_candidate"))
+        .union(banded.where("is_repeated").select("node", F.lit(False)))
+        .groupBy("node")
+        .agg(F.max("is_candidate").alias("is_candidate"))
+    )
+    text = F.when(F.col("is_candidate"), F.col("line")).alias("line")
+    return occurrences.join(suspects.hint("shuffle_hash"), "node").select("node", "place", text)
+
+
 def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataFrame:
-    """From distinct `(node, line)` to `node` and `size` columns of least hash values.
+    """Replace `line` by `size` columns of least hash values. The other columns must be a key.
 
     This is one-permutation hashing with optimal densification (Shrivastava, 2017). A shingle's hash
     puts it into one of `size` bins, and an empty bin takes the value of the first filled one in its
     own fixed random order. A row carries several shingles, to spare updates of the aggregate.
     """
-    chars = lines.select("node", F.encode("line", "UTF-32").alias("chars"))
+    key = lines.drop("line").columns
+    chars = lines.select(*key, F.encode("line", "UTF-32").alias("chars"))
     chars = chars.withColumn("last", _last_start(F.col("chars"), shingle_chars))
     starts = F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
     width, names = _CHAR_BYTES * shingle_chars, [f"hash_{i}" for i in range(_SHINGLES_PER_ROW)]
     shingle = f"substr(chars, least(start + {{}}, last), {width})"
     hashes = chars.withColumn("start", F.explode(starts)).selectExpr(
-        "node",
+        *key,
         *(
             f"shiftrightunsigned(xxhash64({shingle.format(_CHAR_BYTES * i)}), {64 - _BIN_BITS})"
             f" * {size} AS {name}"
@@ -137,10 +159,10 @@ def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataF
     for number in range(size):
         values = ", ".join(f"{name} ^ {number * empty}L" for name in names)
         bins[f"bin_{number}"] = F.expr(f"nullif(min(least({empty}L, {values})), {empty}L)")
-    sparse = hashes.groupBy("node").agg(*(least.alias(name) for name, least in bins.items()))
+    sparse = hashes.groupBy(*key).agg(*(least.alias(name) for name, least in bins.items()))
     orders = Random(0)
     dense = [f"coalesce({name}, {', '.join(orders.sample(list(bins), size))})" for name in bins]
-    return sparse.selectExpr("node", *dense).toDF("node", *bins)
+    return sparse.selectExpr(*key, *dense).toDF(*key, *bins)
 
 
 @staged
