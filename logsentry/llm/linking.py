@@ -84,7 +84,7 @@ class Linker:
         sides = self._compare_with_pivots(members)
         while True:
             missed = sides.where(F.col("standing") == _UNLINKED)
-            crowds = missed.groupBy("pivot").count().where(F.col("count") > 16 * self.tile_nodes)
+            crowds = missed.groupBy("pivot").count().where(F.col("count") > 32 * self.tile_nodes)
             if crowds.isEmpty():
                 return sides
             crowded = stage(missed.join(stage(crowds), "pivot", "left_semi").select("node"))
@@ -123,31 +123,36 @@ class Linker:
 
 @staged
 def _distinct_buckets(members: DataFrame) -> DataFrame:
-    """One of all buckets with the same members, with its `bucket_size`."""
+    """One of all buckets with the same members, with the number of `partners` that each has there."""
+    role = F.col("role")
     buckets = stage(
         members.groupBy("bucket")
-        .agg(F.bit_xor(F.xxhash64("node", "role")).alias("digest"), F.count("*").alias("bucket_size"))
-        .groupBy("digest", "bucket_size")
+        .agg(F.bit_xor(F.xxhash64("node", role)), F.count_if(role >= 0), F.count_if(role <= 0))
+        .toDF("bucket", "digest", "n_asking", "n_listed")
+        .groupBy("digest", "n_asking", "n_listed")
         .agg(F.min("bucket").alias("bucket"))
-        .drop("digest")
     )
-    return members.select("bucket", "node", "role").join(buckets, "bucket")
+    partners = F.when(role < 0, F.col("n_asking")).otherwise(F.col("n_listed")).alias("partners")
+    return members.join(buckets, "bucket").select("bucket", "node", "role", partners)
 
 
 @staged
 def _pivots(members: DataFrame) -> DataFrame:
-    """Each bucket puts forward its best-connected node, and each node follows most of its own."""
+    """A bucket's best-connected node leads it. A node follows the leader of most of its partners.
+
+    So a crowded bucket's members nearly all share one pivot.
+    """
     reach = members.groupBy("node").agg(
-        F.sum("bucket_size").alias("reach"), F.collect_set("bucket").alias("buckets")
+        F.sum("partners").alias("reach"), F.collect_set("bucket").alias("buckets")
     )
     leaders = stage(
         reach.select(F.explode("buckets").alias("bucket"), "reach", "node")
         .groupBy("bucket")
-        .agg(F.max(F.struct("reach", "node")).alias("leader"))
+        .agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
     )
-    votes = members.join(leaders, "bucket").repartition("node").groupBy("node", "leader").count()
-    winner = F.max(F.struct("count", "leader"))["leader"]["node"]
-    return votes.groupBy("node").agg(winner.alias("pivot"))
+    votes = members.join(leaders, "bucket").repartition("node").groupBy("node", "leader")
+    votes = votes.agg(F.sum("partners").alias("weight"))
+    return votes.groupBy("node").agg(F.max(F.struct("weight", "leader"))["leader"].alias("pivot"))
 
 
 @staged

@@ -40,7 +40,7 @@ def corpus():
     return [*map(" ".join, texts), *ODD_TEXTS, "a b c", "X"]
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile"), [(4, 0.85, 3), (5, 0.8, 512), (1, 1, 512)])
+@pytest.mark.parametrize(("width", "threshold", "tile"), [(4, 0.85, 1), (5, 0.8, 512), (1, 1, 512)])
 def test_components_equal_brute_force(documents, monkeypatch, width, threshold, tile):
     monkeypatch.setattr(jaccard_join, "_TILE_SETS", tile)
     sets = {number: shingles(text, width) for number, text in enumerate(corpus())}

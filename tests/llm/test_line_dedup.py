@@ -16,7 +16,7 @@ def shingles(line):
 
 
 def test_one_line_of_each_component_stays(documents, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_TILE_LINES", 4)
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 2)
     random, lines = Random(14), []
     for length in (2, 10, 25, 60, 200):
         words = made_up_words(random, length, "abcdeé漢😀")
