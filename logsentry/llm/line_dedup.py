@@ -9,7 +9,7 @@ from fractions import Fraction
 from functools import partial
 from random import Random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsentry.functions.text import any_of
@@ -23,6 +23,8 @@ _PADDING = " \t\r"
 _SHINGLES_PER_ROW = 16
 _BIN_BITS = 52
 _TILE_LINES = 128
+_ONE_SAMPLED_IN = 64
+_CROWDED_BUCKETS = 1 << 20
 
 
 def dedup_lines(
@@ -114,10 +116,20 @@ def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
 
 @staged
 def _shared_bands(banded: DataFrame) -> DataFrame:
-    """`(bucket, node, role)` for the bands on which several distinct lines agree."""
+    """`(bucket, node, role)` for the bands on which several distinct lines agree.
+
+    Buckets are counted in one shuffle. Those that a sample shows to be crowded are shared for
+    certain and skip it; there can be at most _CROWDED_BUCKETS of them.
+    """
     entries = banded.select("node", F.explode("buckets").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return entries.join(shared.hint("shuffle_hash"), "bucket").withColumn("role", F.lit(0))
+    sampled = banded.where(F.col("node") % _ONE_SAMPLED_IN == 0)
+    n_sampled = sampled.agg(F.sum(F.size("buckets"))).first()[0] or 0
+    counts = sampled.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    crowded = F.broadcast(counts.where(F.col("count") > max(n_sampled / _CROWDED_BUCKETS, 1)))
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    others = entries.join(crowded, "bucket", "left_anti").withColumn("size", size).where("size > 1")
+    members = others.drop("size").union(entries.join(crowded, "bucket", "left_semi"))
+    return members.withColumn("role", F.lit(0))
 
 
 @staged
