@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +18,15 @@ ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isal
 SMALL_BATCH = 1 << 19
 LARGE_BATCH = 1 << 22
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_transfers() -> None:
+    """Have Spark hand Python little more than one large batch at a time, unless told otherwise."""
+    settings = SparkSession.active().conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, 2 * LARGE_BATCH)
+
 
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to the limit. A larger item stands alone."""
@@ -37,6 +46,7 @@ def map_batches(
     sized_by: str = "text",
 ) -> DataFrame:
     """Turn batches of rows into any number of rows, which `compute` gives as named columns."""
+    bound_transfers()
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,6 +61,7 @@ def batch_udf(
     compute: Callable[..., object], result_type: str, batch_size: int = SMALL_BATCH
 ) -> Callable[..., Column]:
     """A column function whose batches are sized by its first argument, a text or an array."""
+    bound_transfers()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

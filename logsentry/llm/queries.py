@@ -4,13 +4,10 @@ The reports hold counts and digests rather than texts and ids, so that two runs
 be compared cheaply. For the texts, spans, ids and files themselves, call the operators.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.llm import batches, bpe, identifiers, word_counts
+from logsentry.llm import bpe, identifiers, word_counts
 from logsentry.llm.corpus import in_fold, read_table, tokenizer_file
 from logsentry.llm.decontamination import decontaminate
 from logsentry.llm.jaccard_join import similar_components
@@ -129,17 +126,11 @@ def stored_tokens(
     folder = output_dir or TemporaryFolder(spark, shared_folder(spark)).path
     tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
     store = write_token_store(documents, folder, tokenizer, end_id=2)
-
-    def checksums(lists: pa.Array) -> list[int]:
-        ids, bounds = batches.unpack_lists(lists)
-        ids = ids.astype("<u4")
-        return [zlib.crc32(ids[start:stop]) for start, stop in zip(bounds, bounds[1:])]
-
     return store.lookup(documents).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        batches.batch_udf(checksums, "long")("token_ids").alias("ids_crc32"),
+        (F.length("payload") / 4).cast("long").alias("n_tokens"),
+        F.crc32("payload").alias("ids_crc32"),
     )
 
 

@@ -63,10 +63,11 @@ class TokenStore:
         return self._read_ids(slot["shard"], slot["offset"], slot["n_tokens"])
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """Fetch many documents by `doc_id`, as `(doc_id, start, token_ids)`.
+        """Fetch many documents by `doc_id`, as `(doc_id, start, payload)`.
 
-        `start` counts the ids of all earlier documents. An id that is asked for n times gives its
-        first n stored rows. Absent ids give no row.
+        `start` counts the ids of all earlier documents, and `payload` holds the document's ids as
+        little-endian unsigned 32-bit integers. An id that is asked for n times gives its first n
+        stored rows. Absent ids give no row.
         """
         asked = keys.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count()
         asked = asked.select(
@@ -79,7 +80,7 @@ class TokenStore:
             "shard", "offset"
         )
         return in_file_order.mapInArrow(
-            lambda rows: self._fetch(rows), "doc_id long, start long, token_ids array<int>"
+            lambda rows: self._fetch(rows), "doc_id long, start long, payload binary"
         )
 
     def _locate(self, asked: pa.Table) -> pa.Table:
@@ -111,12 +112,13 @@ class TokenStore:
                 follows = (shards[1:] == shards[:-1]) & (offsets[1:] == (offsets + sizes)[:-1])
                 heads = np.flatnonzero(np.r_[True, ~follows])
                 reads = zip(shards[heads], offsets[heads], np.add.reduceat(sizes, heads))
-                ids = np.concatenate([self._read_ids(*read) for read in reads]).astype(np.int32)
+                ids = np.concatenate([self._read_ids(*read) for read in reads]).astype("<u4")
+                bounds = ids.itemsize * batches.bounds_of(sizes)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][span],
                         "start": shard_starts[shards] + offsets,
-                        "token_ids": batches.pack_lists(ids, batches.bounds_of(sizes)),
+                        "payload": batches.pack_strings(ids.tobytes(), bounds, pa.binary()),
                     }
                 )
 
@@ -151,6 +153,7 @@ def write_token_store(
     cores = spark.sparkContext.defaultParallelism
     n_shards = max(cores, ceil((n_bytes or 0) / text_bytes_per_shard))
     n_parts = max(cores, ceil(n_rows / keys_per_index_file))
+    batches.bound_transfers()
     with staging_scope():
         places = stage(
             rows.repartitionByRange(n_shards, "doc_id")

@@ -57,7 +57,8 @@ def test_odd_rows_come_back_in_order_of_id(spark, documents, tokenizer_path, tmp
     write_token_store(table, str(folder), tokenizer_path, END, keys_per_index_file=20)
     store, expected = open_token_store(spark, str(folder)), expected_rows(ordered, tokenizer_path)
 
-    assert rows(store.lookup(table).orderBy("start")) == expected
+    fetched = rows(store.lookup(table).orderBy("start"))
+    assert [(*place, np.frombuffer(ids, "<u4").tolist()) for *place, ids in fetched] == expected
     payload = b"".join(Path(folder, name).read_bytes() for name, size in store.shards if size)
     assert np.frombuffer(payload, "<u2").tolist() == [i for row in expected for i in row[2]]
     assert store.get(None).tolist() == expected[0][2]
