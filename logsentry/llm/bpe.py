@@ -7,6 +7,7 @@ stitched at a boundary in their overlap that both find. Each pre-token is then m
 
 from base64 import b64decode
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from math import ceil
@@ -64,6 +65,12 @@ class Vocabulary:
                 heappush(pairs, (rank, start, stop, stops[stop]))
         return [ranks[piece[start:stop]] for start, stop in enumerate(stops[:size]) if stop]
 
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """For each run of ids, the tokens' raw bytes, end to end."""
+        data, token_bounds = batches.unpack_strings(self.tokens.take(ids))
+        return batches.pack_strings(data, token_bounds[bounds], pa.binary())
+
+    @cached_property
     def tokens(self) -> pa.Array:
         """The bytes of each id."""
         by_id = {rank: token for token, rank in self.ranks.items()}
@@ -71,18 +78,23 @@ class Vocabulary:
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15, overlap: int = 256
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 1 << 15,
+    overlap: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """`(doc_id, token_ids)` for every row, repeated ones too, as one scan of the text would give.
 
     A null or empty text has no ids, and there are no special tokens. Texts of one chunk are encoded
     where they are read. If a pre-token is so long that an overlap has no shared boundary, the text
-    is encoded in one scan from that chunk on. An empty table gives no rows.
+    is encoded in one scan from that chunk on. An empty table gives no rows. With `round_trip`, the
+    same task also turns the finished ids back into bytes, as `decoded`.
     """
-    encoder = _ChunkEncoder(vocabulary, chunk_chars, overlap)
+    encoder = _ChunkEncoder(vocabulary, chunk_chars, overlap, round_trip)
     rows = texts(documents)
     is_long = F.octet_length("text") > chunk_chars + overlap
-    result = "doc_id long, token_ids array<int>"
+    result = "doc_id long, token_ids array<int>" + (", decoded binary" if round_trip else "")
     chunk = "doc_id long, text_hash long, chunk_no int"
     chunks = batches.map_batches(
         rows.where(is_long).withColumn("text_hash", F.xxhash64("text")),
@@ -106,26 +118,26 @@ def encode(
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The tokens' raw bytes, end to end. A null list is empty; an id that is no token fails."""
-    tokens = vocabulary.tokens()
 
     def concatenate(lists: pa.Array) -> pa.Array:
-        ids, bounds = batches.unpack_lists(lists)
-        data, token_bounds = batches.unpack_strings(tokens.take(ids))
-        return batches.pack_strings(data, token_bounds[bounds], pa.binary())
+        return vocabulary.decode(*batches.unpack_lists(lists))
 
     return batches.batch_udf(concatenate, "binary")(token_ids)
 
 
 class _ChunkEncoder:
-    def __init__(self, vocabulary: Vocabulary, chunk_chars: int, overlap: int) -> None:
+    def __init__(
+        self, vocabulary: Vocabulary, chunk_chars: int, overlap: int, round_trip: bool
+    ) -> None:
         if not 0 < overlap <= chunk_chars:
             raise ValueError("the overlap must be between 1 and the chunk size")
         self._vocabulary, self._chunk_chars, self._overlap = vocabulary, chunk_chars, overlap
+        self._round_trip = round_trip
         self._encode = PieceEncoder(lambda new: (vocabulary.merge(p.encode()) for p in new))
 
     def encode_whole(self, batch: pa.RecordBatch) -> dict:
         pieces = [_PRE_TOKEN.findall(text) for text in batches.python_strings(batch["text"])]
-        return {"doc_id": batch["doc_id"], "token_ids": self._ids(pieces)}
+        return self._finished(batch["doc_id"], self._ids(pieces))
 
     def cut(self, batch: pa.RecordBatch) -> dict:
         step, whole = self._chunk_chars, batches.python_strings(batch["text"])
@@ -156,12 +168,18 @@ class _ChunkEncoder:
         stitched = parts["is_stitched"].to_pylist()
         if not all(stitched):
             sure = bounds[stitched.index(False)]
-            rest, _ = batches.unpack_strings(self._vocabulary.tokens().take(ids[sure:]))
+            rest, _ = batches.unpack_strings(self._vocabulary.tokens.take(ids[sure:]))
             again = self._ids([_PRE_TOKEN.findall(rest.decode())])
             ids = np.concatenate([ids[:sure], again.values.to_numpy()])
-        row = {"doc_id": parts["doc_id"][:1], "token_ids": pa.array([ids], pa.list_(pa.int32()))}
+        row = self._finished(parts["doc_id"][:1], pa.array([ids], pa.list_(pa.int32())))
         return pa.concat_tables([pa.table(row)] * copies)
 
+    def _finished(self, doc_ids: pa.Array, token_ids: pa.Array) -> dict:
+        columns = {"doc_id": doc_ids, "token_ids": token_ids}
+        if self._round_trip:
+            columns["decoded"] = self._vocabulary.decode(*batches.unpack_lists(token_ids))
+        return columns
+
     def _own_pieces(self, chunk: str, chunk_no: int, is_last: bool) -> tuple[list[str], bool]:
         """The pre-tokens between a chunk's seams, and whether its scan confirms the later seam."""
         start = _seam(chunk[: self._overlap]) if chunk_no else 0

@@ -159,7 +159,7 @@ def _untrained(
     The end has class 0. Ids that begin a word and ids that continue one each share half of the
     other classes, in order of frequency. Rare ids share two embeddings in the same way.
     """
-    begins_word = np.array([token.startswith(b" ") for token in vocabulary.tokens().to_pylist()])
+    begins_word = np.array([token.startswith(b" ") for token in vocabulary.tokens.to_pylist()])
     by_frequency = np.argsort(-counts[:-1], kind="stable")
     class_of = np.zeros(len(counts), np.int32)
     for begins, classes in enumerate(np.array_split(np.arange(1, architecture.classes), 2)):

@@ -79,11 +79,12 @@ def encoding_round_trip(
     """Per document, digests of its BPE ids and of the bytes that these decode to."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(RANKS_FILE, tokenizer_dir))
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.encode(documents, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
