@@ -53,11 +53,11 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts have no ids.
     """
     vocabulary = bpe.Vocabulary.load(tokenizer_file(RANKS_FILE))
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
