@@ -168,9 +168,13 @@ def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataF
     )
     # The bits above _BIN_BITS name the bin, so flipping them leaves only its own values this low.
     empty, bins = 1 << _BIN_BITS, {}
+    touched = " | ".join(f"shiftleft(1L, int(shiftright({name}, {_BIN_BITS})))" for name in names)
+    hashes = hashes.withColumn("touched", F.expr(touched))
     for number in range(size):
         values = ", ".join(f"{name} ^ {number * empty}L" for name in names)
-        bins[f"bin_{number}"] = F.expr(f"nullif(min(least({empty}L, {values})), {empty}L)")
+        is_touched = f"touched & shiftleft(1L, {number}) <> 0"
+        least = F.expr(f"min(least({empty}L, {values})) FILTER (WHERE {is_touched})")
+        bins[f"bin_{number}"] = F.nullif(least, F.lit(empty))
     sparse = hashes.groupBy(*key).agg(*(least.alias(name) for name, least in bins.items()))
     orders = Random(0)
     dense = [f"coalesce({name}, {', '.join(orders.sample(list(bins), size))})" for name in bins]
