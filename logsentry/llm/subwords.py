@@ -2,12 +2,15 @@
 
 import os
 import string
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from logsentry.llm.batches import pack_strings, unpack_strings
+from logsentry.llm.batches import bounds_of, pack_strings, unpack_strings
 from logsentry.llm.pieces import PieceEncoder
 
 _LETTERS = string.ascii_letters.encode()
@@ -31,19 +34,10 @@ class SubwordEncoder:
         tokenizer.no_padding()
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._may_cut = _allows_cuts(tokenizer)
-
-        def encode(pieces: list[str]) -> list[list[int]]:
-            # A task has one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            return [
-                encoding.ids
-                for start in range(0, len(pieces), 1024)
-                for encoding in tokenizer.encode_batch_fast(
-                    pieces[start : start + 1024], add_special_tokens=False
-                )
-            ]
-
-        self._encode = PieceEncoder(encode)
+        if self._may_cut:
+            self._encode = PieceEncoder(partial(_encode_joined, tokenizer, _token_bytes(tokenizer)))
+        else:
+            self._encode = PieceEncoder(partial(_encode_each, tokenizer))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, end to end, and the bounds of each text's ids."""
@@ -54,6 +48,33 @@ class SubwordEncoder:
         return self._encode(pack_strings(data, cuts), np.searchsorted(cuts, bounds))
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    for some in batched(texts, 16):
+        yield from (each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+
+def _encode_joined(tokenizer: Tokenizer, token_bytes: np.ndarray, pieces: list[str]) -> Iterator:
+    """Words that stay apart when written in a row are encoded many to a text, which is faster."""
+    is_word = [p[0] == " " and ("!" <= p[-1] <= "~" or "\xc0" <= p[-1] <= "\u07ff") for p in pieces]
+    words = [piece for piece, flag in zip(pieces, is_word) if flag]
+    ids = list(chain.from_iterable(_encode_each(tokenizer, list(map("".join, batched(words, 64))))))
+    word_bounds = bounds_of([len(word.encode()) for word in words])
+    cuts = np.searchsorted(bounds_of(token_bytes[ids]), word_bounds).tolist()
+    of_words = (ids[start:stop] for start, stop in pairwise(cuts))
+    of_others = _encode_each(tokenizer, [p for p, flag in zip(pieces, is_word) if not flag])
+    return (next(of_words if flag else of_others) for flag in is_word)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for. Byte-level tokens are spelled with a character each."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _certain_boundaries(data: bytes) -> np.ndarray:
     def among(codes: bytes) -> np.ndarray:
         return np.frombuffer(data.translate(bytes(code in codes for code in range(256))), bool)
@@ -73,7 +94,8 @@ def _allows_cuts(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(
-            token.rstrip or token.single_word or _certain_boundaries(token.content.encode()).any()
+            (token.lstrip or token.rstrip or token.single_word)
+            or _certain_boundaries(token.content.encode()).any()
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
