@@ -1,6 +1,6 @@
 """Scoring texts with a causal self-attention language model over subword ids.
 
-A text is its words, as `word_counts` takes them, each encoded after a space, and then an end token.
+A text is its words, with A-Z in lower case, each encoded after a space, and then an end token.
 The softmax is factored by classes of tokens (Goodman, 2001): the network predicts the next token's
 class, and the token's share of that class comes from the counts of the whole corpus.
 
@@ -22,35 +22,33 @@ from pyspark.sql import functions as F
 from logsentry.llm import batches
 from logsentry.llm.attention import Architecture, WindowPass
 from logsentry.llm.bpe import Vocabulary
-from logsentry.llm.corpus import texts, whole_text
+from logsentry.llm.corpus import whole_text
 from logsentry.llm.learning import Adam, named_views, vector_sum
 from logsentry.llm.pieces import PieceEncoder
-from logsentry.llm.word_counts import END_OF_TEXT
 
 _WINDOWS_PER_STEP = 192
 # A word is merged in stretches of bounded length, which keeps encoding linear in its length.
 _STRETCH_PATTERN = r"(?s).{1,64}"
 
 
-class WordEncoder:
-    """Turns words into subword ids. The id after the vocabulary's last one ends a text."""
+def subword_ids(vocabulary: Vocabulary) -> Column:
+    """The whole `text` as packed ids. Null and empty texts are just their end.
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.end_id = end_id = max(vocabulary.ranks.values()) + 1
-        encoding = tiktoken.Encoding(
-            "words", pat_str=_STRETCH_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
-        )
-        self.encode_words = PieceEncoder(
-            lambda words: (
-                [end_id] if word == END_OF_TEXT else encoding.encode_ordinary(" " + word)
-                for word in words
-            )
-        )
+    Stage this column if it is to be both learned from and scored.
+    """
+    encoding = tiktoken.Encoding(
+        "words", pat_str=_STRETCH_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+    encode = PieceEncoder(lambda words: (encoding.encode_ordinary(" " + word) for word in words))
+    end_id = _end_id(vocabulary)
+
+    def pack(batch: pa.Array) -> pa.Array:
+        ids, bounds = encode(*batches.split_words(batch))
+        ids = np.insert(ids.astype(np.min_scalar_type(end_id)), bounds[1:], end_id)
+        bounds = ids.itemsize * (bounds + np.arange(len(bounds)))
+        return batches.pack_strings(ids.tobytes(), bounds, pa.binary())
 
-    def encode_texts(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts, each with its end, and the bounds of each text's ids."""
-        ids, bounds = self.encode_words(*batches.split_words(batch))
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+    return batches.batch_udf(pack, "binary", 2 * batches.LARGE_BATCH)(whole_text())
 
 
 @dataclass(frozen=True)
@@ -58,20 +56,20 @@ class LanguageModel:
     """The network's weights and, for each id, its embedding, its class and its share of that."""
 
     architecture: Architecture
-    encoder: WordEncoder
+    end_id: int
     embedding_of: np.ndarray
     class_of: np.ndarray
     log10_share: np.ndarray
     weights: np.ndarray
 
-    def score(self) -> Column:
-        """The log10 probability of the whole `text`. Null and empty texts are just their end."""
+    def score(self, packed_ids: Column | str) -> Column:
+        """The log10 probability of a whole text, given as `subword_ids`."""
 
         def scores(batch: pa.Array) -> np.ndarray:
-            ids, bounds = self.encoder.encode_texts(batch)
+            ids, bounds = _unpack(batch, self.end_id)
             return batches.run_sums(self.token_scores(ids, bounds), bounds)
 
-        return batches.batch_udf(scores, "double", batches.LARGE_BATCH // 2)(whole_text())
+        return batches.batch_udf(scores, "double")(packed_ids)
 
     def token_scores(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each token of some texts, given the tokens before it."""
@@ -86,7 +84,6 @@ class LanguageModel:
 
 def fit_language_model(
     documents: DataFrame,
-    word_counts: DataFrame,
     vocabulary: Vocabulary,
     architecture: Architecture = Architecture(),
     epochs: int = 1,
@@ -94,22 +91,21 @@ def fit_language_model(
     tokens_per_shard: int = 1 << 21,
     learning_rate: float = 0.03,
 ) -> LanguageModel:
-    """Train on all of `documents`, whose `word_counts` are as `count_words` gives them.
+    """Train on all of `documents`, which have a `doc_id` and their `subword_ids` as `ids`.
 
     An epoch has `waves` waves, and the learning rate falls to zero over all of them. Shards are
-    dealt by hash, so the model does not depend on how the input is partitioned. Null texts count as
-    empty, and repeated rows as often as they occur. Without documents all ids are equally likely.
+    dealt by hash, so the model does not depend on how the input is partitioned. Repeated rows
+    count as often as they occur. Without documents all ids are equally likely.
     """
-    encoder = WordEncoder(vocabulary)
-    counts = _subword_counts(word_counts, encoder)
-    model = _untrained(architecture, encoder, vocabulary, counts + 1)
+    counts = _subword_counts(documents.select("ids"), _end_id(vocabulary))
+    model = _untrained(architecture, vocabulary, counts + 1)
     shards = max(1, ceil(counts.sum() / waves / tokens_per_shard))
-    dealt = texts(documents).select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    dealt = documents.select("ids", F.xxhash64("doc_id", "ids").alias("draw"))
     dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(waves * shards)))
     rates = np.linspace(learning_rate, 0, epochs * waves + 1).tolist()
     for wave in range(epochs * waves):
         own = dealt.where(F.col("shard") % waves == wave % waves)
-        model = _train_wave(model, own, rates[wave], rates[wave + 1])
+        model = _train_wave(model, own.repartition(shards, "shard"), rates[wave], rates[wave + 1])
     return model
 
 
@@ -120,7 +116,7 @@ class _Windows:
         window, stride = model.architecture.window, model.architecture.stride
         padding = window - stride + 1
         gaps = np.append(np.repeat(bounds[:-1], padding), np.full(stride, bounds[-1]))
-        stream = np.insert(ids, gaps, model.encoder.end_id)
+        stream = np.insert(ids, gaps, model.end_id)
         self._inputs = sliding_window_view(model.embedding_of.take(stream), window)
         self._targets = sliding_window_view(model.class_of.take(stream)[padding:], stride)
         window_bounds = batches.bounds_of(-(-np.diff(bounds) // stride))
@@ -139,20 +135,27 @@ class _Windows:
         return self._inputs[starts], self._targets[starts].ravel(), counted.ravel()
 
 
-def _subword_counts(word_counts: DataFrame, encoder: WordEncoder) -> np.ndarray:
+def _end_id(vocabulary: Vocabulary) -> int:
+    return len(vocabulary.tokens)
+
+
+def _unpack(packed: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    (data, bounds), kind = batches.unpack_strings(packed), np.min_scalar_type(end_id)
+    return np.frombuffer(data, kind), bounds // kind.itemsize
+
+
+def _subword_counts(documents: DataFrame, end_id: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> dict:
-        ids, bounds = encoder.encode_words(batch["word"], np.arange(len(batch) + 1))
-        occurrences = np.repeat(batch["n"].to_numpy(), np.diff(bounds))
-        sums = np.bincount(ids, occurrences)
+        sums = np.bincount(_unpack(batch["ids"], end_id)[0])
         return {"id": np.flatnonzero(sums), "n": sums[sums > 0]}
 
-    partial = batches.map_batches(word_counts, count, "id long, n double", sized_by="word")
+    partial = batches.map_batches(documents, count, "id long, n long", batches.LARGE_BATCH, "ids")
     sums = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(sums["id"].to_numpy(), sums["n"].to_numpy(), encoder.end_id + 1)
+    return np.bincount(sums["id"].to_numpy(), sums["n"].to_numpy(), end_id + 1)
 
 
 def _untrained(
-    architecture: Architecture, encoder: WordEncoder, vocabulary: Vocabulary, counts: np.ndarray
+    architecture: Architecture, vocabulary: Vocabulary, counts: np.ndarray
 ) -> LanguageModel:
     """The model that gives each id its share of the counts, whatever the context.
 
@@ -174,7 +177,8 @@ def _untrained(
     class_counts = np.bincount(class_of, counts, architecture.classes)
     log10_share = np.log10(counts / class_counts[class_of])
     weights = architecture.initial_weights(class_counts / counts.sum())
-    return LanguageModel(architecture, encoder, embedding_of, class_of, log10_share, weights)
+    end_id = _end_id(vocabulary)
+    return LanguageModel(architecture, end_id, embedding_of, class_of, log10_share, weights)
 
 
 def _train_wave(
@@ -183,8 +187,7 @@ def _train_wave(
     """Train a copy on each shard, and average the copies, weighted by their tokens."""
 
     def train(shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by("draw")["text"].combine_chunks()
-        ids, bounds = model.encoder.encode_texts(ordered)
+        ids, bounds = _unpack(shard.sort_by("draw")["ids"].combine_chunks(), model.end_id)
         windows, weights = _Windows(model, ids, bounds), model.weights.copy()
         views, optimizer = named_views(weights, model.architecture.shapes()), Adam(weights)
         order = np.random.default_rng(0).permutation(len(windows))

@@ -26,10 +26,13 @@ class PieceEncoder:
             self._cache, self._cache_bytes = {}, 0
         cache, coded = self._cache, pieces.dictionary_encode()
         known = python_strings(coded.dictionary)
-        new = [piece for piece in known if piece not in cache]
-        packed = [array("i", ids).tobytes() for ids in self._encode(new)]
-        cache.update(zip(new, packed))
-        self._cache_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new + packed))
-        by_piece = pa.array([cache[piece] for piece in known], pa.large_binary())
+        packed = list(map(cache.get, known))
+        missing = [place for place, ids in enumerate(packed) if ids is None]
+        new = [known[place] for place in missing]
+        for place, piece, ids in zip(missing, new, self._encode(new)):
+            packed[place] = cache[piece] = array("i", ids).tobytes()
+        # A character can come to several ids, so this is only an estimate.
+        self._cache_bytes += _BYTES_PER_ENTRY * len(new) + 4 * sum(map(len, new))
+        by_piece = pa.array(packed, pa.large_binary())
         data, byte_bounds = unpack_strings(by_piece.take(coded.indices))
         return np.frombuffer(data, np.int32), byte_bounds[bounds] // 4

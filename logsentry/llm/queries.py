@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.llm import bpe, identifiers, word_counts
-from logsentry.llm.corpus import in_fold, read_table, tokenizer_file
+from logsentry.llm.corpus import document_key, in_fold, read_table, tokenizer_file
 from logsentry.llm.decontamination import decontaminate
 from logsentry.llm.jaccard_join import similar_components
 from logsentry.llm.language_id import fit_language_identifier
-from logsentry.llm.language_model import fit_language_model
+from logsentry.llm.language_model import fit_language_model, subword_ids
 from logsentry.llm.line_dedup import dedup_lines
 from logsentry.llm.quality import fit_quality_model
 from logsentry.llm.sanitization import sanitize
 from logsentry.llm.token_store import write_token_store
 from logsentry.llm.top_k import quantize, top_k
 from logsentry.sources.files import TemporaryFolder
-from logsentry.sources.scratch import shared_folder
+from logsentry.sources.scratch import release, shared_folder, stage
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -96,12 +96,14 @@ def language_model_scores(
     Both learn from the six sevenths of the documents that are not `held_out`.
     """
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
-    training = documents.where(~held_out)
-    counts = word_counts.count_words(training)
+    documents = documents.select("doc_id", "text", document_key().alias("key"))
     vocabulary = bpe.Vocabulary.load(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    model = fit_language_model(training, counts, vocabulary)
-    scored = documents.select("doc_id", "text", model.score().alias("score"))
-    return word_counts.unigram_scores(scored, counts).select(
+    encoded = stage(documents.select("doc_id", "key", subword_ids(vocabulary).alias("ids")))
+    model = fit_language_model(encoded.where(~held_out), vocabulary)
+    scores = stage(encoded.select("key", model.score("ids").alias("score")).dropDuplicates(["key"]))
+    release(encoded)
+    base = word_counts.unigram_scores(documents, word_counts.count_words(documents.where(~held_out)))
+    return base.join(scores, "key").select(
         "doc_id", held_out.alias("held_out"), *word_counts.RESULT_COLUMNS, "score"
     )
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from logsentry.llm import queries
 from logsentry.llm.attention import Architecture, WindowPass
 from logsentry.llm.corpus import in_fold, read_table
-from logsentry.llm.language_model import fit_language_model
+from logsentry.llm.language_model import fit_language_model, subword_ids
 from logsentry.llm.learning import named_views, parameter_count
 from logsentry.llm.word_counts import RESULT_COLUMNS, count_words, unigram_scores
+from logsentry.sources.scratch import stage
 from tests.llm.support import ODD_TEXTS
 from tests.support.results import by_key, rows, sorted_rows
 
@@ -34,12 +35,16 @@ def brute_force(text, counts):
 
 
 @pytest.fixture(scope="module")
-def model(documents, vocabulary):
+def encoded(documents, vocabulary):
+    return lambda rows: stage(documents(rows).withColumn("ids", subword_ids(vocabulary)))
+
+
+@pytest.fixture(scope="module")
+def model(encoded, vocabulary):
     """Trained on phrases whose last word repeats the word before the previous one."""
     random = Random(9)
     texts = [" ".join(f"{c} is {c} ." for c in random.choices(COLOURS, k=50)) for _ in range(900)]
-    training = documents([*texts, None])
-    return fit_language_model(training, count_words(training), vocabulary, SMALL, 2, 2, 50_000)
+    return fit_language_model(encoded([*texts, None]), vocabulary, SMALL, 2, 2, 50_000)
 
 
 @pytest.mark.parametrize("frequent_words", [1, 8, 1 << 21])
@@ -70,8 +75,8 @@ def test_the_gradient_matches_finite_differences():
         assert (loss(weights + step) - loss(weights - step)) / 2 == pytest.approx(gradient @ step, 1e-4)
 
 
-def test_attention_learns_to_look_past_the_previous_word(documents, model):
-    scores = by_key(documents(["red is red .", "red is blue ."]), "doc_id", model.score())
+def test_attention_learns_to_look_past_the_previous_word(encoded, model):
+    scores = by_key(encoded(["red is red .", "red is blue ."]), "doc_id", model.score("ids"))
     assert scores[0] > scores[1] + 1.5
 
 
@@ -92,13 +97,13 @@ def test_each_token_is_scored_once_from_its_own_past_alone(model):
     assert together == pytest.approx(np.concatenate([whole[: len(p)] for p in prefixes]), abs=1e-4)
 
 
-def test_odd_rows_and_empty_tables(documents, vocabulary, model):
-    scores = by_key(documents([*ODD_TEXTS, "z" * 500_000]), "doc_id", model.score())
+def test_odd_rows_and_empty_tables(documents, encoded, vocabulary, model):
+    scores = by_key(encoded([*ODD_TEXTS, "z" * 500_000]), "doc_id", model.score("ids"))
     assert scores[0] == pytest.approx(scores[1]) and all(-np.inf < s < 0 for s in scores.values())
     nothing = count_words(documents([]))
-    untrained = fit_language_model(documents([]), nothing, vocabulary)
+    untrained = fit_language_model(encoded([]), vocabulary)
     uniform = pytest.approx(-log10(len(vocabulary.ranks) + 1), abs=1e-4)
-    assert rows(documents([None]).select(untrained.score())) == [(uniform,)]
+    assert rows(encoded([None]).select(untrained.score("ids"))) == [(uniform,)]
     assert rows(unigram_scores(documents(["a"]), nothing).select(*RESULT_COLUMNS)) == [(2, 0, 0, 0)]
     assert unigram_scores(documents([]), nothing).isEmpty()
 
