@@ -1,6 +1,7 @@
 """A one-layer causal self-attention network in NumPy, applied to batches of windows."""
 
 from dataclasses import dataclass
+from math import gcd, log
 
 import numpy as np
 
@@ -8,6 +9,8 @@ from logsentry.llm.learning import named_views, parameter_count
 
 # Attention scores are held within this range, so that their exponentials need no shifting.
 _MAX_SCORE = 30
+# Products are taken in slabs of at most so many windows, which BLAS multiplies without copying.
+_SLAB_WINDOWS = 32
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,8 @@ class Architecture:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window or min(self.embeddings, self.classes) < 4:
             raise ValueError("the stride must fit the window; embeddings and classes start at 4")
+        if self.width % 2:
+            raise ValueError("the width must be even")
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """With one head, queries and keys need one matrix between them, as do values and output."""
@@ -69,8 +74,8 @@ class WindowPass:
         hidden = self._context @ model["value"]
         hidden += self._latest
         self._hidden = np.tanh(hidden, out=hidden)
-        self._odds = odds = self._hidden @ model["output"]
-        np.exp(odds, out=odds)
+        self._odds = odds = self._product(hidden, model["output"] / log(2))
+        np.exp2(odds, out=odds)
         self._prior = np.exp(model["bias"])
         self._totals = odds @ self._prior
 
@@ -80,16 +85,20 @@ class WindowPass:
         return np.log10(odds * self._prior.take(targets) / self._totals)
 
     def gradient(self, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy of the targets that are counted."""
+        """The gradient of the mean cross-entropy of the targets that are counted. Call it last."""
         model, states, attention = self._model, self._states, self._attention
         stride, width = self._architecture.stride, self._architecture.width
         share = (counted / counted.sum()).astype(states.dtype)
-        # The factor `prior` is applied to the small matrices instead of to every row of logits.
-        d_logits = self._odds * (share / self._totals)[:, None]
-        d_logits.ravel()[self._places(targets)] -= share / self._prior.take(targets)
-        d_hidden = d_logits @ (model["output"] * self._prior).T
-        d_hidden *= 1 - self._hidden**2
-        d_context = d_hidden @ model["value"].T
+        # The logits' gradient is `errors` times `scale` per row and `prior` per column. Both
+        # factors are applied to the narrow matrices that it is multiplied with.
+        errors, scale = self._odds, share / self._totals
+        errors.ravel()[self._places(targets)] -= self._totals / self._prior.take(targets)
+        scales = np.repeat(scale, width).reshape(-1, width)
+        scaled_hidden = self._hidden * scales
+        d_hidden = self._product(errors, (model["output"] * self._prior).T.copy())
+        scales -= scaled_hidden * self._hidden
+        d_hidden *= scales
+        d_context = d_hidden @ model["value"].T.copy()
         expected = np.einsum("ij,ij->i", d_context, self._context).reshape(-1, stride, 1)
         d_context = d_context.reshape(-1, stride, width)
         d_scores = d_context @ self._keys
@@ -98,18 +107,37 @@ class WindowPass:
         d_queries = (d_scores @ states).reshape(-1, width)
         d_states = attention.transpose(0, 2, 1) @ d_context
         d_states += d_scores.transpose(0, 2, 1) @ self._queries
-        d_latest = d_queries @ model["query_key"].T + d_hidden
+        d_latest = d_queries @ model["query_key"].T.copy()
+        d_latest += d_hidden
         d_states[:, -stride:] += d_latest.reshape(-1, stride, width)
-        cells = np.arange(model["embedding"].size).reshape(-1, width).take(self._inputs, axis=0)
         parts = {
-            "embedding": np.bincount(cells.ravel(), d_states.ravel(), model["embedding"].size),
+            "embedding": _sum_by_row(d_states, self._inputs, len(model["embedding"])),
             "position": d_states.sum(axis=0),
-            "query_key": self._latest.T @ d_queries,
-            "value": self._context.T @ d_hidden,
-            "output": self._hidden.T @ d_logits * self._prior,
-            "bias": np.ones_like(share) @ d_logits * self._prior,
+            "query_key": self._outer_sum(self._latest, d_queries),
+            "value": self._outer_sum(self._context, d_hidden),
+            "output": self._outer_sum(scaled_hidden, errors) * self._prior,
+            "bias": scale @ errors * self._prior,
         }
         return np.concatenate([parts[name].ravel() for name in model], dtype=states.dtype)
 
     def _places(self, targets: np.ndarray) -> np.ndarray:
         return np.arange(0, self._odds.size, self._architecture.classes) + targets
+
+    def _slabs(self, rows: np.ndarray) -> np.ndarray:
+        height = gcd(len(self._inputs), _SLAB_WINDOWS) * self._architecture.stride
+        return rows.reshape(-1, height, rows.shape[1])
+
+    def _product(self, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        return (self._slabs(rows) @ matrix).reshape(len(rows), -1)
+
+    def _outer_sum(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (self._slabs(left).transpose(0, 2, 1) @ self._slabs(right)).sum(axis=0)
+
+
+def _sum_by_row(vectors: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Add each vector to its row. As complex numbers, components are scattered two at a time."""
+    pairs = vectors.view(np.result_type(vectors.dtype, np.complex64))
+    sums = np.zeros(n_rows * pairs.shape[-1], pairs.dtype)
+    cells = np.arange(len(sums)).reshape(n_rows, -1).take(rows, axis=0)
+    np.add.at(sums, cells.ravel(), pairs.ravel())
+    return sums.view(vectors.dtype)

@@ -191,7 +191,7 @@ def _train_wave(
         windows, weights = _Windows(model, ids, bounds), model.weights.copy()
         views, optimizer = named_views(weights, model.architecture.shapes()), Adam(weights)
         order = np.random.default_rng(0).permutation(len(windows))
-        steps = np.array_split(order, ceil(len(order) / _WINDOWS_PER_STEP))
+        steps = np.split(order, range(_WINDOWS_PER_STEP, len(order), _WINDOWS_PER_STEP))
         for chosen, rate in zip(steps, np.linspace(first_rate, last_rate, len(steps) + 1).tolist()):
             inputs, targets, counted = windows[chosen]
             network = WindowPass(model.architecture, views, inputs)
