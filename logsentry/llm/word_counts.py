@@ -3,6 +3,9 @@
 Words are runs without ASCII white space, with A-Z in lower case. Every text ends in one more token.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,20 +20,21 @@ END_OF_TEXT = ""
 RESULT_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 _LONGEST_SHIPPED_WORD = 24
+_BATCHES_COUNTED_TOGETHER = 4
 
 
 def count_words(documents: DataFrame) -> DataFrame:
     """A staged table of each `word` and its count `n`, END_OF_TEXT included. Null is empty."""
 
-    def count(batch: pa.RecordBatch) -> dict:
-        words, counts = pc.value_counts(batches.split_words(batch["text"]).values).flatten()
-        return {
-            "word": pa.concat_arrays([words, pa.array([END_OF_TEXT])]),
-            "n": np.append(counts, len(batch)),
-        }
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(rows, _BATCHES_COUNTED_TOGETHER)):
+            words = [batches.split_words(batch["text"]).values for batch in some]
+            ends = pa.repeat(END_OF_TEXT, sum(map(len, some)))
+            counts = pc.value_counts(pa.chunked_array([*words, ends]))
+            yield pa.record_batch(counts.flatten(), ["word", "n"])
 
-    rows = documents.select(whole_text().alias("text"))
-    partial = batches.map_batches(rows, count, "word string, n long", 2 * batches.LARGE_BATCH)
+    batches.bound_transfers()
+    partial = documents.select(whole_text().alias("text")).mapInArrow(count, "word string, n long")
     return stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
 
 
