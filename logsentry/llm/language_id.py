@@ -48,9 +48,9 @@ class LanguageIdentifier:
         repeated or not, stays.
         """
         identify = batches.batch_udf(self._identify, "lang_pred string, score double")
-        both = F.col("score")
-        identified = documents.drop("lang_pred", "score").withColumn("score", identify(whole_text()))
-        return identified.withColumns({"lang_pred": both["lang_pred"], "score": both["score"]})
+        rows = documents.drop("lang_pred", "score")
+        packed = rows.select(F.struct("*").alias("row"), identify(whole_text()).alias("found"))
+        return packed.select("row.*", "found.*")
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         choices, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))

@@ -84,7 +84,7 @@ def _removals(
     occurrences = _occurrences(documents)
     banded = _band_keys(occurrences, shingle_chars, bands, band_rows)
     members = _shared_bands(banded)
-    suspects = _suspect_occurrences(occurrences, banded, members)
+    suspects = _suspects(occurrences, banded, members)
     release(banded)
 
     candidates = suspects.dropna(subset="line").groupBy("node").agg(F.first("line").alias("item"))
@@ -110,7 +110,8 @@ def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     is_repeated = (F.count("*") > 1).alias("is_repeated")
     distinct = lines.groupBy("node").agg(is_repeated, F.first("line").alias("line"))
     signatures = minhash_signatures(distinct, shingle_chars, bands * band_rows)
-    keys = [F.xxhash64(F.lit(band), *signatures.columns[2 + band :: bands]) for band in range(bands)]
+    values = signatures.drop("node", "is_repeated").columns
+    keys = [F.xxhash64(F.lit(band), *values[band::bands]) for band in range(bands)]
     return signatures.select("node", "is_repeated", F.array(*keys).alias("buckets"))
 
 
@@ -133,7 +134,7 @@ def _shared_bands(banded: DataFrame) -> DataFrame:
 
 
 @staged
-def _suspect_occurrences(occurrences: DataFrame, banded: DataFrame, members: DataFrame) -> DataFrame:
+def _suspects(occurrences: DataFrame, banded: DataFrame, members: DataFrame) -> DataFrame:
     """Where the lines with a copy or a candidate stand. Only the latter keep their text."""
     suspects = stage(
         members.select("node", F.lit(True).alias("is_candidate"))
@@ -181,17 +182,6 @@ def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataF
     return sparse.selectExpr(*key, *dense).toDF(*key, *bins)
 
 
-@staged
-def _candidate_lines(occurrences: DataFrame, members: DataFrame) -> DataFrame:
-    nodes = stage(members.select("node").distinct())
-    return (
-        occurrences.join(nodes.hint("shuffle_hash"), "node")
-        .groupBy("node")
-        .agg(F.first("line").alias("item"))
-        .withColumn("size", F.octet_length("item"))
-    )
-
-
 def _last_start(chars: Column, shingle_chars: int) -> Column:
     return F.greatest(F.length(chars) - (_CHAR_BYTES * shingle_chars - 1), F.lit(1))
 

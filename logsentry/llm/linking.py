@@ -67,7 +67,8 @@ class Linker:
         sides = self._sides(members)
         linked = sides.where(F.col("standing") == _LINKED)
         to_pivots = linked.select("node", F.col("pivot").alias("neighbour"))
-        return connected_components(to_pivots.unionByName(verify_tiles(self._tiles(members, sides))))
+        in_tiles = verify_tiles(self._tiles(members, sides))
+        return connected_components(to_pivots.unionByName(in_tiles))
 
     def tiles(self, members: DataFrame) -> DataFrame:
         """`(tile, is_left, is_right, node, size, elements)`: each two candidates meet in one tile.
@@ -95,7 +96,7 @@ class Linker:
 
     @staged
     def _compare_with_pivots(self, members: DataFrame) -> DataFrame:
-        """`(node, pivot, standing, size, elements)`, with the elements that only one of them has."""
+        """`(node, pivot, standing, size, elements)`, where `elements` is how the two differ."""
         pivots, is_pivot = _pivots(members), F.col("node") == F.col("pivot")
         pivot_items = self.items.select("node", "item").toDF("pivot", "pivot_item")
         pairs = pivots.where(~is_pivot).join(self.items, "node").join(pivot_items, "pivot")
@@ -123,7 +124,7 @@ class Linker:
 
 @staged
 def _distinct_buckets(members: DataFrame) -> DataFrame:
-    """One of all buckets with the same members, with the number of `partners` that each has there."""
+    """One of all buckets with the same members, with each member's number of `partners`."""
     role = F.col("role")
     buckets = stage(
         members.groupBy("bucket")

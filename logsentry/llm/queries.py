@@ -102,7 +102,8 @@ def language_model_scores(
     model = fit_language_model(encoded.where(~held_out), vocabulary)
     scores = stage(encoded.select("key", model.score("ids").alias("score")).dropDuplicates(["key"]))
     release(encoded)
-    base = word_counts.unigram_scores(documents, word_counts.count_words(documents.where(~held_out)))
+    counts = word_counts.count_words(documents.where(~held_out))
+    base = word_counts.unigram_scores(documents, counts)
     return base.join(scores, "key").select(
         "doc_id", held_out.alias("held_out"), *word_counts.RESULT_COLUMNS, "score"
     )

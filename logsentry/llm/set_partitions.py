@@ -1,9 +1,9 @@
 """Shingle sets, and their signatures under a partition of the universe of shingles.
 
-Sets x and y with a Jaccard similarity of at least t differ in at most (1 - t) / (1 + t) * (|x| + |y|)
-elements. Cut the universe into more segments than that, and they agree on some segment entirely
-(Deng, Li, Wen and Feng, 2015). How many segments it takes depends on the size, so sizes are grouped
-into bands, and two sets meet in the band of the smaller one.
+Sets x and y with a Jaccard similarity of at least t differ in no more elements than
+(1 - t) / (1 + t) * (|x| + |y|). Cut the universe into more segments than that, and they agree on
+some segment entirely (Deng, Li, Wen and Feng, 2015). How many segments it takes depends on the
+size, so sizes are grouped into bands, and two sets meet in the band of the smaller one.
 """
 
 from fractions import Fraction

@@ -52,7 +52,8 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for some in batched(texts, 16):
-        yield from (each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            yield encoding.ids
 
 
 def _encode_joined(tokenizer: Tokenizer, token_bytes: np.ndarray, pieces: list[str]) -> Iterator:

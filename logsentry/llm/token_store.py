@@ -2,9 +2,9 @@
 
 A store is a folder of:
 
-- `shard-*.bin`: little-endian unsigned ids, 16 bits wide if the vocabulary allows and else 32. Taken
-  in the manifest's order, the shards hold all documents by ascending `doc_id`, ready to be mapped
-  into a trainer's memory.
+- `shard-*.bin`: little-endian unsigned ids, 16 bits wide if the vocabulary allows and else 32.
+  Taken in the manifest's order, the shards hold all documents by ascending `doc_id`, ready to be
+  mapped into a trainer's memory.
 - `index-*.bin`: for one hash range of the keys, the pilots of a perfect hash and then one SLOT per
   key. The fingerprint in a slot tells the key that owns it from an absent one.
 - `manifest.json`: names the files that count. It is written last, and every task attempt writes

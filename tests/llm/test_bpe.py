@@ -14,8 +14,9 @@ from tests.support.results import by_key, sorted_rows
 
 @pytest.fixture(scope="module")
 def library(vocabulary):
-    ranks = vocabulary.ranks
-    encoding = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 

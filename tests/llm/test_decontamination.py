@@ -14,7 +14,8 @@ from tests.support.results import by_key, sorted_rows
 
 @pytest.fixture
 def items(spark):
-    return lambda rows: with_clashing_columns(spark.createDataFrame(rows, "item_id long, text string"))
+    schema = "item_id long, text string"
+    return lambda rows: with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def words_of(text):
@@ -34,21 +35,20 @@ def brute_force(text, benchmark, min_words, min_coverage):
     return len(words), len(hit), sorted(found), left
 
 
-@pytest.mark.parametrize(
-    ("min_words", "min_coverage", "chars_per_pass"), [(6, 1.0, 10**6), (7, 0.75, 10**6), (6, 1.0, 200)]
-)
-def test_hits_equal_a_search_of_every_window(documents, items, min_words, min_coverage, chars_per_pass):
+@pytest.mark.parametrize(("limits", "chars"), [((6, 1), 10**6), ((7, 0.75), 10**6), ((6, 1), 200)])
+def test_hits_equal_a_search_of_every_window(documents, items, limits, chars):
     random = Random(5)
 
     def text(words, least, most):
-        return random.choice([" ", ", ", "_"]).join(random.choices(words, k=random.randint(least, most)))
+        separator = random.choice([" ", ", ", "_"])
+        return separator.join(random.choices(words, k=random.randint(least, most)))
 
     benchmark = [*enumerate([*(text("aBé", 3, 14) for _ in range(25)), None, "", "...", "x"])]
     texts = [*(text("aaAbbBééz", 0, 50) for _ in range(200)), *ODD_TEXTS]
-    found = decontaminate(documents(texts), items(benchmark), min_words, min_coverage, chars_per_pass)
+    found = decontaminate(documents(texts), items(benchmark), *limits, chars_per_pass=chars)
     results = by_key(found, "doc_id", "n_words", "n_hit", "item_ids", "clean_text")
     assert {i: (*result[:3], words_of(result[3])) for i, result in results.items()} == {
-        i: brute_force(text, benchmark, min_words, min_coverage) for i, text in enumerate(texts)
+        i: brute_force(text, benchmark, *limits) for i, text in enumerate(texts)
     }
 
 

@@ -64,8 +64,8 @@ def test_pairs_and_membership_hold_every_link_once(documents, monkeypatch, thres
 
 def test_one_document_of_each_group_stays_whatever_the_ids(documents):
     long = made_up_words(Random(13), 60_000)
-    table = [(None, "a b"), (3, "A  b"), (3, "A  b"), (3, "other"), (None, "lone"), (4, None), (5, "")]
-    table += [(7, " ".join(long[:-9])), (6, " ".join(long))]
+    table = [(None, "a b"), (3, "A  b"), (3, "A  b"), (3, "other"), (None, "lone")]
+    table += [(4, None), (5, ""), (7, " ".join(long[:-9])), (6, " ".join(long))]
     kept = jaccard_join.drop_near_duplicates(documents(table))
     assert kept.columns == documents([]).columns
     assert sorted_rows(kept.select("doc_id", "text")) == [table[i] for i in (4, 1, 3, 5, 6, 8)]

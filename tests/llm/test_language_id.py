@@ -1,4 +1,4 @@
-"""Language identification: the kernel, held-out accuracy and odd rows. The languages are made up."""
+"""The string kernel, held-out accuracy and odd rows. The languages are made up."""
 
 from random import Random
 
@@ -37,7 +37,8 @@ def test_a_bounded_sample_learns_even_a_rare_language(spark, documents):
 
     rows = [(language, text(language)) for language in ["aa"] * 300 + ["bb"] * 50 + ["cc"] * 3]
     odd = [(None, text("aa")), ("dd", None), ("dd", "123"), *rows[:1] * 500]
-    model = fit_language_identifier(labelled(spark, rows + odd), landmarks=30, texts_per_language=40)
+    training = labelled(spark, rows + odd)
+    model = fit_language_identifier(training, landmarks=30, texts_per_language=40)
     asked = [(None, text("aa")), (1, text("bb", 100_000)), *[(2, text("cc", 2))] * 2]
     predicted = model.predict(documents([*asked, (3, None), (4, ""), (5, "12 !")]))
     assert model.languages == list(ALPHABETS)
@@ -58,5 +59,6 @@ def test_empty_tables_and_ties(spark, documents):
 
 def test_the_report_is_accurate_on_held_out_documents(spark, sample_dir):
     truth = read_table(spark, sample_dir, "documents").select("doc_id", "lang")
-    held_out = queries.predicted_languages(spark, sample_dir).where("held_out").join(truth, "doc_id")
-    assert held_out.agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.97
+    held_out = queries.predicted_languages(spark, sample_dir).where("held_out")
+    judged = held_out.join(truth, "doc_id")
+    assert judged.agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.97

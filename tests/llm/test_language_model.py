@@ -1,4 +1,4 @@
-"""Word counts against brute force, and the attention model's probabilities. The texts are made up."""
+"""Word counts and the attention model's probabilities. The texts are made up."""
 
 import re
 from collections import Counter
@@ -50,7 +50,8 @@ def model(encoded, vocabulary):
 @pytest.mark.parametrize("frequent_words", [1, 8, 1 << 21])
 def test_word_scores_do_not_depend_on_which_words_are_shipped(documents, frequent_words):
     training = ["the THE the cat", "the " + "x" * 99, None, "É é", "the cat"]
-    asked = [(None, "cat dog"), *enumerate([*training, *ODD_TEXTS, "a cat " * 100_000]), *[(99, "the")] * 2]
+    texts = [*training, *ODD_TEXTS, "a cat " * 100_000]
+    asked = [(None, "cat dog"), *enumerate(texts), *[(99, "the")] * 2]
     counts = Counter(token for text in training for token in tokens(text))
     scored = unigram_scores(documents(asked), count_words(documents(training)), frequent_words)
     assert sorted_rows(scored.select("doc_id", *RESULT_COLUMNS, "row_no")) == [
@@ -72,7 +73,8 @@ def test_the_gradient_matches_finite_differences():
 
     gradient = network(weights).gradient(targets, counted)
     for step in 1e-6 * rng.normal(size=(5, len(weights))):
-        assert (loss(weights + step) - loss(weights - step)) / 2 == pytest.approx(gradient @ step, 1e-4)
+        change = (loss(weights + step) - loss(weights - step)) / 2
+        assert change == pytest.approx(gradient @ step, 1e-4)
 
 
 def test_attention_learns_to_look_past_the_previous_word(encoded, model):

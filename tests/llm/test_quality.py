@@ -20,7 +20,8 @@ JUNK = ["$$$"] * 48
 
 @pytest.fixture
 def labels(spark):
-    return lambda rows: with_clashing_columns(spark.createDataFrame(rows, "doc_id long, quality int"))
+    schema = "doc_id long, quality int"
+    return lambda rows: with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def test_the_gradient_matches_finite_differences():
@@ -33,7 +34,8 @@ def test_the_gradient_matches_finite_differences():
 
     gradient = BagPass(weights, features, bounds).gradient(targets)
     for step in 1e-6 * rng.normal(size=(5, len(weights))):
-        assert (loss(weights + step) - loss(weights - step)) / 2 == pytest.approx(gradient @ step, 1e-4)
+        change = (loss(weights + step) - loss(weights - step)) / 2
+        assert change == pytest.approx(gradient @ step, 1e-4)
 
 
 def test_attention_finds_the_one_bad_passage_from_document_labels(documents, labels):
@@ -44,7 +46,7 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(documents, lab
         return " ".join(word for part in parts for word in part)
 
     training = [text(6, None if number % 2 else random.randrange(6)) for number in range(80)]
-    known = [*((number, number % 2) for number in range(80)), (None, 1), (1, None), (1, 1), (999, 0)]
+    known = [*((n, n % 2) for n in range(80)), (None, 1), (1, None), (1, 1), (999, 0)]
     model = fit_quality_model(documents(training), labels(known), max_documents=60)
     assert BagPass(model.weights, *passage_features(pa.array([text(9, 7)]), 48)).attention[7] > 0.9
 
@@ -57,8 +59,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(documents, lab
 
 
 def test_without_examples_every_score_is_one_half(documents, labels):
-    for table, known, options in [([], [(0, 1)], {}), (["a"], [], {}), (["ab"], [(0, 1)], {"max_text_bytes": 1})]:
-        model = fit_quality_model(documents(table), labels(known), **options)
+    for table, known in [([], [(0, 1)]), (["a"], []), (["too long"], [(0, 1)])]:
+        model = fit_quality_model(documents(table), labels(known), max_text_bytes=1)
         assert rows(documents(table).select(model.score())) == [(0.5,)] * len(table)
 
 

@@ -30,7 +30,7 @@ def test_identifiers_worked_out_by_hand(text, expected):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(["a", "1", "1.", "25", ".", "@", "b.c", "+", "-", " ", "_"])).map("".join))
+@given(st.lists(st.sampled_from([*"a1.@+- _", "1.", "25", "b.c"])).map("".join))
 def test_skipping_runs_changes_no_match(text):
     found = find_identifiers(text)
     emails = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
