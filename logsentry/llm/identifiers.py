@@ -6,7 +6,7 @@ from typing import NamedTuple
 KINDS = ("email", "ip", "card", "phone")
 
 # Every identifier holds one of these, so a text without any needs no closer look.
-HINT_PATTERN = r"[@+0-9][\x20().0-9A-Za-z-]"
+HINT_PATTERN = r"[@+0-9](?:(?<=@)|(?<=\+)[0-9]|\.[0-9]+\.[0-9]|(?:[\x20-]?[0-9]){13})"
 
 # The alternatives after the first two patterns step over a run in which no match can begin. They
 # change no result, but keep the search linear in a long run of letters or digits.
