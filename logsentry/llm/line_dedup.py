@@ -110,7 +110,7 @@ def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     is_repeated = (F.count("*") > 1).alias("is_repeated")
     distinct = lines.groupBy("node").agg(is_repeated, F.first("line").alias("line"))
     signatures = minhash_signatures(distinct, shingle_chars, bands * band_rows)
-    values = signatures.drop("node", "is_repeated").columns
+    values = [F.col("signature")[place] for place in range(bands * band_rows)]
     keys = [F.xxhash64(F.lit(band), *values[band::bands]) for band in range(bands)]
     return signatures.select("node", "is_repeated", F.array(*keys).alias("buckets"))
 
@@ -147,7 +147,7 @@ def _suspects(occurrences: DataFrame, banded: DataFrame, members: DataFrame) ->
 
 
 def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataFrame:
-    """Replace `line` by `size` columns of least hash values. The other columns must be a key.
+    """Replace `line` by a `signature` of `size` hash values. The other columns must be a key.
 
     This is one-permutation hashing with optimal densification (Shrivastava, 2017). A shingle's hash
     puts it into one of `size` bins, and an empty bin takes the value of the first filled one in its
@@ -168,18 +168,22 @@ def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataF
         ),
     )
     # The bits above _BIN_BITS name the bin, so flipping them leaves only its own values this low.
-    empty, bins = 1 << _BIN_BITS, {}
+    empty, bins = 1 << _BIN_BITS, []
     touched = " | ".join(f"shiftleft(1L, int(shiftright({name}, {_BIN_BITS})))" for name in names)
     hashes = hashes.withColumn("touched", F.expr(touched))
     for number in range(size):
         values = ", ".join(f"{name} ^ {number * empty}L" for name in names)
         is_touched = f"touched & shiftleft(1L, {number}) <> 0"
         least = F.expr(f"min(least({empty}L, {values})) FILTER (WHERE {is_touched})")
-        bins[f"bin_{number}"] = F.nullif(least, F.lit(empty))
-    sparse = hashes.groupBy(*key).agg(*(least.alias(name) for name, least in bins.items()))
-    orders = Random(0)
-    dense = [f"coalesce({name}, {', '.join(orders.sample(list(bins), size))})" for name in bins]
-    return sparse.selectExpr(*key, *dense).toDF(*key, *bins)
+        bins.append(F.nullif(least, F.lit(empty)))
+    sparse = hashes.groupBy(*key).agg(F.array(*bins).alias("bins"))
+    # As a lambda, this long expression stays out of generated code, which would be too long to run
+    # at full speed.
+    random = Random(0)
+    orders = [[own, *random.sample(range(size), size)] for own in range(size)]
+    dense = ", ".join(f"coalesce({', '.join(f'b[{i}]' for i in order)})" for order in orders)
+    signature = F.expr(f"explode_outer(transform(array(bins), b -> array({dense})))")
+    return sparse.select(*key, signature.alias("signature"))
 
 
 def _last_start(chars: Column, shingle_chars: int) -> Column:

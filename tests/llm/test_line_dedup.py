@@ -44,7 +44,7 @@ def test_the_bands_find_nearly_all_pairs_at_the_threshold(spark):
         line = "".join(random.choices("abcdefghijklmnop ", k=size + 7))
         lines += [line, line[: size * 4 // 5 + 7]]
     table = spark.createDataFrame(enumerate(lines), "node long, line string")
-    signatures = np.array(sorted_rows(line_dedup.minhash_signatures(table, 8, 40)))[:, 1:]
+    signatures = np.array([s for _, s in sorted_rows(line_dedup.minhash_signatures(table, 8, 40))])
     agree = signatures[::2] == signatures[1::2]
     assert abs(agree.mean() - 0.8) < 0.01
     assert agree.reshape(-1, 4, 10).all(axis=1).any(axis=1).mean() > 0.985
