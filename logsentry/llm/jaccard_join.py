@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from logsentry.llm import batches
 from logsentry.llm.corpus import attach, document_key, whole_text
-from logsentry.llm.linking import Linker, as_fraction, is_within
+from logsentry.llm.linking import Linker, as_fraction
 from logsentry.llm.set_partitions import Partitioning, Visits, shingle_sets
+from logsentry.llm.tiles import scored_links, spanning_links
 from logsentry.sources.scratch import release, stage, staged
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _TILE_SETS = 512
-_SHINGLES_PER_PRODUCT = 4096
 
 
 def similar_components(
@@ -74,12 +74,7 @@ def similar_pairs(
 @staged
 def _components(documents: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     profiles, sets, members = _candidates(documents, shingle_words, threshold)
-    linked = _linker(sets, threshold).components(
-        members,
-        lambda tiles: tiles.groupBy("tile").applyInArrow(
-            lambda tile: _spanning_links(tile, threshold), "node long, neighbour long"
-        ),
-    )
+    linked = _linker(sets, threshold).components(members, spanning_links)
     merged = stage(linked.join(sets.select("node", "digest"), "node").drop("node"))
     group = F.coalesce(F.col("component").cast("string"), F.hex("digest"), F.to_json("key"))
     grouped = stage(
@@ -102,15 +97,9 @@ def _pairs_and_membership(documents: DataFrame, width: int, threshold: Fraction)
     membership = profiles.join(classes, "digest", "left").select(
         "key.doc_id", F.coalesce("class_id", "key.doc_id").alias("class_id")
     )
-
-    def all_links(tile: pa.Table) -> pa.Table:
-        nodes, (left, right, jaccard) = tile["node"], _tile_links(tile, threshold)
-        return pa.table({"node": nodes.take(left), "other": nodes.take(right), "jaccard": jaccard})
-
-    tiles = _linker(sets, threshold).tiles(members)
-    links = tiles.groupBy("tile").applyInArrow(all_links, "node long, other long, jaccard double")
+    links = scored_links(_linker(sets, threshold).tiles(members), threshold)
     names = stage(sets.join(classes, "digest").select("node", "class_id"))
-    pairs = links.join(names, "node").join(names.toDF("other", "other_id"), "other")
+    pairs = links.join(names, "node").join(names.toDF("neighbour", "other_id"), "neighbour")
     ends = ("class_id", "other_id")
     pairs = pairs.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
     return pairs.unionByName(membership, allowMissingColumns=True)
@@ -284,39 +273,3 @@ def _allocate(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
         F.xxhash64("signature", is_whole).alias("bucket"), "node", F.lit(-1).alias("role")
     )
     return listed.join(stage(lookups.select("bucket").distinct()), "bucket").unionByName(lookups)
-
-
-def _tile_links(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's linked pairs and their similarity, by products of incidence matrices."""
-    shingles, bounds = batches.unpack_lists(tile["elements"])
-    is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
-    left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
-    _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    is_shared = (counts > 1)[numbers]
-    rows = batches.owners_of(bounds)[is_shared]
-    parts, columns = np.divmod(np.cumsum(counts > 1)[numbers[is_shared]], _SHINGLES_PER_PRODUCT)
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for part in batches.distinct(parts):
-        chosen = parts == part
-        incidence = np.zeros((len(tile), columns[chosen].max() + 1), np.float32)
-        incidence[rows[chosen], columns[chosen]] = 1
-        overlaps += (incidence[left] @ incidence[right].T).astype(np.int64)
-    n_elements, sizes = np.diff(bounds), tile["size"].to_numpy()
-    distances = n_elements[left, None] + n_elements[right] - 2 * overlaps
-    sums = sizes[left, None] + sizes[right]
-    is_new = ~is_left[right] | (left[:, None] < right)
-    i, j = np.nonzero(is_new & is_within(distances, sums, threshold))
-    return left[i], right[j], (sums - distances)[i, j] / (sums + distances)[i, j]
-
-
-def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """At most one link per node, which connect what all the links of a tile connect."""
-    left, right, _ = _tile_links(tile, threshold)
-    roots = np.arange(len(tile))
-    while (roots[left] != roots[right]).any():
-        lower = np.minimum(roots[left], roots[right])
-        np.minimum.at(roots, left, lower)
-        np.minimum.at(roots, right, lower)
-        roots = roots[roots]
-    links = pa.table({"node": tile["node"], "neighbour": tile["node"].take(roots)})
-    return links.filter(roots != np.arange(len(tile)))

@@ -1,27 +1,24 @@
-"""Removing repeated and nearly repeated lines from a corpus, in built-in functions alone.
+"""Removing repeated and nearly repeated lines from a corpus.
 
 Equal lines are collapsed first. Each distinct line gets a MinHash signature of its character
 shingles, lines that agree on a band of it are verified by their exact Jaccard similarity, and a
 distributed union-find joins the verified links. One line of each component stays.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
-from functools import partial
-from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsentry.functions.text import any_of
+from logsentry.llm.char_shingles import BuiltInShingler, NumpyShingler, Shingler
 from logsentry.llm.corpus import attach, document_key
-from logsentry.llm.linking import Linker, as_fraction, is_within
+from logsentry.llm.linking import Linker, as_fraction
+from logsentry.llm.tiles import links_by_join, spanning_links
 from logsentry.sources.scratch import release, stage, staged
 
-# Lines are sliced as UTF-32, where any character can be reached without reading those before it.
-_CHAR_BYTES = 4
 _PADDING = " \t\r"
-_SHINGLES_PER_ROW = 16
-_BIN_BITS = 52
 _TILE_LINES = 128
 _ONE_SAMPLED_IN = 64
 _CROWDED_BUCKETS = 1 << 20
@@ -33,6 +30,7 @@ def dedup_lines(
     shingle_chars: int = 8,
     bands: int = 10,
     band_rows: int = 4,
+    use_numpy: bool = False,
 ) -> DataFrame:
     """Every row with its duplicate lines cut from `text`, plus `n_lines` and `removed_lines`.
 
@@ -44,11 +42,16 @@ def dedup_lines(
     Lines of similarity s become candidates with probability 1 - (1 - s^band_rows)^bands: by
     default 99.5% at 0.8 and 99.94% at 0.85. Longer bands bring up fewer unrelated lines.
 
+    All of this runs in built-in functions, unless `use_numpy` has the hashing and comparing of
+    shingles done by Python on the executors, which is faster.
+
     Blank lines always stay. A null text stays null and has no lines, and a text that loses all its
     lines becomes empty. A null id is the smallest. Repeated rows are one document, so each gets the
     same result. An empty table gives no rows.
     """
-    removals = _removals(documents, as_fraction(threshold), shingle_chars, bands, band_rows)
+    shingler = (NumpyShingler if use_numpy else BuiltInShingler)(shingle_chars)
+    verify = spanning_links if use_numpy else links_by_join
+    removals = _removals(documents, as_fraction(threshold), shingler, verify, bands, band_rows)
     # The lines are held in the column `n_lines` for a moment, so that the text is split only once.
     lines, removed = F.col("n_lines"), F.col("removed_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -79,19 +82,23 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 @staged
 def _removals(
-    documents: DataFrame, threshold: Fraction, shingle_chars: int, bands: int, band_rows: int
+    documents: DataFrame,
+    threshold: Fraction,
+    shingler: Shingler,
+    verify_tiles: Callable[[DataFrame, Fraction], DataFrame],
+    bands: int,
+    band_rows: int,
 ) -> DataFrame:
     occurrences = _occurrences(documents)
-    banded = _band_keys(occurrences, shingle_chars, bands, band_rows)
+    banded = _band_keys(occurrences, shingler, bands, band_rows)
     members = _shared_bands(banded)
     suspects = _suspects(occurrences, banded, members)
     release(banded)
 
     candidates = suspects.dropna(subset="line").groupBy("node").agg(F.first("line").alias("item"))
     items = stage(candidates.withColumn("size", F.octet_length("item")))
-    as_set = partial(_as_shingles, shingle_chars=shingle_chars)
-    linker = Linker(items, threshold, _TILE_LINES, as_set)
-    components = linker.components(members, partial(_verify_tiles, threshold=threshold))
+    linker = Linker(items, threshold, _TILE_LINES, shingler.as_set)
+    components = linker.components(members, verify_tiles)
 
     component = F.coalesce("component", "node").alias("component")
     places = stage(suspects.join(components, "node", "left").select("place", component))
@@ -105,11 +112,11 @@ def _removals(
 
 
 @staged
-def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
+def _band_keys(lines: DataFrame, shingler: Shingler, bands: int, band_rows: int) -> DataFrame:
     """Per distinct line: `node`, whether it `is_repeated`, and a hash per band as `buckets`."""
     is_repeated = (F.count("*") > 1).alias("is_repeated")
     distinct = lines.groupBy("node").agg(is_repeated, F.first("line").alias("line"))
-    signatures = minhash_signatures(distinct, shingle_chars, bands * band_rows)
+    signatures = shingler.signatures(distinct, bands * band_rows)
     values = [F.col("signature")[place] for place in range(bands * band_rows)]
     keys = [F.xxhash64(F.lit(band), *values[band::bands]) for band in range(bands)]
     return signatures.select("node", "is_repeated", F.array(*keys).alias("buckets"))
@@ -144,74 +151,3 @@ def _suspects(occurrences: DataFrame, banded: DataFrame, members: DataFrame) ->
     )
     text = F.when(F.col("is_candidate"), F.col("line")).alias("line")
     return occurrences.join(suspects.hint("shuffle_hash"), "node").select("node", "place", text)
-
-
-def minhash_signatures(lines: DataFrame, shingle_chars: int, size: int) -> DataFrame:
-    """Replace `line` by a `signature` of `size` hash values. The other columns must be a key.
-
-    This is one-permutation hashing with optimal densification (Shrivastava, 2017). A shingle's hash
-    puts it into one of `size` bins, and an empty bin takes the value of the first filled one in its
-    own fixed random order. A row carries several shingles, to spare updates of the aggregate.
-    """
-    key = lines.drop("line").columns
-    chars = lines.select(*key, F.encode("line", "UTF-32").alias("chars"))
-    chars = chars.withColumn("last", _last_start(F.col("chars"), shingle_chars))
-    starts = F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
-    width, names = _CHAR_BYTES * shingle_chars, [f"hash_{i}" for i in range(_SHINGLES_PER_ROW)]
-    shingle = f"substr(chars, least(start + {{}}, last), {width})"
-    hashes = chars.withColumn("start", F.explode(starts)).selectExpr(
-        *key,
-        *(
-            f"shiftrightunsigned(xxhash64({shingle.format(_CHAR_BYTES * i)}), {64 - _BIN_BITS})"
-            f" * {size} AS {name}"
-            for i, name in enumerate(names)
-        ),
-    )
-    # The bits above _BIN_BITS name the bin, so flipping them leaves only its own values this low.
-    empty, bins = 1 << _BIN_BITS, []
-    touched = " | ".join(f"shiftleft(1L, int(shiftright({name}, {_BIN_BITS})))" for name in names)
-    hashes = hashes.withColumn("touched", F.expr(touched))
-    for number in range(size):
-        values = ", ".join(f"{name} ^ {number * empty}L" for name in names)
-        is_touched = f"touched & shiftleft(1L, {number}) <> 0"
-        least = F.expr(f"min(least({empty}L, {values})) FILTER (WHERE {is_touched})")
-        bins.append(F.nullif(least, F.lit(empty)))
-    sparse = hashes.groupBy(*key).agg(F.array(*bins).alias("bins"))
-    # As a lambda, this long expression stays out of generated code, which would be too long to run
-    # at full speed.
-    random = Random(0)
-    orders = [[own, *random.sample(range(size), size)] for own in range(size)]
-    dense = ", ".join(f"coalesce({', '.join(f'b[{i}]' for i in order)})" for order in orders)
-    signature = F.expr(f"explode_outer(transform(array(bins), b -> array({dense})))")
-    return sparse.select(*key, signature.alias("signature"))
-
-
-def _last_start(chars: Column, shingle_chars: int) -> Column:
-    return F.greatest(F.length(chars) - (_CHAR_BYTES * shingle_chars - 1), F.lit(1))
-
-
-def _as_shingles(rows: DataFrame, name: str, shingle_chars: int) -> DataFrame:
-    """Replace a column of lines by their distinct shingle hashes."""
-
-    def shingles(chars: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(chars, shingle_chars), F.lit(_CHAR_BYTES))
-        width = F.lit(_CHAR_BYTES * shingle_chars)
-        return F.transform(starts, lambda start: F.xxhash64(chars.substr(start, width)))
-
-    # Passing through one-element arrays keeps the optimizer from repeating either step.
-    hashes = F.transform(F.array(F.encode(name, "UTF-32")), shingles)
-    rows = rows.withColumn(name, F.explode_outer(hashes))
-    return rows.withColumn(name, F.explode_outer(F.array(F.array_distinct(name))))
-
-
-def _verify_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    left = tiles.where("is_left").select("tile", "node", "size", "elements")
-    right = tiles.where("is_right").select("tile", "node", "size", "elements", "is_left")
-    right = right.toDF("tile", "neighbour", "other_size", "others", "is_mirrored")
-    n_own, n_others = F.size("elements").cast("long"), F.size("others")
-    sizes = F.col("size") + F.col("other_size")
-    is_new = ~F.col("is_mirrored") | (F.col("node") < F.col("neighbour"))
-    may_link = is_new & is_within(F.abs(n_own - n_others), sizes, threshold)
-    distance = n_own + n_others - 2 * F.size(F.array_intersect("elements", "others"))
-    is_link = F.when(may_link, is_within(distance, sizes, threshold))
-    return left.join(right.hint("merge"), "tile").where(is_link).select("node", "neighbour")

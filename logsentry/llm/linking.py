@@ -56,7 +56,7 @@ class Linker:
     as_set: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows
 
     def components(
-        self, members: DataFrame, verify_tiles: Callable[[DataFrame], DataFrame]
+        self, members: DataFrame, verify_tiles: Callable[[DataFrame, Fraction], DataFrame]
     ) -> DataFrame:
         """`(node, component)` for the nodes that have a link.
 
@@ -67,7 +67,7 @@ class Linker:
         sides = self._sides(members)
         linked = sides.where(F.col("standing") == _LINKED)
         to_pivots = linked.select("node", F.col("pivot").alias("neighbour"))
-        in_tiles = verify_tiles(self._tiles(members, sides))
+        in_tiles = verify_tiles(self._tiles(members, sides), self.threshold)
         return connected_components(to_pivots.unionByName(in_tiles))
 
     def tiles(self, members: DataFrame) -> DataFrame:

@@ -4,18 +4,23 @@ import re
 from random import Random
 
 import numpy as np
+import pytest
 
 from logsentry.llm import line_dedup
+from logsentry.llm.char_shingles import BuiltInShingler, NumpyShingler
 from logsentry.sources import scratch
 from tests.llm.support import edited, jaccard_links, made_up_words, smallest_reachable
 from tests.support.results import by_key, rows, sorted_rows
 
+BOTH_FORMS = pytest.mark.parametrize("use_numpy", [False, True])
+
 
 def shingles(line):
     return {line[i : i + 8] for i in range(max(len(line) - 7, 1))}
 
 
-def test_one_line_of_each_component_stays(documents, monkeypatch):
+@BOTH_FORMS
+def test_one_line_of_each_component_stays(documents, monkeypatch, use_numpy):
     monkeypatch.setattr(line_dedup, "_TILE_LINES", 2)
     random, lines = Random(14), []
     for length in (2, 10, 25, 60, 200):
@@ -31,26 +36,29 @@ def test_one_line_of_each_component_stays(documents, monkeypatch):
     smallest = smallest_reachable(sets, jaccard_links(sets, 0.8))
     parts = [range(start, start + 5) for start in range(0, len(lines), 5)]
 
-    cleaned = line_dedup.dedup_lines(documents(["\n".join(lines[i] for i in p) for p in parts]))
+    table = documents(["\n".join(lines[i] for i in part) for part in parts])
+    cleaned = line_dedup.dedup_lines(table, use_numpy=use_numpy)
     assert by_key(cleaned, "doc_id", "text") == {
         number: "\n".join(lines[i] for i in part if smallest[i] == i)
         for number, part in enumerate(parts)
     }
 
 
-def test_the_bands_find_nearly_all_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("shingler", [BuiltInShingler(8), NumpyShingler(8)])
+def test_the_bands_find_nearly_all_pairs_at_the_threshold(spark, shingler):
     random, lines = Random(15), []
     for size in [10, 20, 50, 300] * 500:
         line = "".join(random.choices("abcdefghijklmnop ", k=size + 7))
         lines += [line, line[: size * 4 // 5 + 7]]
     table = spark.createDataFrame(enumerate(lines), "node long, line string")
-    signatures = np.array([s for _, s in sorted_rows(line_dedup.minhash_signatures(table, 8, 40))])
+    signatures = np.array([s for _, s in sorted_rows(shingler.signatures(table, 40))])
     agree = signatures[::2] == signatures[1::2]
     assert abs(agree.mean() - 0.8) < 0.01
     assert agree.reshape(-1, 4, 10).all(axis=1).any(axis=1).mean() > 0.985
 
 
-def test_odd_rows_need_no_python_on_the_executors(documents, monkeypatch):
+@BOTH_FORMS
+def test_odd_rows_and_python_only_on_request(documents, monkeypatch, use_numpy):
     plans, write = [], scratch._write
 
     def write_and_note_plan(table, scope):
@@ -61,7 +69,7 @@ def test_odd_rows_need_no_python_on_the_executors(documents, monkeypatch):
     long = " ".join(made_up_words(Random(16), 40_000))
     table = [(None, "menu"), (1, None), (2, ""), *[(3, "a\n\n menu\r\n \na")] * 2, (4, "a")]
     table += [(5, long), (6, f"{long}!\nb" + "\nmenu" * 20_000)]
-    cleaned = line_dedup.dedup_lines(documents(table))
+    cleaned = line_dedup.dedup_lines(documents(table), use_numpy=use_numpy)
     assert sorted_rows(cleaned.select("doc_id", "text", "n_lines", "removed_lines", "node")) == [
         (None, "menu", 1, [], "theirs"),
         (1, None, 0, [], "theirs"),
@@ -71,8 +79,10 @@ def test_odd_rows_need_no_python_on_the_executors(documents, monkeypatch):
         (5, long, 1, [], "theirs"),
         (6, "b", 20_002, [0, *range(2, 20_002)], "theirs"),
     ]
-    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", "".join(plans))
+    assert bool(re.search("EvalPython|InPandas|InArrow", "".join(plans))) == use_numpy
+    assert not re.search("Cartesian|NestedLoop", "".join(plans))
 
 
-def test_an_empty_table_gives_no_rows(documents):
-    assert rows(line_dedup.dedup_lines(documents([]))) == []
+@BOTH_FORMS
+def test_an_empty_table_gives_no_rows(documents, use_numpy):
+    assert rows(line_dedup.dedup_lines(documents([]), use_numpy=use_numpy)) == []
