@@ -63,7 +63,9 @@ class WindowPass:
         self._states = states = model["embedding"].take(inputs, axis=0)
         states += model["position"]
         self._latest = states[:, -stride:].reshape(-1, width)
-        self._queries = (self._latest @ model["query_key"]).reshape(-1, stride, width)
+        # Unscaled scores would saturate within a few steps, after which attention learns no more.
+        self._query_key = model["query_key"] / width
+        self._queries = (self._latest @ self._query_key).reshape(-1, stride, width)
         self._keys = np.ascontiguousarray(states.transpose(0, 2, 1))
         self._attention = attention = self._queries @ self._keys
         np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
@@ -107,13 +109,13 @@ class WindowPass:
         d_queries = (d_scores @ states).reshape(-1, width)
         d_states = attention.transpose(0, 2, 1) @ d_context
         d_states += d_scores.transpose(0, 2, 1) @ self._queries
-        d_latest = d_queries @ model["query_key"].T.copy()
+        d_latest = d_queries @ self._query_key.T.copy()
         d_latest += d_hidden
         d_states[:, -stride:] += d_latest.reshape(-1, stride, width)
         parts = {
             "embedding": _sum_by_row(d_states, self._inputs, len(model["embedding"])),
             "position": d_states.sum(axis=0),
-            "query_key": self._outer_sum(self._latest, d_queries),
+            "query_key": self._outer_sum(self._latest, d_queries) / width,
             "value": self._outer_sum(self._context, d_hidden),
             "output": self._outer_sum(scaled_hidden, errors) * self._prior,
             "bias": scale @ errors * self._prior,

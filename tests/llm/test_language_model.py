@@ -44,7 +44,7 @@ def model(encoded, vocabulary):
     """Trained on phrases whose last word repeats the word before the previous one."""
     random = Random(9)
     texts = [" ".join(f"{c} is {c} ." for c in random.choices(COLOURS, k=50)) for _ in range(900)]
-    return fit_language_model(encoded([*texts, None]), vocabulary, SMALL, 2, 2, 50_000)
+    return fit_language_model(encoded([*texts, None]), vocabulary, SMALL, 5, 2, 50_000)
 
 
 @pytest.mark.parametrize("frequent_words", [1, 8, 1 << 21])
