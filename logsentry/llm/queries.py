@@ -48,7 +48,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, or nearly repeat, an earlier line."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return dedup_lines(documents, use_numpy=True).select(
+    return dedup_lines(documents).select(
         "doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text"
     )
 
