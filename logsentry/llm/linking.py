@@ -71,10 +71,11 @@ class Linker:
         return connected_components(to_pivots.unionByName(in_tiles))
 
     def tiles(self, members: DataFrame) -> DataFrame:
-        """`(tile, is_left, is_right, node, size, elements)`: each two candidates meet in one tile.
+        """`(tile, is_left, is_right, node, size, elements, right_pivot)` for all candidates.
 
-        Within a tile, the `elements` of two nodes differ as much as their sets do. In some tiles,
-        all nodes are on both sides.
+        Each two candidates face each other in one tile, where their `elements` differ as much as
+        their sets do. In some tiles, all nodes are on both sides. If all on the right link to one
+        pivot, that is the tile's `right_pivot`.
         """
         members = _distinct_buckets(members)
         sides = self._compare_with_pivots(members).withColumn("standing", F.lit(_UNLINKED))
@@ -114,7 +115,7 @@ class Linker:
 
     def _tiles(self, members: DataFrame, sides: DataFrame) -> DataFrame:
         seats = _seats(_meetings(members, sides.drop("elements")), self.tile_nodes)
-        columns = ["tile", "is_left", "is_right", "node"]
+        columns = ["tile", "is_left", "is_right", "right_pivot", "node"]
         near = seats.where("shares_pivot").join(sides, "node")
         far = self.as_set(seats.where("NOT shares_pivot").join(self.items, "node"), "item")
         return near.select(*columns, "size", "elements").union(
@@ -170,17 +171,18 @@ def _seats(meetings: DataFrame, tile_nodes: int) -> DataFrame:
     def slices(of_lower: Column) -> Column:
         return F.when(of_lower, F.col("lower")).otherwise(F.col("higher"))
 
-    own = F.xxhash64(side, F.pmod(F.xxhash64("node"), slices(side < other)))
-    facing = F.xxhash64(other, "other_slice")
+    own = F.array(side, F.pmod(F.xxhash64("node"), slices(side < other)))
+    facing = F.array(other, "other_slice")
     return (
         meetings.join(stage(meetings.groupBy("meeting").agg(*counts)), "meeting")
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices(other < side) - 1)))
         .select(
             _unordered(own, facing).alias("tile"),
-            (own <= facing).alias("is_left"),
-            (own >= facing).alias("is_right"),
+            (own >= facing).alias("is_left"),
+            (own <= facing).alias("is_right"),
             "node",
             "shares_pivot",
+            "right_pivot",
         )
     )
 
@@ -204,6 +206,14 @@ def _meetings(members: DataFrame, sides: DataFrame) -> DataFrame:
     shares_pivot = F.col("pivot") == F.col("other_pivot")
     is_open = ~shares_pivot | (F.col("standing") + F.col("other_standing") >= _LINKED + _UNLINKED)
     has_company = (F.col("first_node") != F.col("node")) | (F.col("last_node") != F.col("node"))
+
+    def describe(pivot: str, standing: str) -> tuple[Column, Column]:
+        """A side's number, which puts unlinked sides on the left, and the pivot that unites it."""
+        number = F.col(standing) * (1 << 61) + F.shiftrightunsigned(F.xxhash64(pivot), 3)
+        return number, F.when(F.col(standing) == _LINKED, F.col(pivot))
+
+    side, own_pivot = describe("pivot", "standing")
+    other, other_pivot = describe("other_pivot", "other_standing")
     return (
         placed.join(present, ["bucket", "role"])
         .where(is_open & has_company)
@@ -211,8 +221,9 @@ def _meetings(members: DataFrame, sides: DataFrame) -> DataFrame:
             "node",
             "size",
             shares_pivot.alias("shares_pivot"),
-            F.xxhash64("pivot", "standing").alias("side"),
-            F.xxhash64("other_pivot", "other_standing").alias("other"),
+            side.alias("side"),
+            other.alias("other"),
+            F.when(side < other, own_pivot).otherwise(other_pivot).alias("right_pivot"),
         )
         .distinct()
     )

@@ -14,17 +14,24 @@ _SHINGLES_PER_PRODUCT = 4096
 
 
 def links_by_join(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """All links as `(node, neighbour)`, in built-in functions alone."""
-    left = tiles.where("is_left").select("tile", "node", "size", "elements")
-    right = tiles.where("is_right").select("tile", "node", "size", "elements", "is_left")
-    right = right.toDF("tile", "neighbour", "other_size", "others", "is_mirrored")
+    """`(node, neighbour)` links that connect what all links would, in built-in functions alone."""
     n_own, n_others = F.size("elements").cast("long"), F.size("others")
     sizes = F.col("size") + F.col("other_size")
     is_new = ~F.col("is_mirrored") | (F.col("node") < F.col("neighbour"))
     may_link = is_new & is_within(F.abs(n_own - n_others), sizes, threshold)
     distance = n_own + n_others - 2 * F.size(F.array_intersect("elements", "others"))
     is_link = F.when(may_link, is_within(distance, sizes, threshold))
-    return left.join(right.hint("merge"), "tile").where(is_link).select("node", "neighbour")
+
+    def compare(seats: DataFrame, how: str) -> DataFrame:
+        left = seats.where("is_left").select("tile", "node", "size", "elements", "right_pivot")
+        right = seats.where("is_right").select("tile", "node", "size", "elements", "is_left")
+        right = right.toDF("other_tile", "neighbour", "other_size", "others", "is_mirrored")
+        return left.join(right.hint("merge"), (F.col("tile") == F.col("other_tile")) & is_link, how)
+
+    # The first link into a side that is connected already says all there is to say.
+    is_connected = F.col("right_pivot").isNotNull()
+    to_groups = compare(tiles.where(is_connected), "left_semi").select("node", "right_pivot")
+    return compare(tiles.where(~is_connected), "inner").select("node", "neighbour").union(to_groups)
 
 
 def spanning_links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
