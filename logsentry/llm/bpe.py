@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logsentry.llm import batches
 from logsentry.llm.corpus import texts
-from logsentry.llm.pieces import PieceEncoder
+from logsentry.llm.pieces import PieceEncoder, cut_into_pieces
 
 # The pre-tokens of the GPT-2 family: contractions, letters, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -133,11 +133,15 @@ class _ChunkEncoder:
             raise ValueError("the overlap must be between 1 and the chunk size")
         self._vocabulary, self._chunk_chars, self._overlap = vocabulary, chunk_chars, overlap
         self._round_trip = round_trip
-        self._encode = PieceEncoder(lambda new: (vocabulary.merge(p.encode()) for p in new))
+
+        def ids_of(piece: str) -> list[int]:
+            return [i for part in _PRE_TOKEN.findall(piece) for i in vocabulary.merge(part.encode())]
+
+        self._encode = PieceEncoder(lambda pieces: map(ids_of, pieces))
 
     def encode_whole(self, batch: pa.RecordBatch) -> dict:
-        pieces = [_PRE_TOKEN.findall(text) for text in batches.python_strings(batch["text"])]
-        return self._finished(batch["doc_id"], self._ids(pieces))
+        ids, bounds = self._encode(*cut_into_pieces(batch["text"]))
+        return self._finished(batch["doc_id"], batches.pack_lists(ids, bounds))
 
     def cut(self, batch: pa.RecordBatch) -> dict:
         step, whole = self._chunk_chars, batches.python_strings(batch["text"])

@@ -1,16 +1,35 @@
 """Encoding the pieces of a text, such as words, without encoding a frequent one twice."""
 
+import string
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from logsentry.llm.batches import python_strings, unpack_strings
+from logsentry.llm.batches import pack_strings, python_strings, unpack_strings
 
 _CACHE_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 130
 
+_LETTERS = string.ascii_letters.encode()
+_VISIBLE = bytes(range(0x21, 0x7F))
+# First bytes of the characters from U+00C0 to U+07FF, none of which is white space.
+_TWO_BYTE_LEADS = bytes(range(0xC3, 0xE0))
+_PUNCTUATION = b".,!?;:%$&#*"
+
+
+def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a byte-level BPE's pre-token ends whatever the context, as after a word.
+
+    Returns the pieces and each text's bounds among them. A piece may hold several pre-tokens.
+    """
+    data, bounds = unpack_strings(texts)
+    is_cut = _certain_boundaries(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack_strings(data, cuts), np.searchsorted(cuts, bounds)
+
 
 class PieceEncoder:
     """Wraps a function from pieces to their ids with a cache of bounded size, one per task."""
@@ -36,3 +55,14 @@ class PieceEncoder:
         by_piece = pa.array(packed, pa.large_binary())
         data, byte_bounds = unpack_strings(by_piece.take(coded.indices))
         return np.frombuffer(data, np.int32), byte_bounds[bounds] // 4
+
+
+def _certain_boundaries(data: bytes) -> np.ndarray:
+    def among(codes: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(code in codes for code in range(256))), bool)
+
+    is_cut, is_space = np.zeros(len(data) + 1, bool), among(b" ")
+    is_cut[1:-1] = among(_VISIBLE)[:-1] & is_space[1:]
+    is_cut[2:-1] |= among(_TWO_BYTE_LEADS)[:-2] & is_space[2:]
+    is_cut[1:-1] |= among(_LETTERS)[:-1] & among(_PUNCTUATION)[1:]
+    return is_cut

@@ -1,7 +1,6 @@
 """Fast encoding of whole batches with a tokenizer of the `tokenizers` library."""
 
 import os
-import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain, pairwise
@@ -10,14 +9,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from logsentry.llm.batches import bounds_of, pack_strings, unpack_strings
-from logsentry.llm.pieces import PieceEncoder
-
-_LETTERS = string.ascii_letters.encode()
-_VISIBLE = bytes(range(0x21, 0x7F))
-# First bytes of the characters from U+00C0 to U+07FF, none of which is white space.
-_TWO_BYTE_LEADS = bytes(range(0xC3, 0xE0))
-_PUNCTUATION = b".,!?;:%$&#*"
+from logsentry.llm.batches import bounds_of
+from logsentry.llm.pieces import PieceEncoder, cut_into_pieces
 
 
 class SubwordEncoder:
@@ -41,11 +34,9 @@ class SubwordEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, end to end, and the bounds of each text's ids."""
-        data, bounds = unpack_strings(texts)
-        is_cut = _certain_boundaries(data) if self._may_cut else np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        return self._encode(pack_strings(data, cuts), np.searchsorted(cuts, bounds))
+        if self._may_cut:
+            return self._encode(*cut_into_pieces(texts))
+        return self._encode(texts, np.arange(len(texts) + 1))
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
@@ -76,17 +67,6 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def _certain_boundaries(data: bytes) -> np.ndarray:
-    def among(codes: bytes) -> np.ndarray:
-        return np.frombuffer(data.translate(bytes(code in codes for code in range(256))), bool)
-
-    is_cut, is_space = np.zeros(len(data) + 1, bool), among(b" ")
-    is_cut[1:-1] = among(_VISIBLE)[:-1] & is_space[1:]
-    is_cut[2:-1] |= among(_TWO_BYTE_LEADS)[:-2] & is_space[2:]
-    is_cut[1:-1] |= among(_LETTERS)[:-1] & among(_PUNCTUATION)[1:]
-    return is_cut
-
-
 def _allows_cuts(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
@@ -96,7 +76,7 @@ def _allows_cuts(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and not any(
             (token.lstrip or token.rstrip or token.single_word)
-            or _certain_boundaries(token.content.encode()).any()
+            or len(cut_into_pieces(pa.array([token.content]))[0]) > 1
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
