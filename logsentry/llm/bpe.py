@@ -8,13 +8,13 @@ stitched at a boundary in their overlap that both find. Each pre-token is then m
 from base64 import b64decode
 from dataclasses import dataclass
 from functools import cached_property
-from heapq import heapify, heappop, heappush
 from itertools import chain
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,30 +41,6 @@ class Vocabulary:
         with open(path, "rb") as lines:
             return cls({b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of a pre-token: neighbours are joined, lowest rank first, then leftmost."""
-        ranks, size = self.ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        rank_of = ranks.get
-        stops, previous = list(range(1, size + 2)), list(range(-1, size))
-        pairs = [
-            (rank, start, start + 1, start + 2)
-            for start in range(size - 1)
-            if (rank := rank_of(piece[start : start + 2])) is not None
-        ]
-        heapify(pairs)
-        while pairs:
-            _, start, middle, stop = heappop(pairs)
-            if stops[start] != middle or stops[middle] != stop:
-                continue
-            stops[start], stops[middle], previous[stop] = stop, 0, start
-            if start and (rank := rank_of(piece[previous[start] : stop])) is not None:
-                heappush(pairs, (rank, previous[start], start, stop))
-            if stop < size and (rank := rank_of(piece[start : stops[stop]])) is not None:
-                heappush(pairs, (rank, start, stop, stops[stop]))
-        return [ranks[piece[start:stop]] for start, stop in enumerate(stops[:size]) if stop]
-
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """For each run of ids, the tokens' raw bytes, end to end."""
         data, token_bounds = batches.unpack_strings(self.tokens.take(ids))
@@ -133,9 +109,13 @@ class _ChunkEncoder:
             raise ValueError("the overlap must be between 1 and the chunk size")
         self._vocabulary, self._chunk_chars, self._overlap = vocabulary, chunk_chars, overlap
         self._round_trip = round_trip
+        # With a pattern that matches everything, the library only merges what it is given.
+        merger = tiktoken.Encoding(
+            "merger", pat_str=r"(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
+        )
 
         def ids_of(piece: str) -> list[int]:
-            return [i for part in _PRE_TOKEN.findall(piece) for i in vocabulary.merge(part.encode())]
+            return [i for part in _PRE_TOKEN.findall(piece) for i in merger.encode_ordinary(part)]
 
         self._encode = PieceEncoder(lambda pieces: map(ids_of, pieces))
 
