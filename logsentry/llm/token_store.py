@@ -167,7 +167,7 @@ def write_token_store(
         index = _by_index_part(places.drop("file"), n_parts).applyInArrow(
             lambda part: _write_index(part, uri), "part int, file string, n_keys long"
         )
-        store = TokenStore(uri, id_type, _listing(shards, n_shards), _listing(index, n_parts))
+        store = TokenStore(uri, id_type, _listing(shards), _listing(index, n_parts))
     location.publish_text(MANIFEST, json.dumps(asdict(store)))
     return store
 
@@ -178,9 +178,10 @@ def open_token_store(spark: SparkSession, folder: str) -> TokenStore:
     return TokenStore(**{**json.loads(location.read_text(MANIFEST)), "folder": location.uri()})
 
 
-def _listing(files: DataFrame, count: int) -> list[tuple[str | None, int]]:
-    """From at most `count` rows of (number, name, size), a list by number."""
+def _listing(files: DataFrame, at_least: int = 1) -> list[tuple[str | None, int]]:
+    """From one row of (number, name, size) per file, a list by number."""
     written = {number: (name, size) for number, name, size in files.collect()}
+    count = max(at_least, 1 + max(written, default=0))
     return [written.get(number, (None, 0)) for number in range(count)]
 
 
