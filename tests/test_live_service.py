@@ -1,5 +1,7 @@
 """The live service as it is run day after day. The attacks are made up for the tests."""
 
+from threading import current_thread, main_thread
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ def test_a_batch_touches_no_more_rows_after_a_hundred_times_the_history(
         touched, scan, write = [], Table._scan, Table._write
 
         def counted(rows):
-            touched.append(rows.count())
+            # Batches run in other threads. This one only reads the result that the job returns.
+            if current_thread() is not main_thread():
+                touched.append(rows.count())
             return rows
 
         job(spark, feed.path, output.root)
@@ -43,8 +47,7 @@ def test_a_batch_touches_no_more_rows_after_a_hundred_times_the_history(
             patch.setattr(Table, "_scan", lambda *args: counted(scan(*args)))
             patch.setattr(Table, "_write", lambda t, rows, base: write(t, counted(rows), base))
             job(spark, feed.path, output.root)
-        # The last scans are of the whole result, which the job returns.
-        return sorted(touched[: -2 if job is detection.stream_detection else -1])
+        return sorted(touched)
 
     feed.deliver(**attacks_on([0]))
     early = rows_touched_by(0)
