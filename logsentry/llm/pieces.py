@@ -2,15 +2,15 @@
 
 import string
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from logsentry.llm.batches import pack_strings, python_strings, unpack_strings
 
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+_CACHE_BYTES = 32 << 20
 
 _LETTERS = string.ascii_letters.encode()
 _VISIBLE = bytes(range(0x21, 0x7F))
@@ -32,30 +32,44 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceEncoder:
-    """Wraps a function from pieces to their ids with a cache of bounded size, one per task."""
+    """Wraps a function from pieces to their ids with a cache of bounded size, one per task.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
+    The cache is two Arrow arrays, so a piece becomes a Python string only when it is new.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
         self._encode = encode
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
+        self._forget()
 
     def __call__(self, pieces: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the pieces of texts and each text's bounds among them, to ids and their bounds."""
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        cache, coded = self._cache, pieces.dictionary_encode()
-        known = python_strings(coded.dictionary)
-        packed = list(map(cache.get, known))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        new = [known[place] for place in missing]
-        for place, piece, ids in zip(missing, new, self._encode(new)):
-            packed[place] = cache[piece] = array("i", ids).tobytes()
-        # A character can come to several ids, so this is only an estimate.
-        self._cache_bytes += _BYTES_PER_ENTRY * len(new) + 4 * sum(map(len, new))
-        by_piece = pa.array(packed, pa.large_binary())
-        data, byte_bounds = unpack_strings(by_piece.take(coded.indices))
+        if self._known.nbytes + self._packed_ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string())
+        # The hash table is built of the batch's pieces, which are fewer than the known ones.
+        asked_as = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        data, byte_bounds = unpack_strings(self._packed_ids.take(places).take(coded.indices))
         return np.frombuffer(data, np.int32), byte_bounds[bounds] // 4
 
+    def _learn(self, pieces: pa.Array) -> None:
+        ids, bounds = array("i"), [0]
+        for own in self._encode(python_strings(pieces)):
+            ids.fromlist(own)
+            bounds.append(len(ids))
+        packed = pack_strings(ids.tobytes(), ids.itemsize * np.array(bounds), pa.binary())
+        self._known = pa.concat_arrays([self._known, pieces])
+        self._packed_ids = pa.concat_arrays([self._packed_ids, packed.cast(pa.large_binary())])
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._packed_ids = pa.array([], pa.large_binary())
+
 
 def _certain_boundaries(data: bytes) -> np.ndarray:
     def among(codes: bytes) -> np.ndarray:
