@@ -2,7 +2,6 @@
 
 from unittest.mock import patch
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
