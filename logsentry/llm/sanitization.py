@@ -35,14 +35,13 @@ def sanitize(
     protected_terms: Collection[str] = (),
     strictness: float = 1.25,
     context_terms: int = 16,
-    min_texts: int = 2,
 ) -> DataFrame:
     """`(doc_id, spans, clean_text)` for every row.
 
     Terms are runs of ASCII letters, digits and any non-ASCII characters, with A-Z in lower case.
     The entities are the direct identifiers and the single words in `protected_terms`; each becomes
     its kind in brackets. A term co-occurs with an entity if it is among the `context_terms` on
-    either side of it, and it takes `min_texts` different texts to show a disclosure. Throughout the
+    either side of it, and a single text is enough to show a disclosure. Throughout the
     documents where they co-occur, a disclosing term is generalised to its first three characters
     and `*`, or becomes `[term]` if it is too short for that or would still disclose. Documents
     without an entity are never changed.
@@ -61,7 +60,7 @@ def sanitize(
         reader.contexts,
         f"{_KEY}, entity string, term string",
     )
-    disclosing = _disclosing_terms(rows, contexts, strictness, min_texts)
+    disclosing = _disclosing_terms(rows, contexts, strictness)
     rewrite = batches.batch_udf(reader.rewrite, f"spans {_SPANS}, clean_text string")
     rewritten = attach(suspects, disclosing).select("doc_id", rewrite("text", "terms").alias("new"))
     untouched = rows.where(~may_hold_entity).select(
@@ -71,16 +70,10 @@ def sanitize(
 
 
 @staged
-def _disclosing_terms(
-    rows: DataFrame, contexts: DataFrame, strictness: float, min_texts: int
-) -> DataFrame:
+def _disclosing_terms(rows: DataFrame, contexts: DataFrame, strictness: float) -> DataFrame:
     """Per document `key`, the `terms` and generalised terms that disclose one of its entities."""
     contexts = stage(contexts)
-    pairs = stage(
-        contexts.groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("key.text_hash").alias("n_texts"))
-        .where(F.col("n_texts") >= min_texts)
-    )
+    pairs = stage(contexts.groupBy("entity", "term").agg(F.count("*").alias("n_both")))
     entities = pairs.where(F.col("term") == _ANY_TERM).select(
         "entity", F.col("n_both").alias("n_entity")
     )

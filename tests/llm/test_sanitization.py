@@ -50,7 +50,7 @@ def test_terms_that_give_a_person_away_are_generalised_or_removed(documents):
     assert [cleaned[number] for number in range(len(cleaned))] == [
         "The Kow* [term] office: [email]. Kow*!",
         "The Kow*/[term] office: [email]. Kow*!",
-        *["The unique office: [email]"] * 2,
+        *["The [term] office: [email]"] * 2,
         *others,
     ]
 
@@ -58,9 +58,17 @@ def test_terms_that_give_a_person_away_are_generalised_or_removed(documents):
 @pytest.mark.parametrize(("strictness", "term"), [(1.3, "rash"), (1.4, "[term]")])
 def test_the_threshold_is_the_entity_s_information_over_the_strictness(documents, strictness, term):
     # Of 32 documents, 2 name the illness and 4 the term: IC is 4 bits and PMI is 3.
+    # The word "a" stands only beside the illness, so its PMI is all 4 bits.
     texts = ["Pox rash a", "pox rash b", "rash c", "rash d", *["well"] * 28]
     cleaned = by_key(sanitize(documents(texts), ["POX"], strictness), "doc_id", "clean_text")
-    assert (cleaned[0], cleaned[2]) == (f"[protected] {term} a", "rash c")
+    assert (cleaned[0], cleaned[2]) == (f"[protected] {term} [term]", "rash c")
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_single_text_shows_a_disclosure(documents, copies):
+    texts = [*["Ask Kowalczyk: ann@example.org"] * copies, *["Ask us"] * 200]
+    cleaned = by_key(sanitize(documents(texts)), "doc_id", "clean_text")
+    assert set(cleaned.values()) == {"Ask [term]: [email]", "Ask us"}
 
 
 def test_odd_and_very_long_rows(documents):
