@@ -6,14 +6,12 @@ c carries: PMI(c; t) >= IC(c) / strictness. The probabilities are shares of the
 """
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsentry.llm import batches
@@ -26,41 +24,36 @@ _TERM = re.compile(f"[^{re.escape(_SEPARATORS.decode())}]+")
 _STEM_CHARS = 3
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _KEY = "key struct<doc_id: long, text_hash: long>"
-# Stands beside every entity, so that its count is the number of documents with that entity.
-_ANY_TERM = ""
+_LOW_BITS = (1 << 32) - 1
 
 
 def sanitize(
-    documents: DataFrame,
-    protected_terms: Collection[str] = (),
-    strictness: float = 1.25,
-    context_terms: int = 16,
+    documents: DataFrame, protected_terms: Collection[str] = (), strictness: float = 1.25
 ) -> DataFrame:
     """`(doc_id, spans, clean_text)` for every row.
 
     Terms are runs of ASCII letters, digits and any non-ASCII characters, with A-Z in lower case.
     The entities are the direct identifiers and the single words in `protected_terms`; each becomes
-    its kind in brackets. A term co-occurs with an entity if it is among the `context_terms` on
-    either side of it, and a single text is enough to show a disclosure. Throughout the
-    documents where they co-occur, a disclosing term is generalised to its first three characters
-    and `*`, or becomes `[term]` if it is too short for that or would still disclose. Documents
-    without an entity are never changed.
+    its kind in brackets. A term co-occurs with an entity wherever both stand in one document, and a
+    single text is enough to show a disclosure. In every document that holds the entity, a
+    disclosing term is generalised to its first three characters and `*`, or becomes `[term]` if it
+    is too short for that or would still disclose. Documents without an entity are never changed.
 
     `spans` lists `(kind, start, end)` in code points, by start and then in the order email, ip,
     card, phone, protected, term; kinds may overlap. A null text counts as empty. Repeated rows each
     count as a document and get their row. An empty table gives no rows.
     """
     rows = texts(documents)
-    reader = _Reader(protected_terms, context_terms)
+    reader = _Reader(protected_terms)
     hints = [HINT_PATTERN, *(f"(?i:{term})" for term in sorted(reader.protected))]
     may_hold_entity = F.col("text").rlike("|".join(hints))
     suspects = rows.where(may_hold_entity)
-    contexts = batches.map_batches(
+    contents = batches.map_batches(
         suspects.select(document_key().alias("key"), "text"),
-        reader.contexts,
-        f"{_KEY}, entity string, term string",
+        reader.contents,
+        f"{_KEY}, entities array<string>, terms array<string>",
     )
-    disclosing = _disclosing_terms(rows, contexts, strictness)
+    disclosing = _disclosing_terms(rows, contents, strictness)
     rewrite = batches.batch_udf(reader.rewrite, f"spans {_SPANS}, clean_text string")
     rewritten = attach(suspects, disclosing).select("doc_id", rewrite("text", "terms").alias("new"))
     untouched = rows.where(~may_hold_entity).select(
@@ -70,44 +63,72 @@ def sanitize(
 
 
 @staged
-def _disclosing_terms(rows: DataFrame, contexts: DataFrame, strictness: float) -> DataFrame:
+def _disclosing_terms(rows: DataFrame, contents: DataFrame, strictness: float) -> DataFrame:
     """Per document `key`, the `terms` and generalised terms that disclose one of its entities."""
-    contexts = stage(contexts)
-    pairs = stage(contexts.groupBy("entity", "term").agg(F.count("*").alias("n_both")))
-    entities = pairs.where(F.col("term") == _ANY_TERM).select(
-        "entity", F.col("n_both").alias("n_entity")
+    information = F.log2(rows.count() / F.col("n_entity"))
+
+    def discloses(n_both: Column) -> Column:
+        mutual_information = information + F.log2(n_both / F.col("n_term"))
+        return (mutual_information > 0) & (mutual_information * strictness >= information)
+
+    contents = stage(contents).withColumn("text_hash", F.col("key.text_hash"))
+    distinct_texts = stage(
+        contents.groupBy("text_hash").agg(
+            F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("entities", "terms"))
+        )
     )
-    terms = stage(
+    term_counts = stage(
         batches.map_batches(rows, _document_counts, "term string, n long", batches.LARGE_BATCH)
         .groupBy("term")
         .agg(F.sum("n").alias("n_term"))
     )
-    information = F.log2(rows.count() / F.col("n_entity"))
-    mutual_information = information + F.log2(F.col("n_both") / F.col("n_term"))
+    terms = distinct_texts.select("text_hash", F.explode("terms").alias("term"))
+    # A pair that fails with the most documents it could share cannot pass with its true count.
+    candidates = stage(
+        terms.join(term_counts.hint("shuffle_hash"), "term")
+        .join(_mentions(distinct_texts), "text_hash")
+        .where(discloses(F.least("n_entity", "n_term")))
+    )
     disclosures = stage(
-        pairs.join(entities, "entity")
-        .join(terms, "term")
-        .where((mutual_information > 0) & (mutual_information * strictness >= information))
+        candidates.groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.sum("copies").alias("n_both"))
+        .where(discloses(F.col("n_both")))
         .select("entity", "term")
     )
-    found = contexts.join(disclosures, ["entity", "term"])
-    return found.groupBy("key").agg(F.collect_set("term").alias("terms"))
+    found = candidates.join(disclosures, ["entity", "term"])
+    found = stage(found.groupBy("text_hash").agg(F.collect_set("term").alias("terms")))
+    return contents.select("key", "text_hash").distinct().join(found, "text_hash").drop("text_hash")
 
 
-def _document_counts(batch: pa.RecordBatch) -> dict:
-    """In how many of a batch's documents each term and each generalised term occurs."""
-    words = batches.split_words(batch["text"], _SEPARATORS)
+def _mentions(distinct_texts: DataFrame) -> DataFrame:
+    """Each text's entities, with the number of documents that hold them as `n_entity`.
+
+    Entities that stand in no other text all have the same counts, so one stands in for them. A long
+    list of addresses is therefore not multiplied by its terms.
+    """
+    mentions = distinct_texts.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    counts = stage(mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
+    stand_in = F.concat(F.lit("#"), F.col("text_hash").cast("string"))
+    entity = F.when(F.col("n_entity") == F.col("copies"), stand_in).otherwise(F.col("entity"))
+    return stage(mentions.join(counts, "entity").withColumn("entity", entity).distinct())
+
+
+def _occurrences(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The terms and generalised terms of some texts, and each `text << 32 | term` that occurs."""
+    words = batches.split_words(column, _SEPARATORS)
     terms = words.values.dictionary_encode()
     stems = pc.utf8_slice_codeunits(terms.dictionary, 0, _STEM_CHARS)
     stems = pc.binary_join_element_wise(stems, "*", "").dictionary_encode()
-    low_bits = (1 << 32) - 1
     with_term = batches.distinct(batches.owners_of(words.bounds) << 32 | terms.indices.to_numpy())
-    stem_numbers = stems.indices.to_numpy()[with_term & low_bits]
-    with_stem = batches.distinct(with_term & ~low_bits | stem_numbers)
-    return {
-        "term": pa.concat_arrays([terms.dictionary, stems.dictionary]),
-        "n": np.concatenate([np.bincount(with_term & low_bits), np.bincount(with_stem & low_bits)]),
-    }
+    stem_numbers = stems.indices.to_numpy()[with_term & _LOW_BITS] + len(terms.dictionary)
+    with_stem = batches.distinct(with_term & ~_LOW_BITS | stem_numbers)
+    return pa.concat_arrays([terms.dictionary, stems.dictionary]), np.append(with_term, with_stem)
+
+
+def _document_counts(batch: pa.RecordBatch) -> dict:
+    """In how many of a batch's documents each term and each generalised term occurs."""
+    terms, pairs = _occurrences(batch["text"])
+    return {"term": terms, "n": np.bincount(pairs & _LOW_BITS)}
 
 
 def _generalized(term: str) -> str:
@@ -121,28 +142,23 @@ def _lower(text: str) -> str:
 class _Reader:
     """Finds the entities and the other terms of single texts."""
 
-    def __init__(self, protected_terms: Collection[str], context_terms: int) -> None:
+    def __init__(self, protected_terms: Collection[str]) -> None:
         self.protected = {_lower(term) for term in protected_terms}
         if not all(map(_TERM.fullmatch, self.protected)):
             raise ValueError("each protected term must be a single word")
-        self._reach = context_terms
 
-    def contexts(self, batch: pa.RecordBatch) -> dict:
-        rows, entities, terms = [], [], []
+    def contents(self, batch: pa.RecordBatch) -> dict:
+        """The distinct entities and terms of each document that has an entity."""
+        entities = {}
         for row, text in enumerate(map(_lower, batches.python_strings(batch["text"]))):
-            mentions, words = self._read(text)
-            starts, nearby = [word.start() for word in words], defaultdict(set)
-            for _, start, end in mentions:
-                place = bisect_left(starts, start)
-                around = words[max(place - self._reach, 0) : place + self._reach]
-                nearby[text[start:end]].update(word[0] for word in around)
-            for entity, near in nearby.items():
-                near = {_ANY_TERM, *near, *map(_generalized, near)}
-                rows += [row] * len(near)
-                entities += [entity] * len(near)
-                terms += near
-        keys = batch["key"].take(np.array(rows, np.int64))
-        return {"key": keys, "entity": entities, "term": terms}
+            if mentions := self._entities(text):
+                entities[row] = sorted({text[start:end] for _, start, end in mentions})
+        holders = batch.take(np.array(list(entities), np.int64))
+        terms, pairs = _occurrences(holders["text"])
+        pairs.sort()
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(holders) + 1))
+        terms = batches.pack_lists(terms.take(pairs & _LOW_BITS), bounds)
+        return {"key": holders["key"], "entities": list(entities.values()), "terms": terms}
 
     def rewrite(self, originals: pa.Array, disclosing: pa.Array) -> list[dict]:
         pairs = zip(batches.python_strings(originals), disclosing.to_pylist())
@@ -161,13 +177,17 @@ class _Reader:
             done = max(done, end)
         return {"spans": spans, "clean_text": "".join(parts) + text[done:]}
 
+    def _entities(self, text: str) -> list[Span]:
+        words = _TERM.finditer(text) if self.protected else ()
+        protected = [Span("protected", *word.span()) for word in words if word[0] in self.protected]
+        return find_identifiers(text) + protected
+
     def _read(self, text: str) -> tuple[list[Span], list[re.Match]]:
         """The mentions of entities in a lower-cased text and, if there are any, its other terms."""
-        mentions = find_identifiers(text)
-        if not mentions and not self.protected:
+        mentions = self._entities(text)
+        if not mentions:
             return [], []
-        words = list(_TERM.finditer(text))
-        mentions += [Span("protected", *word.span()) for word in words if word[0] in self.protected]
+        words = _TERM.finditer(text)
         covered = bytearray(len(text))
         for _, start, end in mentions:
             covered[start:end] = b"\1" * (end - start)

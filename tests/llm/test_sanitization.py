@@ -2,6 +2,8 @@
 
 import re
 from hashlib import sha256
+from math import log2
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -71,6 +73,38 @@ def test_a_single_text_shows_a_disclosure(documents, copies):
     assert set(cleaned.values()) == {"Ask [term]: [email]", "Ask us"}
 
 
+def test_a_term_discloses_however_far_from_the_entity_it_stands(documents):
+    filler = "and so on " * 30
+    near = [f"Kowalczyk{gap}ann@example.org" for gap in " /"]
+    far = [f"Kowalczyk {filler}ann@example.org", f"Nowak {filler}bob@example.org"]
+    cleaned = by_key(sanitize(documents([*far, *near, *[filler] * 40])), "doc_id", "clean_text")
+    assert cleaned[0] == cleaned[1] == f"[term] {filler}[email]"
+
+
+def test_term_spans_equal_a_test_of_every_pair(documents):
+    random = Random(3)
+    people = [f"p{number}" for number in range(40)]
+    texts = [
+        [f"w{int(random.paretovariate(0.6))}" for _ in range(40)]
+        + random.sample(people, random.choice([0, 0, 1, 3]))
+        for _ in range(100)
+    ]
+    texts += [*texts[:10], ["@"]]
+
+    def share(*words):
+        return sum(all(word in text for word in words) for text in texts) / len(texts)
+
+    def discloses(term, entity):
+        mutual = log2(share(term, entity) / share(term) / share(entity))
+        return term not in people and mutual * 1.25 >= -log2(share(entity))
+
+    joined = [" ".join(text) for text in texts]
+    spans = by_key(sanitize(documents(joined), people), "doc_id", "spans")
+    for number, text in enumerate(texts):
+        found = [joined[number][s["start"] : s["end"]] for s in spans[number] if s["kind"] == "term"]
+        assert found == [t for t in text if any(discloses(t, p) for p in people if p in text)]
+
+
 def test_odd_and_very_long_rows(documents):
     long = "a" * 500_000 + " @ " + "7" * 100_000 + ".1.1.1 "
     rows = [(None, "192.0.2.1"), *enumerate(ODD_TEXTS), *[(9, long + "+378282246310005")] * 2]
