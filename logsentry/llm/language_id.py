@@ -2,10 +2,11 @@
 
 The blended spectrum presence kernel counts the character n-grams, of every length up to a limit,
 that two texts share, divided by the geometric mean of their own counts (Ionescu, Popescu and
-Cahill, 2014). N-grams are told apart by a 16-bit hash. The Nyström method restricts the solution to
+Cahill, 2014). N-grams are told apart by a 64-bit hash. The Nyström method restricts the solution to
 a few landmark texts, so that training only sums small matrices across the cluster.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,22 +24,52 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _LETTER = r"\p{L}"
-_HASH_BITS = 16
-_TEXTS_PER_PRODUCT = 16
+_WEIGHTS_PER_HOLDER = 8
 _MIN_LANDMARKS_PER_LANGUAGE = 4
 
 
+class Landmarks:
+    """The sorted distinct `grams` of some texts and, for each, the texts that hold it."""
+
+    def __init__(self, gram_sets: Sequence[np.ndarray]) -> None:
+        self.sizes = np.array([len(grams) for grams in gram_sets], np.int64)
+        grams = np.concatenate([np.zeros(0, np.uint64), *gram_sets])
+        self.grams, self.n_holders = np.unique(grams, return_counts=True)
+        self._starts = batches.bounds_of(self.n_holders)
+        owners = batches.owners_of(batches.bounds_of(self.sizes))
+        self._holders = owners[np.argsort(grams)].astype(np.min_scalar_type(len(gram_sets)))
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The places of those n-grams that some landmark holds."""
+        places = np.searchsorted(self.grams, grams)
+        return places[self.grams.take(places, mode="clip") == grams]
+
+    def overlaps(self, places: np.ndarray) -> np.ndarray:
+        """How many of those n-grams each landmark holds, over the root of its own number."""
+        counts = self.n_holders[places]
+        entries = self._starts[places].repeat(counts) + batches.places_of(batches.bounds_of(counts))
+        return np.bincount(self._holders[entries], minlength=len(self.sizes)) / np.sqrt(self.sizes)
+
+    def kernel(self, grams: np.ndarray) -> np.ndarray:
+        """The normalised presence kernel between a text's `gram_set` and each landmark."""
+        return self.overlaps(self.find(grams)) / np.sqrt(len(grams))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """One regression per language, of that language against the rest.
 
-    The kernel between texts and landmarks is a product of presence matrices, so the landmarks'
-    matrix is multiplied by their coefficients once, giving `weights` per n-gram and language.
+    For an n-gram that many landmarks hold, their `coefficients` are summed once, into the row of
+    `weights` that `row_of` names. The others have the empty row 0 and are summed per text, so that
+    the model does not grow with n-grams times languages.
     """
 
     languages: list[str]
-    weights: np.ndarray
     longest_gram: int
+    landmarks: Landmarks
+    coefficients: np.ndarray
+    row_of: np.ndarray
+    weights: np.ndarray
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add `lang_pred` and its `score`, the regression's value held between 0 and 1.
@@ -56,14 +87,20 @@ class LanguageIdentifier:
         choices, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         judged = np.flatnonzero(has_letter & bool(self.languages))
-        for start in range(0, len(judged), _TEXTS_PER_PRODUCT):
-            rows = judged[start : start + _TEXTS_PER_PRODUCT]
-            present = gram_presence(texts.take(rows), self.longest_gram)
-            sizes = np.array([np.count_nonzero(row) for row in present])
-            values = present.astype(np.float32) @ self.weights / np.sqrt(sizes)[:, None]
-            choices[rows], scores[rows] = values.argmax(axis=1) + 1, values.max(axis=1).clip(0, 1)
+        for row, text in zip(judged, batches.python_strings(texts.take(judged))):
+            values = self._values(gram_set(text, self.longest_gram))
+            choices[row], scores[row] = values.argmax() + 1, values.max()
         names = pa.array([UNDETERMINED, *self.languages]).take(choices)
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, scores.clip(0, 1)], ["lang_pred", "score"])
+
+    def _values(self, grams: np.ndarray) -> np.ndarray:
+        places = self.landmarks.find(grams)
+        rows = self.row_of.take(places)
+        sums = np.ones(len(rows)) @ self.weights.take(rows, axis=0)
+        if not rows.all():
+            sums += self.landmarks.overlaps(places[rows == 0]) @ self.coefficients
+        # In single precision, the solver's rounding does not decide ties.
+        return (sums / np.sqrt(len(grams))).astype(np.float32)
 
 
 def fit_language_identifier(
@@ -85,12 +122,14 @@ def fit_language_identifier(
     with staging_scope():
         languages, sample = _sample(labelled, texts_per_language)
         if not languages:
-            return LanguageIdentifier([], np.zeros((1 << _HASH_BITS, 0), np.float32), longest_gram)
+            return _identifier([], longest_gram, [], np.zeros((0, 0)))
         each = max(_MIN_LANDMARKS_PER_LANGUAGE, landmarks // len(languages))
         chosen = _landmarks(sample, each, longest_gram)
+        kernel = Landmarks(chosen).kernel
 
         def products(batch: pa.RecordBatch) -> dict:
-            similarities = kernel(_packed_presence(batch["text"], longest_gram), chosen)
+            texts = batches.python_strings(batch["text"])
+            similarities = np.array([kernel(gram_set(text, longest_gram)) for text in texts])
             targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages))]
             return {"vector": [(similarities.T @ np.hstack([similarities, targets])).ravel()]}
 
@@ -100,36 +139,31 @@ def fit_language_identifier(
         )
         sums = vector_sum(parts, len(chosen) * (len(chosen) + len(languages)))
     gram, moments = np.hsplit(sums.reshape(len(chosen), -1), [len(chosen)])
-    coefficients = np.linalg.lstsq(gram + ridge * kernel(chosen, chosen), moments, rcond=1e-10)[0]
-    weights = np.zeros((1 << _HASH_BITS, len(languages)))
-    for bits, coefficient in zip(chosen, coefficients):
-        grams = np.flatnonzero(np.unpackbits(bits.view(np.uint8)))
-        weights[grams] += coefficient / np.sqrt(len(grams))
-    return LanguageIdentifier(languages, weights.astype(np.float32), longest_gram)
+    penalty = ridge * np.array([kernel(grams) for grams in chosen])
+    coefficients = np.linalg.lstsq(gram + penalty, moments, rcond=1e-10)[0]
+    return _identifier(languages, longest_gram, chosen, coefficients)
 
 
-def gram_presence(texts: pa.Array, longest_gram: int) -> np.ndarray:
-    """For each text, in lower case and between spaces, which hashed n-grams it holds."""
-    present = np.zeros((len(texts), 1 << _HASH_BITS), bool)
-    for row, text in zip(present, batches.python_strings(texts)):
-        chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-        hashes = np.ones(len(chars) + 1, np.uint32)
-        for length in range(min(longest_gram, len(chars))):
-            hashes = (hashes[:-1] + chars[length:]) * np.uint32(0x9E3779B1)
-            row[(hashes >> (32 - _HASH_BITS)).astype(np.intp)] = True
-    return present
+def gram_set(text: str, longest_gram: int) -> np.ndarray:
+    """The sorted distinct hashes of the n-grams of a text, in lower case and between spaces."""
+    chars = batches.mix(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32))
+    hashes = [chars]
+    for length in range(1, longest_gram):
+        hashes.append(hashes[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + chars[length:])
+    return batches.distinct(np.concatenate(hashes))
 
 
-def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The normalised presence kernel between rows of packed presence bits."""
-    shared = np.array([np.bitwise_count(bits & right).sum(axis=1) for bits in left])
-    sizes = [np.bitwise_count(side).sum(axis=1) for side in (left, right)]
-    return shared / np.sqrt(np.outer(*sizes))
-
-
-def _packed_presence(texts: pa.Array, longest_gram: int) -> np.ndarray:
-    rows = [np.packbits(gram_presence(texts[i : i + 1], longest_gram)) for i in range(len(texts))]
-    return np.stack(rows).view(np.uint64)
+def _identifier(
+    languages: list[str], longest_gram: int, chosen: list[np.ndarray], coefficients: np.ndarray
+) -> LanguageIdentifier:
+    landmarks = Landmarks(chosen)
+    is_common = landmarks.n_holders * _WEIGHTS_PER_HOLDER >= len(languages)
+    row_of = np.cumsum(is_common) * is_common
+    weights = np.zeros((is_common.sum() + 1, len(languages)))
+    for grams, coefficient in zip(chosen, coefficients):
+        weights[row_of[landmarks.find(grams)]] += coefficient / np.sqrt(len(grams))
+    weights[0] = 0
+    return LanguageIdentifier(languages, longest_gram, landmarks, coefficients, row_of, weights)
 
 
 def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
@@ -147,11 +181,11 @@ def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
     return sorted(limits), stage(labelled.where(F.col("draw") <= limit).distinct())
 
 
-def _landmarks(sample: DataFrame, per_language: int, longest_gram: int) -> np.ndarray:
+def _landmarks(sample: DataFrame, per_language: int, longest_gram: int) -> list[np.ndarray]:
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     pack = batches.batch_udf(
-        lambda texts: [bits.tobytes() for bits in _packed_presence(texts, longest_gram)], "binary"
+        lambda texts: [gram_set(text.as_py(), longest_gram).tobytes() for text in texts], "binary"
     )
     chosen = sample.withColumn("rank", rank).where(F.col("rank") <= per_language)
     rows = sorted(row[0] for row in chosen.select(pack("text")).collect())
-    return np.stack([np.frombuffer(bits, np.uint64) for bits in rows])
+    return [np.frombuffer(grams, np.uint64) for grams in rows]

@@ -3,13 +3,12 @@
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from logsentry.llm import queries
 from logsentry.llm.corpus import read_table
-from logsentry.llm.language_id import fit_language_identifier, gram_presence, kernel
+from logsentry.llm.language_id import Landmarks, fit_language_identifier, gram_set
 from tests.llm.support import made_up_words, with_clashing_columns
 from tests.support.results import by_key, sorted_rows
 
@@ -24,9 +23,29 @@ def test_the_kernel_counts_shared_grams_of_every_length():
     texts = ["Banana", "bandana", "x"]
     padded = [f" {text.lower()} " for text in texts]
     grams = [{t[i : i + n] for n in (1, 2, 3) for i in range(len(t) - n + 1)} for t in padded]
-    bits = np.packbits(gram_presence(pa.array(texts), 3), axis=1)
+    hashed = [gram_set(text, 3) for text in texts]
     expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in grams] for a in grams]
-    assert kernel(bits, bits) == pytest.approx(np.array(expected))
+    assert np.array([*map(Landmarks(hashed).kernel, hashed)]) == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("n_languages", [2, 10])
+def test_long_texts_in_large_alphabets_share_only_their_own_grams(spark, documents, n_languages):
+    random = Random(7)
+
+    def text(language):
+        return "".join(chr(0x4E00 + 500 * language + random.randrange(500)) for _ in range(30_000))
+
+    def grams(text):
+        text = f" {text} "
+        return {text[i : i + n] for n in (1, 2, 3, 4) for i in range(len(text) - n + 1)}
+
+    texts, asked = [*map(text, range(n_languages))], text(1)
+    sets = [*map(grams, [*texts, asked])]
+    exact = np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets[:-1]] for a in sets])
+    expected = np.linalg.solve(exact[:-1] + 0.1 * np.eye(n_languages), exact[-1])
+    model = fit_language_identifier(labelled(spark, [(str(i), t) for i, t in enumerate(texts)]))
+    predicted = by_key(model.predict(documents([asked])), "lang_pred", "score")
+    assert predicted == {"1": pytest.approx(expected[1], 1e-5)}
 
 
 def test_a_bounded_sample_learns_even_a_rare_language(spark, documents):
