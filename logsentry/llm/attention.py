@@ -18,7 +18,7 @@ class Architecture:
     """The network reads `window` tokens and predicts the successors of the last `stride`.
 
     The windows of a text therefore overlap, and every token is predicted exactly once, from more
-    than `window - stride` tokens before it.
+    than `window - stride` tokens before it. Training raises `embeddings` to what its texts need.
     """
 
     window: int = 16

@@ -98,7 +98,7 @@ def fit_language_model(
     count as often as they occur. Without documents all ids are equally likely.
     """
     counts = _subword_counts(documents.select("ids"), _end_id(vocabulary))
-    model = _untrained(architecture, vocabulary, counts + 1)
+    model = _untrained(architecture, vocabulary, counts)
     shards = max(1, ceil(counts.sum() / waves / tokens_per_shard))
     dealt = documents.select("ids", F.xxhash64("doc_id", "ids").alias("draw"))
     dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(waves * shards)))
@@ -157,11 +157,14 @@ def _subword_counts(documents: DataFrame, end_id: int) -> np.ndarray:
 def _untrained(
     architecture: Architecture, vocabulary: Vocabulary, counts: np.ndarray
 ) -> LanguageModel:
-    """The model that gives each id its share of the counts, whatever the context.
+    """The model that gives each id its share of the counts plus one, whatever the context.
 
     The end has class 0. Ids that begin a word and ids that continue one each share half of the
-    other classes, in order of frequency. Rare ids share two embeddings in the same way.
+    other classes, in order of frequency. Every id that was counted has its own embedding. The rest,
+    of which nothing can be learned, share one for beginning and one for continuing a word.
     """
+    n_seen, counts = int(np.count_nonzero(counts[:-1])), counts + 1
+    architecture = replace(architecture, embeddings=max(architecture.embeddings, 3 + n_seen))
     begins_word = np.array([token.startswith(b" ") for token in vocabulary.tokens.to_pylist()])
     by_frequency = np.argsort(-counts[:-1], kind="stable")
     class_of = np.zeros(len(counts), np.int32)
@@ -172,8 +175,7 @@ def _untrained(
             size = max(1, np.searchsorted(np.cumsum(counts[members]), fair_share, "right"))
             class_of[members[:size]], members = number, members[size:]
     embedding_of = np.append(1 + begins_word, 0).astype(np.int32)
-    frequent = by_frequency[: architecture.embeddings - 3]
-    embedding_of[frequent] = 3 + np.arange(len(frequent))
+    embedding_of[by_frequency[:n_seen]] = 3 + np.arange(n_seen)
     class_counts = np.bincount(class_of, counts, architecture.classes)
     log10_share = np.log10(counts / class_counts[class_of])
     weights = architecture.initial_weights(class_counts / counts.sum())
@@ -181,6 +183,23 @@ def _untrained(
     return LanguageModel(architecture, end_id, embedding_of, class_of, log10_share, weights)
 
 
+def _narrowed(model: LanguageModel, ids: np.ndarray) -> tuple[LanguageModel, np.ndarray]:
+    """A copy with only the embeddings of `ids`, and which of the model's weights it has.
+
+    The others get no gradient from these ids, so no training step needs to go over them.
+    """
+    is_used = np.arange(model.architecture.embeddings) < 4
+    is_used[model.embedding_of.take(ids)] = True
+    is_kept = np.ones(len(model.weights), bool)
+    named_views(is_kept, model.architecture.shapes())["embedding"][:] = is_used[:, None]
+    return replace(
+        model,
+        architecture=replace(model.architecture, embeddings=int(is_used.sum())),
+        embedding_of=(np.cumsum(is_used, dtype=np.int32) - 1).take(model.embedding_of),
+        weights=model.weights[is_kept],
+    ), is_kept
+
+
 def _train_wave(
     model: LanguageModel, rows: DataFrame, first_rate: float, last_rate: float
 ) -> LanguageModel:
@@ -188,15 +207,18 @@ def _train_wave(
 
     def train(shard: pa.Table) -> pa.Table:
         ids, bounds = _unpack(shard.sort_by("draw")["ids"].combine_chunks(), model.end_id)
-        windows, weights = _Windows(model, ids, bounds), model.weights.copy()
-        views, optimizer = named_views(weights, model.architecture.shapes()), Adam(weights)
+        own, is_kept = _narrowed(model, ids)
+        windows = _Windows(own, ids, bounds)
+        views, optimizer = named_views(own.weights, own.architecture.shapes()), Adam(own.weights)
         order = np.random.default_rng(0).permutation(len(windows))
         steps = np.split(order, range(_WINDOWS_PER_STEP, len(order), _WINDOWS_PER_STEP))
         for chosen, rate in zip(steps, np.linspace(first_rate, last_rate, len(steps) + 1).tolist()):
             inputs, targets, counted = windows[chosen]
-            network = WindowPass(model.architecture, views, inputs)
+            network = WindowPass(own.architecture, views, inputs)
             optimizer.step(network.gradient(targets, counted), rate)
-        return pa.table({"vector": [np.append(weights.astype(np.float64), 1) * len(ids)]})
+        weights = model.weights.astype(np.float64)
+        weights[is_kept] = own.weights
+        return pa.table({"vector": [np.append(weights, 1) * len(ids)]})
 
     copies = rows.groupBy("shard").applyInArrow(train, "vector array<double>")
     sums = vector_sum(copies, len(model.weights) + 1)

@@ -82,6 +82,19 @@ def test_attention_learns_to_look_past_the_previous_word(encoded, model):
     assert scores[0] > scores[1] + 1.5
 
 
+def test_every_id_seen_in_training_learns_its_own_embedding(spark, vocabulary):
+    ids = np.append(np.arange(1000, 4000), len(vocabulary.tokens)).astype(np.uint16)
+    training = spark.createDataFrame([(0, ids.tobytes())], "doc_id long, ids binary")
+    tables = []
+    for epochs in (0, 1):
+        fitted = fit_language_model(training, vocabulary, SMALL, epochs, waves=1)
+        table = named_views(fitted.weights, fitted.architecture.shapes())["embedding"]
+        tables.append(table[fitted.embedding_of[ids]])
+    assert len(np.unique(tables[1], axis=0)) == len(ids)
+    # The output starts at zero, so the first of the four steps moves no embedding.
+    assert (np.abs(tables[1] - tables[0]).max(axis=1) > 1e-4).mean() > 0.7
+
+
 def test_the_next_token_s_probabilities_add_up_to_one(model):
     n_ids = len(model.class_of)
     texts = np.column_stack([np.tile([2266, 318, 2266, 764, 4171], (n_ids, 1)), np.arange(n_ids)])
