@@ -5,19 +5,23 @@ through it, so the corpus is never shuffled, and the time per word does not depe
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsentry.llm.batches import ASCII_NON_ALPHANUMERIC, LARGE_BATCH, batch_udf, split_words
+from logsentry.llm import batches
+from logsentry.llm.batches import ASCII_NON_ALPHANUMERIC, LARGE_BATCH, Words, batch_udf, split_words
 from logsentry.llm.corpus import whole_text
 from logsentry.llm.suffix_automaton import SuffixAutomaton
-from logsentry.sources.scratch import release, stage
+from logsentry.sources.scratch import stage
 
 RESULT_COLUMNS = ("n_words", "n_hit", "hit_spans", "item_ids", "clean_text")
 
@@ -42,7 +46,8 @@ def decontaminate(
     share `min_coverage` of that item. `hit_spans` are ranges of word numbers, stop excluded,
     `item_ids` the sorted distinct ids of those items as text, and `clean_text` the text without the
     spans. An automaton holds at most `chars_per_pass` characters of items, or one longer item; a
-    larger benchmark takes several passes, with the same result.
+    larger benchmark gives several, with the same result. Tasks build these into the shared folder,
+    which Arrow must be able to read. The documents are read once in either case.
 
     Null and empty texts have no words, on either side, and stay as they are. A null item id reads
     as ''. Repeated documents each get their row, and repeated items count once. An empty benchmark
@@ -50,43 +55,64 @@ def decontaminate(
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    rows = documents.drop(*RESULT_COLUMNS).select(
-        F.struct("*").alias("row"),
-        whole_text().alias("text"),
-        F.lit(None).cast(f"struct<{_FINDINGS}>").alias("found"),
-    )
-    stored = None
-    for number, items in enumerate(_portions(benchmark, chars_per_pass)):
-        if number:
-            rows = stage(rows)
-            if stored is not None:
-                release(stored)
-            stored = rows
-        scan = batch_udf(_Scanner(items, min_words, min_coverage), _FINDINGS, LARGE_BATCH // 2)
-        rows = rows.withColumn("found", scan("text", "found"))
+    scanners = _build_scanners(benchmark, min_words, min_coverage, chars_per_pass)
+
+    def scan(texts: pa.Array) -> list[dict]:
+        words = split_words(texts, ASCII_NON_ALPHANUMERIC)
+        findings = [
+            {"n_words": n_words, "n_hit": 0, "hit_spans": [], "item_ids": []}
+            for n_words in np.diff(words.bounds).tolist()
+        ]
+        for scanner in scanners():
+            scanner.add_hits(texts, words, findings)
+        return findings
+
+    found = batch_udf(scan, _FINDINGS, LARGE_BATCH)(whole_text())
+    rows = documents.drop(*RESULT_COLUMNS).select(F.struct("*").alias("row"), found.alias("found"))
     clean_text = F.coalesce("found.clean_text", "row.text").alias("clean_text")
     return rows.select("row.*", *(f"found.{name}" for name in RESULT_COLUMNS[:-1]), clean_text)
 
 
-def _portions(benchmark: DataFrame, limit: int) -> Iterator[list[Row]]:
+def _build_scanners(
+    benchmark: DataFrame, min_words: int, min_coverage: float, limit: int
+) -> Callable[[], Iterable["_Scanner"]]:
+    """Build a scanner per portion of the items, and return how a task gets them one at a time."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    portion, size = [], 0
-    for item in benchmark.select(item_id, whole_text().alias("text")).toLocalIterator():
-        if portion and size + len(item.text) > limit:
-            yield portion
-            portion, size = [], 0
-        portion.append(item)
-        size += len(item.text) + len(item.item_id) + 1
-    yield portion
+    items = benchmark.select(item_id, whole_text().alias("text"))
+    size = items.agg(F.sum(F.octet_length(F.concat("item_id", "text")) + 1)).first()[0] or 1
+
+    def build(portion: pa.RecordBatch) -> dict:
+        return {"scanner": [cloudpickle.dumps(_Scanner(portion, min_words, min_coverage))]}
+
+    dealt = items.repartition(ceil(size / limit))
+    built = batches.map_batches(dealt, build, "scanner binary", limit)
+    if size > limit:
+        files = stage(built).inputFiles()
+        return lambda: _load_scanners(files)
+    # A single portion travels with the tasks, which unpack it once for all their batches.
+    packed, unpacked = [row.scanner for row in built.collect()], []
+
+    def unpack() -> list[_Scanner]:
+        if not unpacked:
+            unpacked.extend(map(cloudpickle.loads, packed))
+        return unpacked
+
+    return unpack
+
+
+def _load_scanners(files: list[str]) -> Iterator["_Scanner"]:
+    for system, path in map(FileSystem.from_uri, files):
+        with system.open_input_file(path) as file:
+            for batch in pq.ParquetFile(file).iter_batches(1):
+                yield cloudpickle.loads(batch["scanner"][0].as_py())
 
 
 class _Scanner:
-    """Adds the hits of some items to what earlier passes have found in a batch of texts."""
+    """Adds the hits of some items to what other scanners have found in a batch of texts."""
 
-    def __init__(self, items: list[Row], min_words: int, min_coverage: float) -> None:
-        self._item_ids = [item.item_id for item in items]
-        item_texts = pa.array([item.text for item in items], pa.string())
-        words = split_words(item_texts, ASCII_NON_ALPHANUMERIC)
+    def __init__(self, items: pa.RecordBatch, min_words: int, min_coverage: float) -> None:
+        self._item_ids = items["item_id"].to_pylist()
+        words = split_words(items["text"], ASCII_NON_ALPHANUMERIC)
         coded = words.values.dictionary_encode()
         numbers = coded.indices.to_numpy()
         sequences = [numbers[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
@@ -95,13 +121,10 @@ class _Scanner:
         self._shortest_window = min(filter(None, windows), default=1)
         self._automaton = SuffixAutomaton(sequences, windows)
 
-    def __call__(self, texts: pa.Array, earlier: pa.Array) -> list[dict]:
-        words = split_words(texts, ASCII_NON_ALPHANUMERIC)
+    def add_hits(self, texts: pa.Array, words: Words, findings: list[dict]) -> None:
         numbers = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
-        findings = []
-        for row, found in enumerate(earlier.to_pylist()):
+        for row, found in enumerate(findings):
             own = numbers[words.bounds[row] : words.bounds[row + 1]]
-            found = found or {"n_words": len(own), "n_hit": 0, "hit_spans": [], "item_ids": []}
             is_hit, items = self._hits(own)
             if items:
                 for span in found["hit_spans"]:
@@ -111,8 +134,6 @@ class _Scanner:
                 found["hit_spans"] = [{"start": start, "stop": stop} for start, stop in spans]
                 found["item_ids"] = sorted({*found["item_ids"], *items})
                 found["clean_text"] = _without(texts[row].as_py(), spans)
-            findings.append(found)
-        return findings
 
     def _hits(self, words: np.ndarray) -> tuple[np.ndarray, set[str]]:
         is_hit, item_ids, widths = np.zeros(len(words), bool), set(), {}

@@ -64,6 +64,17 @@ def test_only_the_span_is_cut_and_other_columns_stay(documents, items):
     ]
 
 
+def test_a_large_benchmark_is_not_fetched_and_needs_one_scan(
+    spark, documents, items, tmp_path, monkeypatch
+):
+    documents(["item 0 and item 29"]).write.parquet(str(tmp_path / "documents"))
+    corpus = spark.read.parquet(str(tmp_path / "documents"))
+    monkeypatch.setattr(type(corpus), "toLocalIterator", None)
+    found = decontaminate(corpus, items([(n, f"item {n}") for n in range(30)]), chars_per_pass=99)
+    assert sorted(found.inputFiles()) == sorted(corpus.inputFiles())
+    assert by_key(found, "clean_text", "item_ids") == {" and ": ["0", "29"]}
+
+
 def test_empty_tables(documents, items):
     assert decontaminate(documents([]), items([(1, "a")])).isEmpty()
     assert by_key(decontaminate(documents(["a b"]), items([])), "n_words", "n_hit") == {2: 0}
