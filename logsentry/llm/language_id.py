@@ -2,8 +2,8 @@
 
 The blended spectrum presence kernel counts the character n-grams, of every length up to a limit,
 that two texts share, divided by the geometric mean of their own counts (Ionescu, Popescu and
-Cahill, 2014). N-grams are told apart by a 64-bit hash. The Nyström method restricts the solution to
-a few landmark texts, so that training only sums small matrices across the cluster.
+Cahill, 2014). N-grams are told apart by a 64-bit hash. The Nyström method restricts the solution
+to a few landmark texts, so that training only sums small matrices across the cluster.
 """
 
 from collections.abc import Sequence

@@ -101,7 +101,8 @@ def test_term_spans_equal_a_test_of_every_pair(documents):
     joined = [" ".join(text) for text in texts]
     spans = by_key(sanitize(documents(joined), people), "doc_id", "spans")
     for number, text in enumerate(texts):
-        found = [joined[number][s["start"] : s["end"]] for s in spans[number] if s["kind"] == "term"]
+        terms = [span for span in spans[number] if span["kind"] == "term"]
+        found = [joined[number][span["start"] : span["end"]] for span in terms]
         assert found == [t for t in text if any(discloses(t, p) for p in people if p in text)]
 
 
@@ -111,7 +112,7 @@ def test_odd_and_very_long_rows(documents):
     assert sorted_rows(sanitize(documents(rows)).select("doc_id", "clean_text")) == [
         (None, "[ip]"),
         *((number, text or "") for number, text in enumerate(ODD_TEXTS)),
-        *[(9, long + "[phone]")] * 2,
+        *[(9, "[term] @ [term].1.1.1 [phone]")] * 2,
     ]
     assert sanitize(documents([])).isEmpty()
 
@@ -121,6 +122,6 @@ def test_the_report_lists_spans_by_start_and_then_kind(spark, documents, tmp_pat
     table.write.parquet(str(tmp_path / "documents.parquet"))
     listed = "email:2:23,ip:2:11"
     assert by_key(queries.personal_data(spark, str(tmp_path))) == {
-        0: (1, 1, 0, 0, sha256(listed.encode()).hexdigest(), listed),
+        0: (1, 1, 0, 0, sha256(listed.encode()).hexdigest(), f"term:0:1,{listed}"),
         1: (0, 0, 0, 0, sha256(b"").hexdigest(), ""),
     }
