@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logsentry.operators.validation import problems
 from logsentry.session import side_by_side
 from logsentry.sources import pages
+from logsentry.sources.keys import drop_copies
 from logsentry.sources.logs import LogStore, union_batches
 from logsentry.sources.schemas import SHIPPERS
 from logsentry.sources.scratch import stage
@@ -58,15 +59,16 @@ def log_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Upsert the saved search hits into a document table that starts as the stored logs.
 
     The table is divided by shipper and a hash of the key. A merge rewrites the parts that it
-    touches, so that reading the table is always a plain scan.
+    touches, so that reading the table is always a plain scan. Of the documents that are neither
+    repeated nor replaced, only the keys need to be shuffled.
     """
     store = LogStore(spark, data_dir)
     part = F.concat_ws("-", "shipper", F.pmod(F.xxhash64("event_key"), F.lit(_DOCUMENT_PARTS)))
     division = Division("key_part", part)
     documents = Output(spark, output_dir).table("documents", DOCUMENT_KEY, division=division)
     if not documents.exists():
-        originals = store.all_events().dropDuplicates(list(DOCUMENT_KEY))
-        documents.replace(division.gather(originals.withColumn("outcome", F.lit("kept"))))
+        originals = drop_copies(store.all_events(), DOCUMENT_KEY)
+        documents.replace(originals.withColumn("outcome", F.lit("kept")))
     merge_documents(documents, pages.page_events(store.table("search_pages")))
     return documents.read().select(*DOCUMENT_KEY, "index_name", "ts", "host", "outcome")
 
