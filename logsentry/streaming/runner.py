@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsentry.sources.logs import LogStream
-from logsentry.sources.scratch import staging_scope
+from logsentry.sources.scratch import stage_within, staging_scope
 from logsentry.sources.tables import Batch, Output
 
 # Rows reach a stream in slots of `indexed_at` of this length. Jobs that depend on arrival order
@@ -62,17 +62,17 @@ class LiveRun:
         After a crash Spark delivers the last batch again. `handle` must therefore pass the `Batch`
         to every table it writes, and write a table that it also reads only after all tables that
         depend on what it read.
+
+        `handle` reads its batch from Parquet, in bounded splits and only in the columns it needs.
+        A cached batch would be unpacked to many times the size of its files, and be read whole.
         """
 
         def deliver(rows: DataFrame, batch_id: int) -> None:
-            rows.persist()
-            try:
-                # Counting runs the batch even if every write skips it, so Spark's state advances.
+            with staging_scope():
+                # Staging runs the batch even if every write skips it, so Spark's state advances.
+                rows = stage_within(rows, self.output.path(f"batches/{name}"))
                 tasks = 1 + rows.count() // _ROWS_PER_TASK
-                with staging_scope():
-                    handle(rows.coalesce(tasks), Batch(name, batch_id))
-            finally:
-                rows.unpersist()
+                handle(rows.coalesce(tasks), Batch(name, batch_id))
 
         writer = (
             stream.writeStream.foreachBatch(deliver)
