@@ -22,8 +22,9 @@ from logsentry.operators.requests import (
 )
 from logsentry.operators.statements import SQL_FEATURES, line_features
 from logsentry.sources.channels import DATABASE, WEB, Channel
-from logsentry.sources.logs import LogStore, union_batches
+from logsentry.sources.logs import LogSnapshot, LogStore, union_batches
 from logsentry.sources.lookups import allowlist_lines, load_labels, load_vocabulary, load_weights
+from logsentry.sources.scratch import stage
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -65,6 +66,29 @@ class RequestGaps:
             return self(features(store.channel(WEB)))
         return self.in_log(store, period, features)
 
+    def prepared(self, store: LogSnapshot) -> "PreparedGaps":
+        """This step for any number of periods of one snapshot, whose times it reads only once."""
+        log = parse_requests(with_origin(store.channel(WEB)))
+        times = log.select("event_key", "origin", "ts", "client_ip", "server_time")
+        return PreparedGaps(self.legacy, times=stage(times))
+
+
+@dataclass(frozen=True, kw_only=True)
+class PreparedGaps(RequestGaps):
+    """Request gaps from the staged `times` of a log, for jobs that keep all source fields."""
+
+    times: DataFrame
+
+    def in_log(self, store: LogStore, period: TimeRange, features: Step) -> DataFrame:
+        """The period's requests, with their features and the gaps they have in the whole log.
+
+        The features come after the shuffle, which thus carries each field once. All cores then
+        share that work, even if the period lies in a few files.
+        """
+        events = with_origin(store.channel(WEB, period))
+        requests = parse_requests(events).select(*events.columns, "client_ip", "server_time")
+        return features(with_gap_in_log(requests, self.times, period, self.legacy))
+
 
 @dataclass(frozen=True)
 class Detector:

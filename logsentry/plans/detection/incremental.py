@@ -10,7 +10,8 @@ from logsentry.functions.times import TimeRange
 from logsentry.models.detector import Detector, stored_detectors
 from logsentry.session import side_by_side
 from logsentry.sources.channels import MONITORED, WEB, Channel
-from logsentry.sources.logs import LogStore, union_batches
+from logsentry.sources.logs import LogSnapshot, LogStore, union_batches
+from logsentry.sources.scratch import staging_scope
 from logsentry.sources.tables import Output, Table, Versions, version_number
 
 # A catch-up over all time: the oldest logs, the newest, those between, and then a correction.
@@ -34,13 +35,15 @@ def incremental_scoring(
     events. Request gaps span the whole log, and `run_no` tells which run last wrote a row. Without
     a period, each of CATCH_UP_PERIODS is run in turn. Returns all that the tables then hold.
     """
-    store, output = LogStore(spark, data_dir), Output(spark, output_dir)
-    detectors, runs = stored_detectors(store), Versions(spark, output.path("scored/runs"))
-    for span in [period] if period else CATCH_UP_PERIODS:
-        span, run = replace(span, with_undated=span.start is None), runs.draft()
-        score = partial(_score, store, output, span, version_number(run) + 1)
-        side_by_side(spark, [partial(score, detector) for detector in detectors])
-        runs.publish(run, {"start": str(span.start), "end": str(span.end)})
+    store, output = LogSnapshot(spark, data_dir), Output(spark, output_dir)
+    (web, database), runs = stored_detectors(store), Versions(spark, output.path("scored/runs"))
+    with staging_scope():
+        detectors = [replace(web, context=web.context.prepared(store)), database]
+        for span in [period] if period else CATCH_UP_PERIODS:
+            span, run = replace(span, with_undated=span.start is None), runs.draft()
+            score = partial(_score, store, output, span, version_number(run) + 1)
+            side_by_side(spark, [partial(score, detector) for detector in detectors])
+            runs.publish(run, {"start": str(span.start), "end": str(span.end)})
 
     stored = union_batches(*(scored_table(output, channel).read() for channel in MONITORED))
     gap = F.when(F.col("log_type") == WEB.name, F.zeroifnull("request_gap")).alias("request_gap")
