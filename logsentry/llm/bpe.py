@@ -52,6 +52,14 @@ class Vocabulary:
         by_id = {rank: token for token, rank in self.ranks.items()}
         return pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 1)], pa.large_binary())
 
+    @cached_property
+    def merger(self) -> tiktoken.Encoding:
+        """Merges one pre-token by rank. Its tables are built only where something is encoded."""
+        # With a pattern that matches everything, the library only merges what it is given.
+        return tiktoken.Encoding(
+            "merger", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={}
+        )
+
 
 def encode(
     documents: DataFrame,
@@ -109,13 +117,10 @@ class _ChunkEncoder:
             raise ValueError("the overlap must be between 1 and the chunk size")
         self._vocabulary, self._chunk_chars, self._overlap = vocabulary, chunk_chars, overlap
         self._round_trip = round_trip
-        # With a pattern that matches everything, the library only merges what it is given.
-        merger = tiktoken.Encoding(
-            "merger", pat_str=r"(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
-        )
 
         def ids_of(piece: str) -> list[int]:
-            return [i for part in _PRE_TOKEN.findall(piece) for i in merger.encode_ordinary(part)]
+            merge = vocabulary.merger.encode_ordinary
+            return [i for part in _PRE_TOKEN.findall(piece) for i in merge(part)]
 
         self._encode = PieceEncoder(lambda pieces: map(ids_of, pieces))
 

@@ -65,11 +65,19 @@ def fit_quality_model(
     are ignored, a document's labels are averaged, and repeated documents count once. Without any
     example, every score is 0.5.
     """
+    examples = _examples(documents, labels, passage_words, max_documents, max_text_bytes)
+    weights = _train(examples, steps)
+    # Arrow would keep the sample's memory, and that of its copies, until the application ends.
+    del examples
+    pa.default_memory_pool().release_unused()
+    return QualityModel(weights, passage_words)
+
+
+def _train(examples: pa.Table, steps: int) -> np.ndarray:
     rng = np.random.default_rng(0)
     weights = np.zeros(parameter_count(SHAPES))
-    examples = _examples(documents, labels, passage_words, max_documents, max_text_bytes)
     if not len(examples):
-        return QualityModel(weights, passage_words)
+        return weights
     values, bounds = batches.unpack_lists(examples["features"])
     features, bounds = values.reshape(-1, FEATURES), bounds // FEATURES
     targets = examples["label"].to_numpy()
@@ -85,7 +93,7 @@ def fit_quality_model(
         rows = bounds[bags][batches.owners_of(own_bounds)] + batches.places_of(own_bounds)
         gradient = BagPass(weights, features[rows], own_bounds).gradient(targets[bags])
         optimizer.step(gradient + decay * weights, 0.03 * (1 - step / steps))
-    return QualityModel(weights, passage_words)
+    return weights
 
 
 class BagPass:
