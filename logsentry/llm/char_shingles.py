@@ -20,8 +20,9 @@ from logsentry.llm import batches
 
 # Lines are sliced as UTF-32, where any character can be reached without reading those before it.
 _CHAR_BYTES = 4
-# Putting several shingles into a row spares updates of the aggregate.
-_SHINGLES_PER_ROW = 16
+# A power of two. More shingles in a row spare updates of the aggregate, but every bin that the row
+# touches looks at them all, and the generated code soon grows too long to be optimised.
+_SHINGLES_PER_ROW = 4
 # The bits of a hash above these name its bin.
 _BIN_BITS = 52
 
@@ -52,24 +53,29 @@ class BuiltInShingler:
         chars = chars.withColumn("last", self._last_start(F.col("chars")))
         starts = F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
 
-        def binned_hash(place: int) -> Column:
-            start = F.least(F.col("start") + _CHAR_BYTES * place, "last")
+        # Integer sums and products are avoided here: checking them for overflow is slow.
+        def shingle_hash(place: int) -> Column:
+            start = F.least(F.col("start").bitwiseOR(_CHAR_BYTES * place), "last")
             shingle = F.col("chars").substr(start, F.lit(_CHAR_BYTES * self.width))
-            return F.shiftrightunsigned(F.xxhash64(shingle), 64 - _BIN_BITS) * size
+            return F.shiftrightunsigned(F.xxhash64(shingle), 64 - _BIN_BITS)
+
+        def binned(name: str) -> Column:
+            number = F.floor(F.col(name) * (size / (1 << _BIN_BITS)))
+            return F.shiftleft(number, _BIN_BITS).bitwiseOR(F.col(name))
 
         touched = " | ".join(f"shiftleft(1L, int({name} >> {_BIN_BITS}))" for name in names)
         hashes = (
             chars.withColumn("start", F.explode(starts))
-            .withColumns({name: binned_hash(place) for place, name in enumerate(names)})
+            .withColumns({name: shingle_hash(place) for place, name in enumerate(names)})
+            .withColumns({name: binned(name) for name in names})
             .withColumn("touched", F.expr(touched))
         )
-        empty, bins = 1 << _BIN_BITS, []
+        bins = []
         for number in range(size):
-            # Flipping the bits of a bin's number leaves only its own hashes below `empty`.
-            values = ", ".join(f"{name} ^ {number * empty}L" for name in names)
+            # Flipping the bits of a bin's number puts its own hashes below all others.
+            values = ", ".join(f"{name} ^ {number << _BIN_BITS}L" for name in names)
             is_touched = f"touched & shiftleft(1L, {number}) <> 0"
-            least = F.expr(f"min(least({empty}L, {values})) FILTER (WHERE {is_touched})")
-            bins.append(F.nullif(least, F.lit(empty)))
+            bins.append(F.expr(f"min(least({values})) FILTER (WHERE {is_touched})"))
         sparse = hashes.groupBy(*key).agg(F.array(*bins).alias("bins"))
         # A lambda keeps this out of generated code, which would grow too long to be compiled.
         choices = (", ".join(f"b[{place}]" for place in order) for order in _bin_orders(size))

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from logsentry.llm import batches
 from logsentry.llm.linking import is_within
+from logsentry.sources.scratch import release, stage
 
 _SHINGLES_PER_PRODUCT = 4096
 
 
 def links_by_join(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """`(node, neighbour)` links that connect what all links would, in built-in functions alone."""
+    """`(node, neighbour)` links that connect what all links would, in built-in functions alone.
+
+    The tiles are read four times, so they are staged. Otherwise one plan would hold four copies of
+    the joins behind them, and launching all their scans at once takes much memory.
+    """
     n_own, n_others = F.size("elements").cast("long"), F.size("others")
     sizes = F.col("size") + F.col("other_size")
     is_new = ~F.col("is_mirrored") | (F.col("node") < F.col("neighbour"))
@@ -28,10 +33,14 @@ def links_by_join(tiles: DataFrame, threshold: Fraction) -> DataFrame:
         right = right.toDF("other_tile", "neighbour", "other_size", "others", "is_mirrored")
         return left.join(right.hint("merge"), (F.col("tile") == F.col("other_tile")) & is_link, how)
 
+    tiles = stage(tiles)
     # The first link into a side that is connected already says all there is to say.
     is_connected = F.col("right_pivot").isNotNull()
     to_groups = compare(tiles.where(is_connected), "left_semi").select("node", "right_pivot")
-    return compare(tiles.where(~is_connected), "inner").select("node", "neighbour").union(to_groups)
+    to_nodes = compare(tiles.where(~is_connected), "inner").select("node", "neighbour")
+    links = stage(to_nodes).union(stage(to_groups))
+    release(tiles)
+    return links
 
 
 def spanning_links(tiles: DataFrame, threshold: Fraction) -> DataFrame:

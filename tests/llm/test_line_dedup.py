@@ -83,6 +83,20 @@ def test_odd_rows_and_python_only_on_request(documents, monkeypatch, use_numpy):
     assert not re.search("Cartesian|NestedLoop", "".join(plans))
 
 
+def test_no_step_launches_many_scans_at_once(documents, monkeypatch):
+    scans, write = [], scratch._write
+
+    def write_and_count_scans(table, scope):
+        scans.append(table._jdf.queryExecution().sparkPlan().collectLeaves().size())
+        return write(table, scope)
+
+    monkeypatch.setattr(scratch, "_write", write_and_count_scans)
+    line = " ".join(made_up_words(Random(17), 50))
+    cleaned = line_dedup.dedup_lines(documents([line, f"{line}!"]))
+    assert by_key(cleaned, "doc_id", "text") == {0: line, 1: ""}
+    assert max(scans) <= 6
+
+
 @BOTH_FORMS
 def test_an_empty_table_gives_no_rows(documents, use_numpy):
     assert rows(line_dedup.dedup_lines(documents([]), use_numpy=use_numpy)) == []
