@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logsentry.session import wider_shuffles
 from logsentry.sources.logs import LogStream
-from logsentry.sources.scratch import stage_within, staging_scope
+from logsentry.sources.scratch import stage_within, staged_bytes, staging_scope
 from logsentry.sources.tables import Batch, Output
 
 # Rows reach a stream in slots of `indexed_at` of this length. Jobs that depend on arrival order
@@ -19,6 +20,8 @@ SLOT_SECONDS = 5
 _BYTES_PER_CORE = 512 << 20
 # A task gets at least this many rows of a batch, so that a quiet stream writes few files.
 _ROWS_PER_TASK = 5_000
+# A batch's shuffles get a partition for each so many bytes of its files.
+_BYTES_PER_PARTITION = 32 << 20
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -65,6 +68,7 @@ class LiveRun:
 
         `handle` reads its batch from Parquet, in bounded splits and only in the columns it needs.
         A cached batch would be unpacked to many times the size of its files, and be read whole.
+        Its shuffles widen with the batch, so a backlog makes more tasks rather than larger ones.
         """
 
         def deliver(rows: DataFrame, batch_id: int) -> None:
@@ -72,7 +76,10 @@ class LiveRun:
                 # Staging runs the batch even if every write skips it, so Spark's state advances.
                 rows = stage_within(rows, self.output.path(f"batches/{name}"))
                 tasks = 1 + rows.count() // _ROWS_PER_TASK
-                handle(rows.coalesce(tasks), Batch(name, batch_id))
+                partitions = 1 + staged_bytes(rows) // _BYTES_PER_PARTITION
+                # Each stream has a session of its own, so this leaves all others as they are.
+                with wider_shuffles(rows.sparkSession, partitions):
+                    handle(rows.coalesce(tasks), Batch(name, batch_id))
 
         writer = (
             stream.writeStream.foreachBatch(deliver)
