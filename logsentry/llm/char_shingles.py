@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsentry.llm import batches
+from logsentry.llm.linking import contrast_sets
 
 # Lines are sliced as UTF-32, where any character can be reached without reading those before it.
 _CHAR_BYTES = 4
@@ -25,6 +26,10 @@ _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 4
 # The bits of a hash above these name its bin.
 _BIN_BITS = 52
+# All but the shortest lines fill a bin from its first so many choices.
+_LIKELY_CHOICES = 8
+# Stands between the hashes of two lines. A shingle has this hash no more often than any other.
+_DIVIDER = 0
 
 
 @dataclass(frozen=True)
@@ -35,21 +40,27 @@ class BuiltInShingler:
 
     def as_set(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace a column of lines by their distinct shingle hashes."""
-
-        def hashes(chars: Column) -> Column:
-            starts = F.sequence(F.lit(1), self._last_start(chars), F.lit(_CHAR_BYTES))
-            length = F.lit(_CHAR_BYTES * self.width)
-            return F.transform(starts, lambda start: F.xxhash64(chars.substr(start, length)))
-
-        # Passing through one-element arrays keeps the optimizer from repeating either step.
-        hashed = F.transform(F.array(F.encode(name, "UTF-32")), hashes)
-        rows = rows.withColumn(name, F.explode_outer(hashed))
-        return rows.withColumn(name, F.explode_outer(F.array(F.array_distinct(name))))
+        return _once(self._as_hashes(rows, name), name, F.array_distinct(name))
+
+    def contrast(self, pairs: DataFrame) -> DataFrame:
+        """`linking.contrast_sets` for pairs of lines.
+
+        Neither line is made into a set first, which would double the hash tables built. A union
+        keeps its order: the line's own set, the divider, then what only the pivot has.
+        """
+        pairs = self._as_hashes(self._as_hashes(pairs, "item"), "pivot_item")
+        divider = F.lit(_DIVIDER).cast("long")
+        divided = F.array_union(F.concat("item", F.array(divider)), "pivot_item")
+        pairs = pairs.withColumns({"all": divided, "added": F.array_except("item", "pivot_item")})
+        pairs = pairs.withColumn("size", F.array_position("all", divider) - 1)
+        lacking = F.slice("all", (F.col("size") + 2).cast("int"), F.size("all"))
+        pivot_size = F.size("all") - 1 - F.size("added")
+        return pairs.withColumns({"pivot_size": pivot_size, "elements": F.concat("added", lacking)})
 
     def signatures(self, lines: DataFrame, size: int) -> DataFrame:
         """Replace `line` by a `signature` of `size` values. The other columns must be a key."""
         key, names = lines.drop("line").columns, [f"hash_{i}" for i in range(_SHINGLES_PER_ROW)]
-        chars = lines.select(*key, F.encode("line", "UTF-32").alias("chars"))
+        chars = lines.select(*key, _chars("line").alias("chars"))
         chars = chars.withColumn("last", self._last_start(F.col("chars")))
         starts = F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
 
@@ -60,7 +71,7 @@ class BuiltInShingler:
             return F.shiftrightunsigned(F.xxhash64(shingle), 64 - _BIN_BITS)
 
         def binned(name: str) -> Column:
-            number = F.floor(F.col(name) * (size / (1 << _BIN_BITS)))
+            number = F.coalesce(F.floor(F.col(name) * (size / (1 << _BIN_BITS))), F.lit(0))
             return F.shiftleft(number, _BIN_BITS).bitwiseOR(F.col(name))
 
         touched = " | ".join(f"shiftleft(1L, int({name} >> {_BIN_BITS}))" for name in names)
@@ -77,11 +88,19 @@ class BuiltInShingler:
             is_touched = f"touched & shiftleft(1L, {number}) <> 0"
             bins.append(F.expr(f"min(least({values})) FILTER (WHERE {is_touched})"))
         sparse = hashes.groupBy(*key).agg(F.array(*bins).alias("bins"))
-        # A lambda keeps this out of generated code, which would grow too long to be compiled.
-        choices = (", ".join(f"b[{place}]" for place in order) for order in _bin_orders(size))
-        dense = ", ".join(f"coalesce({choice})" for choice in choices)
-        signature = F.expr(f"explode_outer(transform(array(bins), b -> array({dense})))")
-        return sparse.select(*key, signature.alias("signature"))
+        signature = F.array(*map(_first_filled, _bin_orders(size))).alias("signature")
+        return _once(sparse, "bins", F.col("bins")).select(*key, signature)
+
+    def _as_hashes(self, rows: DataFrame, name: str) -> DataFrame:
+        """Replace a column of lines by the hashes of their shingles, repeats included."""
+
+        def hashes(chars: Column) -> Column:
+            starts = F.sequence(F.lit(1), self._last_start(chars), F.lit(_CHAR_BYTES))
+            length = F.lit(_CHAR_BYTES * self.width)
+            return F.transform(starts, lambda start: F.xxhash64(chars.substr(start, length)))
+
+        # Passing through a one-element array keeps the optimizer from repeating either step.
+        return rows.withColumn(name, F.explode_outer(F.transform(F.array(_chars(name)), hashes)))
 
     def _last_start(self, chars: Column) -> Column:
         return F.greatest(F.length(chars) - (_CHAR_BYTES * self.width - 1), F.lit(1))
@@ -104,6 +123,10 @@ class NumpyShingler:
 
         return rows.withColumn(name, batches.batch_udf(sets, "array<long>", 1 << 16)(name))
 
+    def contrast(self, pairs: DataFrame) -> DataFrame:
+        """`linking.contrast_sets` for pairs of lines."""
+        return contrast_sets(self.as_set(self.as_set(pairs, "item"), "pivot_item"))
+
     def signatures(self, lines: DataFrame, size: int) -> DataFrame:
         """Replace `line` by a `signature` of `size` values."""
         orders, empty = np.array(_bin_orders(size)), size << _BIN_BITS
@@ -140,6 +163,24 @@ class NumpyShingler:
 Shingler = BuiltInShingler | NumpyShingler
 
 
+def _chars(line: str) -> Column:
+    """The line as UTF-32. Known not to be null, it spares a test at every use of every hash."""
+    return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
+
+
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column through a generator, which keeps the optimizer from repeating its work."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def _first_filled(order: list[int]) -> Column:
+    """The first of `bins` in that order that is not null."""
+    likely = ", ".join(f"get(bins, {place})" for place in order[:_LIKELY_CHOICES])
+    rest = ", ".join(f"b[{place}]" for place in order[_LIKELY_CHOICES:] or order)
+    # A lambda is slow, but keeps the rest out of generated code, which would grow too long.
+    return F.expr(f"coalesce({likely}, transform(array(bins), b -> coalesce({rest}))[0])")
+
+
 def _bin_orders(size: int) -> list[list[int]]:
     random = Random(0)
     return [[own, *random.sample(range(size), size)] for own in range(size)]

@@ -42,18 +42,28 @@ def is_within(distance, sizes, threshold: Fraction):
     return distance * (below + above) <= sizes * (below - above)
 
 
+def contrast_sets(pairs: DataFrame) -> DataFrame:
+    """Add `size`, `pivot_size` and the `elements` that only `item` or only `pivot_item` has."""
+    own, theirs = F.col("item"), F.col("pivot_item")
+    difference = F.concat(F.array_except(own, theirs), F.array_except(theirs, own))
+    sizes = {"size": F.size(own).cast("long"), "pivot_size": F.size(theirs)}
+    return pairs.withColumns({**sizes, "elements": difference})
+
+
 @dataclass(frozen=True)
 class Linker:
     """Verifies candidates among staged `items`.
 
-    `as_set` replaces the named column of items by arrays of their distinct elements. A tile's side
-    holds about `tile_nodes` nodes at most.
+    Items that are not arrays of distinct elements need `as_set`, which turns the named column of
+    them into such arrays, and `contrast`, which does for them what `contrast_sets` does. A tile's
+    side holds about `tile_nodes` nodes at most.
     """
 
     items: DataFrame
     threshold: Fraction
     tile_nodes: int
     as_set: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows
+    contrast: Callable[[DataFrame], DataFrame] = contrast_sets
 
     def components(
         self, members: DataFrame, verify_tiles: Callable[[DataFrame, Fraction], DataFrame]
@@ -101,12 +111,9 @@ class Linker:
         pivots, is_pivot = _pivots(members), F.col("node") == F.col("pivot")
         pivot_items = self.items.select("node", "item").toDF("pivot", "pivot_item")
         pairs = pivots.where(~is_pivot).join(self.items, "node").join(pivot_items, "pivot")
-        pairs = self.as_set(self.as_set(pairs, "item"), "pivot_item")
-        own, theirs = F.col("item"), F.col("pivot_item")
-        difference = F.concat(F.array_except(own, theirs), F.array_except(theirs, own))
-        pairs = pairs.withColumns({"size": F.size(own).cast("long"), "elements": difference})
+        pairs = self.contrast(pairs)
         distance = F.size("elements").cast("long")
-        is_link = is_within(distance, F.col("size") + F.size(theirs), self.threshold)
+        is_link = is_within(distance, F.col("size") + F.col("pivot_size"), self.threshold)
         standing = F.when(is_link, _LINKED).otherwise(_UNLINKED).alias("standing")
         central = pivots.where(is_pivot).join(self.items, "node")
         return pairs.select("node", "pivot", standing, "size", "elements").union(

@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against a comparison of all lines. The texts are made up."""
 
 import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -97,6 +98,40 @@ def test_no_step_launches_many_scans_at_once(documents, monkeypatch):
     assert max(scans) <= 6
 
 
+@pytest.mark.parametrize("shingler", [BuiltInShingler(8), NumpyShingler(8)])
+def test_lines_are_contrasted_exactly_with_two_hash_tables(spark, shingler):
+    lines = ["a", "a" * 30, "abc" * 9, "abc" * 9 + "é漢😀", "😀" + "cab" * 5, "quite another line"]
+    pairs = spark.createDataFrame(
+        [(number, *pair) for number, pair in enumerate(product(lines, lines))],
+        "node long, item string, pivot_item string",
+    )
+    found = shingler.contrast(pairs).selectExpr("node", "size", "pivot_size", "size(elements)")
+    assert sorted_rows(found) == [
+        (number, len(own), len(theirs), len(own ^ theirs))
+        for number, (own, theirs) in enumerate(product(map(shingles, lines), repeat=2))
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"array_(?:distinct|except|union|intersect)\(", plan)) == 2
+
+
+def test_lines_without_a_copy_or_candidate_are_not_shuffled_again(spark, documents, monkeypatch):
+    tables, write = [], scratch._write
+
+    def write_and_keep(table, scope):
+        tables.append(table)
+        table.collect()
+        return write(table, scope)
+
+    monkeypatch.setattr(scratch, "_write", write_and_keep)
+    lines = line_dedup._occurrences(documents([f"line {n}" for n in range(300)] + ["line 7"]))
+    banded = lines.select("node", (lines.line == "line 7").alias("is_repeated"))
+    suspects = line_dedup._suspects(lines, banded, lines.where("line = 'line 9'"))
+    assert sorted(row.line or "" for row in suspects.collect()) == ["", "", "line 9"]
+    shuffles = tables[-1]._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    sizes = [shuffles.apply(side).getRuntimeStatistics().rowCount().get() for side in (0, 1)]
+    assert sorted(int(str(size)) for size in sizes) == [2, 3]
+
+
 @BOTH_FORMS
 def test_an_empty_table_gives_no_rows(documents, use_numpy):
     assert rows(line_dedup.dedup_lines(documents([]), use_numpy=use_numpy)) == []
